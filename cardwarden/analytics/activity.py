@@ -1,4 +1,4 @@
-"""Exact activity reports. Where cards are all that matters, they are summed before any join."""
+"""Exact reports on the activity of clients, cities and documents."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
-from cardwarden.functions.measures import summed_volume, total, volume
+from cardwarden.functions.measures import is_approved, total, volume
 from cardwarden.functions.times import DAY, day_of, hour_start
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, with_known_size
 from cardwarden.schema import BLACKLIST, TOTAL
 
 
@@ -53,27 +53,23 @@ def turnover(bank: Bank) -> DataFrame:
 def city_hours(bank: Bank) -> DataFrame:
     """Volume per city and clock hour."""
     hour = hour_start("trans_date").alias("hour_start")
-    terminal_hours = bank.transactions.groupBy("terminal", hour).agg(*volume())
-    return bank.with_city(terminal_hours).groupBy("terminal_city", "hour_start").agg(*summed_volume())
+    return bank.with_city(bank.transactions).groupBy("terminal_city", hour).agg(*volume())
 
 
 def listed_passport_usage(bank: Bank) -> DataFrame:
     """For each blacklisted passport, its holders, and their use before and since the listing."""
     listings = bank.read(BLACKLIST)
     holders = lookup(bank.clients(), listings, "passport_num")
-    listed_cards = lookup(bank.card_accounts(), holders, "client_id")
-    since = F.expr("day >= entry_dt")
-    card_days = bank.transactions.groupBy("card_num", day_of("trans_date").alias("day")).agg(
-        *volume(), F.max("trans_date").alias("last_used")
-    )
+    cards = lookup(bank.card_accounts(), holders, "client_id").select("card_num", *listings.columns)
+    since = day_of("trans_date") >= F.col("entry_dt")
     usage = (
-        lookup(card_days, listed_cards, "card_num")
+        lookup(bank.transactions, with_known_size(cards), "card_num")
         .groupBy("passport_num")
         .agg(
-            F.sum(F.when(~since, F.col("transactions"))).alias("before_listing"),
-            F.sum(F.when(since, F.col("transactions"))).alias("since_listing"),
-            total(F.when(since, F.col("approved_amount"))).alias("approved_since"),
-            F.max("last_used").alias("last_used"),
+            F.count_if(~since).alias("before_listing"),
+            F.count_if(since).alias("since_listing"),
+            total(F.when(since & is_approved(), F.col("amt"))).alias("approved_since"),
+            F.max("trans_date").alias("last_used"),
         )
     )
     counted = holders.groupBy("passport_num").agg(F.count("*").alias("clients"))

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from math import ceil
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
 from cardwarden.functions.times import day_of
+from cardwarden.operators.frequent import frequent_values
 from cardwarden.schema import AMOUNT
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by about 0.03% of its group.
 _QUANTILE_SKETCH_SIZE = 8192
-# The tasks' frequent-item sketches are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
 
 REVIEW_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -66,23 +64,7 @@ def amount_quantiles(bank: Bank, quantiles: Mapping[str, float] = REVIEW_QUANTIL
     return groups.selectExpr("terminal_city", "oper_type", "transactions", *estimates)
 
 
-def busiest_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.001) -> DataFrame:
-    """The values of text columns that hold at least ``share`` of the rows, with estimated counts.
-
-    Counts are off by less than a quarter of that share. So no such value is missed, and none
-    with under half the share is reported.
-    """
-    # The sketch's error is at most 3.5 / capacity of the rows, and it is three quarters full.
-    tracked, most = ceil(12 / share), ceil(2 / share)
-    values = rows.unpivot([], list(columns), "column_name", "key_value")
-    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
-    return (
-        values.withColumn("merge_group", group)
-        .groupBy("column_name", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .groupBy("column_name")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
-        .selectExpr("column_name", "n", f"inline(approx_top_k_estimate(sketch, {most}))")
-        .where(f"count >= {0.75 * share} * n")
-        .selectExpr("column_name", "item AS key_value", "count AS transactions")
-    )
+def busiest_keys(bank: Bank, share: float = 0.001) -> DataFrame:
+    """The cards and terminals that carry at least ``share`` of all transactions."""
+    found = frequent_values(bank.transactions, ["card_num", "terminal"], share)
+    return found.withColumnRenamed("count", "transactions")

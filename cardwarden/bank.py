@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import full_name
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.frequent import frequent_values
+from cardwarden.operators.joins import lookup, salted_lookup
 from cardwarden.operators.timeline import Timeline
 from cardwarden.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Table
 
 CLIENT_TIMELINE = Timeline(entity="client_id", time="trans_date", event_id="trans_id")
 CARD_TIMELINE = Timeline(entity="card_num", time="trans_date", event_id="trans_id")
 
+# A card or terminal with this share of the transactions is salted; there are at most 200 such.
+_HOT_SHARE = 0.01
+
 
 class Bank:
     """One state of the six tables. ``read`` is asked for a table when it is first needed."""
 
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.read = cache(read)
+        self._hot_keys: dict[str, list[str]] = {}
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Bank:
         """The same bank with other rows in some tables."""
@@ -56,12 +61,12 @@ class Bank:
 
         The three dimensions are joined to each other first, so ``rows`` move only once.
         """
-        return lookup(rows, self.card_owners(with_listing), "card_num")
+        return self._join(rows, self.card_owners(with_listing), "card_num", "inner")
 
     def with_city(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``terminal_city`` of ``terminal``."""
         cities = self.read(TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city")
-        return lookup(rows, cities, "terminal", how)
+        return self._join(rows, cities, "terminal", how)
 
     def placed_transactions(self) -> DataFrame:
         """The transactions whose owner and city are both known, with them."""
@@ -84,3 +89,15 @@ class Bank:
             "terminal_city",
             "blacklisted",
         )
+
+    def _join(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+        def hot_keys() -> list[str]:
+            if key not in self._hot_keys:
+                found = frequent_values(self.transactions, [key], _HOT_SHARE).collect()
+                self._hot_keys[key] = sorted(row.key_value for row in found)
+            return self._hot_keys[key]
+
+        # Rows without a time are totals, in which a busy card no longer stands out.
+        if "trans_date" not in rows.columns:
+            return lookup(rows, table, key, how)
+        return salted_lookup(rows, table, key, hot_keys, "trans_date", how)

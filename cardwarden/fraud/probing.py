@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cardwarden.bank import CARD_TIMELINE
 from cardwarden.functions.measures import is_approved, is_declined
 from cardwarden.functions.times import MINUTE
-from cardwarden.operators.timeline import with_predecessors
+from cardwarden.operators.timeline import events_near, with_predecessors
 
 
 def probed_amounts(
@@ -20,8 +20,15 @@ def probed_amounts(
 
     The amount falls strictly from each attempt to the next, and the first is at most ``limit``
     before the approval. A longer run counts by its last attempts.
+
+    Quick series of declines are rare, and are found among the declines alone. Only the
+    transactions around them are then put in order.
     """
-    attempts = transactions.withColumn("declined", is_declined())
+    declined = transactions.where(is_declined())
+    if declines > 1:
+        declined = with_predecessors(declined, CARD_TIMELINE, [], declines - 1, limit)
+    nearby = events_near(transactions, declined, CARD_TIMELINE, limit)
+    attempts = nearby.withColumn("declined", is_declined())
     recalled = ["declined", "amt", "trans_date"]
     rows = with_predecessors(attempts, CARD_TIMELINE, recalled, declines, limit)
     earlier = [f"previous[{step}]" for step in range(declines)]

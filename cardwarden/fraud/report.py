@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
 from cardwarden.fraud.rules import ALL_RULES, Rule, alerts
-from cardwarden.functions.times import days_between, midnight
+from cardwarden.functions.times import days_in_reach
 from cardwarden.operators.frames import distinct_days
 from cardwarden.operators.joins import lookup
 from cardwarden.schema import FRAUD_REPORT, TRANSACTIONS
@@ -50,7 +50,7 @@ def write_report(draft: Draft, day: date, rules: Sequence[Rule] = ALL_RULES) ->
     Only the transactions of the day, and of the days that a rule looks back into, are read.
     """
     look_back = max(rule.travel_limit or timedelta(0) for rule in rules)
-    recent = draft.read(TRANSACTIONS, days_between((midnight(day) - look_back).date(), day))
+    recent = draft.read(TRANSACTIONS, days_in_reach([day], before=look_back, after=timedelta(0)))
     rows = report_rows(Bank(draft.read).replacing({TRANSACTIONS: recent}), rules, day)
     _replace_rows(draft, rows, [day], rules)
 

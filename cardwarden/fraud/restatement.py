@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.bank import CLIENT_TIMELINE, Bank
 from cardwarden.fraud.rules import DOCUMENT_RULES, MULTI_CITY, alerts
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, with_known_size
 from cardwarden.operators.merge import packed
 from cardwarden.operators.timeline import events_near
 from cardwarden.schema import TRANSACTIONS, Table
@@ -46,7 +46,7 @@ def alerts_changed_by(bank: Bank, changes: Mapping[Table, DataFrame]) -> DataFra
     changed = bank.replacing({table: _overwritten(bank, table, rows) for table, rows in changes.items()})
     old, new = _card_documents(bank, "old"), _card_documents(changed, "new")
     cards = old.join(new, "card_num", "full").where("old IS DISTINCT FROM new").select("card_num")
-    affected = materialize(lookup(bank.transactions, materialize(cards), "card_num", "left_semi"))
+    affected = materialize(lookup(bank.transactions, with_known_size(cards), "card_num", "left_semi"))
 
     def raised(state: Bank, change: str) -> DataFrame:
         found = alerts(state.replacing({TRANSACTIONS: affected}), DOCUMENT_RULES)

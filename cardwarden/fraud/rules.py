@@ -22,23 +22,33 @@ from pyspark.sql import functions as F
 from cardwarden.bank import CLIENT_TIMELINE, Bank
 from cardwarden.functions.times import DAY, HOUR, day_of, midnight, within
 from cardwarden.operators.proximity import with_limit_met
+from cardwarden.schema import TRANSACTIONS
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``condition`` on a transaction with its owner, and the ``label`` that reports show."""
+    """A ``condition`` on a transaction with its owner, and the ``label`` that reports show.
+
+    The condition may use ``blacklisted`` if the rule ``reads_blacklist``, and ``limit_met``
+    if it has a ``travel_limit``.
+    """
 
     name: str
     label: str
     condition: str
+    reads_blacklist: bool = False
     travel_limit: timedelta | None = None
 
 
-# The labels are the report's event types. A passport without an end date lasts until 2100-12-31.
+# A passport without an end date lasts until 2100-12-31.
+PASSPORT_EXPIRED = "coalesce(passport_valid_to, DATE '2100-12-31') < report_dt"
+
+# The labels are the report's event types.
 PASSPORT = Rule(
     "passport",
     "Заблокированный или просроченный паспорт",
-    "coalesce(passport_valid_to, DATE '2100-12-31') < report_dt OR blacklisted",
+    f"{PASSPORT_EXPIRED} OR blacklisted",
+    reads_blacklist=True,
 )
 ACCOUNT = Rule("account", "Недействующий договор", "valid_to < report_dt")
 MULTI_CITY = Rule(
@@ -62,13 +72,12 @@ def flagged_transactions(
     limits = {rule.travel_limit for rule in rules if rule.travel_limit}
     if len(limits) > 1:
         raise ValueError("rules that are evaluated together must share one travel limit")
-    rows = bank.transactions
     if day:
-        look_back = max(limits, default=timedelta(0))
-        rows = rows.where(within("trans_date", midnight(day) - look_back, midnight(day) + DAY))
-    if limits:
-        rows = bank.with_city(rows, "left")
-    rows = bank.with_owner(rows, any("blacklisted" in rule.condition for rule in rules))
+        start, end = midnight(day) - max(limits, default=timedelta(0)), midnight(day) + DAY
+        considered = bank.transactions.where(within("trans_date", start, end))
+        bank = bank.replacing({TRANSACTIONS: considered})
+    rows = bank.with_city(bank.transactions, "left") if limits else bank.transactions
+    rows = bank.with_owner(rows, any(rule.reads_blacklist for rule in rules))
     if limits:
         rows = with_limit_met(rows, CLIENT_TIMELINE, "terminal_city", list(limits))
     if day:

@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
-from cardwarden.fraud.rules import ALL_RULES, Rule, flagged_transactions, rules_met
+from cardwarden.fraud.rules import (
+    ALL_RULES,
+    MULTI_CITY,
+    PASSPORT_EXPIRED,
+    Rule,
+    flagged_transactions,
+    rules_met,
+)
 from cardwarden.functions.measures import is_approved, total
-from cardwarden.functions.times import DAY
+from cardwarden.functions.times import DAY, day_of
+from cardwarden.operators.joins import lookup, with_known_size
 from cardwarden.operators.timeline import with_episode
+from cardwarden.schema import BLACKLIST
 
 
 def daily_summary(bank: Bank, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
@@ -82,3 +91,46 @@ def top_terminals(bank: Bank, places: int = 5, rules: Sequence[Rule] = ALL_RULES
             "flagged / transactions AS flagged_share",
         )
     )
+
+
+def alerts_before_listing(bank: Bank) -> DataFrame:
+    """The passport alerts that rest only on a listing dated after the transaction.
+
+    The passport rule ignores the day of a listing, so these were lawful when they were made.
+    """
+    holders = lookup(bank.card_owners(), bank.read(BLACKLIST), "passport_num")
+    return (
+        lookup(bank.transactions, with_known_size(holders), "card_num")
+        .withColumn("report_dt", day_of("trans_date"))
+        .where(f"entry_dt > report_dt AND NOT ({PASSPORT_EXPIRED})")
+        .selectExpr(
+            "trans_id",
+            "client_id",
+            "passport_num",
+            "trans_date AS event_dt",
+            "entry_dt",
+            "datediff(entry_dt, report_dt) AS days_early",
+        )
+    )
+
+
+def purchase_points(bank: Bank, days_before: int = 7) -> DataFrame:
+    """The terminals that cards used shortly before their first several-cities alert.
+
+    A copied card shows up in two cities at once, and a terminal that unusually many such
+    cards had used may be where they were copied. ``cards`` counts all of a terminal's cards,
+    and ``alerted_cards`` those that used it on one of the ``days_before`` their first alert.
+    """
+    first_alerts = flagged_transactions(bank, [MULTI_CITY]).groupBy("card_num").agg(
+        F.min("report_dt").alias("first_alert")
+    )
+    shortly_before = f"datediff(first_alert, CAST(trans_date AS DATE)) BETWEEN 1 AND {days_before}"
+    return (
+        lookup(bank.transactions, with_known_size(first_alerts), "card_num", "left")
+        .groupBy("terminal", "card_num")
+        .agg(F.expr(f"any({shortly_before}) AS alerted"))
+        .groupBy("terminal")
+        .agg(F.count("*").alias("cards"), F.count_if("alerted").alias("alerted_cards"))
+        .where("alerted_cards > 0")
+        .withColumn("alerted_share", F.expr("alerted_cards / cards"))
+    )

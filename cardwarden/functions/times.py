@@ -6,6 +6,7 @@ moves values that fall into a daylight-saving gap. The expressions here never do
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -26,6 +27,13 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
+def days_in_reach(days: Collection[date], before: timedelta, after: timedelta) -> set[date]:
+    """``days``, and every day with a moment at most that long ``before`` or ``after`` one."""
+    steps = range(-before // DAY, -(-after // DAY) + 1)
+    numbers = {day.toordinal() + step for day in days for step in steps}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 def in_micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
@@ -35,10 +43,27 @@ def timestamp(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
+def date_array(days: Collection[date]) -> Column:
+    """An array literal of dates."""
+    return F.expr(f"CAST(array({_date_list(days)}) AS ARRAY<DATE>)")
+
+
 def day_of(column: str) -> Column:
     return F.expr(f"CAST({column} AS DATE)")
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a date or timestamp falls on one of ``days``.
+
+    Their range is tested too, as Parquet statistics can answer that but not the list.
+    """
+    if not days:
+        return F.lit(False)
+    day = f"CAST({column} AS DATE)"
+    in_range = f"{day} BETWEEN DATE '{min(days)}' AND DATE '{max(days)}'"
+    return F.expr(f"{in_range} AND {day} IN ({_date_list(days)})")
+
+
 def hour_start(column: str) -> Column:
     """The start of the clock hour that a timestamp falls in."""
     return F.expr(
@@ -74,3 +99,7 @@ def changed_after(mark: datetime) -> Column:
 def not_changed_after(mark: datetime) -> Column:
     """The rows that ``changed_after`` leaves behind, unstamped ones included."""
     return F.coalesce(change_time() <= timestamp(mark), F.lit(True))
+
+
+def _date_list(days: Collection[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)

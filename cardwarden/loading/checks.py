@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import date_array
 from cardwarden.loading.staging import Batch
 from cardwarden.operators.constraints import missing_parents, one_row_per_fault, repeated_keys
 from cardwarden.operators.frames import one_row
@@ -32,6 +33,12 @@ VIOLATIONS = Table(
 BatchCheck = Callable[[Batch, Version], DataFrame]
 
 
+def violation_counts(version: Version) -> DataFrame:
+    """The last load's number of ``violations`` for each table, check and column."""
+    kinds = version.read(VIOLATIONS).groupBy("table_name", "check_name", "column_name")
+    return kinds.agg(F.count("*").alias("violations"))
+
+
 def own_violations(batch: Batch) -> Iterator[DataFrame]:
     """What is wrong with a batch in itself: a gap, malformed rows, or keys repeated in a day."""
     table = batch.table
@@ -45,7 +52,7 @@ def own_violations(batch: Batch) -> Iterator[DataFrame]:
         repeated = repeated_keys(keys.where("key_value IS NOT NULL"), keys.columns)
         yield _violations(repeated, table, "unique_key", table.key)
     if table.is_dimension and len(batch.days) > 1 and not batch.gap:
-        days = F.explode(F.lit(list(batch.days))).alias("file_date")
+        days = F.explode(date_array(batch.days)).alias("file_date")
         expected = one_row(batch.rows.sparkSession).select(days)
         empty = expected.subtract(batch.rows.select("file_date").distinct())
         yield _violations(empty, table, "empty_source", "*")

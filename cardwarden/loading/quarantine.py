@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import days_between, midnight
+from cardwarden.functions.times import days_between, midnight, on_days
 from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed
 from cardwarden.loading.merging import Merge, merge_batch
 from cardwarden.loading.staging import Batch, stage_day
@@ -100,7 +100,7 @@ def load_facts_with_quarantine(
     draft, table, key = warehouse.draft(), feed.target, feed.target.key
     mark = draft.mark(table)
     days = feed.days_after(mark)
-    records = feed.records_after(mark).where(F.col("file_date").isin(days))
+    records = feed.records_after(mark).where(on_days("file_date", days))
     records = with_reason(records, "malformed")
     for reason, (column, keys) in parents.items():
         records = with_reason(with_orphan_faults(records, column, keys), reason)

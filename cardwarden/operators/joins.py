@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.storage.scratch import materialize
+
+# Salts land in partitions at random, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -24,7 +29,30 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     route = F.xxhash64(*keys)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    return left.join(right, ["_route", *keys], how).drop("_route")
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    hot_keys: Callable[[], Sequence[str]],
+    salt_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """A ``lookup`` for rows that are expected to have ``hot_keys``, which it spreads up front.
+
+    A hot key's rows are dealt over all partitions by their column ``salt_by``, and its row of
+    the table is copied to meet them. The keys are only asked for if there is a shuffle.
+    """
+    hot = [] if fits_broadcast(table) else hot_keys()
+    if not hot:
+        return lookup(rows, table, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
 
 
 def with_membership(
@@ -36,14 +64,27 @@ def with_membership(
     return lookup(rows, flagged, keys, "left").withColumn(name, F.isnotnull(name))
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """Prepare a lookup table that is expected to be far smaller than what it is computed from.
+
+    If those inputs are large, the table is stored. Its real size then decides how it is
+    joined, before the other side has been shuffled for nothing.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all of a DataFrame's inputs together are within the broadcast threshold.
+    """Whether all of a DataFrame's inputs together are within the session's broadcast threshold."""
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a DataFrame reads. An input of unknown size counts as huge.
 
     Spark's own estimate multiplies the sizes of joined inputs, which is far too high for a
-    chain of many-to-one joins. An input of unknown size counts as too large.
+    chain of many-to-one joins.
     """
-    budget = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget >= 0 and inputs.hasNext():
-        budget -= int(str(inputs.next().computeStats().sizeInBytes()))
-    return budget >= 0
+    size, inputs = 0, rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while inputs.hasNext():
+        size += int(str(inputs.next().computeStats().sizeInBytes()))
+    return size

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MINUTE, in_micros
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, with_known_size
 from cardwarden.operators.timeline import Slots, Timeline
 
 
@@ -28,7 +28,7 @@ def with_limit_met(
     null if no limit is met. Events without a place take no part.
     """
     slots = Slots.dividing(timeline, min(limits))
-    keys = [timeline.entity, "_slot", place]
+    keys = ["_slot", timeline.entity, place]
     slotted = slots.assign(events)
     visits = (
         slotted.where(F.isnotnull(place))
@@ -57,7 +57,7 @@ def nearest_elsewhere(
     the event's. Of simultaneous partners, the one with the smallest id is taken.
     """
     slots = Slots.dividing(timeline, MINUTE)
-    keys = [timeline.entity, "_slot", place]
+    keys = ["_slot", timeline.entity, place]
     sighting = f"{timeline.event_id} AS id, {place} AS place"
     slotted = slots.assign(events.where(F.isnotnull(place)))
     sightings = {
@@ -103,7 +103,7 @@ def _visits_near_others(
     rows = _with_best_elsewhere(rows, day, "_slot", "_backward", -1, "_before")
     rows = _with_best_elsewhere(rows, day, "-_slot", "_forward", -1, "_after")
     closest = "least(_forward.rank + _before.rank, _after.rank + _backward.rank)"
-    return (
+    return with_known_size(
         rows.where(slots.in_own_day())
         .where(f"_shared OR {closest} <= {in_micros(reach)}")
         .select(slots.timeline.entity, "_slot", place, "_shared", "_before", "_after")

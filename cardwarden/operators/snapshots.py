@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import date_array
 from cardwarden.operators.merge import differs
 from cardwarden.schema import Table
 
@@ -92,12 +93,8 @@ def _in_order(key: str) -> WindowSpec:
 
 
 def _step(days: Sequence[date]) -> Column:
-    return F.array_position(_day_array(days), F.col("file_date")).cast("int")
+    return F.array_position(date_array(days), F.col("file_date")).cast("int")
 
 
 def _day_at(days: Sequence[date], step: str) -> Column:
-    return F.try_element_at(_day_array(days), F.expr(step))
-
-
-def _day_array(days: Sequence[date]) -> Column:
-    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+    return F.try_element_at(date_array(days), F.expr(step))

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros, micros
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import input_bytes, lookup, with_known_size
+
+_SMALL_INPUT_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class Slots:
         return F.expr(f"_day = _slot DIV {self.covering(DAY)}")
 
     def per_slot(self) -> WindowSpec:
-        return Window.partitionBy(self.timeline.entity, "_slot")
+        return Window.partitionBy("_slot", self.timeline.entity)
 
     def per_day(self) -> WindowSpec:
         return Window.partitionBy(self.timeline.entity, "_day")
@@ -78,7 +80,7 @@ def events_near(
     slots = Slots.dividing(timeline, reach, HOUR)
     steps = slots.covering(reach)
     around = F.expr(f"explode(sequence(_slot - {steps}, _slot + {steps})) AS _slot")
-    wanted = slots.assign(anchors).select(timeline.entity, around).distinct()
+    wanted = with_known_size(slots.assign(anchors).select(timeline.entity, around).distinct())
     return lookup(slots.assign(events), wanted, wanted.columns, "left_semi").select(events.columns)
 
 
@@ -120,7 +122,7 @@ def with_predecessors(
 
 
 def trailing_summary(
-    events: DataFrame, timeline: Timeline, label: str, span: timedelta
+    events: DataFrame, timeline: Timeline, label: str, span: timedelta, slot: timedelta | None = None
 ) -> DataFrame:
     """Describe, for every event, its entity's events from ``span`` earlier up to its own time.
 
@@ -130,8 +132,12 @@ def trailing_summary(
     A frame has three parts: the event's own slot up to its time, the whole slots before
     that, and the end of the slot one ``span`` back. The last part is supplied by echoes,
     which are copies of the events moved forward by ``span``.
+
+    The ``slot`` doesn't change the result. By default it is a minute, or an hour where the
+    input is so small that nobody's hour can be large, which saves the middle part.
     """
-    slots = Slots.dividing(timeline, MINUTE, span)
+    slot = slot or (HOUR if input_bytes(events) < _SMALL_INPUT_BYTES else MINUTE)
+    slots = Slots.dividing(timeline, slot, span)
     steps = slots.covering(span)
     own = slots.assign(events).select(
         timeline.entity,

@@ -51,8 +51,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_busiest_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The cards and terminals that carry at least a thousandth of all transactions."""
-    transactions = Dataset(spark, folder).bank().transactions
-    return estimates.busiest_keys(transactions, ["card_num", "terminal"])
+    return estimates.busiest_keys(Dataset(spark, folder).bank())
 
 
 def learn_decline_risk(spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START) -> DataFrame:

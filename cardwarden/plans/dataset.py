@@ -27,6 +27,7 @@ from cardwarden.storage.warehouse import Warehouse
 # How far the exported warehouse is loaded, from the source tables and from files.
 SOURCE_MARK = datetime(2021, 3, 1, 23)
 FILE_MARK = datetime(2021, 3, 1)
+MARKS = dict.fromkeys(BANK_TABLES, FILE_MARK) | dict.fromkeys((CLIENTS, ACCOUNTS, CARDS), SOURCE_MARK)
 FIRST_WAITING_DAY = first_day_after(FILE_MARK)
 
 TRANSACTION_LINES = Table(
@@ -71,12 +72,11 @@ class Dataset:
 
     def new_warehouse(self) -> Warehouse:
         """A warehouse in the shared scratch folder that starts from the exported tables."""
-        from_source = (CLIENTS, ACCOUNTS, CARDS)
         return Warehouse.create(
             self.spark,
             scratch_folder(self.spark, "warehouse"),
             adopt={table: self.path(table) for table in BANK_TABLES},
-            marks={table: SOURCE_MARK if table in from_source else FILE_MARK for table in BANK_TABLES},
+            marks=MARKS,
         )
 
     def feeds(self) -> list[Feed]:

@@ -14,6 +14,7 @@ from cardwarden.operators.snapshots import versions
 from cardwarden.plans.dataset import (
     FILE_MARK,
     FIRST_WAITING_DAY,
+    MARKS,
     SHEET_ROWS,
     SOURCE_MARK,
     TRANSACTION_LINES,
@@ -36,6 +37,12 @@ def plan_file_loads(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.due_files(files.distinct(), dict.fromkeys(series, FILE_MARK))
 
 
+def feed_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """For each feed, its mark, what waits after it, and where loading all that would move it."""
+    feeds = Dataset(spark, folder).feeds()
+    return union_all(reconciliation.backlog(feed, MARKS[feed.target]) for feed in feeds)
+
+
 def parse_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line as typed columns, with what can be read of the malformed ones."""
     records = Dataset(spark, folder).transaction_feed().records()

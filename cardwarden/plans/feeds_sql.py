@@ -93,6 +93,27 @@ SELECT source_table, file_path,
 FROM dated
 """
 
+
+def _backlog(table: str, rows: str, mark: str, stamp: str, stamped: str | None = None) -> str:
+    waiting = f"FROM {rows} WHERE {stamp} > {mark}"
+    return f"""
+SELECT '{table}' AS table_name, CAST({mark} AS TIMESTAMP) AS mark,
+       (SELECT count(*) {waiting}) AS waiting_rows,
+       (SELECT count(*) {waiting} AND NOT well_formed) AS malformed_rows,
+       count(DISTINCT CAST({stamp} AS DATE)) AS waiting_days,
+       CAST(coalesce(max({stamp}), {mark}) AS TIMESTAMP) AS next_mark
+FROM {stamped or rows} WHERE {stamp} > {mark}"""
+
+
+FEED_BACKLOG = f"WITH {SOURCES}, {LINES}, {SHEETS}" + _union(
+    [
+        *(_backlog(table, source, SOURCE_MARK, "update_dt") for table, source in SOURCE_OF.items()),
+        _backlog("dim_terminals", "snapshots", FILE_MARK, "file_date"),
+        _backlog("fact_passport_blacklist", "listings", FILE_MARK, "file_date"),
+        _backlog("fact_transactions", "lines", FILE_MARK, "file_date", stamped="dated_lines"),
+    ]
+)
+
 PARSE_TRANSACTION_FILES = f"""
 WITH {LINES} SELECT file_path, line_no, file_date, {TRANSACTION_COLUMNS}, well_formed FROM lines
 """

@@ -70,6 +70,16 @@ def top_fraud_terminals(spark: SparkSession, folder: str) -> DataFrame:
     return triage.top_terminals(Dataset(spark, folder).bank())
 
 
+def premature_blacklist_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The passport alerts on transactions that were made before the passport was listed."""
+    return triage.alerts_before_listing(Dataset(spark, folder).bank())
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The terminals that cards used in the week before their first several-cities alert."""
+    return triage.purchase_points(Dataset(spark, folder).bank())
+
+
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Approvals that follow three quick declines with falling amounts on the same card."""
     return probing.probed_amounts(Dataset(spark, folder).read(TRANSACTIONS))

@@ -66,6 +66,28 @@ SELECT terminal_city,
 FROM counted WHERE flagged > 0 QUALIFY place <= 5
 """
 
+PREMATURE_BLACKLIST_ALERTS = f"""
+WITH {OWNED}
+SELECT trans_id, client_id, passport_num, trans_date AS event_dt, entry_dt,
+       CAST(entry_dt - trans_day AS INT) AS days_early
+FROM owned JOIN fact_passport_blacklist USING (passport_num)
+WHERE trans_day < entry_dt AND trans_day <= coalesce(passport_valid_to, DATE '2100-12-31')
+"""
+
+COMMON_PURCHASE_POINTS = f"""
+WITH {ALERTS},
+first_alerts AS (
+    SELECT card_num, min(trans_day) AS first_alert FROM alerts WHERE rule = 'multi_city' GROUP BY ALL
+)
+SELECT terminal, count(DISTINCT card_num) AS cards,
+       count(DISTINCT card_num) FILTER (
+           CAST(trans_date AS DATE) BETWEEN first_alert - 7 AND first_alert - 1
+       ) AS alerted_cards,
+       alerted_cards / cards AS alerted_share
+FROM fact_transactions LEFT JOIN first_alerts USING (card_num)
+GROUP BY terminal HAVING alerted_cards > 0
+"""
+
 FRAUD_AMOUNT_PROBING = """
 WITH ordered AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY card_num ORDER BY trans_date, trans_id) AS n

@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.functions.measures import volume
+from cardwarden.functions.times import day_of
 from cardwarden.loading import bank_feeds
 from cardwarden.loading.checks import BatchCheck, deletes_unused_by, parent_known
 from cardwarden.loading.feeds import Feed, FileFeed
@@ -22,6 +24,7 @@ from cardwarden.schema import (
     plain_fields,
 )
 from cardwarden.sources.inbox import LandedFiles
+from cardwarden.storage.maintenance import compact
 
 WORKBOOK_DAY = date(2021, 3, 9)
 
@@ -109,6 +112,14 @@ def load_transactions_with_quarantine(spark: SparkSession, folder: str) -> DataF
     return lines.selectExpr("file_path", "row_no AS line_no", "key_value AS trans_id", "outcome")
 
 
+def compact_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the stored transactions out by day, and return each day's control totals as written."""
+    warehouse = Dataset(spark, folder).new_warehouse()
+    compact(warehouse, TRANSACTIONS)
+    days = warehouse.read(TRANSACTIONS).groupBy(day_of("trans_date").alias("trans_day"))
+    return days.agg(*volume())
+
+
 def _after_load(
     data: Dataset, feed: Feed, day: date | None = None, checks: Sequence[BatchCheck] = ()
 ) -> DataFrame:

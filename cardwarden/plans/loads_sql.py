@@ -8,6 +8,7 @@ from cardwarden.plans.shared_sql import (
     SOURCE_OF,
     SOURCES,
     TRANSACTION_COLUMNS,
+    VOLUME,
     differ,
     merged_dimension,
 )
@@ -123,3 +124,7 @@ SELECT file_path, line_no, key_value AS trans_id,
 FROM judged
 WINDOW in_order AS (PARTITION BY obstacle, key_value ORDER BY file_date, file_path, line_no)
 """
+
+COMPACT_TRANSACTIONS = f"""
+SELECT CAST(trans_date AS DATE) AS trans_day, {VOLUME} FROM fact_transactions GROUP BY ALL
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.daily import Listener, Milestone, parse_dates, run_days
 from cardwarden.functions.times import days_between, not_changed_after, timestamp
+from cardwarden.loading.checks import violation_counts
 from cardwarden.loading.quarantine import load_day_with_quarantine
-from cardwarden.loading.strict import load_day
+from cardwarden.loading.strict import load_day, prepare_day
 from cardwarden.operators.frames import union_all
 from cardwarden.plans.dataset import FIRST_WAITING_DAY, Dataset
 from cardwarden.schema import (
@@ -27,6 +28,9 @@ from cardwarden.schema import (
 from cardwarden.storage.scratch import scratch_folder
 from cardwarden.storage.warehouse import INITIAL_MARK, Version, Warehouse
 
+FAULTY_DAY = date(2021, 3, 6)
+LAST_WAITING_DAY = date(2021, 3, 8)
+
 
 def daily_run(spark: SparkSession, folder: str, dates: str | None = "20210302,20210303") -> DataFrame:
     """Load and report each of the comma-separated dates, and return the stored fraud report."""
@@ -60,8 +64,15 @@ def load_warehouse_day(spark: SparkSession, folder: str, day: date = FIRST_WAITI
     return union_all(map(summary, BANK_TABLES))
 
 
+def list_load_violations(spark: SparkSession, folder: str, day: date = FAULTY_DAY) -> DataFrame:
+    """Try a date's load without publishing it, and count what would refuse it by table and check."""
+    data = Dataset(spark, folder)
+    trial = prepare_day(data.new_warehouse().draft(), data.feeds(), day)
+    return violation_counts(trial.version)
+
+
 def load_warehouse_with_quarantine(
-    spark: SparkSession, folder: str, day: date = date(2021, 3, 6)
+    spark: SparkSession, folder: str, day: date = FAULTY_DAY
 ) -> DataFrame:
     """Load a faulty date anyway, setting bad rows aside, and tell what happened to each table."""
     data = Dataset(spark, folder)
@@ -94,7 +105,7 @@ def bootstrap_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_days(
-    spark: SparkSession, folder: str, first: date = FIRST_WAITING_DAY, last: date = date(2021, 3, 8)
+    spark: SparkSession, folder: str, first: date = FIRST_WAITING_DAY, last: date = LAST_WAITING_DAY
 ) -> DataFrame:
     """Catch up day by day until one is refused, and tell each date's status and table sizes."""
     data, days = Dataset(spark, folder), days_between(first, last)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import total
-from cardwarden.functions.times import changed_after, not_changed_after
+from cardwarden.functions.times import changed_after, day_of, not_changed_after, timestamp
 from cardwarden.loading.deliveries import earliest_records, first_deliveries
-from cardwarden.loading.feeds import ORIGIN, SourceFeed
+from cardwarden.loading.feeds import ORIGIN, Feed, SourceFeed, first_day_after
 from cardwarden.operators.constraints import MALFORMED, WELL_FORMED
 from cardwarden.operators.frames import with_computed
 from cardwarden.operators.joins import lookup
@@ -39,6 +39,25 @@ def due_files(files: DataFrame, marks: Mapping[FileSeries, datetime]) -> DataFra
     )
 
 
+def backlog(feed: Feed, mark: datetime) -> DataFrame:
+    """One row on how far a feed is behind: its waiting rows and days, and the mark they lead to."""
+    records = feed.records_after(mark)
+    if isinstance(feed, SourceFeed):
+        waiting = records.selectExpr("faults", "update_dt AS stamp")
+    else:
+        files = feed.inbox.paths(feed.series).where(F.col("file_date") >= first_day_after(mark))
+        stamps = files.selectExpr("CAST(file_date AS TIMESTAMP_NTZ) AS stamp")
+        waiting = records.select("faults").unionByName(stamps, allowMissingColumns=True)
+    return waiting.select(
+        F.lit(feed.target.name).alias("table_name"),
+        timestamp(mark).alias("mark"),
+        F.count("faults").alias("waiting_rows"),
+        F.expr(f"count_if({MALFORMED}) AS malformed_rows"),
+        F.count_distinct(day_of("stamp")).alias("waiting_days"),
+        F.coalesce(F.max("stamp"), timestamp(mark)).alias("next_mark"),
+    )
+
+
 def pending_changes(feed: SourceFeed, stored: DataFrame, mark: datetime) -> DataFrame:
     """What the next load would do to each key: 'insert', 'update', 'touch' or 'delete'.
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import date_array
 from cardwarden.operators.constraints import (
     conform,
     has_fault,
@@ -73,7 +74,7 @@ def blocked_terminal_deletes(
         F.count("*").alias("transactions"), F.max("trans_date").alias("last_used")
     )
     present = snapshots.groupBy("terminal_id").agg(F.collect_set("file_date").alias("present"))
-    all_days = F.lit(list(days)).cast("array<date>")
+    all_days = date_array(days)
     absent = F.coalesce(F.array_except(all_days, "present"), all_days)
     return (
         usage.join(terminals, "terminal_id", "left_semi")

@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where a dimension's partitions turn out this small, hash them instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every date of a run generates the same few hundred classes again.

@@ -78,8 +78,7 @@ class _Workbook:
         self._strings = [_text(item) for item in self._linked("sharedStrings").iterfind("{*}si")]
         self._date_styles = _date_styles(self._linked("styles"))
         settings = self._book.find("{*}workbookPr")
-        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-        self._day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+        self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
         """Each non-empty row's number and cells; absent and empty cells are ``None``."""
@@ -105,8 +104,7 @@ class _Workbook:
         if value and kind == "d":
             return value.partition("T")[0]
         if value and kind == "n" and int(cell.get("s", 0)) in self._date_styles:
-            if 0 <= float(value) < (date.max - self._day_zero).days + 1:
-                return (self._day_zero + timedelta(days=int(float(value)))).isoformat()
+            return _date_text(float(value), self._from_1904) or value
         return value
 
     def _sheet_target(self, name: str) -> str:
@@ -141,6 +139,14 @@ def _text(item: ElementTree.Element) -> str:
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
+def _date_text(serial: float, from_1904: bool) -> str | None:
+    """The day of a serial date. The 1900 system counts a 29 February 1900 that never was."""
+    day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30 if serial >= 60 else 31)
+    if 0 <= serial < (date.max - day_zero).days + 1:
+        return (day_zero + timedelta(days=int(serial))).isoformat()
+    return None
+
+
 def _date_styles(styles: ElementTree.Element) -> set[int]:
     """The positions of the cell styles whose number format shows a day or a year."""
     formats = set(_DATE_FORMAT_IDS)

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import day_of
+from cardwarden.functions.times import day_of, on_days
 from cardwarden.operators.frames import empty_frame, union_all
 from cardwarden.schema import BANK_TABLES, FRAUD_REPORT, Table
 from cardwarden.storage.files import Folder
@@ -39,7 +39,7 @@ class WarehouseError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Location:
+class Location:
     """Where a table's rows lie: in own folders, and in adopted files but for replaced days."""
 
     changed_in: int = 0
@@ -55,16 +55,16 @@ class Version:
     spark: SparkSession
     root: str
     number: int = 1
-    locations: dict[str, _Location] = field(default_factory=dict)
+    locations: dict[str, Location] = field(default_factory=dict)
     marks: dict[str, datetime] = field(default_factory=dict)
     positions: dict[str, int] = field(default_factory=dict)
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """A table's rows; of a partitioned table, only those of ``days`` if any are given."""
-        location = self._location(table)
+        location = self.location(table)
         folders = location.folders
         if days is not None:
-            folders = [folder for folder in folders if _folder_day(folder) in days]
+            folders = [folder for folder in folders if folder_day(folder) in days]
         parts = [self._scan(table, folders, table.ddl).select(table.columns)] if folders else []
         if location.adopted and (days is None or days):
             parts.append(self._read_adopted(table, days))
@@ -74,9 +74,12 @@ class Version:
         """How far the feed of ``table`` has been loaded."""
         return self.marks.get(table.name, INITIAL_MARK)
 
+    def location(self, table: Table) -> Location:
+        return self.locations.get(table.name, Location())
+
     def changed_in(self, table: Table) -> int:
         """The number of the version that last changed a table."""
-        return self._location(table).changed_in
+        return self.location(table).changed_in
 
     def position(self, job: str) -> int:
         """How far a resumable job has come, in its own unit; zero before it starts."""
@@ -90,24 +93,19 @@ class Version:
         contents = dict(self.locations), dict(self.marks), dict(self.positions)
         return Draft(self.spark, self.root, number, *contents)
 
-    def _location(self, table: Table) -> _Location:
-        return self.locations.get(table.name, _Location())
-
     def _scan(self, table: Table, folders: list[str], ddl: str) -> DataFrame:
         base = f"{self.root}/{table.name}"
         paths = [f"{base}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl).option("basePath", base).parquet(*paths)
 
     def _read_adopted(self, table: Table, days: Collection[date] | None) -> DataFrame:
-        location = self._location(table)
+        location = self.location(table)
         rows = self.spark.read.schema(table.ddl).parquet(location.adopted).select(table.columns)
         if days:
-            # Parquet statistics can answer the range, though not the list.
-            day = day_of(table.dated_by)
-            rows = rows.where(day.between(min(days), max(days)) & day.isin(list(days)))
+            rows = rows.where(on_days(table.dated_by, days))
         if location.replaced_days:
             replaced = [date.fromisoformat(day) for day in location.replaced_days]
-            rows = rows.where(~day_of(table.dated_by).isin(replaced))
+            rows = rows.where(~on_days(table.dated_by, replaced))
         return rows
 
 
@@ -116,22 +114,22 @@ class Draft(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.locations[table.name] = _Location(self.number, self._write(table, rows))
+        self.locations[table.name] = Location(self.number, self._write(table, rows))
         return self.read(table)
 
     def clear(self, table: Table) -> None:
-        self.locations[table.name] = _Location(self.number)
+        self.locations[table.name] = Location(self.number)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.replace_days(table, rows, days=())
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Drop the table's rows of ``days``, also if no new ones follow, and add ``rows``."""
-        old = self._location(table)
-        kept = [folder for folder in old.folders if not days or _folder_day(folder) not in days]
+        old = self.location(table)
+        kept = [folder for folder in old.folders if not days or folder_day(folder) not in days]
         replaced = sorted({*old.replaced_days, *map(str, days)}) if old.adopted else []
         folders = kept + self._write(table, rows)
-        self.locations[table.name] = _Location(self.number, folders, old.adopted, replaced)
+        self.locations[table.name] = Location(self.number, folders, old.adopted, replaced)
 
     def move_mark(self, table: Table, moment: datetime) -> None:
         """Advance a feed's mark. A mark never moves backwards."""
@@ -153,7 +151,7 @@ class Draft(Version):
         }
         text = json.dumps(manifest, indent=1, sort_keys=True)
         try:
-            _manifests(self.spark, self.root).create(f"{self.number:010d}.json", text)
+            _manifests(self.spark, self.root).create(_manifest_name(self.number), text)
         except FileExistsError as taken:
             raise WarehouseError(f"{self.root} already has a version {self.number}") from taken
 
@@ -193,10 +191,10 @@ class Warehouse:
         it is loaded. Adopted files are read where they lie, and never copied or changed.
         """
         first = Draft(spark, root)
-        first.locations = {table.name: _Location() for table in (*BANK_TABLES, FRAUD_REPORT)}
+        first.locations = {table.name: Location() for table in (*BANK_TABLES, FRAUD_REPORT)}
         first.marks = {table.name: INITIAL_MARK for table in BANK_TABLES}
         for table, path in (adopt or {}).items():
-            first.locations[table.name] = _Location(first.number, adopted=path)
+            first.locations[table.name] = Location(first.number, adopted=path)
         for table, moment in (marks or {}).items():
             first.move_mark(table, moment)
         first.publish()
@@ -204,16 +202,18 @@ class Warehouse:
 
     def current(self) -> Version:
         """The newest published version."""
-        manifests = _manifests(self.spark, self.root)
-        name = manifests.last_name("*.json")
+        name = _manifests(self.spark, self.root).last_name("*.json")
         if name is None:
             raise WarehouseError(f"there is no warehouse at {self.root}")
-        manifest = json.loads(manifests.read(name))
+        return self.version(int(name.removesuffix(".json")))
+
+    def version(self, number: int) -> Version:
+        manifest = json.loads(_manifests(self.spark, self.root).read(_manifest_name(number)))
         return Version(
             self.spark,
             self.root,
-            number=int(name.removesuffix(".json")),
-            locations={table: _Location(**at) for table, at in manifest["tables"].items()},
+            number,
+            locations={table: Location(**at) for table, at in manifest["tables"].items()},
             marks={table: datetime.fromisoformat(at) for table, at in manifest["marks"].items()},
             positions=manifest["positions"],
         )
@@ -225,9 +225,19 @@ class Warehouse:
         return self.current().draft()
 
 
+def folder_day(folder: str) -> date:
+    """The day that a folder of a partitioned table holds."""
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def folder_version(folder: str) -> int:
+    """The number of the version that a folder was written for."""
+    return int(folder.partition("write=v")[2].partition("-")[0])
+
+
 def _manifests(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/manifests")
 
 
-def _folder_day(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"

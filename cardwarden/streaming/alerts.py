@@ -5,7 +5,7 @@ They only read that warehouse. Given another one as their output, they can run b
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from cardwarden.bank import CLIENT_TIMELINE, Bank
 from cardwarden.fraud.report import described_alerts
 from cardwarden.fraud.rules import DOCUMENT_RULES, MULTI_CITY
 from cardwarden.functions.measures import summed_volume
-from cardwarden.functions.times import DAY, days_between, midnight, timestamp
+from cardwarden.functions.times import days_in_reach, timestamp
 from cardwarden.loading.bank_feeds import blacklist_sheet_feed, transaction_feed
 from cardwarden.operators.constraints import WELL_FORMED
 from cardwarden.operators.frames import distinct_days, first_per_key
@@ -105,8 +105,8 @@ def raise_multi_city_alerts(
         if not seen["first"]:
             return
         first, last = datetime.fromisoformat(seen["first"]), datetime.fromisoformat(seen["last"])
-        in_reach = F.col("trans_date").between(timestamp(first - limit), timestamp(last + limit))
-        days = _days_in_reach(distinct_days(arrived, "trans_date"), limit)
+        in_reach = F.col("trans_date").between(timestamp(first) - limit, timestamp(last) + limit)
+        days = days_in_reach(distinct_days(arrived, "trans_date"), limit, limit)
         remembered = draft.read(CLIENT_ACTIVITY, days).where(in_reach)
         together = arrived.unionByName(events_near(remembered, arrived, CLIENT_TIMELINE, limit))
         judged = with_limit_met(together, CLIENT_TIMELINE, "terminal_city", [limit])
@@ -154,8 +154,3 @@ def total_city_hours(warehouse: Warehouse) -> StreamJob:
         draft.replace_days(CITY_HOURS, totals, days)
 
     return StreamJob("total_city_hours", apply)
-
-
-def _days_in_reach(days: list[date], reach: timedelta) -> set[date]:
-    spans = ((midnight(day) - reach, midnight(day) + DAY + reach) for day in days)
-    return {near for start, end in spans for near in days_between(start.date(), end.date())}
