@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
 from cardwarden.functions.measures import is_approved, total, volume
 from cardwarden.functions.times import DAY, day_of, hour_start
-from cardwarden.operators.joins import lookup, with_known_size
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.schema import BLACKLIST, TOTAL
 
 
 def client_days(bank: Bank) -> DataFrame:
     """Each client's activity per day, beside that of the seven calendar days before it."""
     days = (
-        bank.placed_transactions()
+        bank.placed_transactions("card_num", "amt", "oper_result")
         .groupBy("client_id", day_of("trans_date").alias("trans_day"))
         .agg(
             *volume(),
@@ -25,10 +26,10 @@ def client_days(bank: Bank) -> DataFrame:
             F.count_distinct("terminal_city").alias("cities"),
         )
     )
-    prior_week = Window.partitionBy("client_id").orderBy(F.unix_date("trans_day")).rangeBetween(-7, -1)
+    by_day = Window.partitionBy("client_id").orderBy(F.unix_date("trans_day"))
 
-    def prior(column: str):
-        return F.coalesce(F.sum(column).over(prior_week), F.lit(0))
+    def prior(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(by_day.rangeBetween(-7, -1)), F.lit(0))
 
     return days.withColumns(
         {
@@ -63,7 +64,7 @@ def listed_passport_usage(bank: Bank) -> DataFrame:
     cards = lookup(bank.card_accounts(), holders, "client_id").select("card_num", *listings.columns)
     since = day_of("trans_date") >= F.col("entry_dt")
     usage = (
-        lookup(bank.transactions, with_known_size(cards), "card_num")
+        lookup(bank.transactions, stored_if_large(cards), "card_num")
         .groupBy("passport_num")
         .agg(
             F.count_if(~since).alias("before_listing"),

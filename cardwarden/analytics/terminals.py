@@ -15,16 +15,16 @@ def with_city_as_of(transactions: DataFrame, snapshots: DataFrame, stored: DataF
     as ``snapshot_date``, or else from the ``stored`` dimension. A terminal's history is one
     array with an entry per snapshot day, so the join doesn't multiply transactions.
     """
-    entries = snapshots.select("terminal_id", "file_date", "terminal_city").unionByName(
-        stored.select("terminal_id", "terminal_city"), allowMissingColumns=True
-    )
+    dated = snapshots.selectExpr("terminal_id", "terminal_city", "file_date AS snapshot_date")
+    undated = stored.selectExpr("terminal_id", "terminal_city", "NULL AS snapshot_date")
+    entries = dated.unionByName(undated)
     histories = entries.groupBy(F.col("terminal_id").alias("terminal")).agg(
-        F.collect_list(F.struct("file_date", "terminal_city")).alias("_history")
+        F.collect_list(F.struct("snapshot_date", "terminal_city")).alias("_history")
     )
     # The stored entry has no date, and so sorts before every snapshot.
-    known_then = "entry -> entry.file_date IS NULL OR entry.file_date <= CAST(trans_date AS DATE)"
+    known_then = "entry -> nvl(entry.snapshot_date <= CAST(trans_date AS DATE), true)"
     return (
         lookup(transactions, histories, "terminal", "left")
         .withColumn("_entry", F.expr(f"array_max(filter(_history, {known_then}))"))
-        .selectExpr(*transactions.columns, "_entry.terminal_city", "_entry.file_date AS snapshot_date")
+        .select(*transactions.columns, "_entry.terminal_city", "_entry.snapshot_date")
     )

@@ -61,16 +61,17 @@ class Bank:
 
         The three dimensions are joined to each other first, so ``rows`` move only once.
         """
-        return self._join(rows, self.card_owners(with_listing), "card_num", "inner")
+        return self.join_by("card_num", rows, self.card_owners(with_listing))
 
     def with_city(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``terminal_city`` of ``terminal``."""
         cities = self.read(TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city")
-        return self._join(rows, cities, "terminal", how)
+        return self.join_by("terminal", rows, cities, how)
 
-    def placed_transactions(self) -> DataFrame:
-        """The transactions whose owner and city are both known, with them."""
-        return self.with_owner(self.with_city(self.transactions))
+    def placed_transactions(self, *columns: str) -> DataFrame:
+        """The transactions whose client and city are known: those, the time, and ``columns``."""
+        rows = self.with_owner(self.with_city(self.transactions))
+        return rows.select("client_id", "trans_date", "terminal_city", *columns)
 
     def enriched_transactions(self) -> DataFrame:
         """The wide table that analysts start from: owner, account, city and listing."""
@@ -90,7 +91,9 @@ class Bank:
             "blacklisted",
         )
 
-    def _join(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    def join_by(self, key: str, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Look transactions up by 'card_num' or 'terminal', salting the busiest of those."""
+
         def hot_keys() -> list[str]:
             if key not in self._hot_keys:
                 found = frequent_values(self.transactions, [key], _HOT_SHARE).collect()

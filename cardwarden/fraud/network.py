@@ -30,7 +30,8 @@ def client_groups(bank: Bank) -> DataFrame:
 def distance_to_blacklist(bank: Bank) -> DataFrame:
     """For clients tied to a blacklisted one, how many shared passports or phones lie between."""
     listed = bank.clients(with_listing=True).where("blacklisted").selectExpr("client_id AS node")
-    return nearest_sources(_identity_links(bank), listed).toDF("client_id", "hops", "nearest_listed")
+    nearest = nearest_sources(_identity_links(bank), listed)
+    return nearest.toDF("client_id", "hops", "nearest_listed")
 
 
 def terminal_risk(bank: Bank, iterations: int = 10, damping: float = 0.85) -> DataFrame:

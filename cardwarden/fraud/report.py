@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
-from cardwarden.fraud.rules import ALL_RULES, Rule, alerts
+from cardwarden.fraud.rules import ALL_RULES, Rule, alerts, look_back
 from cardwarden.functions.times import days_in_reach
 from cardwarden.operators.frames import distinct_days
 from cardwarden.operators.joins import lookup
@@ -21,27 +21,21 @@ from cardwarden.schema import FRAUD_REPORT, TRANSACTIONS
 from cardwarden.storage.warehouse import Draft
 
 
-def described_alerts(
-    bank: Bank, rules: Sequence[Rule] = ALL_RULES, day: date | None = None
+def report_rows(
+    bank: Bank,
+    rules: Sequence[Rule] = ALL_RULES,
+    day: date | None = None,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
-    """The report's columns for each alert, beside its ``trans_id`` and ``rule``.
+    """The report of one ``day`` or of all days, then each row's ``rule`` and further ``columns``.
 
     Names and phones are joined last, so that only the few flagged rows have to carry them.
     """
-    found = alerts(bank, rules, day).selectExpr(
-        "trans_id", "rule", "client_id", "trans_date AS event_dt", "report_dt"
-    )
+    found = alerts(bank, columns, rules, day).withColumnRenamed("trans_date", "event_dt")
     contacts = bank.clients().selectExpr("client_id", "passport_num AS passport", "fio", "phone")
     labels = F.create_map(*(F.lit(text) for rule in rules for text in (rule.name, rule.label)))
     described = lookup(found, contacts, "client_id").withColumn("event_type", labels[F.col("rule")])
-    return described.select("trans_id", "rule", *FRAUD_REPORT.columns)
-
-
-def report_rows(
-    bank: Bank, rules: Sequence[Rule] = ALL_RULES, day: date | None = None
-) -> DataFrame:
-    """The report of one ``day``, or of every day that has transactions."""
-    return described_alerts(bank, rules, day).select(FRAUD_REPORT.columns)
+    return described.select(*FRAUD_REPORT.columns, "rule", *columns)
 
 
 def write_report(draft: Draft, day: date, rules: Sequence[Rule] = ALL_RULES) -> None:
@@ -49,19 +43,19 @@ def write_report(draft: Draft, day: date, rules: Sequence[Rule] = ALL_RULES) ->
 
     Only the transactions of the day, and of the days that a rule looks back into, are read.
     """
-    look_back = max(rule.travel_limit or timedelta(0) for rule in rules)
-    recent = draft.read(TRANSACTIONS, days_in_reach([day], before=look_back, after=timedelta(0)))
-    rows = report_rows(Bank(draft.read).replacing({TRANSACTIONS: recent}), rules, day)
-    _replace_rows(draft, rows, [day], rules)
+    days = days_in_reach([day], before=look_back(rules), after=timedelta(0))
+    bank = Bank(draft.read).replacing({TRANSACTIONS: draft.read(TRANSACTIONS, days)})
+    _replace_rows(draft, report_rows(bank, rules, day), [day], rules)
 
 
 def rebuild_report(draft: Draft, rules: Sequence[Rule] = ALL_RULES) -> None:
     """Do what ``write_report`` does for every day that has transactions, in a single pass."""
     bank = Bank(draft.read)
-    _replace_rows(draft, report_rows(bank, rules), distinct_days(bank.transactions, "trans_date"), rules)
+    days = distinct_days(bank.transactions, "trans_date")
+    _replace_rows(draft, report_rows(bank, rules), days, rules)
 
 
 def _replace_rows(draft: Draft, rows: DataFrame, days: list[date], rules: Sequence[Rule]) -> None:
     rebuilt = F.col("event_type").isin([rule.label for rule in rules])
     kept = draft.read(FRAUD_REPORT, days).where(~rebuilt)
-    draft.replace_days(FRAUD_REPORT, rows.unionByName(kept), days)
+    draft.replace_days(FRAUD_REPORT, rows.drop("rule").unionByName(kept), days)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cardwarden.bank import CLIENT_TIMELINE, Bank
 from cardwarden.fraud.rules import DOCUMENT_RULES, MULTI_CITY, alerts
-from cardwarden.operators.joins import lookup, with_known_size
-from cardwarden.operators.merge import packed
+from cardwarden.functions.times import days_in_reach, on_days
+from cardwarden.operators.frames import distinct_days
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.timeline import events_near
 from cardwarden.schema import TRANSACTIONS, Table
 from cardwarden.storage.scratch import materialize
@@ -25,16 +27,22 @@ def alerts_from_late_rows(bank: Bank, late: DataFrame) -> DataFrame:
     happen within the travel limit, and whether it was flagged before is decided within twice
     the limit, so the rules run on just that much of the history.
     """
+    late, reach = materialize(late.select(TRANSACTIONS.columns)), 2 * MULTI_CITY.travel_limit
+    days = days_in_reach(distinct_days(late, "trans_date"), reach, reach)
+    bank = bank.replacing({TRANSACTIONS: bank.transactions.where(on_days("trans_date", days))})
     stored = bank.with_owner(bank.transactions)
-    around = events_near(stored, bank.with_owner(late), CLIENT_TIMELINE, 2 * MULTI_CITY.travel_limit)
+    around = events_near(stored, bank.with_owner(late), CLIENT_TIMELINE, reach)
     affected = materialize(
         around.selectExpr(*TRANSACTIONS.columns, "false AS arrived_late").unionByName(
-            late.selectExpr(*TRANSACTIONS.columns, "true AS arrived_late")
+            late.withColumn("arrived_late", F.lit(True))
         )
     )
-    before = alerts(bank.replacing({TRANSACTIONS: affected.where("NOT arrived_late")}))
-    after = alerts(bank.replacing({TRANSACTIONS: affected})).select(*_ALERT, "arrived_late")
-    return after.join(before.select(_ALERT), _ALERT, "left_anti")
+
+    def raised(transactions: DataFrame) -> DataFrame:
+        found = alerts(bank.replacing({TRANSACTIONS: transactions}), ["trans_id", "arrived_late"])
+        return found.select(*_ALERT, "arrived_late")
+
+    return raised(affected).join(raised(affected.where("NOT arrived_late")), _ALERT, "left_anti")
 
 
 def alerts_changed_by(bank: Bank, changes: Mapping[Table, DataFrame]) -> DataFrame:
@@ -43,13 +51,15 @@ def alerts_changed_by(bank: Bank, changes: Mapping[Table, DataFrame]) -> DataFra
     The two states are compared card by card first, and only the transactions of the cards
     whose documents differ are judged.
     """
-    changed = bank.replacing({table: _overwritten(bank, table, rows) for table, rows in changes.items()})
+    overwritten = {table: _overwritten(bank, table, rows) for table, rows in changes.items()}
+    changed = bank.replacing(overwritten)
     old, new = _card_documents(bank, "old"), _card_documents(changed, "new")
-    cards = old.join(new, "card_num", "full").where("old IS DISTINCT FROM new").select("card_num")
-    affected = materialize(lookup(bank.transactions, with_known_size(cards), "card_num", "left_semi"))
+    differing = old.join(new, "card_num", "full").where("old IS DISTINCT FROM new")
+    cards = stored_if_large(differing.select("card_num"))
+    affected = materialize(lookup(bank.transactions, cards, "card_num", "left_semi"))
 
     def raised(state: Bank, change: str) -> DataFrame:
-        found = alerts(state.replacing({TRANSACTIONS: affected}), DOCUMENT_RULES)
+        found = alerts(state.replacing({TRANSACTIONS: affected}), ["trans_id"], DOCUMENT_RULES)
         return found.select(*_ALERT, F.lit(change).alias("change"))
 
     both = raised(bank, "dropped").unionByName(raised(changed, "added"))
@@ -58,9 +68,10 @@ def alerts_changed_by(bank: Bank, changes: Mapping[Table, DataFrame]) -> DataFra
 
 
 def _overwritten(bank: Bank, table: Table, rows: DataFrame) -> DataFrame:
-    return bank.read(table).join(rows, table.key, "left_anti").unionByName(rows.select(table.columns))
+    untouched = bank.read(table).join(rows, table.key, "left_anti")
+    return untouched.unionByName(rows.select(table.columns))
 
 
 def _card_documents(bank: Bank, name: str) -> DataFrame:
-    owners = bank.card_owners(with_listing=True)
-    return packed(owners.select("card_num", "valid_to", "passport_valid_to", "blacklisted"), "card_num", name)
+    documents = F.struct("valid_to", "passport_valid_to", "blacklisted").alias(name)
+    return bank.card_owners(with_listing=True).select("card_num", documents)

@@ -27,34 +27,44 @@ from cardwarden.schema import TRANSACTIONS
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``condition`` on a transaction with its owner, and the ``label`` that reports show.
-
-    The condition may use ``blacklisted`` if the rule ``reads_blacklist``, and ``limit_met``
-    if it has a ``travel_limit``.
-    """
+    """A rule's ``name`` in code and summaries, and the ``label`` that the report shows."""
 
     name: str
     label: str
+
+
+@dataclass(frozen=True)
+class DocumentRule(Rule):
+    """A SQL ``condition`` on a transaction, its owner and its day, ``report_dt``.
+
+    It may use ``blacklisted`` only if it ``reads_blacklist``.
+    """
+
     condition: str
     reads_blacklist: bool = False
-    travel_limit: timedelta | None = None
+
+
+@dataclass(frozen=True)
+class TravelRule(Rule):
+    """Met if the client was in another city within the ``travel_limit``."""
+
+    travel_limit: timedelta
 
 
 # A passport without an end date lasts until 2100-12-31.
 PASSPORT_EXPIRED = "coalesce(passport_valid_to, DATE '2100-12-31') < report_dt"
 
 # The labels are the report's event types.
-PASSPORT = Rule(
+PASSPORT = DocumentRule(
     "passport",
     "Заблокированный или просроченный паспорт",
     f"{PASSPORT_EXPIRED} OR blacklisted",
     reads_blacklist=True,
 )
-ACCOUNT = Rule("account", "Недействующий договор", "valid_to < report_dt")
-MULTI_CITY = Rule(
+ACCOUNT = DocumentRule("account", "Недействующий договор", "valid_to < report_dt")
+MULTI_CITY = TravelRule(
     "multi_city",
     "Совершение операций в разных городах за короткое время",
-    "limit_met IS NOT NULL",
     travel_limit=HOUR,
 )
 DOCUMENT_RULES = (PASSPORT, ACCOUNT)
@@ -62,35 +72,49 @@ ALL_RULES = (PASSPORT, ACCOUNT, MULTI_CITY)
 
 
 def flagged_transactions(
-    bank: Bank, rules: Sequence[Rule] = ALL_RULES, day: date | None = None
+    bank: Bank, columns: Sequence[str], rules: Sequence[Rule] = ALL_RULES, day: date | None = None
 ) -> DataFrame:
     """The transactions that meet any of ``rules``, of one ``day`` or of all days.
 
-    Each has its owner's columns, its day as ``report_dt``, and a boolean column named after
-    each rule. All rules share one join to the owners.
+    Each has ``client_id``, ``trans_date``, its day as ``report_dt``, the wanted ``columns``
+    of it or its owner, and a boolean named after each rule. The rules share one join.
     """
-    limits = {rule.travel_limit for rule in rules if rule.travel_limit}
-    if len(limits) > 1:
-        raise ValueError("rules that are evaluated together must share one travel limit")
+    documents = [rule for rule in rules if isinstance(rule, DocumentRule)]
+    limits = {rule.name: rule.travel_limit for rule in rules if isinstance(rule, TravelRule)}
     if day:
-        start, end = midnight(day) - max(limits, default=timedelta(0)), midnight(day) + DAY
+        start, end = midnight(day) - look_back(rules), midnight(day) + DAY
         considered = bank.transactions.where(within("trans_date", start, end))
         bank = bank.replacing({TRANSACTIONS: considered})
+
     rows = bank.with_city(bank.transactions, "left") if limits else bank.transactions
-    rows = bank.with_owner(rows, any(rule.reads_blacklist for rule in rules))
+    rows = bank.with_owner(rows, any(rule.reads_blacklist for rule in documents))
+    # With a literal day, the optimizer can test documents before it joins any transaction.
+    rows = rows.withColumn("report_dt", F.lit(day) if day else day_of("trans_date"))
+    rows = rows.withColumns({rule.name: F.expr(rule.condition) for rule in documents})
+
+    kept, names = ["client_id", "trans_date", "report_dt", *columns], [rule.name for rule in rules]
     if limits:
-        rows = with_limit_met(rows, CLIENT_TIMELINE, "terminal_city", list(limits))
+        rows = rows.select(*kept, "terminal_city", *(rule.name for rule in documents))
+        rows = with_limit_met(rows, CLIENT_TIMELINE, "terminal_city", list(limits.values()))
+        rows = rows.withColumns({name: F.col("limit_met") <= limits[name] for name in limits})
     if day:
         rows = rows.where(day_of("trans_date") == day)
-    # With a literal day, the optimizer can test documents before it joins any transaction.
-    dated = rows.withColumn("report_dt", F.lit(day) if day else day_of("trans_date"))
-    judged = dated.withColumns({rule.name: F.expr(rule.condition) for rule in rules})
-    return judged.where(" OR ".join(rule.name for rule in rules))
+    return rows.select(*kept, *names).where(" OR ".join(names))
 
 
-def alerts(bank: Bank, rules: Sequence[Rule] = ALL_RULES, day: date | None = None) -> DataFrame:
+def alerts(
+    bank: Bank, columns: Sequence[str], rules: Sequence[Rule] = ALL_RULES, day: date | None = None
+) -> DataFrame:
     """The flagged transactions, once for each ``rule`` that they meet."""
-    return flagged_transactions(bank, rules, day).withColumn("rule", F.explode(rules_met(rules)))
+    flagged = flagged_transactions(bank, columns, rules, day)
+    each_rule = flagged.withColumn("rule", F.explode(rules_met(rules)))
+    return each_rule.drop(*(rule.name for rule in rules))
+
+
+def look_back(rules: Sequence[Rule]) -> timedelta:
+    """How far before a day's start its report has to read."""
+    limits = (rule.travel_limit for rule in rules if isinstance(rule, TravelRule))
+    return max(limits, default=timedelta(0))
 
 
 def rules_met(rules: Sequence[Rule]) -> Column:

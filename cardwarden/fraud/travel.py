@@ -18,7 +18,8 @@ from cardwarden.operators.timeline import trailing_summary, with_predecessors
 
 def trailing_activity(bank: Bank, span: timedelta = HOUR) -> DataFrame:
     """For every transaction, its client's last ``span``: how many, since which, in which cities."""
-    frames = trailing_summary(bank.placed_transactions(), CLIENT_TIMELINE, "terminal_city", span)
+    placed = bank.placed_transactions("trans_id")
+    frames = trailing_summary(placed, CLIENT_TIMELINE, "terminal_city", span)
     return frames.selectExpr(
         "trans_id",
         "client_id",
@@ -35,7 +36,8 @@ def evidence(bank: Bank, limit: timedelta = HOUR) -> DataFrame:
     Of two that are equally near, the earlier is given. ``in_daily_report`` is false where all
     such partners fall on the next day, so that no daily report shows the transaction.
     """
-    found = nearest_elsewhere(bank.placed_transactions(), CLIENT_TIMELINE, "terminal_city", limit)
+    placed = bank.placed_transactions("trans_id")
+    found = nearest_elsewhere(placed, CLIENT_TIMELINE, "terminal_city", limit)
     nearest = F.expr("IF(later IS NULL OR -earlier.gap_micros <= later.gap_micros, earlier, later)")
     until_midnight = in_micros(DAY) - micros("trans_date") % in_micros(DAY)
     reported = F.isnotnull("earlier") | (F.col("later.gap_micros") < until_midnight)
@@ -54,7 +56,7 @@ def limit_sweep(bank: Bank, minutes: Sequence[int]) -> DataFrame:
     """What the rule would flag under each time limit, from a single pass over the transactions."""
     minutes = sorted(set(minutes))
     limits = [count * MINUTE for count in minutes]
-    rows = with_limit_met(bank.placed_transactions(), CLIENT_TIMELINE, "terminal_city", limits)
+    rows = with_limit_met(bank.placed_transactions("amt"), CLIENT_TIMELINE, "terminal_city", limits)
     each_limit = F.explode(F.lit(minutes)).alias("window_minutes")
     flagged = (
         rows.where("limit_met IS NOT NULL")
@@ -74,12 +76,11 @@ def limit_sweep(bank: Bank, minutes: Sequence[int]) -> DataFrame:
 
 def city_hops(bank: Bank, limit: timedelta = HOUR) -> DataFrame:
     """How often a client's next transaction follows within ``limit`` in another city, by route."""
-    steps = with_predecessors(bank.placed_transactions(), CLIENT_TIMELINE, ["terminal_city"], 1, limit)
-    routes = steps.selectExpr(
-        "previous[0].terminal_city AS from_city", "terminal_city AS to_city", "client_id", "gap_micros"
-    )
+    placed = bank.placed_transactions("trans_id").withColumnRenamed("terminal_city", "to_city")
     return (
-        routes.where("from_city <> to_city")
+        with_predecessors(placed, CLIENT_TIMELINE, ["to_city"], 1, limit)
+        .withColumn("from_city", F.expr("previous[0].to_city"))
+        .where("from_city <> to_city")
         .groupBy("from_city", "to_city")
         .agg(
             F.count("*").alias("hops"),

@@ -18,7 +18,8 @@ from cardwarden.fraud.rules import (
 )
 from cardwarden.functions.measures import is_approved, total
 from cardwarden.functions.times import DAY, day_of
-from cardwarden.operators.joins import lookup, with_known_size
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.timeline import with_episode
 from cardwarden.schema import BLACKLIST
 
@@ -30,7 +31,7 @@ def daily_summary(bank: Bank, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """
     covering = F.explode(F.array_append(rules_met(rules), "any"))
     return (
-        flagged_transactions(bank, rules)
+        flagged_transactions(bank, ["amt", "oper_result"], rules)
         .withColumn("rule", covering)
         .groupBy("report_dt", "rule")
         .agg(
@@ -48,7 +49,7 @@ def cases(bank: Bank, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """
     any_met = [F.bool_or(rule.name).alias(rule.name) for rule in rules]
     days = (
-        flagged_transactions(bank, rules)
+        flagged_transactions(bank, ["amt"], rules)
         .groupBy("client_id", "report_dt")
         .agg(
             F.min("trans_date").alias("opened"),
@@ -75,7 +76,8 @@ def cases(bank: Bank, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
 
 def top_terminals(bank: Bank, places: int = 5, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """Each city's terminals with the most flagged transactions; ties go to the smallest id."""
-    flagged = flagged_transactions(bank, rules).groupBy("terminal").agg(F.expr("count(*) AS flagged"))
+    alerted = flagged_transactions(bank, ["terminal"], rules)
+    flagged = alerted.groupBy("terminal").agg(F.expr("count(*) AS flagged"))
     usage = bank.transactions.groupBy("terminal").agg(F.expr("count(*) AS transactions"))
     worst_first = Window.partitionBy("terminal_city").orderBy(F.desc("flagged"), "terminal")
     return (
@@ -100,7 +102,7 @@ def alerts_before_listing(bank: Bank) -> DataFrame:
     """
     holders = lookup(bank.card_owners(), bank.read(BLACKLIST), "passport_num")
     return (
-        lookup(bank.transactions, with_known_size(holders), "card_num")
+        lookup(bank.transactions, stored_if_large(holders), "card_num")
         .withColumn("report_dt", day_of("trans_date"))
         .where(f"entry_dt > report_dt AND NOT ({PASSPORT_EXPIRED})")
         .selectExpr(
@@ -121,12 +123,11 @@ def purchase_points(bank: Bank, days_before: int = 7) -> DataFrame:
     cards had used may be where they were copied. ``cards`` counts all of a terminal's cards,
     and ``alerted_cards`` those that used it on one of the ``days_before`` their first alert.
     """
-    first_alerts = flagged_transactions(bank, [MULTI_CITY]).groupBy("card_num").agg(
-        F.min("report_dt").alias("first_alert")
-    )
+    flagged = flagged_transactions(bank, ["card_num"], [MULTI_CITY])
+    first_alerts = flagged.groupBy("card_num").agg(F.min("report_dt").alias("first_alert"))
     shortly_before = f"datediff(first_alert, CAST(trans_date AS DATE)) BETWEEN 1 AND {days_before}"
     return (
-        lookup(bank.transactions, with_known_size(first_alerts), "card_num", "left")
+        lookup(bank.transactions, stored_if_large(first_alerts), "card_num", "left")
         .groupBy("terminal", "card_num")
         .agg(F.expr(f"any({shortly_before}) AS alerted"))
         .groupBy("terminal")

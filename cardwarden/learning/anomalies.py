@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
 from cardwarden.functions.measures import log_amount
 from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.storage.scratch import write_measured
 
 _PARTS_OF_DAY = 8
@@ -25,30 +26,29 @@ def transaction_anomalies(bank: Bank) -> DataFrame:
     transactions: a heavy-tailed distribution of log amounts, and shares of the parts of the
     day and of cities. A transaction is left out of its own profile, so it can't excuse itself.
     """
+    placed = stored_if_large(bank.placed_transactions("trans_id", "amt"))
     part = F.expr(f"int(hour(trans_date) * {_PARTS_OF_DAY} DIV 24)")
-    rows = bank.placed_transactions().withColumns({"size": log_amount(), "part": part})
+    rows = placed.withColumns({"size": log_amount(), "part": part})
+    cells = rows.groupBy(_CELL).agg(
+        F.count("*").alias("n"),
+        F.sum("size").alias("sizes"),
+        F.expr("sum(size * size) AS squares"),
+    )
     cells, overall = write_measured(
-        rows.groupBy(_CELL).agg(
-            F.expr("count(*) AS n"), F.expr("sum(size) AS sizes"), F.expr("sum(size * size) AS squares")
-        ),
-        mean=F.expr("nvl(try_divide(sum(sizes), sum(n)), 0)"),
-        square=F.expr("nvl(try_divide(sum(squares), sum(n)), 0)"),
-        **{f"part{p}": F.expr(f"nvl(sum(IF(part = {p}, n, 0)), 0) + 1") for p in range(_PARTS_OF_DAY)},
+        cells,
+        size=_overall_mean("sizes"),
+        square=_overall_mean("squares"),
+        parts=F.array(*(_overall_mean(f"IF(part = {n}, n, 0)") for n in range(_PARTS_OF_DAY))),
     )
-    by_part = [overall[f"part{p}"] for p in range(_PARTS_OF_DAY)]
-    part_share = F.lit([count / sum(by_part) for count in by_part])[F.col("part")]
-
-    def blended(others_total: str, overall_mean):
-        prior = _PRIOR_TRANSACTIONS
-        return (F.expr(others_total) + prior * overall_mean) / (F.col("client_n") - 1 + prior)
 
-    mean = blended("client_sizes - size", overall["mean"])
-    variance = blended("client_squares - size * size", overall["square"]) - mean * mean
+    mean = _blended("client_sizes - size", overall["size"])
+    variance = _blended("client_squares - size * size", overall["square"]) - mean * mean
     deviation = (F.col("size") - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
+    part_share = F.lit(list(overall["parts"]))[F.col("part")]
     surprises = {
         # Student's t distribution with four degrees of freedom, measured from its peak.
         "amount_surprise": 2.5 * F.log1p(deviation / 4),
-        "time_surprise": -F.log(blended("part_n - 1", part_share)),
+        "time_surprise": -F.log(_blended("part_n - 1", part_share)),
         "place_surprise": F.expr("ln(client_n / (city_n - 0.5D))"),
     }
     return (
@@ -59,10 +59,20 @@ def transaction_anomalies(bank: Bank) -> DataFrame:
     )
 
 
+def _overall_mean(cell_total: str) -> Column:
+    return F.expr(f"nvl(try_divide(sum({cell_total}), sum(n)), 0)")
+
+
+def _blended(others_total: str, overall_mean: Column | float) -> Column:
+    """A mean over the client's other transactions, pulled towards that over all transactions."""
+    imagined = _PRIOR_TRANSACTIONS
+    return (F.expr(others_total) + imagined * overall_mean) / (F.col("client_n") - 1 + imagined)
+
+
 def _profiles(cells: DataFrame) -> DataFrame:
     """Each cell with its client's totals. Cities and parts of the day bound a client's cells."""
 
-    def summed(column: str, *keys: str):
+    def summed(column: str, *keys: str) -> Column:
         return F.sum(column).over(Window.partitionBy("client_id", *keys))
 
     return (

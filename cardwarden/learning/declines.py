@@ -11,7 +11,6 @@ from cardwarden.bank import Bank
 from cardwarden.functions.measures import is_declined, is_night, log_amount
 from cardwarden.functions.times import day_of
 from cardwarden.learning.logistic import fit_probability
-from cardwarden.operators.joins import lookup
 from cardwarden.storage.scratch import materialize
 
 _FOLDS = 4
@@ -38,9 +37,10 @@ def decline_risk(bank: Bank, cutoff: date) -> DataFrame:
     )
     past = rows.where("training")
     rate = past.agg(F.avg(F.col("declined").cast("int"))).first()[0] or 0.0
-    cards = _record(past, "card_num").join(bank.card_accounts(), "card_num", "full")
-    rows = lookup(rows, cards, "card_num", "left")
-    rows = lookup(rows, _record(past, "terminal"), "terminal", "left")
+    contracts = bank.card_accounts().select("card_num", "valid_to")
+    cards = _record(past, "card_num").join(contracts, "card_num", "full")
+    rows = bank.join_by("card_num", rows, materialize(cards), "left")
+    rows = bank.join_by("terminal", rows, materialize(_record(past, "terminal")), "left")
     features = {
         "size": F.least(log_amount(), F.lit(_LARGEST_LOG_AMOUNT)),
         "withdrawal": F.expr("oper_type = 'WITHDRAW'"),
@@ -50,8 +50,7 @@ def decline_risk(bank: Bank, cutoff: date) -> DataFrame:
         "card_excess": _excess_declines("card_num", rate),
         "terminal_excess": _excess_declines("terminal", rate),
     }
-    described = rows.withColumns(features).select("trans_id", "declined", "training", *features)
-    examples = materialize(described)
+    examples = rows.withColumns(features)
     probability = fit_probability(examples.where("training"), list(features), "declined")
     scored = examples.where("NOT training")
     return scored.select("trans_id", "declined", probability.alias("probability"))
@@ -60,14 +59,17 @@ def decline_risk(bank: Bank, cutoff: date) -> DataFrame:
 def _record(past: DataFrame, key: str) -> DataFrame:
     """A key's attempts and declines with each fold left out in turn, and lastly with none."""
     views = [
-        F.expr(f"struct(count_if(fold <> {f}) AS tries, count_if(declined AND fold <> {f}) AS fails)")
-        for f in range(_FOLDS + 1)
+        F.struct(
+            F.expr(f"count_if(fold <> {left_out}) AS tries"),
+            F.expr(f"count_if(fold <> {left_out} AND declined) AS fails"),
+        )
+        for left_out in range(_FOLDS + 1)
     ]
     return past.groupBy(key).agg(F.array(*views).alias(f"{key}_record"))
 
 
 def _excess_declines(key: str, rate: float) -> Column:
-    """The log ratio of a key's declines to those expected. A training row's own fold is left out."""
+    """The log ratio of a key's declines to those expected, without a training row's own fold."""
     view = f"{key}_record[IF(training, fold, {_FOLDS})]"
     ratio = f"({view}.fails + {_PRIOR_DECLINES}D) / ({view}.tries * {rate}D + {_PRIOR_DECLINES}D)"
     return F.expr(f"nvl(ln({ratio}), 0)")

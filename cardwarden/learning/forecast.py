@@ -51,7 +51,8 @@ def city_volume_forecast(bank: Bank, cutoff: date) -> DataFrame:
 
 
 def _with_week_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"weekday": F.weekday(day_of("hour_start")), "hour": F.hour("hour_start")})
+    weekday = F.weekday(day_of("hour_start"))
+    return rows.withColumns({"weekday": weekday, "hour": F.hour("hour_start")})
 
 
 def _with_mean(week: DataFrame, past_days: list[date]) -> DataFrame:

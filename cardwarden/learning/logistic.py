@@ -9,21 +9,32 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.storage.scratch import write_measured
+
 # The strength of the penalty on standardised coefficients, in examples. It fades as data grows.
 _PRIOR_EXAMPLES = 2.0
+# Features are indicators and logarithms, for which finer differences than this don't matter.
+_GRID_STEP = 0.125
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn the chance that the boolean ``label`` is true, as an expression over ``features``.
 
-    Unless both labels occur there is nothing to tell apart, and the smoothed rate is returned.
+    All examples are counted into the cells of a grid in one pass, and the optimiser iterates
+    over those weighted cells, whose number doesn't grow with the data. Unless both labels
+    occur there is nothing to tell apart, and the smoothed rate is returned.
     """
-    size, positives = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, size):
-        return F.lit((positives + 1) / (size + 2))
     values = [F.col(name).cast("double") for name in features]
-    vector = array_to_vector(F.array(*values))
-    training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=_PRIOR_EXAMPLES / size, tol=1e-4).fit(training)
+    on_grid = [(F.rint(v / _GRID_STEP) * _GRID_STEP).alias(n) for v, n in zip(values, features)]
+    cells, seen = write_measured(
+        examples.groupBy(*on_grid, F.col(label).cast("int").alias("label")).count(),
+        size=F.expr("nvl(sum(count), 0)"),
+        positives=F.expr("nvl(sum(count * label), 0)"),
+    )
+    if seen["positives"] in (0, seen["size"]):
+        return F.lit((seen["positives"] + 1) / (seen["size"] + 2))
+    penalty = _PRIOR_EXAMPLES / seen["size"]
+    learner = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

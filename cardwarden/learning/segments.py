@@ -18,9 +18,10 @@ _NO_SPREAD = 1e-9
 
 
 def client_segments(bank: Bank, segments: int = 4, restarts: int = 3) -> DataFrame:
-    """Each active client's three traits, and their ``segment`` by k-means on the standardised traits.
+    """Each active client's three traits and their ``segment``.
 
-    Of several differently seeded runs, the one with the tightest segments is kept.
+    Segments come from k-means on the standardised traits. Of several differently seeded runs,
+    the one with the tightest segments is kept.
     """
     measures = {f"{trait}_mean": F.avg(trait) for trait in _TRAITS}
     measures |= {f"{trait}_spread": F.stddev_pop(trait) for trait in _TRAITS}

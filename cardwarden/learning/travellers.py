@@ -50,12 +50,12 @@ def multi_city_risk(bank: Bank, cutoff: date) -> DataFrame:
         return everyone.fillna(0.0).fillna(False)
 
     if calendar and calendar[0] < cutoff - WEEK:
-        training = materialize(examples(cutoff - WEEK))
-        probability = fit_probability(training, list(_HABITS), "flagged_next_week")
+        probability = fit_probability(examples(cutoff - WEEK), list(_HABITS), "flagged_next_week")
     else:
-        # With no earlier week to learn from, the odds are taken to be the weekly flags.
+        # With no earlier week to learn from, flags are taken to recur at their past rate.
         probability = 1 - F.exp(-F.col("flagged"))
-    return examples(cutoff).select("client_id", "flagged_next_week", probability.alias("probability"))
+    scored = examples(cutoff).withColumn("probability", probability)
+    return scored.select("client_id", "flagged_next_week", "probability")
 
 
 def _weekly(habit: str, as_of: date, weeks: float) -> Column:

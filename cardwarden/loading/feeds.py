@@ -43,9 +43,8 @@ class SourceFeed:
 
     def rows(self) -> DataFrame:
         """The whole source under the target's column names."""
-        key, *others = self.columns or self.target.columns
-        renamed = [f"{old} AS {new}" for old, new in zip(others, self.target.columns[1:], strict=True)]
-        rows = self.source.selectExpr(f"{key} AS {self.target.key}", *renamed, f"{key} AS key_value")
+        columns = self.columns or self.target.columns
+        rows = self.source.select(*columns, columns[0]).toDF(*self.target.columns, "key_value")
         if self.align_key:
             rows = rows.withColumn(self.target.key, self.align_key(F.col("key_value")))
         return rows

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.loading.staging import Batch
-from cardwarden.operators.frames import distinct_days, first_per_key
+from cardwarden.operators.frames import distinct_days
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.merge import merge_dimension, with_stored_version
 from cardwarden.operators.snapshots import apply_snapshots
@@ -114,9 +114,8 @@ def _merge_facts(draft: Draft, batch: Batch) -> Merge:
     table, overwrite = batch.table, batch.feed.update_existing
     rows, size = batch.rows.select(*table.columns, "file_date"), batch.size
     if len(batch.days) > 1:
-        winner = F.expr("-unix_date(file_date)" if overwrite else "file_date")
-        rows, seen = write_measured(first_per_key(rows, [table.key], [winner]), size=F.count("*"))
-        size = seen["size"]
+        rows, superseded = _one_version_per_key(rows, table.key, latest=overwrite)
+        size -= superseded
     known, known_count = stored_keys(draft, table, rows, batch.key_range)
     if overwrite and known_count:
         return _overwrite_facts(draft, table, rows, stored_rows(draft, table, known))
@@ -126,6 +125,15 @@ def _merge_facts(draft: Draft, batch: Batch) -> Merge:
     return Merge(_as_inserted(unseen), inserted=size - known_count)
 
 
+def _one_version_per_key(rows: DataFrame, key: str, latest: bool) -> tuple[DataFrame, int]:
+    """Keep each key's row of its first or ``latest`` day, and count the rest. Only keys move."""
+    winner = (F.max if latest else F.min)("file_date").alias("_winner")
+    repeated = rows.groupBy(key).agg(winner, F.count("*").alias("_versions")).where("_versions > 1")
+    repeated, seen = write_measured(repeated, superseded=F.expr("nvl(sum(_versions - 1), 0)"))
+    kept = lookup(rows, repeated, key, "left").where("_winner IS NULL OR _winner = file_date")
+    return kept.select(rows.columns), seen["superseded"]
+
+
 def _overwrite_facts(draft: Draft, table: Table, rows: DataFrame, stored: DataFrame) -> Merge:
     compared = with_stored_version(rows, stored, table)
     compared, counts = write_measured(compared, **_counting("inserted", "updated"))

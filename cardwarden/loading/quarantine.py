@@ -46,7 +46,7 @@ QUARANTINE = Table(
 
 @dataclass(frozen=True)
 class SiftedBatch:
-    """A batch whose ``rows`` have a ``reason`` if they were set aside, and the merge of the rest."""
+    """A batch's ``rows``, with a ``reason`` if they were set aside, and the merge of the rest."""
 
     rows: DataFrame
     extracted: int
@@ -124,7 +124,7 @@ def load_facts_with_quarantine(
 
 
 def read_period(warehouse: Warehouse, feed: FileFeed, first: date, last: date) -> Period:
-    """Read a period's files without loading them, and send their malformed records to quarantine."""
+    """Read a period's files without loading them, and quarantine their malformed records."""
     draft = warehouse.draft()
     records = without_malformed(draft, feed.records(first, last), feed.target)
     draft.publish()
@@ -146,15 +146,16 @@ def without_malformed(draft: Draft, records: DataFrame, table: Table) -> DataFra
 def with_reason(records: DataFrame, reason: str) -> DataFrame:
     """Give ``reason`` to the records that have faults, but no reason yet."""
     earlier = "reason" if "reason" in records.columns else "NULL"
-    return records.withColumn("reason", F.expr(f"nvl({earlier}, IF({MALFORMED}, '{reason}', NULL))"))
+    first = F.expr(f"nvl({earlier}, IF({MALFORMED}, '{reason}', NULL))")
+    return records.withColumn("reason", first)
 
 
 def for_quarantine(records: DataFrame, table: Table) -> DataFrame:
     """The records that have a ``reason``, as rows of the quarantine."""
     absent = [f for f in QUARANTINE.fields if f.name not in records.columns]
     rows = records.withColumns({f.name: F.lit(None).cast(f.type) for f in absent})
-    described = rows.withColumns({"table_name": F.lit(table.name), "raw_text": _raw_text(rows, table)})
-    return described.where("reason IS NOT NULL").select(QUARANTINE.columns)
+    details = {"table_name": F.lit(table.name), "raw_text": _raw_text(rows, table)}
+    return rows.withColumns(details).where("reason IS NOT NULL").select(QUARANTINE.columns)
 
 
 def _raw_text(records: DataFrame, table: Table) -> Column:

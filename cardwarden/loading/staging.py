@@ -68,8 +68,8 @@ class Batch:
             return None
         rows = self.rows.where(F.col("file_date") < day)
         live_keys = rows if self.live_keys is not None else None
-        mark = midnight(days[-1])
-        return replace(self, rows=rows, size=rows.count(), mark=mark, days=days, live_keys=live_keys)
+        size, mark = rows.count(), midnight(days[-1])
+        return replace(self, rows=rows, size=size, mark=mark, days=days, live_keys=live_keys)
 
 
 def stage_day(draft: Draft, feeds: Sequence[Feed], day: date | None) -> list[Batch]:
@@ -120,7 +120,9 @@ def stage_files(draft: Draft, feed: FileFeed, days: Sequence[date]) -> Batch:
     batch = replace(batch, mark=midnight(last))
     if not feed.target.is_dimension:
         return batch
-    return replace(batch, live_keys=batch.rows) if batch.size else replace(batch, gap="empty_source")
+    if batch.size == 0:
+        return replace(batch, gap="empty_source")
+    return replace(batch, live_keys=batch.rows)
 
 
 def _stage(draft: Draft, feed: Feed, records: DataFrame) -> Batch:

@@ -141,5 +141,5 @@ def _refuse(draft: Draft, found: Sequence[DataFrame]) -> bool:
     store = partial(draft.replace, VIOLATIONS)
     _, seen = write_measured(union_all(found), store, violations=F.count("*"))
     if seen["violations"]:
-        log.warning("load refused: %d violations, listed in %s", seen["violations"], VIOLATIONS.name)
+        log.warning("load refused: %d violations, see %s", seen["violations"], VIOLATIONS.name)
     return seen["violations"] > 0

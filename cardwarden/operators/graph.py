@@ -161,7 +161,8 @@ def _relaxed(labels: DataFrame, arcs: DataFrame) -> tuple[DataFrame, bool]:
     best = (
         own.unionByName(offers, allowMissingColumns=True)
         .groupBy("vertex")
-        .agg(F.expr("min(label) AS label"), F.expr("min(label) IS DISTINCT FROM min(own) AS better"))
+        .agg(F.min("label").alias("label"), F.min("own").alias("own"))
+        .selectExpr("vertex", "label", "label IS DISTINCT FROM own AS better")
     )
     stored, seen = write_measured(best, improved=F.count_if("better"))
     return stored, seen["improved"] > 0

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.storage.scratch import materialize
+from cardwarden.operators.sizes import fits_broadcast
 
 # Salts land in partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
@@ -62,29 +62,3 @@ def with_membership(
     keys = [on] if isinstance(on, str) else list(on)
     flagged = members.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, flagged, keys, "left").withColumn(name, F.isnotnull(name))
-
-
-def with_known_size(table: DataFrame) -> DataFrame:
-    """Prepare a lookup table that is expected to be far smaller than what it is computed from.
-
-    If those inputs are large, the table is stored. Its real size then decides how it is
-    joined, before the other side has been shuffled for nothing.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all of a DataFrame's inputs together are within the session's broadcast threshold."""
-    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a DataFrame reads. An input of unknown size counts as huge.
-
-    Spark's own estimate multiplies the sizes of joined inputs, which is far too high for a
-    chain of many-to-one joins.
-    """
-    size, inputs = 0, rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while inputs.hasNext():
-        size += int(str(inputs.next().computeStats().sizeInBytes()))
-    return size

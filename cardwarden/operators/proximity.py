@@ -3,6 +3,8 @@
 No pairs of events are formed. Events are aggregated into visits, one per entity, time slot
 and place, so a busy entity shrinks before the shuffle. Two ordered passes over a day's
 visits find the nearest other place on either side, and events look their visit up.
+
+The events are thus read twice, and stored if they are many; pass only the columns needed.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MINUTE, in_micros
-from cardwarden.operators.joins import lookup, with_known_size
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.timeline import Slots, Timeline
 
 
@@ -29,7 +32,7 @@ def with_limit_met(
     """
     slots = Slots.dividing(timeline, min(limits))
     keys = ["_slot", timeline.entity, place]
-    slotted = slots.assign(events)
+    slotted = slots.assign(stored_if_large(events))
     visits = (
         slotted.where(F.isnotnull(place))
         .groupBy(*keys)
@@ -59,7 +62,7 @@ def nearest_elsewhere(
     slots = Slots.dividing(timeline, MINUTE)
     keys = ["_slot", timeline.entity, place]
     sighting = f"{timeline.event_id} AS id, {place} AS place"
-    slotted = slots.assign(events.where(F.isnotnull(place)))
+    slotted = slots.assign(stored_if_large(events.where(F.isnotnull(place))))
     sightings = {
         "_backward": F.expr(f"struct(-_at AS rank, {sighting})"),
         "_forward": F.expr(f"struct(_at AS rank, {sighting})"),
@@ -103,7 +106,7 @@ def _visits_near_others(
     rows = _with_best_elsewhere(rows, day, "_slot", "_backward", -1, "_before")
     rows = _with_best_elsewhere(rows, day, "-_slot", "_forward", -1, "_after")
     closest = "least(_forward.rank + _before.rank, _after.rank + _backward.rank)"
-    return with_known_size(
+    return stored_if_large(
         rows.where(slots.in_own_day())
         .where(f"_shared OR {closest} <= {in_micros(reach)}")
         .select(slots.timeline.entity, "_slot", place, "_shared", "_before", "_after")

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros, micros
-from cardwarden.operators.joins import input_bytes, lookup, with_known_size
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import input_bytes, stored_if_large
 
 _SMALL_INPUT_BYTES = 2**30
 
@@ -80,7 +81,7 @@ def events_near(
     slots = Slots.dividing(timeline, reach, HOUR)
     steps = slots.covering(reach)
     around = F.expr(f"explode(sequence(_slot - {steps}, _slot + {steps})) AS _slot")
-    wanted = with_known_size(slots.assign(anchors).select(timeline.entity, around).distinct())
+    wanted = stored_if_large(slots.assign(anchors).select(timeline.entity, around).distinct())
     return lookup(slots.assign(events), wanted, wanted.columns, "left_semi").select(events.columns)
 
 
@@ -122,7 +123,11 @@ def with_predecessors(
 
 
 def trailing_summary(
-    events: DataFrame, timeline: Timeline, label: str, span: timedelta, slot: timedelta | None = None
+    events: DataFrame,
+    timeline: Timeline,
+    label: str,
+    span: timedelta,
+    slot: timedelta | None = None,
 ) -> DataFrame:
     """Describe, for every event, its entity's events from ``span`` earlier up to its own time.
 
@@ -208,7 +213,9 @@ def _whole_slots_before(events: DataFrame, slots: Slots, span: timedelta) -> Dat
     )
 
 
-def with_episode(periods: DataFrame, entity: str, start: str, end: str, gap: timedelta) -> DataFrame:
+def with_episode(
+    periods: DataFrame, entity: str, start: str, end: str, gap: timedelta
+) -> DataFrame:
     """Add ``episode``, which goes up when more than ``gap`` passes between an entity's periods.
 
     Periods must not overlap. Aggregate events into periods no longer than ``gap`` first, so

@@ -34,7 +34,9 @@ def blacklist_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return activity.listed_passport_usage(Dataset(spark, folder).bank())
 
 
-def expiring_documents(spark: SparkSession, folder: str, today: date = FILE_MARK.date()) -> DataFrame:
+def expiring_documents(
+    spark: SparkSession, folder: str, today: date = FILE_MARK.date()
+) -> DataFrame:
     """Passports and accounts in use that expire within 30 days."""
     return activity.documents_expiring(Dataset(spark, folder).bank(), today)
 
@@ -59,7 +61,9 @@ def learn_decline_risk(spark: SparkSession, folder: str, cutoff: date = HOLDOUT_
     return declines.decline_risk(Dataset(spark, folder).bank(), cutoff)
 
 
-def learn_multi_city_risk(spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def learn_multi_city_risk(
+    spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Each client's chance of tripping the several-cities rule in the week from the cutoff."""
     return travellers.multi_city_risk(Dataset(spark, folder).bank(), cutoff)
 
@@ -74,6 +78,8 @@ def learn_transaction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.transaction_anomalies(Dataset(spark, folder).bank())
 
 
-def forecast_city_volume(spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def forecast_city_volume(
+    spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Each city's expected hourly transactions in the week from the cutoff."""
     return forecast.city_volume_forecast(Dataset(spark, folder).bank(), cutoff)

@@ -27,7 +27,8 @@ from cardwarden.storage.warehouse import Warehouse
 # How far the exported warehouse is loaded, from the source tables and from files.
 SOURCE_MARK = datetime(2021, 3, 1, 23)
 FILE_MARK = datetime(2021, 3, 1)
-MARKS = dict.fromkeys(BANK_TABLES, FILE_MARK) | dict.fromkeys((CLIENTS, ACCOUNTS, CARDS), SOURCE_MARK)
+MARKS = dict.fromkeys(BANK_TABLES, FILE_MARK)
+MARKS |= dict.fromkeys((CLIENTS, ACCOUNTS, CARDS), SOURCE_MARK)
 FIRST_WAITING_DAY = first_day_after(FILE_MARK)
 
 TRANSACTION_LINES = Table(
@@ -94,7 +95,8 @@ class Dataset:
         return bank_feeds.blacklist_sheet_feed(self.read(SHEET_ROWS))
 
     def transaction_feed(self, update_existing: bool = False) -> FileFeed:
-        return bank_feeds.transaction_feed(LandedFiles(self.read(TRANSACTION_LINES)), update_existing)
+        lines = LandedFiles(self.read(TRANSACTION_LINES))
+        return bank_feeds.transaction_feed(lines, update_existing)
 
     def waiting_transactions(self) -> DataFrame:
         """The records of the transaction files dated after the mark."""

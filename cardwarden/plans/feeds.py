@@ -92,7 +92,7 @@ def validate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stored rows of each table break its key, required columns, limits and foreign keys."""
+    """How many rows of each stored table break each kind of constraint."""
     return validation.audit(Dataset(spark, folder).bank().read, BANK_TABLES)
 
 
@@ -131,7 +131,8 @@ def reconcile_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     feed = data.transaction_feed()
     paths = feed.inbox.paths(feed.series).where(F.col("file_date") >= FIRST_WAITING_DAY)
-    return reconciliation.control_totals(paths, feed.records_after(FILE_MARK), data.read(TRANSACTIONS))
+    records = feed.records_after(FILE_MARK)
+    return reconciliation.control_totals(paths, records, data.read(TRANSACTIONS))
 
 
 def resent_transaction_conflicts(spark: SparkSession, folder: str) -> DataFrame:

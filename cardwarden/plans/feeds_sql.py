@@ -86,7 +86,8 @@ dated AS (
     FROM files
 )
 SELECT source_table, file_path,
-       CASE WHEN file_date IS NOT NULL THEN regexp_extract(file_path, '([^/]*)_[^/_]*$', 1) END AS feed,
+       CASE WHEN file_date IS NOT NULL
+            THEN regexp_extract(file_path, '([^/]*)_[^/_]*$', 1) END AS feed,
        file_date,
        CASE WHEN file_date IS NULL THEN 'stray'
             WHEN file_date > {FILE_MARK} THEN 'due' ELSE 'skipped' END AS status
@@ -160,7 +161,7 @@ def _source_failures(table: str, key: str, *others: Check) -> str:
     return _failures(described, table, [*_row_checks(_REQUIRED[table]), *others])
 
 
-_SAME_CARD = "rtrim(o.card_num, ' ') = rtrim(r.card_num, ' ')"
+_SAME_CARDS = "FROM src_cards o WHERE rtrim(o.card_num, ' ') = rtrim(r.card_num, ' ')"
 VALIDATE_SOURCE_TABLES = _union(
     [
         _source_failures("src_clients", "client_id"),
@@ -173,7 +174,7 @@ VALIDATE_SOURCE_TABLES = _union(
             "src_cards",
             "card_num",
             ("foreign_key", "account", _orphan("account", "src_accounts", "account")),
-            ("unique_key", "card_num", f"(SELECT count(*) FROM src_cards o WHERE {_SAME_CARD}) > 1"),
+            ("unique_key", "card_num", f"(SELECT count(*) {_SAME_CARDS}) > 1"),
         ),
     ]
 )
@@ -214,7 +215,9 @@ usage AS (
     SELECT terminal_id, count(*) AS transactions, max(trans_date) AS last_used
     FROM fact_transactions JOIN dim_terminals ON terminal_id = terminal GROUP BY terminal_id
 ),
-expected AS (SELECT unnest((SELECT list(DISTINCT file_date) FROM snapshots)) AS file_date, * FROM usage)
+expected AS (
+    SELECT unnest((SELECT list(DISTINCT file_date) FROM snapshots)) AS file_date, * FROM usage
+)
 SELECT * FROM expected ANTI JOIN snapshots USING (file_date, terminal_id)
 """
 
@@ -240,7 +243,8 @@ SELECT '{table}' AS table_name, key_value, '*' AS column_name, 'missing' AS prob
 FROM {rows} ANTI JOIN {table} USING ({key})"""
     differences = [
         f"""
-SELECT '{table}', key_value, '{name}', 'differs', CAST(b.{name} AS VARCHAR), CAST(s.{name} AS VARCHAR)
+SELECT '{table}', key_value, '{name}', 'differs',
+       CAST(b.{name} AS VARCHAR), CAST(s.{name} AS VARCHAR)
 FROM {rows} JOIN {table} s USING ({key}) WHERE {differ(name, "b", "s")}"""
         for name in attributes.split(", ")
     ]
@@ -285,7 +289,8 @@ WHERE well_formed AND changed_columns <> ''
 TERMINAL_HISTORY = f"""
 WITH {SHEETS},
 days AS (
-    SELECT file_date, row_number() OVER in_order AS position, lead(file_date) OVER in_order AS next_day
+    SELECT file_date, row_number() OVER in_order AS position,
+           lead(file_date) OVER in_order AS next_day
     FROM (SELECT DISTINCT file_date FROM snapshots) WINDOW in_order AS (ORDER BY file_date)
 ),
 islands AS (

@@ -37,7 +37,9 @@ FROM covered GROUP BY ALL
 
 FRAUD_CASES = f"""
 WITH {ALERTS},
-flagged AS (SELECT client_id, trans_id, trans_date, amt, list(rule) AS met FROM alerts GROUP BY ALL),
+flagged AS (
+    SELECT client_id, trans_id, trans_date, amt, list(rule) AS met FROM alerts GROUP BY ALL
+),
 paused AS (
     SELECT *, trans_date > lag(trans_date) OVER in_time + INTERVAL 24 HOUR AS opens
     FROM flagged WINDOW in_time AS (PARTITION BY client_id ORDER BY trans_date)
@@ -77,7 +79,8 @@ WHERE trans_day < entry_dt AND trans_day <= coalesce(passport_valid_to, DATE '21
 COMMON_PURCHASE_POINTS = f"""
 WITH {ALERTS},
 first_alerts AS (
-    SELECT card_num, min(trans_day) AS first_alert FROM alerts WHERE rule = 'multi_city' GROUP BY ALL
+    SELECT card_num, min(trans_day) AS first_alert
+    FROM alerts WHERE rule = 'multi_city' GROUP BY ALL
 )
 SELECT terminal, count(DISTINCT card_num) AS cards,
        count(DISTINCT card_num) FILTER (

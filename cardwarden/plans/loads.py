@@ -68,7 +68,9 @@ def load_terminals_with_cleaning(
     return _after_load(data, feed, day, _KEEP_USED_TERMINALS)
 
 
-def load_terminal_workbooks(spark: SparkSession, folder: str, day: date = WORKBOOK_DAY) -> DataFrame:
+def load_terminal_workbooks(
+    spark: SparkSession, folder: str, day: date = WORKBOOK_DAY
+) -> DataFrame:
     """The terminal dimension after the snapshot that one day's branch workbooks make up."""
     data = Dataset(spark, folder)
     feed = bank_feeds.terminal_workbook_feed(LandedFiles(data.read(WORKBOOK_FILES)))
@@ -81,7 +83,9 @@ def load_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     return _after_waiting_days(data, data.blacklist_feed())
 
 
-def load_blacklist_workbooks(spark: SparkSession, folder: str, day: date = WORKBOOK_DAY) -> DataFrame:
+def load_blacklist_workbooks(
+    spark: SparkSession, folder: str, day: date = WORKBOOK_DAY
+) -> DataFrame:
     """The blacklist after adding the new passports of one day's branch workbooks."""
     data = Dataset(spark, folder)
     feed = bank_feeds.blacklist_workbook_feed(LandedFiles(data.read(WORKBOOK_FILES)))
@@ -128,7 +132,9 @@ def _after_load(
     return warehouse.read(feed.target)
 
 
-def _after_waiting_days(data: Dataset, feed: FileFeed, checks: Sequence[BatchCheck] = ()) -> DataFrame:
+def _after_waiting_days(
+    data: Dataset, feed: FileFeed, checks: Sequence[BatchCheck] = ()
+) -> DataFrame:
     warehouse = data.new_warehouse()
     load_waiting_days(warehouse, feed, checks)
     return warehouse.read(feed.target)

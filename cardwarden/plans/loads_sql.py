@@ -27,7 +27,9 @@ def _source_load(table: str, orphan: str = "false") -> str:
     return f"""
 WITH {SOURCES},
 batch AS (FROM {source} WHERE update_dt > {SOURCE_MARK}),
-refusals AS (FROM batch QUALIFY NOT well_formed OR {orphan} OR count(*) OVER (PARTITION BY {key}) > 1)
+refusals AS (
+    FROM batch QUALIFY NOT well_formed OR {orphan} OR count(*) OVER (PARTITION BY {key}) > 1
+)
 {_unless_refused("refusals", loaded, table)}
 """
 
@@ -49,7 +51,8 @@ def _snapshot_loads(snapshots: str, last_day: int) -> str:
 {batch} AS MATERIALIZED (FROM {snapshots} WHERE file_date = make_date(2021, 3, {day})),
 refusals_{day} AS MATERIALIZED (
     FROM refusals_{day - 1}
-    UNION SELECT 1 FROM {batch} GROUP BY terminal_id HAVING count(*) > 1 OR NOT bool_and(well_formed)
+    UNION SELECT 1 FROM {batch} GROUP BY terminal_id
+          HAVING count(*) > 1 OR NOT bool_and(well_formed)
     UNION SELECT 1 FROM {stored} ANTI JOIN {batch} USING (terminal_id)
           WHERE terminal_id IN (SELECT terminal FROM fact_transactions) AND EXISTS (FROM {batch})
 ),

@@ -32,7 +32,9 @@ FAULTY_DAY = date(2021, 3, 6)
 LAST_WAITING_DAY = date(2021, 3, 8)
 
 
-def daily_run(spark: SparkSession, folder: str, dates: str | None = "20210302,20210303") -> DataFrame:
+def daily_run(
+    spark: SparkSession, folder: str, dates: str | None = "20210302,20210303"
+) -> DataFrame:
     """Load and report each of the comma-separated dates, and return the stored fraud report."""
     days, data = parse_dates(dates), Dataset(spark, folder)
     warehouse = data.new_warehouse()
@@ -49,7 +51,9 @@ def replay_dates_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
     return daily_run(spark, folder, "20210303,20210302,20210303")
 
 
-def load_warehouse_day(spark: SparkSession, folder: str, day: date = FIRST_WAITING_DAY) -> DataFrame:
+def load_warehouse_day(
+    spark: SparkSession, folder: str, day: date = FIRST_WAITING_DAY
+) -> DataFrame:
     """Load one date's six feeds, all or nothing, and tell what happened to each table."""
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
@@ -65,7 +69,7 @@ def load_warehouse_day(spark: SparkSession, folder: str, day: date = FIRST_WAITI
 
 
 def list_load_violations(spark: SparkSession, folder: str, day: date = FAULTY_DAY) -> DataFrame:
-    """Try a date's load without publishing it, and count what would refuse it by table and check."""
+    """Try a date's load without publishing it, and count the violations that refuse it."""
     data = Dataset(spark, folder)
     trial = prepare_day(data.new_warehouse().draft(), data.feeds(), day)
     return violation_counts(trial.version)
@@ -91,7 +95,7 @@ def load_warehouse_with_quarantine(
 
 
 def bootstrap_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill an empty warehouse from the whole source database, and tell each source row's outcome."""
+    """Fill an empty warehouse from the whole source database, and tell each row's outcome."""
     feeds = Dataset(spark, folder).source_feeds()
     warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"))
     batches = load_day_with_quarantine(warehouse, feeds)
@@ -99,8 +103,9 @@ def bootstrap_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     for source, feed in zip(SOURCE_TABLES, feeds, strict=True):
         row = f"'{source.name}' AS table_name", "key_value"
         unstamped = feed.rows().where(not_changed_after(INITIAL_MARK))
+        extracted = batches[feed.target].rows
         outcomes.append(unstamped.selectExpr(*row, "'not_extracted' AS outcome"))
-        outcomes.append(batches[feed.target].rows.selectExpr(*row, "nvl(reason, 'loaded') AS outcome"))
+        outcomes.append(extracted.selectExpr(*row, "nvl(reason, 'loaded') AS outcome"))
     return union_all(outcomes)
 
 
@@ -119,7 +124,9 @@ def backfill_days(
     return union_all(summaries)
 
 
-def resume_after_stop(spark: SparkSession, folder: str, dates: str = "20210302,20210303") -> DataFrame:
+def resume_after_stop(
+    spark: SparkSession, folder: str, dates: str = "20210302,20210303"
+) -> DataFrame:
     """A recovery drill: stop a run twice on its last date, restart it, and tell the final sizes.
 
     The first stop comes when the load is written but not published, the second between the

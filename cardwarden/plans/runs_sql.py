@@ -69,7 +69,8 @@ def _load(n: int, day: str, files_due: bool) -> list[str]:
     steps, refusals, results = [], [f"FROM refusals_{n - 1}"], []
     refused = f"EXISTS (FROM refusals_{n})"
     for table, key in _KEY_OF.items():
-        stored, batch, mark = f"{table}_{n - 1}", f"batch_{table}_{n}", f"(FROM mark_{table}_{n - 1})"
+        stored, batch = f"{table}_{n - 1}", f"batch_{table}_{n}"
+        mark = f"(FROM mark_{table}_{n - 1})"
         if table in SOURCE_OF:
             delivery = SOURCE_OF[table]
             rows = f"FROM {delivery} WHERE update_dt > {mark}"
@@ -86,11 +87,13 @@ def _load(n: int, day: str, files_due: bool) -> list[str]:
         refusals.append(
             f"SELECT 1 FROM {batch} GROUP BY {key} HAVING count(*) > 1 OR NOT bool_and(well_formed)"
         )
-        steps += [f"{batch} AS MATERIALIZED ({rows})", f"new_{table}_{n} AS MATERIALIZED ({merged})"]
+        steps.append(f"{batch} AS MATERIALIZED ({rows})")
+        steps.append(f"new_{table}_{n} AS MATERIALIZED ({merged})")
         results += [
             f"{table}_{n} AS MATERIALIZED (FROM new_{table}_{n} WHERE NOT {refused}"
             f" UNION ALL FROM {stored} WHERE {refused})",
-            f"mark_{table}_{n} AS MATERIALIZED (SELECT if({refused}, {mark}, greatest({mark}, {moved})))",
+            f"mark_{table}_{n} AS MATERIALIZED"
+            f" (SELECT if({refused}, {mark}, greatest({mark}, {moved})))",
         ]
     refusals += [
         f"SELECT 1 FROM new_{child}_{n} c ANTI JOIN new_{parent}_{n} p"
@@ -165,7 +168,8 @@ def _sifted(table: str, batch: str, stored: str) -> str:
     return f"""
 sifted_{table} AS MATERIALIZED (
     SELECT *, CASE WHEN NOT well_formed THEN 'malformed'
-                   WHEN count(*) OVER (PARTITION BY well_formed, {_KEY_OF[table]}) > 1 THEN 'repeated'
+                   WHEN count(*) OVER (PARTITION BY well_formed, {_KEY_OF[table]}) > 1
+                   THEN 'repeated'
                    WHEN {orphan or "false"} THEN 'orphan' ELSE 'loaded' END AS outcome
     FROM {batch}
 ),
@@ -198,10 +202,13 @@ def _extracted(table: str, mark: str) -> str:
 
 
 _QUARANTINE_STEPS = [
+    SOURCES,
+    LINES,
+    SHEETS,
     *(_sifted(table, _extracted(table, SOURCE_MARK), table) for table in _KEY_OF),
     *(_pruned(table) for table in reversed(_KEY_OF)),
 ]
-LOAD_WAREHOUSE_WITH_QUARANTINE = f"WITH {','.join([SOURCES, LINES, SHEETS, *_QUARANTINE_STEPS])}" + _union(
+LOAD_WAREHOUSE_WITH_QUARANTINE = f"WITH {','.join(_QUARANTINE_STEPS)}" + _union(
     f"""
 SELECT '{table}' AS table_name, {_count(f"sifted_{table}")} AS extracted,
        {_count(f"sifted_{table}")} - {_count(f"sound_{table}")} AS quarantined,

@@ -28,7 +28,7 @@ def differ(columns: str, one: str, other: str) -> str:
 
 
 def differing(columns: str, one: str, other: str) -> str:
-    names = (f"CASE WHEN {differ(name, one, other)} THEN '{name}' END" for name in columns.split(", "))
+    names = (f"if({differ(name, one, other)}, '{name}', NULL)" for name in columns.split(", "))
     return f"concat_ws(',', {', '.join(names)})"
 
 
@@ -84,7 +84,7 @@ dated_lines AS MATERIALIZED (
 ),
 split_lines AS MATERIALIZED (
     SELECT *, nullif(split_part(line_text, ';', 1), '') AS key_value,
-           CASE WHEN len(string_split(line_text, ';')) = 7 THEN string_split(line_text, ';') END AS f
+           if(len(string_split(line_text, ';')) = 7, string_split(line_text, ';'), NULL) AS f
     FROM dated_lines WHERE line_no > 1 AND line_text <> ''
 ),
 typed_lines AS (
@@ -146,7 +146,7 @@ def merged_dimension(table: str, stored: str, batch: str) -> str:
 
 
 def owned(name: str, suffix: str = "", **replaced: str) -> str:
-    """The transactions that have an owner, over the tables that end in ``suffix`` or are replaced."""
+    """The transactions that have an owner, over tables that end in ``suffix`` or are replaced."""
 
     def table(stored: str) -> str:
         return replaced.get(stored, stored + suffix)
@@ -168,7 +168,8 @@ def owned(name: str, suffix: str = "", **replaced: str) -> str:
 def partners(transactions: str, hours: int = 1) -> str:
     """Every pair ``t``, ``u`` of a client's transactions in different cities within ``hours``."""
     return f"""
-    (SELECT *, date_trunc('hour', trans_date) + to_hours(unnest(range(-{hours}, {hours} + 1))) AS near
+    (SELECT *,
+            date_trunc('hour', trans_date) + to_hours(unnest(range(-{hours}, {hours} + 1))) AS near
      FROM {transactions}) t
     JOIN {transactions} u
       ON u.client_id = t.client_id AND date_trunc('hour', u.trans_date) = t.near

@@ -1,4 +1,4 @@
-"""Jobs that read one of a folder's tables as a stream, catch up with it, and return what they stored."""
+"""Jobs that stream one of a folder's tables until caught up, and return what they stored."""
 
 from __future__ import annotations
 

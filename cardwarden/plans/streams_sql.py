@@ -31,7 +31,8 @@ FROM used_snapshots QUALIFY file_date = max(file_date) OVER (PARTITION BY termin
 """
 
 STREAM_DOCUMENT_ALERTS = f"""
-WITH {LINES}, {owned("arrived", fact_transactions="first_deliveries")}, {alerts("raised", "arrived")}
+WITH {LINES}, {owned("arrived", fact_transactions="first_deliveries")},
+{alerts("raised", "arrived")}
 SELECT trans_id, rule, trans_date AS event_dt, passport_num AS passport, fio, phone
 FROM raised WHERE rule <> 'multi_city'
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import total
@@ -24,10 +24,10 @@ from cardwarden.storage.scratch import materialize
 def due_files(files: DataFrame, marks: Mapping[FileSeries, datetime]) -> DataFrame:
     """Add each file's ``feed``, ``file_date`` and ``status``: 'due', 'skipped' or 'stray'."""
 
-    def recognised(series: FileSeries, mark: datetime):
+    def recognised(series: FileSeries, mark: datetime) -> Column:
         day = series.file_date()
-        status = F.when(day > mark.date(), "due").otherwise("skipped")
-        details = F.struct(F.lit(series.feed).alias("feed"), day.alias("day"), status.alias("status"))
+        status = F.when(day > mark.date(), "due").otherwise("skipped").alias("status")
+        details = F.struct(F.lit(series.feed).alias("feed"), day.alias("day"), status)
         return F.when(day.isNotNull(), details)
 
     found = F.coalesce(*(recognised(series, mark) for series, mark in marks.items()))
@@ -76,7 +76,7 @@ def pending_changes(feed: SourceFeed, stored: DataFrame, mark: datetime) -> Data
 
 
 def unstamped_drift(feed: SourceFeed, stored: DataFrame, mark: datetime) -> DataFrame:
-    """Differences that no incremental load will repair, as their rows aren't stamped after the mark.
+    """Differences that no load will repair, as their rows aren't stamped after the mark.
 
     A source row that isn't stored is 'missing'; otherwise each attribute that 'differs' is
     given with both values as text.

@@ -70,7 +70,7 @@ class TextFolder:
 def scan_text(
     reader: DataFrameReader | DataStreamReader, folder: str, series: FileSeries
 ) -> DataFrame:
-    """The lines of a series' files, each with its file and the split of it that it was read from."""
+    """The lines of a series' files, each with its file and the split that it was read from."""
     lines = _searching(reader, series).text(folder)
     return lines.selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
@@ -85,14 +85,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     split = ["file_path", "split_start"]
     scanned = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()))
-    splits = scanned.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("max(_serial) AS last"))
+    splits = scanned.groupBy(split).agg(F.expr("count(*) AS lines"), F.expr("max(_serial) AS last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = materialize(splits.select(*split, (lines_so_far - F.col("last")).alias("_shift")))
     numbered = lookup(scanned, shifts, split)
     return numbered.selectExpr("file_path", "_serial + _shift AS line_no", "line_text")
 
 
-def _searching(reader, series: FileSeries):
+def _searching[Reader: (DataFrameReader, DataStreamReader)](
+    reader: Reader, series: FileSeries
+) -> Reader:
     return reader.options(recursiveFileLookup=True, pathGlobFilter=series.glob)
 
 

@@ -50,8 +50,8 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
         for file in batch.to_pylist():
-            for row in _file_rows(file["file_bytes"], file["sheet"]):
-                pending.append({"file_path": file["file_path"], "file_date": file["file_date"], **row})
+            for row in _file_rows(file.pop("file_bytes"), file.pop("sheet")):
+                pending.append(file | row)
                 if len(pending) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, ROW_SCHEMA)
                     pending = []
@@ -67,7 +67,7 @@ def _file_rows(content: bytes, sheet: str) -> list[dict]:
     except _DAMAGE:
         return [{"defect": "unreadable", "row_no": 0}]
     headers = rows.setdefault(1, [])
-    return [{"row_no": number, "headers": headers, "cells": cells} for number, cells in rows.items()]
+    return [{"row_no": number, "headers": headers, "cells": rows[number]} for number in rows]
 
 
 class _Workbook:

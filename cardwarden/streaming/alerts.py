@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.analytics.activity import city_hours
 from cardwarden.bank import CLIENT_TIMELINE, Bank
-from cardwarden.fraud.report import described_alerts
+from cardwarden.fraud.report import report_rows
 from cardwarden.fraud.rules import DOCUMENT_RULES, MULTI_CITY
 from cardwarden.functions.measures import summed_volume
 from cardwarden.functions.times import days_in_reach, timestamp
@@ -80,7 +80,8 @@ def raise_document_alerts(warehouse: Warehouse, after: datetime) -> StreamJob:
         records = transaction_feed(LandedFiles(lines)).records_after(after)
         sound = materialize(records.where(WELL_FORMED).drop("raw_text", "key_value"))
         arrivals = admit(draft, JUDGED_TRANSACTIONS, sound, bank.transactions)
-        found = described_alerts(bank.replacing({TRANSACTIONS: arrivals.rows}), DOCUMENT_RULES)
+        arrived = bank.replacing({TRANSACTIONS: arrivals.rows})
+        found = report_rows(arrived, DOCUMENT_RULES, columns=["trans_id"])
         arrivals.write(draft, DOCUMENT_ALERTS, found)
 
     return StreamJob("raise_document_alerts", apply)
@@ -98,7 +99,7 @@ def raise_multi_city_alerts(
     def apply(draft: Draft, transactions: DataFrame) -> None:
         bank = Bank(warehouse.current().read).replacing({TRANSACTIONS: transactions})
         arrived, seen = write_measured(
-            bank.placed_transactions().select(CLIENT_ACTIVITY.columns),
+            bank.placed_transactions("trans_id"),
             first=F.expr("string(min(trans_date))"),
             last=F.expr("string(max(trans_date))"),
         )

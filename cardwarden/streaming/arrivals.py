@@ -64,8 +64,8 @@ def admit(draft: Draft, ledger: Table, records: DataFrame, stored: DataFrame) ->
         .join(known, key, "left")
         .where(F.when(F.isnull("entered"), F.isnull("known")).otherwise(precedes))
     )
-    firsts, seen = write_measured(firsts, displaced=F.count("entered"))
-    displaced = firsts.where("entered IS NOT NULL").select("entered.*") if seen["displaced"] else None
-    arrivals = Arrivals(firsts.select(TRANSACTIONS.columns), displaced)
+    firsts, seen = write_measured(firsts, any=F.count("entered") > 0)
+    displaced = firsts.where("entered IS NOT NULL").select("entered.*")
+    arrivals = Arrivals(firsts.select(TRANSACTIONS.columns), displaced if seen["any"] else None)
     arrivals.write(draft, ledger, firsts)
     return arrivals

@@ -134,7 +134,10 @@ def track_terminals(after: datetime) -> StreamJob:
         terminals, seen = write_measured(
             known.unionByName(arrived.select(known.columns))
             .groupBy(TERMINALS.key)
-            .agg(F.min_by(F.struct(*state), newest_first).alias("state"), F.min("first_seen").alias("first_seen"))
+            .agg(
+                F.min_by(F.struct(*state), newest_first).alias("state"),
+                F.min("first_seen").alias("first_seen"),
+            )
             .select(TERMINALS.key, "state.*", "first_seen"),
             latest=F.expr("string(max(last_seen))"),
         )

@@ -21,6 +21,7 @@ _CITIES = ["Альфа", "Альфа", "Альфа", "АЛЬФА", "Альфа "
 _STORED_DAYS = [date(2021, 2, day) for day in (9, 10, 16, 17, 22, 23, 27, 28, 28)] + [march(1)]
 _LAST_DAYS = [date(2021, 2, 27), date(2021, 2, 28), march(1), march(2), march(31), date(2021, 4, 1)]
 _AMOUNTS = ["0", "-5.25", "1", "2", "3", "4", "50.5", "700", "9999999999999999.99"]
+_STRAYS = ["Transactions_02032021.txt", "transactions_30022021.txt", "terminals_02032021.xlsx"]
 _BAD_FIELDS = {
     0: ["", "x" * 12, " "],
     1: ["", "2021-02-30 10:00:00", "2021-03-05", "2021-03-05 24:00:00", " 2021-03-05 10:00:00"],
@@ -57,7 +58,7 @@ class _Generator(random.Random):
             schema.CLIENTS: clients,
             schema.ACCOUNTS: accounts,
             schema.CARDS: cards,
-            schema.TERMINALS: [(*row, LONG_AGO, self.choice([None, LONG_AGO])) for row in terminals],
+            schema.TERMINALS: [(*t, LONG_AGO, self.choice([None, LONG_AGO])) for t in terminals],
             schema.BLACKLIST: [(f"P{n}", self.choice(_STORED_DAYS)) for n in range(0, 40, 7)],
             schema.TRANSACTIONS: self.stored_transactions(),
             schema.SOURCE_CLIENTS: self.source(clients, self.client),
@@ -68,7 +69,9 @@ class _Generator(random.Random):
         }
 
     def key(self, prefix: str, count: int) -> str:
-        return "lost" if self.broken and self.random() < 0.06 else f"{prefix}{self.randrange(count)}"
+        if self.broken and self.random() < 0.06:
+            return "lost"
+        return f"{prefix}{self.randrange(count)}"
 
     def client(self, number: int) -> tuple:
         passport = f"P{self.randrange(30)}"
@@ -146,11 +149,12 @@ class _Generator(random.Random):
         for day in range(1, 9):
             lines = [self.line(f"{n:04d}", day) for n in self.sample(range(660, 1000), 60)]
             if self.is_dirty(day):
-                lines += [*self.sample(lines, 5), self.line(lines[0][:4], day), HEADER, " ", ";" * 6]
+                lines += [*self.sample(lines, 5), self.line(lines[0][:4], day)]
+                lines += [HEADER, " ", ";" * 6]
             self.shuffle(lines)
             name = f"transactions_0{day}032021.txt"
             files |= {name: lines[:20], f"in/Б/{name}": ["", *lines[20:]], f"in/night/{name}": []}
-        for stray in ("Transactions_02032021.txt", "transactions_30022021.txt", "terminals_02032021.xlsx"):
+        for stray in _STRAYS:
             files[f"in/{stray}"] = [self.line("stray", 2)]
         files["transactions_02032021.txt/notes"] = [self.line("stray", 2)]
         return [
@@ -163,15 +167,16 @@ class _Generator(random.Random):
         rows = []
         for day in range(1, 9):
             snapshot = [row[:2] + self.place() if self.random() < 0.2 else row for row in stored]
-            snapshot = snapshot[:12] + self.sample([*snapshot[12:], ("NEW", "ATM", *self.place())], 2)
-            rows += self.sheet(f"terminals_0{day}032021.xlsx", day, [[*r, None, "x"] for r in snapshot])
+            unused = self.sample([*snapshot[12:], ("NEW", "ATM", *self.place())], 2)
+            cells = [[*row, None, "x"] for row in snapshot[:12] + unused]
+            rows += self.sheet(f"terminals_0{day}032021.xlsx", day, cells)
         return rows + self.sheet("old_terminals_02032021.xlsx", 2, [[*stored[0], None, None]])
 
     def blacklist_rows(self) -> list[tuple]:
         rows = []
         for day in range(1, 9):
             passports = [f"P{number}" for number in self.sample(range(0, 60, 2), 6)]
-            entries = [["junk" * 2, None, None, None, self.choice(_LAST_DAYS), p] for p in passports]
+            entries = [["junk" * 2, *[None] * 3, self.choice(_LAST_DAYS), p] for p in passports]
             rows += self.sheet(f"passport_blacklist_0{day}032021.xlsx", day, entries)
         return rows
 

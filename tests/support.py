@@ -84,7 +84,7 @@ def terminal_file(day: int, *terminals: tuple) -> list[tuple]:
 def blacklist_file(day: int, *entries: tuple[str, date]) -> list[tuple]:
     path = f"inbox/passport_blacklist_{day:02d}032021.xlsx"
     numbered = enumerate(entries, start=2)
-    return [(path, number, *[None] * 4, listed, passport) for number, (passport, listed) in numbered]
+    return [(path, row, *[None] * 4, listed, passport) for row, (passport, listed) in numbered]
 
 
 def layout(**types: str) -> Table:
@@ -93,7 +93,8 @@ def layout(**types: str) -> Table:
 
 def arrow_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFrame:

@@ -60,7 +60,9 @@ def test_dates_keep_their_order_and_default_to_today():
     assert parse_dates() == [date.today()]
 
 
-@pytest.mark.parametrize("text", ["", "2021-03-02", "2021032", "20210230", "20210302,", " 20210302"])
+@pytest.mark.parametrize(
+    "text", ["", "2021-03-02", "2021032", "20210230", "20210302,", " 20210302"]
+)
 def test_other_dates_are_rejected(text, capsys):
     with pytest.raises(SystemExit):
         main(["run", "warehouse", "--inbox", "inbox", "--jdbc-url", "url", "--dates", text])

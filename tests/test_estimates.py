@@ -47,7 +47,8 @@ def test_active_clients(spark, folder):
             WHERE v.city = p.city AND v.trans_day BETWEEN p.trans_day - 6 AND p.trans_day)
     FROM placed p GROUP BY city, trans_day
     """
-    assert_counts_are_close(paired(analytics.approx_active_clients(spark, str(folder)), folder, sql, 3))
+    result = analytics.approx_active_clients(spark, str(folder))
+    assert_counts_are_close(paired(result, folder, sql, 3))
 
 
 def test_feed_profile(spark, folder):
@@ -87,7 +88,8 @@ def test_busiest_keys(spark, folder):
     _, counts = run_sql(
         folder,
         """SELECT 'card_num', card_num, count(*) FROM fact_transactions GROUP BY card_num
-           UNION ALL SELECT 'terminal', terminal, count(*) FROM fact_transactions GROUP BY terminal""",
+           UNION ALL
+           SELECT 'terminal', terminal, count(*) FROM fact_transactions GROUP BY terminal""",
     )
     found = rows_of(analytics.approx_busiest_keys(spark, str(folder)))
     assert_frequent(found, {row[:2]: row[2] for row in counts}, sum(row[2] for row in counts) // 2)
@@ -121,8 +123,8 @@ def test_the_id_summary_is_small_reused_and_never_stale(spark, sample_tables):
     first = warehouse.draft()
     summarise_keys(first, TRANSACTIONS)
     first.publish()
-    size = sum(Path(urlparse(path).path).stat().st_size for path in first.read(summary).inputFiles())
-    assert size < 3 * data.read(TRANSACTIONS).count()
+    files = [Path(urlparse(path).path) for path in first.read(summary).inputFiles()]
+    assert sum(file.stat().st_size for file in files) < 3 * data.read(TRANSACTIONS).count()
 
     second = warehouse.draft()
     summarise_keys(second, TRANSACTIONS)

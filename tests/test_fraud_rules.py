@@ -69,7 +69,7 @@ def travellers(spark):
 
 @pytest.mark.parametrize("day", [DAY, None], ids=["one day", "all days"])
 def test_several_cities_within_an_hour(travellers, day):
-    found = alerts(travellers, day=day).where(f"report_dt = DATE '{DAY}'")
+    found = alerts(travellers, ["trans_id"], day=day).where(f"report_dt = DATE '{DAY}'")
     expected = [f"{case} {n}" for case, (_, flagged) in TRAVEL_CASES.items() for n in flagged]
     assert values_of(found, "trans_id") == sorted(expected)
 
@@ -77,7 +77,7 @@ def test_several_cities_within_an_hour(travellers, day):
 def test_a_rule_takes_another_limit_and_label_and_identical_rows_stay(travellers):
     rule = replace(MULTI_CITY, label="Two places at once", travel_limit=5 * MINUTE)
     owner = "P-equal times", "Образцов Тест Тестович", "+0-equal times"
-    expected = at("03-02 10:00"), *owner, "Two places at once", DAY
+    expected = at("03-02 10:00"), *owner, "Two places at once", DAY, "multi_city"
     assert rows_of(report_rows(travellers, [rule], DAY)) == [expected, expected]
 
 
@@ -101,7 +101,8 @@ def test_passport_and_account_rules(spark):
         BLACKLIST: [("P-listed later", march(7)), ("P-expired, listed", march(1))],
         TRANSACTIONS: [transaction(key, "03-02", key, result="REJECT") for key in [*clients, "x"]],
     }
-    assert rows_of(alerts(small_bank(spark, tables), day=DAY), "trans_id", "rule") == [
+    found = alerts(small_bank(spark, tables), ["trans_id"], day=DAY)
+    assert rows_of(found, "trans_id", "rule") == [
         ("account ended", "account"),
         ("both ended", "account"),
         ("both ended", "passport"),

@@ -14,7 +14,8 @@ NODES = layout(node="string")
 
 def chain(name: str, length: int, closed: bool = False) -> list[tuple[str, str]]:
     ends = length if closed else length + 1
-    return [(f"{name}{n:04d}", f"{name}{(n + side) % ends}") for n in range(length) for side in (0, 1)]
+    pairs = [(node, (node + side) % ends) for node in range(length) for side in (0, 1)]
+    return [(f"{name}{node:04d}", f"{name}{link}") for node, link in pairs]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def distances_from(start: str, memberships) -> dict[str, int]:
 
 def test_components_are_the_sets_that_a_search_reaches(spark, memberships):
     found = defaultdict(set)
-    for node, component in rows_of(graph.connected_components(frame(spark, MEMBERSHIPS, memberships))):
+    components = graph.connected_components(frame(spark, MEMBERSHIPS, memberships))
+    for node, component in rows_of(components):
         found[component].add(node)
 
     expected = {frozenset(distances_from(node, memberships)) for node in dict(memberships)}
@@ -53,7 +55,8 @@ def test_each_node_finds_its_nearest_and_then_smallest_source(spark, memberships
         for node, hops in distances_from(source, memberships).items():
             candidates[node].append((hops, source))
 
-    found = graph.nearest_sources(frame(spark, MEMBERSHIPS, memberships), frame(spark, NODES, zip(sources)))
+    starts = frame(spark, NODES, zip(sources))
+    found = graph.nearest_sources(frame(spark, MEMBERSHIPS, memberships), starts)
     assert rows_of(found) == sorted((node, *min(pairs)) for node, pairs in candidates.items())
 
 
@@ -75,6 +78,7 @@ def test_a_chain_of_a_thousand_takes_few_passes(spark, monkeypatch):
 def test_spread_scores_follow_the_weights_and_keep_their_total(spark):
     table = layout(node="string", link="string", weight="bigint", seed="boolean")
     rows = [("s", "x", 3, True), ("s", "y", 1, True), ("o", "y", 1, False), ("far", "z", 5, False)]
-    scores = dict(rows_of(graph.spread_scores(frame(spark, table, rows), iterations=2, damping=0.5)))
+    spread = graph.spread_scores(frame(spark, table, rows), iterations=2, damping=0.5)
+    scores = dict(rows_of(spread))
     # After one iteration the seed holds 0.5 * (3/4 + 1/8) + 0.5, and the other node 0.5 * 1/8.
     assert scores == pytest.approx({"x": 0.9375 * 3 / 4, "y": 0.9375 / 4 + 0.0625, "z": 0})

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
-from cardwarden.operators.joins import lookup, salted_lookup, with_known_size
+from cardwarden.operators.joins import lookup, salted_lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.schema import TERMINALS, TRANSACTIONS
 from cardwarden.storage.scratch import materialize
 from tests.support import executed_plan, rows_of
@@ -45,7 +46,7 @@ def test_a_chain_of_small_tables_is_broadcast_but_not_beyond_the_threshold(spark
 
 def test_a_small_result_of_a_large_input_is_joined_without_a_shuffle(spark):
     few = spark.range(3_000_000).groupBy(F.expr("string(id % 5) AS key")).count()
-    joined = lookup(skewed_rows(spark), with_known_size(few), "key", "left")
+    joined = lookup(skewed_rows(spark), stored_if_large(few), "key", "left")
     assert "hashpartitioning" not in executed_plan(joined.groupBy().sum("count"))
 
 

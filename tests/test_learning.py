@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cardwarden.functions.times import midnight
+from cardwarden.functions.times import WEEK, midnight
 from cardwarden.learning.anomalies import transaction_anomalies
 from cardwarden.plans import analytics
 from cardwarden.plans.shared_sql import ALERTS, OWNED
@@ -30,7 +30,11 @@ from tests.support import (
 )
 
 CUTOFF = midnight(analytics.HOLDOUT_START)
-PREDICTORS = [analytics.learn_decline_risk, analytics.learn_multi_city_risk, analytics.forecast_city_volume]
+PREDICTORS = [
+    analytics.learn_decline_risk,
+    analytics.learn_multi_city_risk,
+    analytics.forecast_city_volume,
+]
 MODELS = [*PREDICTORS, analytics.learn_client_segments, analytics.learn_transaction_anomalies]
 
 
@@ -66,7 +70,8 @@ def test_multi_city_risk_ranks_clients_as_well_as_their_earlier_flags(spark, fol
     WITH {ALERTS}
     SELECT client_id, count(*) FILTER (trans_date >= '{CUTOFF}') > 0,
            count(*) FILTER (trans_date < '{CUTOFF}')
-    FROM dim_clients LEFT JOIN (FROM alerts WHERE rule = 'multi_city') USING (client_id) GROUP BY ALL
+    FROM dim_clients LEFT JOIN (FROM alerts WHERE rule = 'multi_city') USING (client_id)
+    GROUP BY ALL
     """
     expected = sorted(run_sql(folder, sql)[1])
     ids, labels, probabilities = zip(*rows_of(analytics.learn_multi_city_risk(spark, str(folder))))
@@ -85,7 +90,7 @@ def test_the_forecast_beats_repeating_last_week(spark, folder):
 
     assert [row[:3] for row in forecast] == [(*key, counts[key]) for key in week]
     error = sum(abs(actual - predicted) for *_, actual, predicted in forecast)
-    naive = sum(abs(counts[city, hour] - counts[city, hour - timedelta(days=7)]) for city, hour in week)
+    naive = sum(abs(counts[city, hour] - counts[city, hour - WEEK]) for city, hour in week)
     assert error < 0.8 * naive
 
 
@@ -112,7 +117,8 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, folder):
     clients = rows_of(analytics.learn_client_segments(spark, str(folder)))
     assert_same_rows([row[:4] for row in clients], run_sql(folder, sql)[1])
 
-    traits, segments = np.array([row[1:4] for row in clients]), np.array([row[4] for row in clients])
+    traits = np.array([row[1:4] for row in clients])
+    segments = np.array([row[4] for row in clients])
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     best = min(squared_distances(points, converged_k_means(points, seed)) for seed in range(10))
     assert set(segments) == {0, 1, 2, 3}

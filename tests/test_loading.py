@@ -86,7 +86,7 @@ def contents(warehouse) -> list:
     return [(rows_of(version.read(table)), version.mark(table)) for table in BANK_TABLES]
 
 
-def test_a_sound_day_changes_all_tables_and_marks_and_a_second_load_changes_nothing(spark, tmp_path):
+def test_a_sound_day_moves_tables_and_marks_and_a_second_load_changes_nothing(spark, tmp_path):
     data = dataset(spark, tmp_path, SOUND)
     warehouse = data.new_warehouse()
     expected = [
@@ -115,7 +115,7 @@ def test_one_fault_refuses_all_six_feeds(spark, tmp_path, violation):
     assert load_day(warehouse, data.feeds(), march(2)).refused
 
     after = warehouse.current()
-    assert [after.location(table) for table in BANK_TABLES] == list(map(before.location, BANK_TABLES))
+    assert all(after.location(table) == before.location(table) for table in BANK_TABLES)
     assert after.marks == before.marks
     assert rows_of(after.read(VIOLATIONS), "table_name", "check_name", "column_name") == [violation]
 

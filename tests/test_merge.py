@@ -54,7 +54,8 @@ def test_a_series_of_snapshots_ends_where_one_merge_per_day_would(spark):
     state, snapshots, dropped = {row[0]: row for row in stored}, [], []
     for day in days:
         stamp = midnight(day)
-        rows = [terminal(key, chance.choice("AB"), stamp, stamp) for key in keys if chance.random() < 0.7]
+        present = (key for key in keys if chance.random() < 0.7)
+        rows = [terminal(key, chance.choice("AB"), stamp, stamp) for key in present]
         snapshots += [(*row, day) for row in rows]
         before, state = state, {}
         for row in rows:

@@ -23,7 +23,8 @@ def scans_of(plan: str, table: str) -> list[str]:
 
 
 def test_a_daily_report_reads_only_its_hours_and_its_columns(data):
-    for scan in scans_of(formatted_plan(report_rows(data.bank(), day=march(1))), "fact_transactions"):
+    plan = formatted_plan(report_rows(data.bank(), day=march(1)))
+    for scan in scans_of(plan, "fact_transactions"):
         assert "GreaterThanOrEqual(trans_date,2021-02-28T23:00)" in scan
         assert "LessThan(trans_date,2021-03-02T00:00)" in scan
         assert "struct<trans_date:timestamp_ntz,card_num:string,terminal:string>" in scan

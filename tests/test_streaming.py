@@ -112,11 +112,12 @@ def test_an_earlier_delivery_that_arrives_later_takes_its_ids_place(spark, tmp_p
 
 def test_an_older_change_never_overwrites_a_newer_one(spark, tmp_path):
     warehouse = dataset(spark, tmp_path, {CLIENTS: [client()]}).new_warehouse()
-    older, newer, newest = (client(phone=f"+0-{day}", updated=at(f"03-0{day}")) for day in (2, 3, 4))
+    older, newer, newest = (client(phone=f"+0-{n}", updated=at(f"03-0{n}")) for n in (2, 3, 4))
     malformed = client(phone="1" * 17, updated=at("03-05"))
     job = loads.merge_client_changes(SOURCE_MARK)
     for number, rows in enumerate([[newest, older], [newer, malformed]]):
         job.take(frame(spark, SOURCE_CLIENTS, rows), number, warehouse)
 
     assert rows_of(warehouse.read(CLIENTS)) == [newest]
-    assert rows_of(warehouse.read(QUARANTINE), "key_value", "faults") == [("c1", "max_length:phone")]
+    set_aside = rows_of(warehouse.read(QUARANTINE), "key_value", "faults")
+    assert set_aside == [("c1", "max_length:phone")]

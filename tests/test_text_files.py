@@ -44,7 +44,8 @@ def test_a_period_is_read_with_its_bad_lines_set_aside_and_its_gaps_named(spark,
     found = rows_of(period.records, "file_date", "trans_id", "card_num")
     assert found == [(march(2), "007", "k1"), (march(2), "007", "k1"), (march(5), "8", "k1")]
     assert period.missing_days == [march(4)]
-    [(path, *details)] = rows_of(warehouse.read(QUARANTINE), "file_path", "row_no", "raw_text", "faults")
+    set_aside = warehouse.read(QUARANTINE)
+    [(path, *details)] = rows_of(set_aside, "file_path", "row_no", "raw_text", "faults")
     assert path.endswith("/inbox/transactions_02032021.txt")
     assert details == [5, "a;b", "field_count:*"]
 

@@ -55,7 +55,8 @@ def in_order(events) -> list[Event]:
 @pytest.mark.parametrize("limits", [[HOUR], [timedelta(seconds=10), 7 * MINUTE, 30 * HOUR]])
 def test_the_shortest_limit_met(spark, events, limits):
     def expected(event):
-        counted = [other for other in elsewhere(event, events) if other.time.date() <= event.time.date()]
+        others = elsewhere(event, events)
+        counted = [other for other in others if other.time.date() <= event.time.date()]
         gap = min((abs(other.time - event.time) for other in counted), default=timedelta.max)
         return event.id, min((limit for limit in limits if gap <= limit), default=None)
 
@@ -66,7 +67,8 @@ def test_the_shortest_limit_met(spark, events, limits):
 @pytest.mark.parametrize("reach", [timedelta(seconds=20), HOUR])
 def test_the_nearest_partner_on_each_side(spark, events, reach):
     def partner(event, side):
-        ranked = [(side * (other.time - event.time), other.id) for other in elsewhere(event, events)]
+        others = elsewhere(event, events)
+        ranked = [(side * (other.time - event.time), other.id) for other in others]
         best = min((pair for pair in ranked if timedelta(0) <= pair[0] <= reach), default=None)
         return (best[1], side * in_micros(best[0])) if best else (None, None)
 
@@ -109,7 +111,8 @@ def test_events_near_anchors_include_all_within_reach_and_few_beyond(spark, even
         pairs = ((event, anchor) for event in events for anchor in anchors)
         return {e.id for e, a in pairs if e.who == a.who and abs(e.time - a.time) <= limit}
 
-    found = events_near(frame(spark, EVENTS, events), frame(spark, EVENTS, anchors), TIMELINE, reach)
+    inputs = frame(spark, EVENTS, events), frame(spark, EVENTS, anchors)
+    found = events_near(*inputs, TIMELINE, reach)
     assert within(reach) <= set(values_of(found, "id")) <= within(2 * reach)
 
 
@@ -121,4 +124,5 @@ def test_only_a_pause_longer_than_the_gap_starts_an_episode(spark):
         ("y", at("03-09"), at("03-09")),
     ]
     rows = frame(spark, layout(who="string", start="timestamp_ntz", end="timestamp_ntz"), periods)
-    assert [row[-1] for row in rows_of(with_episode(rows, "who", "start", "end", DAY))] == [0, 0, 1, 0]
+    numbered = with_episode(rows, "who", "start", "end", DAY)
+    assert [row[-1] for row in rows_of(numbered)] == [0, 0, 1, 0]

@@ -92,21 +92,25 @@ def cells_by_pattern(content: bytes, sheet: str) -> list[tuple]:
     if not is_zipfile(io.BytesIO(content)):
         return [(0, 0, None, None, "unreadable")]
     with ZipFile(io.BytesIO(content)) as archive:
-        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+        parts = {n.removeprefix("xl/"): archive.read(n).decode() for n in archive.namelist()}
     link = re.search(f'name="{sheet}"[^>]*r:id="(.*?)"', parts["workbook.xml"])
     if not link:
         return [(0, 0, None, None, "no_sheet")]
     target = re.search(f'Id="{link[1]}"[^>]*Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]
     shared = re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.S)
-    cells = {}
-    for letter, row, kind, body in re.findall(r'<c r="(.)(\d+)"([^>/]*)>(.*?)</c>', parts[target], re.S):
+    cells, pattern = {}, r'<c r="(.)(\d+)"([^>/]*)>(.*?)</c>'
+    for letter, row, kind, body in re.findall(pattern, parts[target], re.S):
         text = re.sub("<.*?>", "", body)
         if 't="s"' in kind:
             text = re.sub("<.*?>", "", shared[int(text)])
         elif 's="1"' in kind:
             text = str(date.fromordinal(date(1899, 12, 30).toordinal() + int(text)))
         cells[int(row), ord(letter) - ord("A") + 1] = unescape(text)
-    return [(*at, cells.get((1, at[1])), text, "ok") for at, text in cells.items() if at[0] > 1 and text]
+    return [
+        (row, column, cells.get((1, column)), text, "ok")
+        for (row, column), text in cells.items()
+        if row > 1 and text
+    ]
 
 
 def test_the_sample_workbooks_match_a_second_reading(spark, sample_tables):
@@ -116,8 +120,8 @@ def test_the_sample_workbooks_match_a_second_reading(spark, sample_tables):
             expected += [(path, *cell) for cell in cells_by_pattern(content, named[1])]
     assert rows_of(read_workbook_cells(spark, str(folder))) == sorted(expected)
 
-    delivered = [text for path, _, column, _, text, _ in expected if column == 1 and TERMINAL_FILE in path]
-    assert values_of(load_terminal_workbooks(spark, str(folder)), "terminal_id") == sorted(delivered)
+    ids = sorted(cell[4] for cell in expected if cell[2] == 1 and TERMINAL_FILE in cell[0])
+    assert values_of(load_terminal_workbooks(spark, str(folder)), "terminal_id") == ids
 
 
 def test_branch_workbooks_make_up_one_snapshot(spark, tmp_path):
@@ -130,7 +134,8 @@ def test_branch_workbooks_make_up_one_snapshot(spark, tmp_path):
         ],
     }
     now = at("03-09")
-    assert rows_of(load_terminal_workbooks(spark, str(write_tables(tmp_path / "unused", tables)))) == [
+    loaded = load_terminal_workbooks(spark, str(write_tables(tmp_path / "unused", tables)))
+    assert rows_of(loaded) == [
         terminal("A"),
         terminal("B", "Moved", updated=now),
         terminal("N", created=now, updated=now),
@@ -151,7 +156,8 @@ def test_a_snapshot_without_rows_ends_a_catch_up(spark, tmp_path):
     warehouse = data.new_warehouse()
     load_waiting_days(warehouse, terminal_workbook_feed(LandedFiles(data.read(WORKBOOK_FILES))))
     assert values_of(warehouse.read(TERMINALS), "terminal_id") == ["A"]
-    assert rows_of(warehouse.read(VIOLATIONS), "check_name", "file_date") == [("empty_source", march(3))]
+    violations = rows_of(warehouse.read(VIOLATIONS), "check_name", "file_date")
+    assert violations == [("empty_source", march(3))]
 
 
 def test_listings_are_bound_by_header_and_the_first_entry_stays(spark, tmp_path):
