@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.text import card_key, unified_spelling
-from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed, SourceFeed, Transform
+from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed, Source, SourceFeed, Transform
 from cardwarden.schema import (
     ACCOUNTS,
     BLACKLIST,
@@ -21,7 +21,7 @@ from cardwarden.schema import (
     TRANSACTIONS,
     Table,
 )
-from cardwarden.sources.database import Database
+from cardwarden.sources.database import Database, DatabaseTable
 from cardwarden.sources.dated_files import FileSeries
 from cardwarden.sources.delimited import split_lines
 from cardwarden.sources.inbox import Inbox, LandedFiles, TextFolder, WorkbookFolder
@@ -51,19 +51,19 @@ DATABASE_SCHEMA = "info"
 BLACKLIST_SHEET_COLUMNS = {"passport_num": "passport", "entry_dt": "entry_date"}
 
 
-def client_feed(source: DataFrame) -> SourceFeed:
+def client_feed(source: Source) -> SourceFeed:
     return SourceFeed(CLIENTS, source)
 
 
-def account_feed(source: DataFrame) -> SourceFeed:
+def account_feed(source: Source) -> SourceFeed:
     return SourceFeed(ACCOUNTS, source, SOURCE_ACCOUNTS.columns)
 
 
-def card_feed(source: DataFrame) -> SourceFeed:
+def card_feed(source: Source) -> SourceFeed:
     return SourceFeed(CARDS, source, SOURCE_CARDS.columns, align_key=card_key)
 
 
-def source_feeds(read: Callable[[Table], DataFrame]) -> list[SourceFeed]:
+def source_feeds(read: Callable[[Table], Source]) -> list[SourceFeed]:
     """The client, account and card feeds, given a way to ``read`` a source table."""
     return [
         client_feed(read(SOURCE_CLIENTS)),
@@ -103,8 +103,12 @@ def live_feeds(
     spark: SparkSession, database: Database, inbox: str, schema: str = DATABASE_SCHEMA
 ) -> list[Feed]:
     """All six feeds, parents first, from the source database and a folder of delivered files."""
+
+    def in_database(table: Table) -> DatabaseTable:
+        return DatabaseTable(spark, database, f"{schema}.{DATABASE_TABLES[table]}")
+
     return [
-        *source_feeds(lambda table: database.table(spark, f"{schema}.{DATABASE_TABLES[table]}")),
+        *source_feeds(in_database),
         terminal_workbook_feed(WorkbookFolder(spark, inbox)),
         blacklist_workbook_feed(WorkbookFolder(spark, inbox)),
         transaction_feed(TextFolder(spark, inbox)),

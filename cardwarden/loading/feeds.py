@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,15 @@ Transform = Callable[[DataFrame], DataFrame]
 ORIGIN = ("file_date", "file_path", "row_no")
 
 
+class Source(Protocol):
+    """A source table: a DataFrame or a ``DatabaseTable``."""
+
+    def where(self, condition: Column) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class SourceFeed:
-    """A dimension fed by the stamped rows of a source table.
+    """A dimension fed by a source table whose rows have a ``create_dt`` and an ``update_dt``.
 
     ``columns`` names the source's columns in the target's order, if they are named otherwise.
     ``align_key`` brings a key into the warehouse's form. ``clean`` is the caller's step
@@ -36,25 +43,26 @@ class SourceFeed:
     """
 
     target: Table
-    source: DataFrame
+    source: Source
     columns: Sequence[str] | None = None
     align_key: Callable[[Column], Column] | None = None
     clean: Transform | None = None
 
-    def rows(self) -> DataFrame:
-        """The whole source under the target's column names."""
+    def rows(self, condition: Column) -> DataFrame:
+        """The source rows that meet a condition on their stamps, under the target's names."""
         columns = self.columns or self.target.columns
-        rows = self.source.select(*columns, columns[0]).toDF(*self.target.columns, "key_value")
+        rows = self.source.where(condition).select(*columns, columns[0])
+        rows = rows.toDF(*self.target.columns, "key_value")
         if self.align_key:
             rows = rows.withColumn(self.target.key, self.align_key(F.col("key_value")))
         return rows
 
     def live_keys(self) -> DataFrame:
-        return self.rows().select(self.target.key)
+        return self.rows(F.lit(True)).select(self.target.key)
 
     def records_after(self, mark: datetime) -> DataFrame:
         """The rows changed strictly after ``mark``, with their change time as ``update_dt``."""
-        changed = self.rows().where(changed_after(mark)).withColumn("update_dt", change_time())
+        changed = self.rows(changed_after(mark)).withColumn("update_dt", change_time())
         return _cleaned_and_typed(changed, self)
 
 

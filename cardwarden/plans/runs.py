@@ -102,7 +102,7 @@ def bootstrap_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = []
     for source, feed in zip(SOURCE_TABLES, feeds, strict=True):
         row = f"'{source.name}' AS table_name", "key_value"
-        unstamped = feed.rows().where(not_changed_after(INITIAL_MARK))
+        unstamped = feed.rows(not_changed_after(INITIAL_MARK))
         extracted = batches[feed.target].rows
         outcomes.append(unstamped.selectExpr(*row, "'not_extracted' AS outcome"))
         outcomes.append(extracted.selectExpr(*row, "nvl(reason, 'loaded') AS outcome"))

@@ -64,7 +64,7 @@ def pending_changes(feed: SourceFeed, stored: DataFrame, mark: datetime) -> Data
     A touch is a row stamped again without a change. Nothing is validated.
     """
     table = feed.target
-    changed = with_stored_version(feed.rows().where(changed_after(mark)), stored, table).select(
+    changed = with_stored_version(feed.rows(changed_after(mark)), stored, table).select(
         "key_value",
         F.expr("decode(action, 'inserted', 'insert', 'updated', 'update', 'touch')"),
         F.when(F.expr("action = 'updated'"), differing_columns(table.attributes, "stored")),
@@ -82,7 +82,7 @@ def unstamped_drift(feed: SourceFeed, stored: DataFrame, mark: datetime) -> Data
     given with both values as text.
     """
     table = feed.target
-    rows = with_stored_version(feed.rows().where(not_changed_after(mark)), stored, table)
+    rows = with_stored_version(feed.rows(not_changed_after(mark)), stored, table)
     compared = ", ".join(
         f"struct('{name}' AS column_name, 'differs' AS problem,"
         f" string({name}) AS source_value, string(stored.{name}) AS stored_value)"

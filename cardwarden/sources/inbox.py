@@ -14,6 +14,8 @@ from cardwarden.operators.joins import lookup
 from cardwarden.sources.dated_files import FileSeries
 from cardwarden.storage.scratch import materialize
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class Inbox(Protocol):
     def paths(self, series: FileSeries) -> DataFrame:
@@ -67,9 +69,7 @@ class TextFolder:
         return series.select(number_lines(lines), first, last)
 
 
-def scan_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, series: FileSeries
-) -> DataFrame:
+def scan_text(reader: Reader, folder: str, series: FileSeries) -> DataFrame:
     """The lines of a series' files, each with its file and the split that it was read from."""
     lines = _searching(reader, series).text(folder)
     return lines.selectExpr(
@@ -92,9 +92,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_path", "_serial + _shift AS line_no", "line_text")
 
 
-def _searching[Reader: (DataFrameReader, DataStreamReader)](
-    reader: Reader, series: FileSeries
-) -> Reader:
+def _searching(reader: Reader, series: FileSeries) -> Reader:
     return reader.options(recursiveFileLookup=True, pathGlobFilter=series.glob)
 
 
