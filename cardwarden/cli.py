@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from cardwarden.daily import parse_dates, run_days
-from cardwarden.loading.bank_feeds import DATABASE_SCHEMA, live_feeds
+from cardwarden.loading.bank_feeds import DATABASE_SCHEMA, FILES, live_feeds
 from cardwarden.loading.checks import violation_counts
-from cardwarden.schema import TRANSACTIONS
+from cardwarden.quality.reconciliation import due_files
+from cardwarden.schema import BLACKLIST, TRANSACTIONS
 from cardwarden.session import build_session
 from cardwarden.sources.database import Database
+from cardwarden.sources.inbox import list_files
 from cardwarden.storage.maintenance import compact, unused_folders
 from cardwarden.storage.warehouse import Warehouse
 
@@ -35,7 +37,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("cardwarden", description="Load a card warehouse and report fraud.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action) -> ArgumentParser:
+    def command(name: str, action: Callable[[Warehouse, Namespace], int]) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.add_argument("warehouse", help="the warehouse's root folder")
         added.set_defaults(action=action)
@@ -50,6 +52,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--connections", type=int, default=8, help="parallel readers for each table")
     run.add_argument("--dates", type=_dates, help="comma-separated YYYYMMDD dates; default today")
     run.add_argument("--run-id", help="a name under which a stopped run can be resumed")
+    files = command("files", _files)
+    files.add_argument("--inbox", required=True, help="the folder that files are delivered to")
     command("compact", _compact)
     unused = command("unused", _unused)
     unused.add_argument("--keep", type=int, default=10, help="how many versions stay readable")
@@ -83,9 +87,20 @@ def _run(warehouse: Warehouse, options: Namespace) -> int:
     return 1
 
 
+def _files(warehouse: Warehouse, options: Namespace) -> int:
+    """List the inbox's files as due, stray or skipped; skipped ones can be archived."""
+    version = warehouse.current()
+    marks = {series: version.mark(table) for table, series in FILES.items()}
+    files = due_files(list_files(warehouse.spark, options.inbox), marks)
+    for file in files.orderBy("status", "file_date", "file_path").toLocalIterator():
+        print(file.status, file.file_path)
+    return 0
+
+
 def _compact(warehouse: Warehouse, _: Namespace) -> int:
-    """Bring each day's transactions into one folder."""
-    print(f"{len(compact(warehouse, TRANSACTIONS))} days written")
+    """Merge the small folders that daily appends and late rows leave in the fact tables."""
+    for table in (BLACKLIST, TRANSACTIONS):
+        print(f"{table.name}: {compact(warehouse, table)} folders written")
     return 0
 
 

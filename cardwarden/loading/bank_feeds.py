@@ -31,6 +31,7 @@ from cardwarden.sources.workbooks import records_by_header, records_by_position
 TRANSACTION_FILES = FileSeries("transactions", "txt")
 TERMINAL_FILES = FileSeries("terminals", "xlsx")
 BLACKLIST_FILES = FileSeries("passport_blacklist", "xlsx")
+FILES = {TRANSACTIONS: TRANSACTION_FILES, TERMINALS: TERMINAL_FILES, BLACKLIST: BLACKLIST_FILES}
 SHEETS = {TERMINAL_FILES: "terminals", BLACKLIST_FILES: "blacklist"}
 TRANSACTION_SEPARATOR = ";"
 TRANSACTION_FIELDS = (

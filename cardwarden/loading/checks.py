@@ -11,9 +11,10 @@ from cardwarden.functions.times import date_array
 from cardwarden.loading.staging import Batch
 from cardwarden.operators.constraints import missing_parents, one_row_per_fault, repeated_keys
 from cardwarden.operators.frames import one_row
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import keys_in_use, lookup
 from cardwarden.operators.snapshots import dropped_keys
 from cardwarden.schema import Field, Table, plain_fields
+from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import Version
 
 # What the last load was refused for; empty if it went through.
@@ -77,8 +78,8 @@ def deletes_unused_by(child: Table, column: str) -> BatchCheck:
 
     def check(batch: Batch, stored: Version) -> DataFrame:
         key = batch.table.key
-        dropped = dropped_keys(stored.read(batch.table), batch.rows, key, batch.days)
-        used = stored.read(child).selectExpr(f"{column} AS {key}").distinct()
+        dropped = materialize(dropped_keys(stored.read(batch.table), batch.rows, key, batch.days))
+        used = keys_in_use(dropped.select(key), stored.read(child), column)
         blocked = dropped.join(used, key, "left_semi").withColumnRenamed(key, "key_value")
         return _violations(blocked, batch.table, "blocked_delete", key)
 
@@ -91,6 +92,14 @@ def dangling(children: DataFrame, table: Table, field: Field, version: Version)
     return _violations(missing.toDF("key_value"), table, "missing_parent", field.name)
 
 
+def deleted_but_used(table: Table, field: Field, before: Version, after: Version) -> DataFrame:
+    """The values of a foreign key that name a parent deleted between two versions."""
+    parent = field.parent
+    deleted = before.read(parent).join(after.read(parent), parent.key, "left_anti")
+    candidates = deleted.selectExpr(f"{parent.key} AS {field.name}")
+    return keys_in_use(candidates, after.read(table), field.name)
+
+
 def _violations(
     rows: DataFrame, table: Table, check: str | None = None, column: str | None = None
 ) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.loading.staging import Batch
 from cardwarden.operators.frames import distinct_days
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, rows_with_keys
 from cardwarden.operators.merge import merge_dimension, with_stored_version
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.snapshots import apply_snapshots
 from cardwarden.schema import Table
 from cardwarden.storage.scratch import write_measured
@@ -41,31 +43,18 @@ def merge_batch(draft: Draft, batch: Batch, needed_keys: DataFrame | None = None
         return _merge_facts(draft, batch) if batch.size else Merge(_as_inserted(batch.rows))
     if len(batch.days) > 1:
         return _merge_snapshots(draft, batch)
-    if batch.size or _deletes_any(draft, batch):
+    if batch.size or not leaving_keys(draft, batch).isEmpty():
         return _merge_changes(draft, batch, needed_keys)
     return Merge(batch.rows)
 
 
-def stored_keys(
-    version: Version, table: Table, rows: DataFrame, key_range: tuple[object, object]
-) -> tuple[DataFrame, int]:
-    """The keys of ``rows`` that the table has anywhere in its history, and their number.
-
-    Only the key and the column that locates its day are read, and the ``key_range`` of the
-    rows lets Parquet statistics skip old files. The result is small and is stored, so joins
-    with it know its size and leave the wide rows unshuffled.
-    """
-    history = version.read(table).select(table.key, *filter(None, [table.dated_by]))
-    in_range = history.where(F.col(table.key).between(*key_range))
-    known = lookup(in_range, rows.select(table.key), table.key, "left_semi")
-    known, seen = write_measured(known, keys=F.count("*"))
-    return known, seen["keys"]
-
-
-def stored_rows(version: Version, table: Table, keys: DataFrame) -> DataFrame:
-    """The whole rows behind a result of ``stored_keys``, read from their days only."""
-    days = distinct_days(keys, table.dated_by) if table.partition else None
-    return lookup(version.read(table, days), keys.select(table.key), table.key, "left_semi")
+def leaving_keys(version: Version, batch: Batch) -> DataFrame:
+    """The stored keys of a dimension that its batch's source no longer has."""
+    key = batch.table.key
+    stored = version.read(batch.table).select(key)
+    if batch.live_keys is None:
+        return stored.where("false")
+    return stored.join(batch.live_keys, key, "left_anti")
 
 
 def revise(draft: Draft, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
@@ -73,7 +62,7 @@ def revise(draft: Draft, table: Table, outdated: DataFrame, rows: DataFrame) ->
 
     Of a partitioned table, only the days that hold an outdated row are written again.
     """
-    days = distinct_days(outdated, table.dated_by) if table.partition else None
+    days = _days_of(outdated, table)
     kept = lookup(draft.read(table, days), outdated.select(table.key), table.key, "left_anti")
     revised = kept.unionByName(rows.select(table.columns))
     if table.partition:
@@ -103,22 +92,15 @@ def _merge_snapshots(draft: Draft, batch: Batch) -> Merge:
     return Merge(batch.rows, **counts)
 
 
-def _deletes_any(draft: Draft, batch: Batch) -> bool:
-    if batch.live_keys is None:
-        return False
-    keys = draft.read(batch.table).select(batch.table.key)
-    return not keys.join(batch.live_keys, batch.table.key, "left_anti").isEmpty()
-
-
 def _merge_facts(draft: Draft, batch: Batch) -> Merge:
     table, overwrite = batch.table, batch.feed.update_existing
     rows, size = batch.rows.select(*table.columns, "file_date"), batch.size
     if len(batch.days) > 1:
         rows, superseded = _one_version_per_key(rows, table.key, latest=overwrite)
         size -= superseded
-    known, known_count = stored_keys(draft, table, rows, batch.key_range)
+    known, known_count = _stored_keys(draft, table, rows)
     if overwrite and known_count:
-        return _overwrite_facts(draft, table, rows, stored_rows(draft, table, known))
+        return _overwrite_facts(draft, table, rows, known)
     unseen = lookup(rows, known.select(table.key), table.key, "left_anti")
     if size > known_count:
         draft.append(table, unseen)
@@ -134,7 +116,20 @@ def _one_version_per_key(rows: DataFrame, key: str, latest: bool) -> tuple[DataF
     return kept.select(rows.columns), seen["superseded"]
 
 
-def _overwrite_facts(draft: Draft, table: Table, rows: DataFrame, stored: DataFrame) -> Merge:
+def _stored_keys(version: Version, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
+    """The keys of ``rows`` that the table has anywhere in its history, and their number.
+
+    Only the key and the column that locates its day are read. The result is small and is
+    stored, so joins with it know its size and leave the wide rows unshuffled.
+    """
+    history = version.read(table).select(table.key, *filter(None, [table.dated_by]))
+    known, seen = write_measured(rows_with_keys(history, rows, table.key), keys=F.count("*"))
+    return known, seen["keys"]
+
+
+def _overwrite_facts(draft: Draft, table: Table, rows: DataFrame, known: DataFrame) -> Merge:
+    candidates = draft.read(table, _days_of(known, table))
+    stored = stored_if_large(lookup(candidates, known.select(table.key), table.key, "left_semi"))
     compared = with_stored_version(rows, stored, table)
     compared, counts = write_measured(compared, **_counting("inserted", "updated"))
     outdated = compared.where("action = 'updated'").select("stored.*")
@@ -142,6 +137,10 @@ def _overwrite_facts(draft: Draft, table: Table, rows: DataFrame, stored: DataFr
     return Merge(compared.drop("stored"), **counts)
 
 
+def _days_of(rows: DataFrame, table: Table) -> list[date] | None:
+    return distinct_days(rows, table.dated_by) if table.partition else None
+
+
 def _as_inserted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("action", F.lit("inserted"))
 

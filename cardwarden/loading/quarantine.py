@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.times import days_between, midnight, on_days
 from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed
-from cardwarden.loading.merging import Merge, merge_batch
+from cardwarden.loading.merging import Merge, leaving_keys, merge_batch
 from cardwarden.loading.staging import Batch, stage_day
 from cardwarden.operators.constraints import (
     MALFORMED,
@@ -21,7 +21,7 @@ from cardwarden.operators.constraints import (
     with_repeat_faults,
 )
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import keys_in_use, lookup
 from cardwarden.schema import BANK_TABLES, Table, plain_fields
 from cardwarden.storage.scratch import materialize, write_measured
 from cardwarden.storage.warehouse import Draft, Version, Warehouse
@@ -80,7 +80,7 @@ def load_day_with_quarantine(
         table, part = batch.table, sifted[batch.table]
         sound = part.rows.where("reason IS NULL")
         taken = replace(batch, rows=sound, size=part.extracted - part.quarantined)
-        sifted[table] = replace(part, merge=merge_batch(draft, taken, _needed_keys(draft, table)))
+        sifted[table] = replace(part, merge=merge_batch(draft, taken, _needed_keys(draft, batch)))
     bad = [for_quarantine(part.rows, table) for table, part in sifted.items() if part.quarantined]
     if bad:
         draft.append(QUARANTINE, union_all(bad))
@@ -178,11 +178,11 @@ def _sift(draft: Draft, batch: Batch, earlier: Mapping[Table, SiftedBatch]) -> S
     return SiftedBatch(rows, batch.size, seen["quarantined"])
 
 
-def _needed_keys(version: Version, parent: Table) -> DataFrame | None:
+def _needed_keys(version: Version, batch: Batch) -> DataFrame | None:
     uses = [
-        version.read(child).selectExpr(f"{field.name} AS {parent.key}")
+        keys_in_use(leaving_keys(version, batch), version.read(child), field.name)
         for child in BANK_TABLES
         for field in child.foreign_keys
-        if field.parent == parent
+        if field.parent == batch.table
     ]
     return union_all(uses) if uses else None

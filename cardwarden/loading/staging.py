@@ -51,7 +51,6 @@ class Batch:
     rows: DataFrame
     size: int
     malformed: int
-    key_range: tuple[object, object]
     mark: datetime
     days: Sequence[date] = ()
     live_keys: DataFrame | None = None
@@ -134,10 +133,7 @@ def _stage(draft: Draft, feed: Feed, records: DataFrame) -> Batch:
         partial(draft.replace, staging_table(table)),
         size=F.count("*"),
         malformed=F.expr(f"count_if({MALFORMED})"),
-        lowest=F.min(table.key),
-        highest=F.max(table.key),
         latest=F.expr("CAST(max(update_dt) AS STRING)" if table.is_dimension else "''"),
     )
     mark = datetime.fromisoformat(seen["latest"]) if seen["latest"] else draft.mark(table)
-    key_range = seen["lowest"], seen["highest"]
-    return Batch(feed, rows, seen["size"], seen["malformed"], key_range, mark)
+    return Batch(feed, rows, seen["size"], seen["malformed"], mark)

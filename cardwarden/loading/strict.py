@@ -15,7 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.loading.checks import VIOLATIONS, BatchCheck, dangling, own_violations
+from cardwarden.loading.checks import (
+    VIOLATIONS,
+    BatchCheck,
+    dangling,
+    deleted_but_used,
+    own_violations,
+)
 from cardwarden.loading.feeds import Feed, FileFeed
 from cardwarden.loading.merging import Merge, merge_batch
 from cardwarden.loading.staging import Batch, stage_day, stage_files
@@ -117,7 +123,7 @@ def _merge_all(draft: Draft, batches: Sequence[Batch]) -> dict[Table, Merge]:
 def _dangling_keys(before: Draft, after: Draft, merges: dict[Table, Merge]) -> list[DataFrame]:
     """Check every foreign key of the merged state.
 
-    If all of them held before, a whole child table is read only when its parent lost rows.
+    If all of them held before, only new child rows and deleted parents can break one.
     """
     tables = list(dict.fromkeys([*BANK_TABLES, *merges]))
     held_before = max(map(before.changed_in, tables)) <= before.position(_FOREIGN_KEYS_CHECKED)
@@ -126,10 +132,13 @@ def _dangling_keys(before: Draft, after: Draft, merges: dict[Table, Merge]) -> l
     found = []
     for table in tables:
         for key in table.foreign_keys:
-            if not held_before or key.parent in shrunk:
-                found.append(dangling(after.read(table), table, key, after))
-            elif table in grown:
-                found.append(dangling(merges[table].rows, table, key, after))
+            suspects = [] if held_before else [after.read(table)]
+            if held_before and table in grown:
+                suspects.append(merges[table].rows.select(key.name))
+            if held_before and key.parent in shrunk:
+                suspects.append(deleted_but_used(table, key, before, after))
+            if suspects:
+                found.append(dangling(union_all(suspects), table, key, after))
     return found
 
 

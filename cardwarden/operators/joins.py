@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.sizes import fits_broadcast
+from cardwarden.operators.sizes import fits_broadcast, stored_if_large
+from cardwarden.storage.scratch import materialize
 
 # Salts land in partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
@@ -62,3 +63,31 @@ def with_membership(
     keys = [on] if isinstance(on, str) else list(on)
     flagged = members.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, flagged, keys, "left").withColumn(name, F.isnotnull(name))
+
+
+def rows_with_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long ``history`` whose key is in ``batch``, if possible without shuffling it.
+
+    Ids tend to grow with time, so most of a batch lies beyond the history's range of keys, and
+    what remains can be broadcast. The remainder's own range then lets Parquet skip old files.
+    """
+    keys = batch.select(key).distinct()
+    if not fits_broadcast(history):
+        if not fits_broadcast(keys):
+            keys = materialize(_within_range_of(history, keys, key))
+        history = _within_range_of(keys, history, key)
+    return lookup(history, keys, key, "left_semi")
+
+
+def keys_in_use(candidates: DataFrame, children: DataFrame, column: str) -> DataFrame:
+    """Those of a few ``candidates``, one column of keys, that the children's ``column`` holds."""
+    [key] = candidates.columns
+    candidates, uses = stored_if_large(candidates), children.selectExpr(f"{column} AS {key}")
+    if fits_broadcast(candidates):
+        return lookup(uses, candidates, key, "left_semi").distinct()
+    return uses.distinct().join(candidates, key, "left_semi")
+
+
+def _within_range_of(other: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    lowest, highest = other.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))

@@ -33,8 +33,8 @@ def plan_file_loads(spark: SparkSession, folder: str) -> DataFrame:
         data.read(table).select(F.lit(table.name).alias("source_table"), "file_path")
         for table in (TRANSACTION_LINES, SHEET_ROWS, WORKBOOK_FILES)
     )
-    series = (bank_feeds.TRANSACTION_FILES, bank_feeds.TERMINAL_FILES, bank_feeds.BLACKLIST_FILES)
-    return reconciliation.due_files(files.distinct(), dict.fromkeys(series, FILE_MARK))
+    marks = {series: MARKS[table] for table, series in bank_feeds.FILES.items()}
+    return reconciliation.due_files(files.distinct(), marks)
 
 
 def feed_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cardwarden.loading.deliveries import earliest_records, first_deliveries
 from cardwarden.loading.feeds import ORIGIN, Feed, SourceFeed, first_day_after
 from cardwarden.operators.constraints import MALFORMED, WELL_FORMED
 from cardwarden.operators.frames import with_computed
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, rows_with_keys
 from cardwarden.operators.merge import differing_columns, differs, packed, with_stored_version
 from cardwarden.schema import TOTAL, TRANSACTIONS
 from cardwarden.sources.dated_files import FileSeries
@@ -145,7 +145,7 @@ def ignored_corrections(records: DataFrame, stored: DataFrame) -> DataFrame:
     """
     table, key = TRANSACTIONS, TRANSACTIONS.key
     sound = materialize(records.where(WELL_FORMED).select(*table.columns, *ORIGIN, "faults"))
-    delivered_again = lookup(stored, sound.select(key).distinct(), key, "left_semi")
+    delivered_again = rows_with_keys(stored, sound, key)
     # A stored row has no origin, and so sorts before every record.
     versions = sound.unionByName(delivered_again.withColumn("faults", F.lit("")), True)
     first = packed(earliest_records(versions, table), key, "first")

@@ -46,7 +46,7 @@ class WorkbookFolder:
     folder: str
 
     def paths(self, series: FileSeries) -> DataFrame:
-        return self.read(series, date.min, date.max).drop("file_bytes")
+        return series.select(list_files(self.spark, self.folder))
 
     def read(self, series: FileSeries, first: date, last: date) -> DataFrame:
         files = _searching(self.spark.read, series).format("binaryFile").load(self.folder)
@@ -62,13 +62,19 @@ class TextFolder:
     folder: str
 
     def paths(self, series: FileSeries) -> DataFrame:
-        return WorkbookFolder(self.spark, self.folder).paths(series)
+        return series.select(list_files(self.spark, self.folder))
 
     def read(self, series: FileSeries, first: date, last: date) -> DataFrame:
         lines = _of_period(scan_text(self.spark.read, self.folder, series), series, first, last)
         return series.select(number_lines(lines), first, last)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of every non-empty file in a folder tree. No file is opened."""
+    files = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(folder)
+    return files.select("_metadata.file_path")
+
+
 def scan_text(reader: Reader, folder: str, series: FileSeries) -> DataFrame:
     """The lines of a series' files, each with its file and the split that it was read from."""
     lines = _searching(reader, series).text(folder)

@@ -3,32 +3,30 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
 
-from cardwarden.operators.frames import distinct_days
 from cardwarden.schema import Table
 from cardwarden.storage.files import Folder
 from cardwarden.storage.warehouse import Warehouse, folder_day, folder_version
 
 
-def compact(warehouse: Warehouse, table: Table) -> list[date]:
-    """Bring each day of a partitioned table into one folder, and return the days that were written.
+def compact(warehouse: Warehouse, table: Table) -> int:
+    """Bring a table, or each of its days, into one folder. Returns how many were written.
 
-    Late rows leave a small extra folder in their day, and adopted files aren't split by day
-    at all. Without adopted files, days that already have a single folder aren't touched.
+    Every append leaves a folder, late rows one in their own day, and adopted files aren't
+    split by day at all. Without adopted files, days that have one folder aren't touched.
     """
     draft = warehouse.draft()
-    location = draft.location(table)
-    if location.adopted:
-        days = distinct_days(draft.replace(table, draft.read(table)), table.dated_by)
-    else:
-        folders = Counter(map(folder_day, location.folders))
-        days = sorted(day for day, count in folders.items() if count > 1)
-        if not days:
-            return []
-        draft.replace_days(table, draft.read(table, days), days)
-    draft.publish()
-    return days
+    before = draft.location(table)
+    if table.partition and not before.adopted:
+        folders = Counter(map(folder_day, before.folders))
+        if days := [day for day, count in folders.items() if count > 1]:
+            draft.replace_days(table, draft.read(table, days), days)
+    elif before.adopted or len(before.folders) > 1:
+        draft.replace(table, draft.read(table))
+    after = draft.location(table)
+    if after != before:
+        draft.publish()
+    return len(set(after.folders) - set(before.folders))
 
 
 def unused_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:

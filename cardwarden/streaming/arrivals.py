@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwarden.loading.deliveries import earliest_records
 from cardwarden.loading.feeds import ORIGIN
 from cardwarden.loading.merging import revise
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import rows_with_keys
 from cardwarden.operators.merge import packed
 from cardwarden.schema import TRANSACTIONS, Table, plain_fields
 from cardwarden.storage.scratch import write_measured
@@ -54,9 +54,8 @@ def admit(draft: Draft, ledger: Table, records: DataFrame, stored: DataFrame) ->
     The two large tables are cut down to the batch's ids first, so a small batch shuffles neither.
     """
     key = TRANSACTIONS.key
-    ids = records.select(key).distinct()
-    entered = packed(lookup(draft.read(ledger), ids, key, "left_semi"), key, "entered")
-    known = lookup(stored.select(key), ids, key, "left_semi").withColumn("known", F.lit(True))
+    entered = packed(rows_with_keys(draft.read(ledger), records, key), key, "entered")
+    known = rows_with_keys(stored.select(key), records, key).withColumn("known", F.lit(True))
     precedes = F.struct(*ORIGIN) < F.struct(*(f"entered.{name}" for name in ORIGIN))
     firsts = (
         earliest_records(records, TRANSACTIONS)

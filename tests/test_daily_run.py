@@ -91,7 +91,12 @@ def test_the_command_line_runs_from_a_database_and_a_folder_of_files(spark, tmp_
     assert main(["compact", root], spark) == main(["unused", root, "--keep", "1"], spark) == 0
     assert f"{root}/stg_dim_clients/write=" in capsys.readouterr().out
     assert state(Warehouse(spark, root)) == (["1", "2"], REPORT)
-    assert len(list(inbox.iterdir())) == 6
+
+    for name in ("transactions_04032021.txt", "notes.txt"):
+        (inbox / name).write_text(HEADER)
+    assert main(["files", root, "--inbox", str(inbox)], spark) == 0
+    statuses = [listed.split()[0] for listed in capsys.readouterr().out.splitlines()]
+    assert statuses == ["due", *["skipped"] * 6, "stray"]
 
 
 def test_a_stopped_run_resumes_at_its_first_unfinished_step(spark, tmp_path, monkeypatch):

@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
-from cardwarden.operators.joins import lookup, salted_lookup
+from cardwarden.operators.joins import lookup, rows_with_keys, salted_lookup
 from cardwarden.operators.sizes import stored_if_large
 from cardwarden.schema import TERMINALS, TRANSACTIONS
 from cardwarden.storage.scratch import materialize
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, formatted_plan, rows_of
 
 ROWS = 60_000
 
@@ -50,6 +50,16 @@ def test_a_small_result_of_a_large_input_is_joined_without_a_shuffle(spark):
     assert "hashpartitioning" not in executed_plan(joined.groupBy().sum("count"))
 
 
+def test_a_large_batch_of_mostly_new_keys_doesnt_shuffle_the_history(spark):
+    session = session_with(spark, autoBroadcastJoinThreshold="20k")
+    history = materialize(session.range(100_000))
+    batch = materialize(session.range(99_998, 200_000).union(session.range(70_000, 70_001)))
+    found = rows_with_keys(history, batch, "id")
+    assert rows_of(found) == [(70_000,), (99_998,), (99_999,)]
+    assert "BroadcastHashJoin" in executed_plan(found)
+    assert "GreaterThanOrEqual(id,70000)" in formatted_plan(found)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
     session = session_with(
         spark,

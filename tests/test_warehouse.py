@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cardwarden.schema import BANK_TABLES, CLIENTS, TRANSACTIONS
+from cardwarden.schema import BANK_TABLES, BLACKLIST, CLIENTS, TRANSACTIONS
 from cardwarden.storage.maintenance import compact, unused_folders
 from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import INITIAL_MARK, Warehouse, WarehouseError
@@ -97,10 +97,19 @@ def test_compaction_rewrites_only_the_days_that_late_rows_have_split(warehouse):
     append(warehouse, transaction("late", "03-02"), transaction("3", "03-03"))
     untouched = warehouse.read(TRANSACTIONS, [march(1), march(3)]).inputFiles()
 
-    assert compact(warehouse, TRANSACTIONS) == [march(2)]
+    assert compact(warehouse, TRANSACTIONS) == 1
     assert stored_ids(warehouse) == ["1", "2", "3", "late"]
     assert set(untouched) < set(warehouse.read(TRANSACTIONS).inputFiles())
-    assert compact(warehouse, TRANSACTIONS) == []
+    assert compact(warehouse, TRANSACTIONS) == 0
+
+
+def test_compaction_merges_the_appends_of_an_unpartitioned_table(spark, warehouse):
+    listings, draft = [("P-1", march(1)), ("P-2", march(2))], warehouse.draft()
+    for listing in listings:
+        draft.append(BLACKLIST, frame(spark, BLACKLIST, [listing]))
+    draft.publish()
+    assert [compact(warehouse, BLACKLIST) for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.read(BLACKLIST)) == listings
 
 
 def test_the_kept_versions_survive_removing_the_unused_folders(spark, warehouse):
