@@ -21,7 +21,7 @@ from cardwarden.operators.constraints import (
     with_repeat_faults,
 )
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.joins import keys_in_use, lookup
+from cardwarden.operators.joins import keys_in_use, lookup, rows_with_keys
 from cardwarden.schema import BANK_TABLES, Table, plain_fields
 from cardwarden.storage.scratch import materialize, write_measured
 from cardwarden.storage.warehouse import Draft, Version, Warehouse
@@ -107,7 +107,7 @@ def load_facts_with_quarantine(
     records = materialize(records)
 
     firsts = records.where(WELL_FORMED).groupBy(key).agg(F.min(F.struct(*ORIGIN)).alias("_first"))
-    unseen = firsts.join(draft.read(table), key, "left_anti")
+    unseen = firsts.join(rows_with_keys(draft.read(table), records, key), key, "left_anti")
     verdict = (
         F.when(F.isnull("_first"), "already_stored")
         .when(F.col("_first") == F.struct(*ORIGIN), "inserted")

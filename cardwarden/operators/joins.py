@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.sizes import fits_broadcast, stored_if_large
+from cardwarden.operators.sizes import fits_broadcast, shuffle_partitions, stored_if_large
 from cardwarden.storage.scratch import materialize
 
 # Salts land in partitions at random, so it takes several for each to fill them evenly.
@@ -49,8 +49,8 @@ def salted_lookup(
     hot = [] if fits_broadcast(table) else hot_keys()
     if not hot:
         return lookup(rows, table, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    many = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salts = F.when(F.col(key).isin(hot), many).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [key, "_salt"], how).drop("_salt")

@@ -31,3 +31,7 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
     size then decides how it is joined, before the other side has been shuffled for nothing.
     """
     return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -30,7 +30,7 @@ from cardwarden.storage.files import Folder
 # The mark of a feed from which nothing has been loaded yet.
 INITIAL_MARK = datetime(1800, 1, 1)
 
-# A day is written by at least this many tasks; adaptive execution splits a large day further.
+# A day's rows are dealt to this many writers, which adaptive execution merges or splits by size.
 _WRITERS_PER_DAY = 8
 
 
