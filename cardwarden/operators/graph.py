@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import shuffle_partitions
 from cardwarden.session import concurrently
 from cardwarden.storage.scratch import materialize, write_measured
 
+# A key with more than one such slice of an average partition is salted.
+_SLICES_PER_PARTITION = 8
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with a ``component`` that all it is connected to share.
@@ -71,21 +75,50 @@ def spread_scores(memberships: DataFrame, iterations: int, damping: float) -> Da
     start at 1. In an iteration, nodes divide their score among their links by weight, and the
     links divide it among their nodes; these keep ``damping`` of it, and seeds get the rest of
     1 anew. The links' scores therefore always sum to the number of seeds.
+
+    The memberships are partitioned once by node and once by link; after that only scores move.
     """
-    shares = weights = materialize(memberships)
+    shares = _with_shares(memberships)
+    by_node, by_link = _partitioned(shares, "node"), _partitioned(shares, "link")
+    from_seeds = "sum(IF(seed, node_share, 0))"
+    from_nodes = "sum(score * node_share)"
+    from_links = f"{damping}D * sum(score * link_share) + IF(any(seed), 1 - {damping}D, 0)"
+    try:
+        links = materialize(_scores(shares, "link", from_seeds))
+        for _ in range(iterations - 1):
+            nodes = _scores(by_link.join(links, ["link", "salt"]), "node", from_links)
+            links = materialize(_scores(by_node.join(nodes, ["node", "salt"]), "link", from_nodes))
+    finally:
+        by_node.unpersist()
+        by_link.unpersist()
+    return links.where("salt = 0").drop("salt")
+
+
+def _with_shares(memberships: DataFrame) -> DataFrame:
+    """Add, for both its node and its link, a membership's share and that side's number of salts."""
+    weights, seen = write_measured(memberships, memberships=F.count("*"))
+    per_salt = seen["memberships"] // (_SLICES_PER_PARTITION * shuffle_partitions(weights)) + 1
+    shares = weights
     for side in ("node", "link"):
-        totals = weights.groupBy(side).agg(F.sum("weight").alias("_total"))
+        salts = F.expr(f"int(ceil(count(*) / {per_salt})) AS {side}_salts")
+        totals = weights.groupBy(side).agg(F.sum("weight").alias("_total"), salts)
         shares = lookup(shares, totals, side)
         shares = shares.selectExpr("* EXCEPT (_total)", f"weight / _total AS {side}_share")
-    shares = materialize(shares)
-
-    links = shares.groupBy("link").agg(F.expr("sum(IF(seed, node_share, 0)) AS score"))
-    kept = F.expr(f"{damping}D * sum(score * link_share) + IF(any(seed), 1 - {damping}D, 0)")
-    for _ in range(iterations - 1):
-        nodes = lookup(shares, materialize(links), "link").groupBy("node").agg(kept.alias("score"))
-        passed = lookup(shares, nodes, "node")
-        links = passed.groupBy("link").agg(F.expr("sum(score * node_share) AS score"))
-    return links
+    return materialize(shares)
+
+
+def _partitioned(shares: DataFrame, side: str) -> DataFrame:
+    """The memberships, cached ready for joins on one side. A busy key is spread over its salts."""
+    salted = shares.withColumn("salt", F.expr(f"pmod(hash(node, link), {side}_salts)"))
+    return salted.repartition(side, "salt").sortWithinPartitions(side, "salt").persist()
+
+
+def _scores(memberships: DataFrame, side: str, score: str) -> DataFrame:
+    """Aggregate each node's or link's ``score``, with one copy for each of its salts."""
+    scores = memberships.groupBy(side, f"{side}_salts").agg(F.expr(score).alias("score"))
+    copies = scores.selectExpr(side, "score", f"explode(sequence(0, {side}_salts - 1)) AS salt")
+    # The cached memberships look deceptively small, and must stay where they are.
+    return copies.hint("merge")
 
 
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:

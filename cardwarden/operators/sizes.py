@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from cardwarden.storage.scratch import materialize
 
+# Where rows are costly to decode, this much compressed input is worth a task of its own.
+_BYTES_PER_COSTLY_TASK = 2**18
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that a DataFrame reads. An input of unknown size counts as huge.
@@ -33,5 +36,11 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def spread_for_decoding(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows by ``columns`` to as many tasks as their input's size warrants."""
+    tasks = min(input_bytes(rows) // _BYTES_PER_COSTLY_TASK, shuffle_partitions(rows))
+    return rows.repartition(tasks, *columns) if tasks > 1 else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

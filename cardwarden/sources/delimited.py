@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import with_computed
+from cardwarden.operators.sizes import input_bytes, spread_for_decoding
 
 DATA_LINE = "line_no > 1 AND line_text <> ''"
 
+# A smaller input is often a single row group, which one task alone would have to parse.
+_SPLITTABLE_BYTES = 2**25
+
 
 def split_lines(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
     """Turn data lines into records whose ``columns`` hold the fields, by position, as text.
@@ -20,6 +24,8 @@ def split_lines(lines: DataFrame, columns: Sequence[str], separator: str) -> Dat
     too few or too many fields has the defect 'field_count' and no values; its first field is
     still given as ``key_value``, to help find it.
     """
+    if input_bytes(lines) < _SPLITTABLE_BYTES:
+        lines = spread_for_decoding(lines, "file_path", "line_no")
     fields = F.split("line_text", re.escape(separator), -1)
     complete = f"size(_fields) = {len(columns)}"
     values = [

@@ -9,12 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardwarden.operators.sizes import input_bytes, shuffle_partitions
+from cardwarden.operators.sizes import spread_for_decoding
 from cardwarden.sources import xlsx
 
-# This much compressed input is already worth starting a Python worker for.
-_BYTES_PER_TASK = 2**18
-
 # The decoder travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -28,8 +25,7 @@ def read_sheets(files: DataFrame, sheet: Column) -> DataFrame:
     """
     wanted = files.select("file_path", "file_date", sheet.alias("sheet"), "file_bytes")
     schema = from_arrow_schema(xlsx.ROW_SCHEMA)
-    tasks = min(input_bytes(files) // _BYTES_PER_TASK + 1, shuffle_partitions(files))
-    return wanted.repartition(tasks, "file_path").mapInArrow(xlsx.decode_files, schema)
+    return spread_for_decoding(wanted, "file_path").mapInArrow(xlsx.decode_files, schema)
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
