@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import midnight
+from cardwarden.functions.times import midnight, on_days
 from cardwarden.loading.feeds import Feed, FileFeed, SourceFeed, first_day_after
 from cardwarden.operators.constraints import MALFORMED
 from cardwarden.schema import Table, plain_fields
@@ -111,9 +111,10 @@ def stage_changes(draft: Draft, feed: SourceFeed) -> Batch:
 
 
 def stage_files(draft: Draft, feed: FileFeed, days: Sequence[date]) -> Batch:
-    """Stage the records of a feed's files from the first to the last of ``days``."""
+    """Stage the records of a feed's files of ``days``, which are given in order."""
     first, last = days[0], days[-1]
-    batch = replace(_stage(draft, feed, feed.records(first, last)), days=days)
+    records = feed.records(first, last).where(on_days("file_date", days))
+    batch = replace(_stage(draft, feed, records), days=days)
     if batch.size == 0 and not feed.days(first, last):
         return replace(batch, gap="no_file")
     batch = replace(batch, mark=midnight(last))

@@ -104,7 +104,8 @@ def load_waiting_days(
     batch = stage_files(draft, feed, days)
     refused = _refuse(draft, _batch_violations(draft, [batch], checks))
     if refused:
-        batch = batch.before(distinct_days(draft.read(VIOLATIONS), "file_date")[0])
+        blamed = draft.read(VIOLATIONS).selectExpr(f"nvl(file_date, DATE '{days[0]}') AS day")
+        batch = batch.before(min(distinct_days(blamed, "day")))
     return Load(draft, refused, _merge_all(draft, [batch] if batch else [])).publish()
 
 

@@ -44,9 +44,9 @@ def salted_lookup(
     """A ``lookup`` for rows that are expected to have ``hot_keys``, which it spreads up front.
 
     A hot key's rows are dealt over all partitions by their column ``salt_by``, and its row of
-    the table is copied to meet them. The keys are only asked for if there is a shuffle.
+    the table is copied to meet them. The keys are only asked for if both sides are large.
     """
-    hot = [] if fits_broadcast(table) else hot_keys()
+    hot = [] if fits_broadcast(table) or fits_broadcast(rows) else hot_keys()
     if not hot:
         return lookup(rows, table, key, how)
     many = _SALTS_PER_PARTITION * shuffle_partitions(rows)

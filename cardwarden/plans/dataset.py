@@ -31,6 +31,9 @@ MARKS = dict.fromkeys(BANK_TABLES, FILE_MARK)
 MARKS |= dict.fromkeys((CLIENTS, ACCOUNTS, CARDS), SOURCE_MARK)
 FIRST_WAITING_DAY = first_day_after(FILE_MARK)
 
+# A micro-batch keeps every core busy, yet a stop loses little work.
+_BATCH_BYTES_PER_CORE = 2**28
+
 TRANSACTION_LINES = Table(
     "transaction_lines", plain_fields(file_path="string", line_no="bigint", line_text="string")
 )
@@ -66,7 +69,9 @@ class Dataset:
     def stream(self, table: Table) -> DataFrame:
         # A stream takes a single file only through a glob, so the name is written as one.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self.path(table))
-        return self.spark.readStream.schema(table.ddl).parquet(pattern)
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(pattern)
 
     def bank(self) -> Bank:
         return Bank(self.read)

@@ -12,27 +12,31 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings, only speed does.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Results never depend on any of these settings, only speed does.
+_STARTUP_TUNING = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Where a dimension's partitions turn out this small, hash them instead of sorting the facts.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every date of a run generates the same few hundred classes again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_DEFAULT_TUNING = {
+    # Where a dimension's partitions turn out this small, hash them instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's tuning, which ``settings`` may override."""
-    builder = SparkSession.builder.appName("cardwarden").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cardwarden")
+    builder = builder.config(map={**_STARTUP_TUNING, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def concurrently(

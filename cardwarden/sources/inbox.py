@@ -99,7 +99,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _searching(reader: Reader, series: FileSeries) -> Reader:
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=series.glob)
+    # By default a stream ignores a file whose own time is a week behind the newest it has seen.
+    return reader.options(recursiveFileLookup=True, pathGlobFilter=series.glob, maxFileAge="36500d")
 
 
 def _of_period(files: DataFrame, series: FileSeries, first: date, last: date) -> DataFrame:

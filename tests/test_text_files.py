@@ -1,7 +1,10 @@
 """Reading transaction files from a real folder tree."""
 
+import os
 from pathlib import Path
 
+import pytest
+
 from cardwarden.loading.bank_feeds import TRANSACTION_FILES, transaction_feed
 from cardwarden.loading.quarantine import QUARANTINE, read_period
 from cardwarden.sources.inbox import TextFolder, scan_text
@@ -29,6 +32,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert rows_of(read, "file_date", "line_no", "line_text") == expected
 
 
+def test_files_of_other_days_are_never_opened(spark, tmp_path):
+    deliver(tmp_path / "transactions_02032021.txt", HEADER)
+    deliver(tmp_path / "transactions_01032021.txt", HEADER)
+    # A deliberately wrong checksum makes any attempt to read the older file fail.
+    (tmp_path / ".transactions_01032021.txt.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    inbox = TextFolder(spark, str(tmp_path))
+    assert inbox.read(TRANSACTION_FILES, march(2), march(2)).count() == 1
+    with pytest.raises(Exception, match="transactions_01032021"):
+        inbox.read(TRANSACTION_FILES, march(1), march(2))
+
+
 def test_a_period_is_read_with_its_bad_lines_set_aside_and_its_gaps_named(spark, tmp_path):
     inbox, sound = tmp_path / "inbox", line("007", "03-02 10:00", "k1  ")
     deliver(inbox / "transactions_02032021.txt", line("header", "03-02"), sound, "", sound, "a;b")
@@ -63,6 +77,7 @@ def test_a_stream_lands_each_file_once_across_restarts(spark, tmp_path):
     assert catch_up() == [(march(2), 1, 4, 3)]
 
     deliver(inbox / "b/transactions_02032021.txt", HEADER, "x")
+    os.utime(inbox / "b/transactions_02032021.txt", (0, at("03-02").timestamp()))
     deliver(inbox / "b/transactions_03032021.txt", HEADER)
     deliver(inbox / "b/transactions_31042021.txt", HEADER, "a stray")
     assert catch_up() == catch_up() == [(march(2), 2, 5, 3)]
