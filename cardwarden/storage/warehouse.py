@@ -70,6 +70,11 @@ class Version:
             parts.append(self._read_adopted(table, days))
         return union_all(parts) if parts else empty_frame(self.spark, table.fields)
 
+    def create_views(self, tables: Collection[Table] = (*BANK_TABLES, FRAUD_REPORT)) -> None:
+        """Let the session's SQL read this version's tables under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def mark(self, table: Table) -> datetime:
         """How far the feed of ``table`` has been loaded."""
         return self.marks.get(table.name, INITIAL_MARK)

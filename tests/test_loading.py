@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.loading.checks import VIOLATIONS
+from cardwarden.loading.migration import import_tables
 from cardwarden.loading.quarantine import (
     QUARANTINE,
     load_day_with_quarantine,
@@ -13,7 +14,7 @@ from cardwarden.loading.quarantine import (
 )
 from cardwarden.loading.staging import staging_table
 from cardwarden.loading.strict import load_day, load_feed, load_waiting_days
-from cardwarden.plans.dataset import FILE_MARK, SHEET_ROWS, SOURCE_MARK, TRANSACTION_LINES
+from cardwarden.plans.dataset import FILE_MARK, MARKS, SHEET_ROWS, SOURCE_MARK, TRANSACTION_LINES
 from cardwarden.plans.runs import list_load_violations
 from cardwarden.quality.validation import audit
 from cardwarden.schema import (
@@ -28,6 +29,7 @@ from cardwarden.schema import (
     TERMINALS,
     TRANSACTIONS,
 )
+from cardwarden.storage.warehouse import Warehouse, WarehouseError
 from tests.support import (
     account,
     at,
@@ -152,6 +154,20 @@ def test_foreign_keys_stay_guarded_after_the_first_full_check(spark, tmp_path):
     assert missing_parents(unknown_card) == ["k2"]
 
 
+def test_an_imported_warehouse_is_audited_and_then_loads_on(spark, tmp_path):
+    padded = {CARDS: [card("k1 ")], TRANSACTIONS: [transaction("old", "03-01", "k1 ")]}
+    data = dataset(spark, tmp_path / "tables", SOUND | padded)
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(WarehouseError, match="fact_transactions foreign_key: 1"):
+        import_tables(warehouse, {TRANSACTIONS: data.read(TRANSACTIONS)}, MARKS)
+    assert warehouse.current().number == 1
+
+    import_tables(warehouse, {table: data.read(table) for table in BANK_TABLES}, MARKS)
+    load = load_day(warehouse, data.feeds(), march(2))
+    assert (load.merges[CARDS].inserted, load.merges[CARDS].deleted) == (0, 0)
+    assert values_of(warehouse.read(TRANSACTIONS), "card_num") == ["k1", "k1"]
+
+
 def test_cleaning_comes_before_validation(spark, tmp_path):
     data = dataset(spark, tmp_path, {SOURCE_CLIENTS: [client(phone="0-" * 10, updated=NOW)]})
     warehouse, feed = data.new_warehouse(), data.source_feeds()[0]

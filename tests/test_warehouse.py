@@ -56,6 +56,15 @@ def test_tables_and_marks_appear_together_on_publishing(spark, warehouse):
     assert after.mark(CLIENTS) == mark
 
 
+def test_sql_reads_the_tables_of_one_version(spark, warehouse):
+    session = spark.newSession()
+    append(warehouse, transaction("1", "03-02"))
+    Warehouse(session, warehouse.root).current().create_views()
+    append(warehouse, transaction("2", "03-02"))
+    assert rows_of(session.sql("SELECT trans_id FROM fact_transactions")) == [("1",)]
+    assert session.table("rep_fraud").isEmpty()
+
+
 def test_a_mark_never_moves_backwards(warehouse):
     draft = warehouse.draft()
     draft.move_mark(CLIENTS, at("03-03"))
