@@ -100,7 +100,7 @@ class Bank:
                 self._hot_keys[key] = sorted(row.key_value for row in found)
             return self._hot_keys[key]
 
-        # Rows without a time are totals, in which a busy card no longer stands out.
-        if "trans_date" not in rows.columns:
+        # Rows without an id are totals, in which a busy card no longer stands out.
+        if "trans_id" not in rows.columns:
             return lookup(rows, table, key, how)
-        return salted_lookup(rows, table, key, hot_keys, "trans_date", how)
+        return salted_lookup(rows, table, key, hot_keys, "trans_id", how)

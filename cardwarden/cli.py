@@ -18,7 +18,7 @@ from cardwarden.schema import BLACKLIST, TRANSACTIONS
 from cardwarden.session import build_session
 from cardwarden.sources.database import Database
 from cardwarden.sources.inbox import list_files
-from cardwarden.storage.maintenance import compact, unused_folders
+from cardwarden.storage.maintenance import compact, unused_paths
 from cardwarden.storage.warehouse import Warehouse
 
 # Other users of a machine can read its command lines, so the password isn't an option.
@@ -105,7 +105,7 @@ def _compact(warehouse: Warehouse, _: Namespace) -> int:
 
 
 def _unused(warehouse: Warehouse, options: Namespace) -> int:
-    """List the folders that no recent version reads."""
-    for folder in unused_folders(warehouse, options.keep):
-        print(folder)
+    """List the folders and manifests that no recent version needs."""
+    for path in unused_paths(warehouse, options.keep):
+        print(path)
     return 0

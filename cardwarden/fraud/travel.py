@@ -13,7 +13,8 @@ from cardwarden.functions.measures import total
 from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros, micros
 from cardwarden.operators.frames import one_row
 from cardwarden.operators.proximity import nearest_elsewhere, with_limit_met
-from cardwarden.operators.timeline import trailing_summary, with_predecessors
+from cardwarden.operators.timeline import with_predecessors
+from cardwarden.operators.trailing import trailing_summary
 
 
 def trailing_activity(bank: Bank, span: timedelta = HOUR) -> DataFrame:

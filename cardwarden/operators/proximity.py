@@ -1,8 +1,12 @@
 """Finding events of one entity that are close in time but in different places.
 
-No pairs of events are formed. Events are aggregated into visits, one per entity, time slot
-and place, so a busy entity shrinks before the shuffle. Two ordered passes over a day's
-visits find the nearest other place on either side, and events look their visit up.
+No pairs of events are formed:
+
+1. Events are aggregated into *visits*, one per entity, time slot and place. A busy entity
+   shrinks to a few rows per slot before the shuffle.
+2. Each day's visits are scanned once forwards and once backwards, which gives every visit the
+   nearest *sighting* of the entity in another place on either side.
+3. The few visits with such a sighting in reach are kept, and events look their visit up.
 
 The events are thus read twice, and stored if they are many; pass only the columns needed.
 """
@@ -12,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import MINUTE, in_micros
@@ -20,6 +24,9 @@ from cardwarden.operators.joins import lookup
 from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.timeline import Slots, Timeline
 
+# The two sides of a moment, and the direction in which time runs away from it.
+_SIDES = {"earlier": -1, "later": 1}
+
 
 def with_limit_met(
     events: DataFrame, timeline: Timeline, place: str, limits: Sequence[timedelta]
@@ -35,19 +42,18 @@ def with_limit_met(
     slotted = slots.assign(stored_if_large(events))
     visits = (
         slotted.where(F.isnotnull(place))
-        .groupBy(*keys)
+        .groupBy(keys)
         .agg(
-            F.expr(f"struct(-max(_at) AS rank, {place} AS place) AS _backward"),
-            F.expr(f"struct(min(_at) AS rank, {place} AS place) AS _forward"),
+            _sighting("earlier", "max(_at)", place).alias("_as_earlier"),
+            _sighting("later", "min(_at)", place).alias("_as_later"),
         )
     )
     near = _visits_near_others(visits, slots, place, max(limits), across_midnight=False)
     # A slot is no longer than the shortest limit, so two places within it meet every limit.
-    gap = F.expr("IF(_shared, 0, least(_at + _before.rank, _after.rank - _at))")
+    gap = F.expr("IF(_shared, 0, least(_at - _earlier.at, _later.at - _at))")
     met = [F.when(gap <= in_micros(limit), F.lit(limit)) for limit in sorted(limits)]
-    return lookup(slotted, near, keys, "left").select(
-        *events.columns, F.coalesce(*met).alias("limit_met")
-    )
+    with_visit = lookup(slotted, near, keys, "left")
+    return with_visit.select(*events.columns, F.coalesce(*met).alias("limit_met"))
 
 
 def nearest_elsewhere(
@@ -61,29 +67,37 @@ def nearest_elsewhere(
     """
     slots = Slots.dividing(timeline, MINUTE)
     keys = ["_slot", timeline.entity, place]
-    sighting = f"{timeline.event_id} AS id, {place} AS place"
     slotted = slots.assign(stored_if_large(events.where(F.isnotnull(place))))
-    sightings = {
-        "_backward": F.expr(f"struct(-_at AS rank, {sighting})"),
-        "_forward": F.expr(f"struct(_at AS rank, {sighting})"),
-    }
-    visits = slotted.groupBy(*keys).agg(*(F.min(s).alias(name) for name, s in sightings.items()))
+    sightings = [
+        F.min(_sighting(side, "_at", place, timeline.event_id)).alias(f"_as_{side}")
+        for side in _SIDES
+    ]
+    visits = slotted.groupBy(keys).agg(*sightings)
     near = _visits_near_others(visits, slots, place, reach, across_midnight=True)
+    candidates = stored_if_large(lookup(slotted, near, keys))
+
+    # Where a slot has several places, the same scan runs again over its distinct moments.
+    moments = candidates.where("_shared").groupBy(*keys, "_at").agg(*sightings)
+    moments = _with_other_places(moments, slots.per_slot(), "_at", ties_count=True)
+    in_slot = moments.select(*keys, "_at", F.struct("_earlier", "_later").alias("_in_slot"))
+
+    def partner(side: str) -> Column:
+        seen = F.coalesce(f"_in_slot._{side}", f"_{side}")
+        gap = (seen.at - F.col("_at")).alias("gap_micros")
+        details = F.struct(seen.id.alias("id"), seen.place.alias("place"), gap)
+        return F.when(F.abs(gap) <= in_micros(reach), details).alias(side)
 
-    rows = lookup(slotted, near, keys).withColumns(sightings)
-    rows = _with_best_elsewhere(rows, slots.per_slot(), "_at", "_backward", 0, "_slot_before")
-    rows = _with_best_elsewhere(rows, slots.per_slot(), "-_at", "_forward", 0, "_slot_after")
+    return (
+        lookup(candidates, in_slot, [*keys, "_at"], "left")
+        .select(*events.columns, *map(partner, _SIDES))
+        .where("earlier IS NOT NULL OR later IS NOT NULL")
+    )
 
-    def partner(found: str, sign: str) -> str:
-        gap = f"{sign}{found}.rank - _at"
-        details = f"struct({found}.id AS id, {found}.place AS place, {gap} AS gap_micros)"
-        return f"IF(abs({gap}) <= {in_micros(reach)}, {details}, NULL)"
 
-    return rows.selectExpr(
-        *events.columns,
-        f"{partner('coalesce(_slot_before, _before)', '-')} AS earlier",
-        f"{partner('coalesce(_slot_after, _after)', '+')} AS later",
-    ).where("earlier IS NOT NULL OR later IS NOT NULL")
+def _sighting(side: str, at: str, place: str, event_id: str = "''") -> Column:
+    """An event as seen on one ``side`` of others. Of two sightings, the lesser is the nearer."""
+    rank = f"{_SIDES[side]} * {at}"
+    return F.expr(f"struct({rank} AS rank, {event_id} AS id, {place} AS place, {at} AS at)")
 
 
 def _visits_near_others(
@@ -91,44 +105,43 @@ def _visits_near_others(
 ) -> DataFrame:
     """Keep the visits that have another place within ``reach``.
 
-    A visit comes with two sightings, structs whose least is the best: ``_backward``, its last
-    event ranked by negated time, and ``_forward``, its first event ranked by time. It leaves
-    with ``_shared`` (its slot has another place), and with ``_before`` and ``_after``, the
-    best sighting of another place in an earlier and in a later slot.
+    Adds ``_shared``, whether its own slot has one, and the sightings ``_earlier`` and ``_later``
+    from other slots. A day in a single place, as most are, is dropped before any scan.
     """
     day = slots.per_day()
-    rows = (
-        slots.into_days(visits, reach, reach if across_midnight else timedelta(0))
+    moving = (
+        slots.into_days(visits, before=reach, after=reach if across_midnight else timedelta(0))
         .withColumn("_moves", F.min(place).over(day) != F.max(place).over(day))
         .where("_moves")
         .withColumn("_shared", F.count("*").over(day.orderBy("_slot").rangeBetween(0, 0)) > 1)
     )
-    rows = _with_best_elsewhere(rows, day, "_slot", "_backward", -1, "_before")
-    rows = _with_best_elsewhere(rows, day, "-_slot", "_forward", -1, "_after")
-    closest = "least(_forward.rank + _before.rank, _after.rank + _backward.rank)"
+    closest = "least(_as_later.at - _earlier.at, _later.at - _as_earlier.at)"
     return stored_if_large(
-        rows.where(slots.in_own_day())
+        _with_other_places(moving, day, "_slot", ties_count=False)
+        .where(slots.in_own_day())
         .where(f"_shared OR {closest} <= {in_micros(reach)}")
-        .select(slots.timeline.entity, "_slot", place, "_shared", "_before", "_after")
+        .select(slots.timeline.entity, "_slot", place, "_shared", "_earlier", "_later")
     )
 
 
-def _with_best_elsewhere(
-    rows: DataFrame, partition: WindowSpec, position: str, sighting: str, upto: int, name: str
+def _with_other_places(
+    rows: DataFrame, partition: WindowSpec, time: str, ties_count: bool
 ) -> DataFrame:
-    """Add ``name``: the best sighting in another place, up to a row's ``position`` plus ``upto``.
+    """Add ``_earlier`` and ``_later``: the nearest of the rows' sightings in another place.
 
-    Rows are scanned from the worst sighting to the best. The answer is the best one so far
-    or, if that is in the row's own place, the one seen just before the last change of place.
+    For each side, rows are scanned towards the present. The answer is the latest sighting
+    passed or, if that is in the row's own place, the one just before the place last changed.
     """
-    previous = F.lag(sighting).over(partition.orderBy("_position", F.desc(sighting)))
-    so_far = partition.orderBy("_position").rangeBetween(Window.unboundedPreceding, upto)
-    here = F.col(f"{sighting}.place")
-    left_behind = F.min(F.when(F.col("_previous.place") != here, F.col("_previous"))).over(so_far)
-    return (
-        rows.withColumn("_position", F.expr(position))
-        .withColumn("_previous", previous)
-        .withColumns({"_best": F.min(sighting).over(so_far), name: left_behind})
-        .withColumn(name, F.expr(f"IF(_best.place <> {sighting}.place, _best, {name})"))
-        .drop("_position", "_previous", "_best")
-    )
+    for side, direction in _SIDES.items():
+        own = f"_as_{side}"
+        scan = partition.orderBy("_step", F.desc(own))
+        passed = partition.orderBy("_step")
+        passed = passed.rangeBetween(Window.unboundedPreceding, 0 if ties_count else -1)
+        at_change = F.expr(f"min(IF(_previous.place <> {own}.place, _previous, NULL))")
+        rows = (
+            rows.withColumn("_step", F.col(time) * -direction)
+            .withColumn("_previous", F.lag(own).over(scan))
+            .withColumns({"_latest": F.min(own).over(passed), "_left": at_change.over(passed)})
+            .withColumn(f"_{side}", F.expr(f"IF(_latest.place <> {own}.place, _latest, _left)"))
+        )
+    return rows.drop("_step", "_previous", "_latest", "_left")

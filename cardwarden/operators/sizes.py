@@ -27,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a DataFrame's inputs are so small that no group of its rows can hold a job up."""
+    return input_bytes(rows) <= 8 * rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def stored_if_large(rows: DataFrame) -> DataFrame:
     """Store a result of large inputs; a result of small ones is cheaper to compute again.
 

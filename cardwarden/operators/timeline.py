@@ -2,7 +2,7 @@
 
 Windows over events are partitioned by entity and minute. Whatever has to cross from one
 minute to another is first reduced to a few rows per minute, and those are windowed by entity
-and day. No frame slides over events, so the cost is linear however dense they are.
+and day. The cost is linear however dense the events are.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros, micros
+from cardwarden.operators.frequent import frequent_values
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sizes import input_bytes, stored_if_large
+from cardwarden.operators.sizes import fits_one_task, stored_if_large
+from cardwarden.storage.scratch import materialize
 
-_SMALL_INPUT_BYTES = 2**30
+# An entity's slot is crowded if it holds this share of all events.
+_CROWDED_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,17 @@ class Slots:
         timed = events.withColumn("_at", micros(self.timeline.time))
         return timed.withColumn("_slot", F.expr(f"_at DIV {self.width}"))
 
+    def assign_and_inspect(self, events: DataFrame) -> tuple[DataFrame, bool]:
+        """Like ``assign``; also tells whether a slot is crowded, as after one bulk posting.
+
+        Few events can't crowd anything. Many are stored, so that looking costs one scan.
+        """
+        if fits_one_task(events):
+            return self.assign(events), False
+        slotted = self.assign(materialize(events))
+        names = slotted.select(F.concat_ws(" ", "_slot", self.timeline.entity).alias("slot"))
+        return slotted, not frequent_values(names, ["slot"], _CROWDED_SHARE).isEmpty()
+
     def into_days(
         self, rows: DataFrame, before: timedelta, after: timedelta = timedelta(0)
     ) -> DataFrame:
@@ -92,6 +106,9 @@ def with_predecessors(
 
     Events are ordered by time, then id. Adds ``previous``, an array with the predecessors'
     ``columns`` from the nearest to the farthest, and ``gap_micros`` since the farthest.
+
+    Predecessors are first looked for within a slice: a slot or, if some slot is crowded, the
+    part of it that falls into one range of the order.
     """
     slots = Slots.dividing(timeline, MINUTE)
     order = ("_at", timeline.event_id)
@@ -100,17 +117,21 @@ def with_predecessors(
     def predecessors(window: WindowSpec) -> Column:
         return F.array(*(F.lag(payload, step + 1).over(window) for step in range(count)))
 
-    in_slot = slots.per_slot().orderBy(*order)
-    sliced = slots.assign(events).withColumns(
+    rows, crowded = slots.assign_and_inspect(events)
+    if crowded:
+        rows = rows.repartitionByRange(*order)
+    rows = rows.withColumn("_range", F.spark_partition_id() if crowded else F.lit(0))
+    in_slice = Window.partitionBy("_slot", "_range", timeline.entity).orderBy(*order)
+    sliced = rows.withColumns(
         {
-            "previous": predecessors(in_slot),
-            "_opens": F.isnull(F.lag("_at", count).over(in_slot)),
-            "_closes": F.isnull(F.lead("_at", count).over(in_slot)),
+            "previous": predecessors(in_slice),
+            "_opens": F.isnull(F.lag("_at", count).over(in_slice)),
+            "_closes": F.isnull(F.lead("_at", count).over(in_slice)),
         }
     )
-    # Only the events that open a slot still lack predecessors, and those close earlier slots.
-    # The two kinds meet in one partition per day; all others stay with their own slot.
-    interior = F.expr("IF(_opens OR _closes, NULL, _slot)")
+    # Only the events that open a slice still lack predecessors, and those close earlier slices.
+    # The two kinds meet in one partition per day; all others stay with their own slice.
+    interior = F.expr("IF(_opens OR _closes, NULL, struct(_slot, _range))")
     edges = Window.partitionBy(timeline.entity, "_day", "_interior").orderBy(*order)
     completed = F.when(F.col("_opens"), predecessors(edges)).otherwise(F.col("previous"))
     return (
@@ -122,97 +143,6 @@ def with_predecessors(
     )
 
 
-def trailing_summary(
-    events: DataFrame,
-    timeline: Timeline,
-    label: str,
-    span: timedelta,
-    slot: timedelta | None = None,
-) -> DataFrame:
-    """Describe, for every event, its entity's events from ``span`` earlier up to its own time.
-
-    Both ends are inclusive. Returns the event's id and entity, the number of ``events``, the
-    ``first_id`` by time and id, and the sorted distinct ``labels``.
-
-    A frame has three parts: the event's own slot up to its time, the whole slots before
-    that, and the end of the slot one ``span`` back. The last part is supplied by echoes,
-    which are copies of the events moved forward by ``span``.
-
-    The ``slot`` doesn't change the result. By default it is a minute, or an hour where the
-    input is so small that nobody's hour can be large, which saves the middle part.
-    """
-    slot = slot or (HOUR if input_bytes(events) < _SMALL_INPUT_BYTES else MINUTE)
-    slots = Slots.dividing(timeline, slot, span)
-    steps = slots.covering(span)
-    own = slots.assign(events).select(
-        timeline.entity,
-        "_slot",
-        "_at",
-        F.struct("_at", F.col(timeline.event_id).alias("id")).alias("_first"),
-        F.col(label).alias("_label"),
-        F.lit(1).cast("bigint").alias("_events"),
-    )
-    own_and_echoes = (
-        own.withColumn("_role", F.expr("explode(array('own', 'echo'))"))
-        .withColumn("_slot", F.expr(f"_slot + IF(_role = 'echo', {steps}, 0)"))
-        .withColumn("_at", F.expr(f"_at + IF(_role = 'echo', {in_micros(span)}, 0)"))
-    )
-    between = _whole_slots_before(own, slots, span).withColumns(
-        {"_role": F.lit("between"), "_at": F.col("_slot") * slots.width}
-    )
-    parts = own_and_echoes.unionByName(between, allowMissingColumns=True)
-
-    def running(role: str, order: Column) -> Column:
-        window = slots.per_slot().orderBy(order)
-        return F.struct(
-            F.expr(f"sum(IF({role}, _events, 0))").over(window).alias("events"),
-            F.expr(f"min(IF({role}, _first, NULL))").over(window).alias("first"),
-            F.expr(f"collect_set(IF({role}, _label, NULL))").over(window).alias("labels"),
-        )
-
-    between_labels = F.first("_labels", ignorenulls=True).over(slots.per_slot().orderBy("_at"))
-    return (
-        parts.withColumn("_old", running("_role = 'echo'", F.desc("_at")))
-        .where("_role <> 'echo'")
-        .withColumns({"_new": running("true", F.asc("_at")), "_labels": between_labels})
-        .where("_role = 'own'")
-        .selectExpr(
-            f"_first.id AS {timeline.event_id}",
-            timeline.entity,
-            "_old.events + _new.events AS events",
-            "least(_old.first, _new.first).id AS first_id",
-            "sort_array(array_distinct(concat(_old.labels, _new.labels, nvl(_labels, array()))))"
-            " AS labels",
-        )
-    )
-
-
-def _whole_slots_before(events: DataFrame, slots: Slots, span: timedelta) -> DataFrame:
-    """For each slot, the totals of the earlier slots that all its events' frames cover."""
-    entity = slots.timeline.entity
-    totals = events.groupBy(entity, "_slot").agg(
-        F.sum("_events").alias("_events"),
-        F.min("_first").alias("_first"),
-        F.collect_set("_label").alias("_labels"),
-    )
-    whole_slots = slots.covering(span) - 1
-    if whole_slots == 0:
-        return totals.where("false")
-    earlier = slots.per_day().orderBy("_slot").rangeBetween(-whole_slots, -1)
-    return (
-        slots.into_days(totals, before=span)
-        .withColumns(
-            {
-                "_events": F.sum("_events").over(earlier),
-                "_first": F.min("_first").over(earlier),
-                "_labels": F.array_distinct(F.flatten(F.collect_list("_labels").over(earlier))),
-            }
-        )
-        .where(slots.in_own_day() & F.isnotnull("_events"))
-        .drop("_day")
-    )
-
-
 def with_episode(
     periods: DataFrame, entity: str, start: str, end: str, gap: timedelta
 ) -> DataFrame:

@@ -29,16 +29,19 @@ def compact(warehouse: Warehouse, table: Table) -> int:
     return len(set(after.folders) - set(before.folders))
 
 
-def unused_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
-    """The folders of replaced and abandoned writes, which none of the latest versions reads.
+def unused_paths(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
+    """What none of the latest versions needs: older manifests, and replaced or abandoned writes.
 
     They are only listed; removing them is left to the operator. What a running job is
     writing belongs to a later version, and is never listed.
     """
-    newest = warehouse.current().number
+    if keep_versions < 1:
+        raise ValueError("at least the current version must be kept")
+    manifests = warehouse.manifests()
+    kept = list(manifests)[-keep_versions:]
     in_use = {
         f"{table}/{folder}"
-        for number in range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1)
+        for number in kept
         for table, location in warehouse.version(number).locations.items()
         for folder in location.folders
     }
@@ -48,10 +51,10 @@ def unused_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
         names = Folder(warehouse.spark, f"{warehouse.root}/{parent}").names(pattern)
         return [f"{parent}/{name}" for name in names]
 
-    unused = []
+    unused = [path for number, path in manifests.items() if number not in kept]
     for table in Folder(warehouse.spark, warehouse.root).names("*"):
         for write in entries(table, "write=*"):
-            if folder_version(write) <= newest:
+            if folder_version(write) <= max(kept, default=0):
                 parts = entries(write, "*=*") if write in partly_in_use else [write]
                 unused += [f"{warehouse.root}/{part}" for part in parts if part not in in_use]
     return unused

@@ -195,6 +195,8 @@ class Warehouse:
         ``adopt`` names existing Parquet data that tables start from, and ``marks`` how far
         it is loaded. Adopted files are read where they lie, and never copied or changed.
         """
+        if _manifests(spark, root).last_name("*.json"):
+            raise WarehouseError(f"there already is a warehouse at {root}")
         first = Draft(spark, root)
         first.locations = {table.name: Location() for table in (*BANK_TABLES, FRAUD_REPORT)}
         first.marks = {table.name: INITIAL_MARK for table in BANK_TABLES}
@@ -212,6 +214,11 @@ class Warehouse:
             raise WarehouseError(f"there is no warehouse at {self.root}")
         return self.version(int(name.removesuffix(".json")))
 
+    def manifests(self) -> dict[int, str]:
+        """The path of each version's manifest, oldest first."""
+        names = _manifests(self.spark, self.root).names("*.json")
+        return {int(name.removesuffix(".json")): f"{self.root}/manifests/{name}" for name in names}
+
     def version(self, number: int) -> Version:
         manifest = json.loads(_manifests(self.spark, self.root).read(_manifest_name(number)))
         return Version(

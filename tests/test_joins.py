@@ -84,9 +84,8 @@ def test_the_bank_spreads_a_hot_terminal_without_adaptive_execution(spark):
     session = session_with(
         spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false", shuffle_partitions="16"
     )
-    when = "TIMESTAMP_NTZ '2021-03-02' + make_dt_interval(0, 0, 0, id) AS trans_date"
     tables = {
-        TRANSACTIONS: skewed_rows(session).selectExpr("key AS terminal", when),
+        TRANSACTIONS: skewed_rows(session).selectExpr("key AS terminal", "id AS trans_id"),
         TERMINALS: table(session).selectExpr("key AS terminal_id", "value AS terminal_city"),
     }
     bank = Bank(tables.get)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from cardwarden.schema import BANK_TABLES, BLACKLIST, CLIENTS, TRANSACTIONS
-from cardwarden.storage.maintenance import compact, unused_folders
+from cardwarden.storage.maintenance import compact, unused_paths
 from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import INITIAL_MARK, Warehouse, WarehouseError
 from tests.support import at, client, dataset, frame, march, rows_of, transaction, values_of
@@ -65,6 +65,15 @@ def test_sql_reads_the_tables_of_one_version(spark, warehouse):
     assert session.table("rep_fraud").isEmpty()
 
 
+def test_readers_follow_the_newest_of_many_versions(warehouse):
+    for position in range(1, 31):
+        draft = warehouse.draft()
+        draft.record_position("job", position)
+        draft.publish()
+    assert (warehouse.current().number, warehouse.current().position("job")) == (31, 30)
+    assert warehouse.version(11).position("job") == 10
+
+
 def test_a_mark_never_moves_backwards(warehouse):
     draft = warehouse.draft()
     draft.move_mark(CLIENTS, at("03-03"))
@@ -121,7 +130,7 @@ def test_compaction_merges_the_appends_of_an_unpartitioned_table(spark, warehous
     assert rows_of(warehouse.read(BLACKLIST)) == listings
 
 
-def test_the_kept_versions_survive_removing_the_unused_folders(spark, warehouse):
+def test_the_kept_versions_survive_removing_the_unused_paths(spark, warehouse):
     abandoned = warehouse.draft()
     abandoned.replace(CLIENTS, frame(spark, CLIENTS, [client("abandoned")]))
     append(warehouse, transaction("1", "03-01"), transaction("2", "03-02"))
@@ -130,11 +139,17 @@ def test_the_kept_versions_survive_removing_the_unused_folders(spark, warehouse)
     running = warehouse.draft()
     running.replace(CLIENTS, frame(spark, CLIENTS, [client("running")]))
 
-    assert len(unused_folders(warehouse, keep_versions=2)) == 1
-    unused = unused_folders(warehouse, keep_versions=1)
-    assert len(unused) == 3
-    for folder in unused:
+    def manifests_and_folders(keep_versions):
+        paths = [Path(path) for path in unused_paths(warehouse, keep_versions)]
+        return list(filter(Path.is_file, paths)), list(filter(Path.is_dir, paths))
+
+    assert list(map(len, manifests_and_folders(keep_versions=2))) == [2, 1]
+    manifests, folders = manifests_and_folders(keep_versions=1)
+    assert (len(manifests), len(folders)) == (3, 3)
+    for manifest, folder in zip(manifests, folders):
+        manifest.unlink()
         shutil.rmtree(folder)
+    assert unused_paths(warehouse) == []
     running.publish()
     assert stored_ids(warehouse) == ["1", "2", "late"]
     assert rows_of(warehouse.read(CLIENTS)) == [client("running")]
