@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sizes import shuffle_partitions
-from cardwarden.session import concurrently
 from cardwarden.storage.scratch import materialize, write_measured
 
 # A key with more than one such slice of an average partition is salted.
 _SLICES_PER_PARTITION = 8
+# Adaptive execution doesn't merge cached partitions, so they are not made smaller than this.
+_LEAST_PARTITION_ROWS = 20_000
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -45,27 +46,25 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` connected to one of ``sources``, with the ``hops`` to its nearest ``source``.
 
-    Ties go to the smallest source. Links become vertices between their nodes, and distances
-    are relaxed along arcs until none improves. Meanwhile, arcs that run along a plain chain
-    double their length in every pass, so a chain of n hops takes about log n passes.
+    Ties go to the smallest source. Nodes and links both become vertices, told apart by the
+    prefixes 'n' and 'l', and distances are relaxed along arcs until none improves. Arcs that
+    run along a plain chain double their length in every pass, so a chain of n hops takes
+    about log n passes.
     """
     sources = sources.select("node").distinct()
     arcs, seen = write_measured(_unit_arcs(memberships, sources), arcs=F.count("*"))
     labels = sources.selectExpr(
         "'n' || node AS vertex", "struct(0L AS distance, node AS source) AS label"
     )
+    labels, improved = _relaxed(labels, arcs)
     growing = True
-    while True:
-        steps = [lambda: _relaxed(labels, arcs)]
+    while improved:
         if growing:
-            steps.append(lambda: _doubled(arcs, longest=seen["arcs"]))
-        (labels, improved), *doubled = concurrently(arcs.sparkSession, lambda step: step(), steps)
-        if not improved:
-            return labels.where("startswith(vertex, 'n')").selectExpr(
-                "substring(vertex, 2) AS node", "int(label.distance DIV 2) AS hops", "label.source"
-            )
-        if doubled:
-            arcs, growing = doubled[0]
+            arcs, growing = _doubled(arcs, longest=seen["arcs"])
+        labels, improved = _relaxed(labels, arcs)
+    return labels.where("startswith(vertex, 'n')").selectExpr(
+        "substring(vertex, 2) AS node", "int(label.distance DIV 2) AS hops", "label.source"
+    )
 
 
 def spread_scores(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -78,8 +77,10 @@ def spread_scores(memberships: DataFrame, iterations: int, damping: float) -> Da
 
     The memberships are partitioned once by node and once by link; after that only scores move.
     """
-    shares = _with_shares(memberships)
-    by_node, by_link = _partitioned(shares, "node"), _partitioned(shares, "link")
+    weights, seen = write_measured(memberships, size=F.count("*"))
+    partitions = min(seen["size"] // _LEAST_PARTITION_ROWS + 1, shuffle_partitions(weights))
+    shares = _with_shares(weights, seen["size"] // (_SLICES_PER_PARTITION * partitions) + 1)
+    by_node, by_link = (_partitioned(shares, side, partitions) for side in ("node", "link"))
     from_seeds = "sum(IF(seed, node_share, 0))"
     from_nodes = "sum(score * node_share)"
     from_links = f"{damping}D * sum(score * link_share) + IF(any(seed), 1 - {damping}D, 0)"
@@ -94,10 +95,8 @@ def spread_scores(memberships: DataFrame, iterations: int, damping: float) -> Da
     return links.where("salt = 0").drop("salt")
 
 
-def _with_shares(memberships: DataFrame) -> DataFrame:
+def _with_shares(weights: DataFrame, per_salt: int) -> DataFrame:
     """Add, for both its node and its link, a membership's share and that side's number of salts."""
-    weights, seen = write_measured(memberships, memberships=F.count("*"))
-    per_salt = seen["memberships"] // (_SLICES_PER_PARTITION * shuffle_partitions(weights)) + 1
     shares = weights
     for side in ("node", "link"):
         salts = F.expr(f"int(ceil(count(*) / {per_salt})) AS {side}_salts")
@@ -107,10 +106,10 @@ def _with_shares(memberships: DataFrame) -> DataFrame:
     return materialize(shares)
 
 
-def _partitioned(shares: DataFrame, side: str) -> DataFrame:
+def _partitioned(shares: DataFrame, side: str, partitions: int) -> DataFrame:
     """The memberships, cached ready for joins on one side. A busy key is spread over its salts."""
     salted = shares.withColumn("salt", F.expr(f"pmod(hash(node, link), {side}_salts)"))
-    return salted.repartition(side, "salt").sortWithinPartitions(side, "salt").persist()
+    return salted.repartition(partitions, side, "salt").sortWithinPartitions(side, "salt").persist()
 
 
 def _scores(memberships: DataFrame, side: str, score: str) -> DataFrame:

@@ -68,14 +68,14 @@ def with_membership(
 def rows_with_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a long ``history`` whose key is in ``batch``, if possible without shuffling it.
 
-    Ids tend to grow with time, so most of a batch lies beyond the history's range of keys, and
-    what remains can be broadcast. The remainder's own range then lets Parquet skip old files.
+    Ids tend to grow with time. So the batch's range of keys lets Parquet skip old files, and
+    most of the batch lies beyond the history's range, which leaves few enough to broadcast.
     """
     keys = batch.select(key).distinct()
     if not fits_broadcast(history):
+        history = _within_range_of(batch, history, key)
         if not fits_broadcast(keys):
             keys = materialize(_within_range_of(history, keys, key))
-        history = _within_range_of(keys, history, key)
     return lookup(history, keys, key, "left_semi")
 
 
