@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros, micros
 from cardwarden.operators.frequent import frequent_values
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sizes import fits_one_task, stored_if_large
+from cardwarden.operators.sizes import is_small, stored_if_large
 from cardwarden.storage.scratch import materialize
 
 # An entity's slot is crowded if it holds this share of all events.
@@ -62,7 +62,7 @@ class Slots:
 
         Few events can't crowd anything. Many are stored, so that looking costs one scan.
         """
-        if fits_one_task(events):
+        if is_small(events):
             return self.assign(events), False
         slotted = self.assign(materialize(events))
         names = slotted.select(F.concat_ws(" ", "_slot", self.timeline.entity).alias("slot"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.times import HOUR, MINUTE, in_micros
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sizes import fits_one_task
+from cardwarden.operators.sizes import is_small
 from cardwarden.operators.timeline import Slots, Timeline
 
 
@@ -32,7 +32,7 @@ def trailing_summary(
     ``first_id`` by time and id, and the sorted distinct non-null ``labels``.
     """
     # Among few events nobody's hour can be large, and wide slots leave nothing in between.
-    slots = Slots.dividing(timeline, HOUR if fits_one_task(events) else MINUTE, span)
+    slots = Slots.dividing(timeline, HOUR if is_small(events) else MINUTE, span)
     rows, crowded = slots.assign_and_inspect(events)
     rows = rows.withColumnsRenamed({timeline.event_id: "_id", label: "_label"})
     if crowded:
