@@ -37,6 +37,8 @@ _TAGS = """article main section div p h1 h2 h3 h4 ul ol li dl table td th blockq
     aside footer form header nav""".split()
 _TAG_PLACES = {tag: place for place, tag in enumerate(_TAGS)}
 _NAME_SLOTS, _WORD_SLOTS = 16, 32
+# Keeps the one or two words of a short block from weighing as much as a whole paragraph.
+_WORD_SMOOTHING = 8
 # A longer page is learned from in stretches of this many blocks.
 _TRAINING_BLOCKS = 80
 
@@ -46,7 +48,7 @@ def train_block_labeller(
     labelled: Sequence[LabelledPage] = (),
     sample_pages: int = 256,
     largest_sampled_page: int = 2**18,
-    layouts: int = 1024,
+    layouts: int = 3072,
     seed: int = 0,
 ) -> BiLstm:
     """Fit the network on a bounded sample of the ``html`` of ``pages``; see ``html_labels``.
@@ -122,7 +124,7 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
     moves = [move for page in pages for move in _moves([block.path for block in page])]
     columns = [
         paths.reshape(len(blocks), len(_path_vector(()))),
-        word_counts / np.maximum(words.counts, 1)[:, None],
+        word_counts / (words.counts + _WORD_SMOOTHING)[:, None],
         np.column_stack(measures),
         np.minimum(np.reshape(moves, (-1, 2)), 4) / 2,
     ]

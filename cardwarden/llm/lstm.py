@@ -10,6 +10,8 @@ import numpy as np
 from cardwarden.llm.arrays import offsets_of, owners_of
 from cardwarden.llm.optimizer import Adam
 
+_WEIGHT_DECAY = 2e-5
+
 
 class BiLstm:
     """Two LSTMs read a sequence from both ends. A step's logit comes from both, and its input.
@@ -37,7 +39,7 @@ class BiLstm:
     def fit(
         self,
         examples: Sequence[tuple[np.ndarray, np.ndarray]],
-        updates: int = 300,
+        updates: int = 500,
         batch_size: int = 24,
         rate: float = 0.03,
         seed: int = 0,
@@ -48,6 +50,8 @@ class BiLstm:
             steps, labels = zip(*(examples[i] for i in chance.choice(len(examples), batch_size)))
             offsets = offsets_of([len(sequence) for sequence in labels])
             gradients = self.gradients(np.concatenate(steps), offsets, np.concatenate(labels))
+            for name, weights in self.weights.items():
+                gradients[name] += _WEIGHT_DECAY * weights
             optimizer.step(gradients, rate * (1 - update / updates))
 
     def gradients(

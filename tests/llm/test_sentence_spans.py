@@ -81,7 +81,7 @@ def test_a_cut_keeps_the_line_breaks_around_it(spark):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text = "One two. Three four."
-    rows = [(None, text, "a", "b"), (1, text, "c", None), (1, text, "c", None), (2, text, None, "d")]
+    rows = [(None, text, "a", "b"), *[(1, text, "c", None)] * 2, (2, text, None, "d")]
     docs = frame(spark, rows, "doc_id bigint, text string, hash string, n_sentences string")
     found = by_id(remove_repeated_spans(docs, SHORT, keep=docs.columns))
     assert [(row.doc_id, row.hash, row.text, row.n_sentences) for row in found] == [
