@@ -8,8 +8,6 @@ from cardwarden.storage.scratch import materialize
 
 # Where rows are costly to decode, this much compressed input is worth a task of its own.
 _BYTES_PER_COSTLY_TASK = 2**18
-# An input of up to this many file splits counts as small.
-_FEW_SPLITS = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,11 +27,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a DataFrame's inputs are so small that no group of its rows can hold a job up."""
-    return input_bytes(rows) <= _FEW_SPLITS * rows.sparkSession._jconf.filesMaxPartitionBytes()
-
-
 def stored_if_large(rows: DataFrame) -> DataFrame:
     """Store a result of large inputs; a result of small ones is cheaper to compute again.
 

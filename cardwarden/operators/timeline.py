@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros, micros
 from cardwarden.operators.frequent import frequent_values
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sizes import is_small, stored_if_large
-from cardwarden.storage.scratch import materialize
+from cardwarden.operators.sizes import stored_if_large
 
 # An entity's slot is crowded if it holds this share of all events.
 _CROWDED_SHARE = 0.001
@@ -57,17 +56,6 @@ class Slots:
         timed = events.withColumn("_at", micros(self.timeline.time))
         return timed.withColumn("_slot", F.expr(f"_at DIV {self.width}"))
 
-    def assign_and_inspect(self, events: DataFrame) -> tuple[DataFrame, bool]:
-        """Like ``assign``; also tells whether a slot is crowded, as after one bulk posting.
-
-        Few events can't crowd anything. Many are stored, so that looking costs one scan.
-        """
-        if is_small(events):
-            return self.assign(events), False
-        slotted = self.assign(materialize(events))
-        names = slotted.select(F.concat_ws(" ", "_slot", self.timeline.entity).alias("slot"))
-        return slotted, not frequent_values(names, ["slot"], _CROWDED_SHARE).isEmpty()
-
     def into_days(
         self, rows: DataFrame, before: timedelta, after: timedelta = timedelta(0)
     ) -> DataFrame:
@@ -117,10 +105,7 @@ def with_predecessors(
     def predecessors(window: WindowSpec) -> Column:
         return F.array(*(F.lag(payload, step + 1).over(window) for step in range(count)))
 
-    rows, crowded = slots.assign_and_inspect(events)
-    if crowded:
-        rows = rows.repartitionByRange(*order)
-    rows = rows.withColumn("_range", F.spark_partition_id() if crowded else F.lit(0))
+    rows = _in_ranges(slots.assign(stored_if_large(events)), timeline.entity, order)
     in_slice = Window.partitionBy("_slot", "_range", timeline.entity).orderBy(*order)
     sliced = rows.withColumns(
         {
@@ -155,3 +140,11 @@ def with_episode(
     pause = micros(start) - F.lag(micros(end)).over(in_order)
     marked = periods.withColumn("episode", pause > in_micros(gap))
     return marked.withColumn("episode", F.count_if("episode").over(in_order))
+
+
+def _in_ranges(rows: DataFrame, entity: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``. One is enough, unless a slot is crowded, as after one bulk posting."""
+    names = rows.select(F.concat_ws(" ", "_slot", entity).alias("slot"))
+    if frequent_values(names, ["slot"], _CROWDED_SHARE).isEmpty():
+        return rows.withColumn("_range", F.lit(0))
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())

@@ -8,6 +8,9 @@ a frame is put together from three running totals within one time slot:
          time - span                                                    time
 
 Echoes are copies of the events moved forward by one span, into the slot that needs them.
+
+Most entities have few events in any hour. Their slots are that wide, which leaves nothing in
+between. An entity that ever has more events in an hour than it has minutes gets narrow slots.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import HOUR, MINUTE, in_micros
+from cardwarden.operators.frames import union_all
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sizes import is_small
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.timeline import Slots, Timeline
 
 
@@ -31,45 +35,48 @@ def trailing_summary(
     Both ends are inclusive. Returns the event's id and entity, the number of ``events``, the
     ``first_id`` by time and id, and the sorted distinct non-null ``labels``.
     """
-    # Among few events nobody's hour can be large, and wide slots leave nothing in between.
-    slots = Slots.dividing(timeline, HOUR if is_small(events) else MINUTE, span)
-    rows, crowded = slots.assign_and_inspect(events)
+    entity = timeline.entity
+    wide, narrow = (Slots.dividing(timeline, unit, span) for unit in (HOUR, MINUTE))
+    rows = wide.assign(stored_if_large(events))
     rows = rows.withColumnsRenamed({timeline.event_id: "_id", label: "_label"})
-    if crowded:
-        # Simultaneous events have the same frame, so one row can stand for all of them.
-        moment = [timeline.entity, "_slot", "_at"]
-        alike = rows.groupBy(*moment, "_label")
-        stand_ins = alike.agg(F.min("_id").alias("_id"), F.count("*").alias("_events"))
-        frames = _frames(stand_ins, slots, span).drop("_id").distinct()
-        described = lookup(rows.select(*moment, "_id"), frames, moment)
-    else:
-        described = _frames(rows.withColumn("_events", F.lit(1).cast("bigint")), slots, span)
+    busy_slots = rows.groupBy(entity, "_slot").count().where(f"count > {HOUR // MINUTE}")
+    dense = stored_if_large(busy_slots.selectExpr(entity, "true AS _dense").distinct())
+
+    # Simultaneous events have the same frame, so one row for each label stands for all of them.
+    moment = [entity, "_at", "_alike"]
+    stand_ins = rows.groupBy(entity, "_at", "_label").agg(
+        F.min("_id").alias("_id"), F.count("*").alias("_events")
+    )
+    frames = _frames(lookup(stand_ins, dense, entity, "left"), wide, narrow, span)
+    described = rows.withColumn("_alike", F.struct("_label")).join(frames, moment)
     event_id = F.col("_id").alias(timeline.event_id)
-    return described.select(event_id, timeline.entity, "events", "first_id", "labels")
+    return described.select(event_id, entity, "events", "first_id", "labels")
 
 
-def _frames(rows: DataFrame, slots: Slots, span: timedelta) -> DataFrame:
+def _frames(rows: DataFrame, wide: Slots, narrow: Slots, span: timedelta) -> DataFrame:
     """The frame of each row, where a row stands for a number of ``_events``."""
-    entity = slots.timeline.entity
-    own = rows.selectExpr(entity, "_slot", "_at", "_label", "_events", "struct(_at, _id) AS _first")
+    entity, in_slot = wide.timeline.entity, wide.per_slot()
+    slot = F.expr(f"_at DIV IF(_dense, {narrow.width}, {wide.width})")
+    own = rows.selectExpr("* EXCEPT (_id)", "struct(_at, _id) AS _first")
     own_and_echoes = (
         own.withColumn("_role", F.expr("explode(array('own', 'echo'))"))
-        .withColumn("_slot", F.expr(f"_slot + IF(_role = 'echo', {slots.covering(span)}, 0)"))
         .withColumn("_at", F.expr(f"_at + IF(_role = 'echo', {in_micros(span)}, 0)"))
+        .withColumn("_slot", slot)
     )
-    between = _whole_slots_before(own, slots, span).withColumns(
-        {"_role": F.lit("between"), "_at": F.col("_slot") * slots.width}
+    between = union_all(
+        _whole_slots_before(own.where(kind).withColumn("_slot", slot), slots, span)
+        for kind, slots in (("_dense", narrow), ("_dense IS NULL", wide))
     )
 
     def running(counted: str, order: Column) -> Column:
-        window = slots.per_slot().orderBy(order)
+        window = in_slot.orderBy(order)
         return F.struct(
             F.expr(f"sum(IF({counted}, _events, 0))").over(window).alias("events"),
             F.expr(f"min(IF({counted}, _first, NULL))").over(window).alias("first"),
             F.expr(f"collect_set(IF({counted}, _label, NULL))").over(window).alias("labels"),
         )
 
-    between_labels = F.first("_labels", ignorenulls=True).over(slots.per_slot().orderBy("_at"))
+    between_labels = F.first("_labels", ignorenulls=True).over(in_slot.orderBy("_at"))
     all_labels = "concat(_old.labels, nvl(_labels, array()), _new.labels)"
     return (
         own_and_echoes.unionByName(between, allowMissingColumns=True)
@@ -79,9 +86,8 @@ def _frames(rows: DataFrame, slots: Slots, span: timedelta) -> DataFrame:
         .where("_role = 'own'")
         .selectExpr(
             entity,
-            "_slot",
             "_at",
-            "_first._id",
+            "struct(_label) AS _alike",
             "_old.events + _new.events AS events",
             "least(_old.first, _new.first)._id AS first_id",
             f"sort_array(array_distinct({all_labels})) AS labels",
@@ -96,6 +102,8 @@ def _whole_slots_before(events: DataFrame, slots: Slots, span: timedelta) -> Dat
         F.sum("_events").alias("_events"),
         F.min("_first").alias("_first"),
         F.collect_set("_label").alias("_labels"),
+        F.lit("between").alias("_role"),
+        (F.col("_slot") * slots.width).alias("_at"),
     )
     whole_slots = slots.covering(span) - 1
     if whole_slots == 0:

@@ -39,17 +39,6 @@ def events(request) -> list[Event]:
     return made
 
 
-@pytest.fixture(params=["few events", "many events", "crowded slots"])
-def session(request, spark, monkeypatch):
-    """A session in which the same events take each of the operators' paths."""
-    session = spark.newSession()
-    if request.param != "few events":
-        session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    if request.param == "many events":
-        monkeypatch.setattr("cardwarden.operators.timeline._CROWDED_SHARE", 1.0)
-    return session
-
-
 def elsewhere(event: Event, events: list[Event]) -> list[Event]:
     return [other for other in events if other.who == event.who and other.place != event.place]
 
@@ -85,7 +74,9 @@ def test_the_nearest_partner_on_each_side(spark, events, reach):
 
 
 @pytest.mark.parametrize(("count", "reach"), [(1, HOUR), (3, 20 * MINUTE), (2, 2 * DAY)])
-def test_direct_predecessors(session, events, count, reach):
+@pytest.mark.parametrize("crowded_share", [1.0, 0.001], ids=["whole slots", "crowded slots"])
+def test_direct_predecessors(spark, events, count, reach, crowded_share, monkeypatch):
+    monkeypatch.setattr("cardwarden.operators.timeline._CROWDED_SHARE", crowded_share)
     expected = []
     for who in {event.who for event in events}:
         own = in_order(event for event in events if event.who == who)
@@ -94,19 +85,19 @@ def test_direct_predecessors(session, events, count, reach):
             if (gap := event.time - earlier[-1].time) <= reach:
                 expected.append((event.id, [other.id for other in earlier], in_micros(gap)))
 
-    found = with_predecessors(frame(session, EVENTS, events), TIMELINE, ["id"], count, reach)
+    found = with_predecessors(frame(spark, EVENTS, events), TIMELINE, ["id"], count, reach)
     assert rows_of(found, "id", "previous.id", "gap_micros") == sorted(expected)
 
 
-@pytest.mark.parametrize("span", [HOUR, 1.5 * MINUTE])
-def test_trailing_frames(session, events, span):
+@pytest.mark.parametrize("span", [HOUR, 1.5 * MINUTE, 2.5 * HOUR])
+def test_trailing_frames(spark, events, span):
     def expected(event):
         own = (other for other in events if other.who == event.who)
         members = in_order(other for other in own if event.time - span <= other.time <= event.time)
         places = sorted({other.place for other in members})
         return event.id, event.who, len(members), members[0].id, places
 
-    found = trailing_summary(frame(session, EVENTS, events), TIMELINE, "place", span)
+    found = trailing_summary(frame(spark, EVENTS, events), TIMELINE, "place", span)
     assert rows_of(found) == sorted(map(expected, events))
 
 
