@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
-from cardwarden.functions.measures import is_approved, total, volume
+from cardwarden.functions.measures import summed_volume, total, volume
 from cardwarden.functions.times import DAY, day_of, hour_start
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sizes import stored_if_large
@@ -47,7 +47,9 @@ def turnover(bank: Bank) -> DataFrame:
     levels = ["trans_day", "terminal_city", "oper_type"]
     rows = bank.with_city(bank.transactions, "left").withColumn("trans_day", day_of("trans_date"))
     level = F.expr(f"int({len(levels)} - bit_count(grouping_id())) AS level")
-    totals = rows.rollup(levels).agg(level, *volume(), F.count_distinct("card_num").alias("cards"))
+    by_card = rows.groupBy(*levels, "card_num").agg(*volume())
+    cards = F.count_distinct("card_num").alias("cards")
+    totals = by_card.rollup(levels).agg(level, *summed_volume(), cards)
     return totals.select("level", *levels, "transactions", "declined", "approved_amount", "cards")
 
 
@@ -62,15 +64,18 @@ def listed_passport_usage(bank: Bank) -> DataFrame:
     listings = bank.read(BLACKLIST)
     holders = lookup(bank.clients(), listings, "passport_num")
     cards = lookup(bank.card_accounts(), holders, "client_id").select("card_num", *listings.columns)
-    since = day_of("trans_date") >= F.col("entry_dt")
+    card_days = bank.transactions.groupBy("card_num", day_of("trans_date").alias("trans_day")).agg(
+        *volume(), F.max("trans_date").alias("last_used")
+    )
+    since = F.col("trans_day") >= F.col("entry_dt")
     usage = (
-        lookup(bank.transactions, stored_if_large(cards), "card_num")
+        lookup(card_days, stored_if_large(cards), "card_num")
         .groupBy("passport_num")
         .agg(
-            F.count_if(~since).alias("before_listing"),
-            F.count_if(since).alias("since_listing"),
-            total(F.when(since & is_approved(), F.col("amt"))).alias("approved_since"),
-            F.max("trans_date").alias("last_used"),
+            F.sum(F.when(~since, F.col("transactions"))).alias("before_listing"),
+            F.sum(F.when(since, F.col("transactions"))).alias("since_listing"),
+            total(F.when(since, F.col("approved_amount"))).alias("approved_since"),
+            F.max("last_used").alias("last_used"),
         )
     )
     counted = holders.groupBy("passport_num").agg(F.count("*").alias("clients"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import full_name
-from cardwarden.operators.frequent import frequent_values
+from cardwarden.operators.frequent import hot_values
 from cardwarden.operators.joins import lookup, salted_lookup
 from cardwarden.operators.timeline import Timeline
 from cardwarden.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Table
@@ -17,9 +17,6 @@ from cardwarden.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TR
 CLIENT_TIMELINE = Timeline(entity="client_id", time="trans_date", event_id="trans_id")
 CARD_TIMELINE = Timeline(entity="card_num", time="trans_date", event_id="trans_id")
 
-# A card or terminal with this share of the transactions is salted; there are at most 200 such.
-_HOT_SHARE = 0.01
-
 
 class Bank:
     """One state of the six tables. ``read`` is asked for a table when it is first needed."""
@@ -96,8 +93,8 @@ class Bank:
 
         def hot_keys() -> list[str]:
             if key not in self._hot_keys:
-                found = frequent_values(self.transactions, [key], _HOT_SHARE).collect()
-                self._hot_keys[key] = sorted(row.key_value for row in found)
+                keys = {"card_num", "terminal"}.intersection(self.transactions.columns)
+                self._hot_keys = hot_values(self.transactions, sorted(keys))
             return self._hot_keys[key]
 
         # Rows without an id are totals, in which a busy card no longer stands out.

@@ -11,7 +11,6 @@ from cardwarden.bank import CLIENT_TIMELINE, Bank
 from cardwarden.fraud.rules import DOCUMENT_RULES, MULTI_CITY, alerts
 from cardwarden.functions.times import days_in_reach, on_days
 from cardwarden.operators.frames import distinct_days
-from cardwarden.operators.joins import lookup
 from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.timeline import events_near
 from cardwarden.schema import TRANSACTIONS, Table
@@ -56,7 +55,7 @@ def alerts_changed_by(bank: Bank, changes: Mapping[Table, DataFrame]) -> DataFra
     old, new = _card_documents(bank, "old"), _card_documents(changed, "new")
     differing = old.join(new, "card_num", "full").where("old IS DISTINCT FROM new")
     cards = stored_if_large(differing.select("card_num"))
-    affected = materialize(lookup(bank.transactions, cards, "card_num", "left_semi"))
+    affected = materialize(bank.join_by("card_num", bank.transactions, cards, "left_semi"))
 
     def raised(state: Bank, change: str) -> DataFrame:
         found = alerts(state.replacing({TRANSACTIONS: affected}), ["trans_id"], DOCUMENT_RULES)

@@ -102,7 +102,7 @@ def alerts_before_listing(bank: Bank) -> DataFrame:
     """
     holders = lookup(bank.card_owners(), bank.read(BLACKLIST), "passport_num")
     return (
-        lookup(bank.transactions, stored_if_large(holders), "card_num")
+        bank.join_by("card_num", bank.transactions, stored_if_large(holders))
         .withColumn("report_dt", day_of("trans_date"))
         .where(f"entry_dt > report_dt AND NOT ({PASSPORT_EXPIRED})")
         .selectExpr(
@@ -125,11 +125,14 @@ def purchase_points(bank: Bank, days_before: int = 7) -> DataFrame:
     """
     flagged = flagged_transactions(bank, ["card_num"], [MULTI_CITY])
     first_alerts = flagged.groupBy("card_num").agg(F.min("report_dt").alias("first_alert"))
-    shortly_before = f"datediff(first_alert, CAST(trans_date AS DATE)) BETWEEN 1 AND {days_before}"
+    # However busy a card is, it has one row for each terminal, and the calendar bounds its days.
+    visits = bank.transactions.groupBy("terminal", "card_num").agg(
+        F.collect_set(day_of("trans_date")).alias("days")
+    )
+    shortly_before = f"exists(days, day -> datediff(first_alert, day) BETWEEN 1 AND {days_before})"
     return (
-        lookup(bank.transactions, stored_if_large(first_alerts), "card_num", "left")
-        .groupBy("terminal", "card_num")
-        .agg(F.expr(f"any({shortly_before}) AS alerted"))
+        lookup(visits, stored_if_large(first_alerts), "card_num", "left")
+        .withColumn("alerted", F.expr(shortly_before))
         .groupBy("terminal")
         .agg(F.count("*").alias("cards"), F.count_if("alerted").alias("alerted_cards"))
         .where("alerted_cards > 0")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # The tasks' sketches are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
+_HOT_SHARE = 0.01
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -33,3 +34,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .where(f"count >= {0.75 * share}D * total")
         .selectExpr("column_name", "item AS key_value", "count")
     )
+
+
+def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's values with a hundredth of the rows or more: 200 at most, from one scan."""
+    found = frequent_values(rows, columns, _HOT_SHARE).collect()
+    return {
+        name: sorted(row.key_value for row in found if row.column_name == name) for name in columns
+    }

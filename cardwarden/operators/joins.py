@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.sizes import fits_broadcast, shuffle_partitions, stored_if_large
-from cardwarden.storage.scratch import materialize
+from cardwarden.storage.scratch import write_measured
 
 # Salts land in partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
@@ -40,6 +40,7 @@ def salted_lookup(
     hot_keys: Callable[[], Sequence[str]],
     salt_by: str,
     how: str = "inner",
+    more_keys: Sequence[str] = (),
 ) -> DataFrame:
     """A ``lookup`` for rows that are expected to have ``hot_keys``, which it spreads up front.
 
@@ -48,12 +49,12 @@ def salted_lookup(
     """
     hot = [] if fits_broadcast(table) or fits_broadcast(rows) else hot_keys()
     if not hot:
-        return lookup(rows, table, key, how)
+        return lookup(rows, table, [key, *more_keys], how)
     many = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     salts = F.when(F.col(key).isin(hot), many).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+    return lookup(salted, copies, [key, *more_keys, "_salt"], how).drop("_salt")
 
 
 def with_membership(
@@ -65,17 +66,21 @@ def with_membership(
     return lookup(rows, flagged, keys, "left").withColumn(name, F.isnotnull(name))
 
 
-def rows_with_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_with_keys(
+    history: DataFrame, batch: DataFrame, key: str, highest: str | None = None
+) -> DataFrame:
     """The rows of a long ``history`` whose key is in ``batch``, if possible without shuffling it.
 
-    Ids tend to grow with time. So the batch's range of keys lets Parquet skip old files, and
-    most of the batch lies beyond the history's range, which leaves few enough to broadcast.
+    Ids tend to grow with time, so few of a batch's are as low as the history's ``highest``,
+    which takes a scan to find if it isn't given. Those few can be broadcast, and their range
+    lets Parquet skip the files that hold none of them.
     """
-    keys = batch.select(key).distinct()
-    if not fits_broadcast(history):
-        history = _within_range_of(batch, history, key)
-        if not fits_broadcast(keys):
-            keys = materialize(_within_range_of(history, keys, key))
+    keys = batch.select(key)
+    if not (fits_broadcast(history) and fits_broadcast(keys)):
+        highest = highest or history.agg(F.max(key)).first()[0]
+        low_keys = keys.where(F.col(key) <= highest).distinct()
+        keys, seen = write_measured(low_keys, first=F.min(key), last=F.max(key))
+        history = history.where(F.col(key).between(seen["first"], seen["last"]))
     return lookup(history, keys, key, "left_semi")
 
 
@@ -86,8 +91,3 @@ def keys_in_use(candidates: DataFrame, children: DataFrame, column: str) -> Data
     if fits_broadcast(candidates):
         return lookup(uses, candidates, key, "left_semi").distinct()
     return uses.distinct().join(candidates, key, "left_semi")
-
-
-def _within_range_of(other: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    lowest, highest = other.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
