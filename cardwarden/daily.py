@@ -12,6 +12,7 @@ from enum import Enum
 from cardwarden.fraud.report import write_report
 from cardwarden.loading.feeds import Feed
 from cardwarden.loading.strict import prepare_day
+from cardwarden.storage.scratch import releasing_scratch
 from cardwarden.storage.warehouse import Draft, Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,8 @@ def run_days(
     for place, day in enumerate(days):
         load_step, report_step = 2 * place + 1, 2 * place + 2
         if finished < load_step:
-            load = prepare_day(warehouse.draft(), feeds, day)
+            with releasing_scratch(warehouse.spark):
+                load = prepare_day(warehouse.draft(), feeds, day)
             if load.refused:
                 load.publish()
                 listener(day, Milestone.LOAD_REFUSED)

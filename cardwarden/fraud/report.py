@@ -6,7 +6,7 @@ shows clients as they are now, also for past days.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cardwarden.bank import Bank
 from cardwarden.fraud.rules import ALL_RULES, Rule, alerts, look_back
 from cardwarden.functions.times import days_in_reach
-from cardwarden.operators.frames import distinct_days
 from cardwarden.operators.joins import lookup
 from cardwarden.schema import FRAUD_REPORT, TRANSACTIONS
+from cardwarden.storage.scratch import releasing_scratch
 from cardwarden.storage.warehouse import Draft
 
 
@@ -45,17 +45,21 @@ def write_report(draft: Draft, day: date, rules: Sequence[Rule] = ALL_RULES) ->
     """
     days = days_in_reach([day], before=look_back(rules), after=timedelta(0))
     bank = Bank(draft.read).replacing({TRANSACTIONS: draft.read(TRANSACTIONS, days)})
-    _replace_rows(draft, report_rows(bank, rules, day), [day], rules)
+    with releasing_scratch(draft.spark):
+        _replace_rows(draft, report_rows(bank, rules, day), [day], rules)
 
 
 def rebuild_report(draft: Draft, rules: Sequence[Rule] = ALL_RULES) -> None:
     """Do what ``write_report`` does for every day that has transactions, in a single pass."""
-    bank = Bank(draft.read)
-    days = distinct_days(bank.transactions, "trans_date")
-    _replace_rows(draft, report_rows(bank, rules), days, rules)
+    earlier = draft.location(FRAUD_REPORT)
+    days = draft.days(TRANSACTIONS) if earlier.folders or earlier.adopted else ()
+    with releasing_scratch(draft.spark):
+        _replace_rows(draft, report_rows(Bank(draft.read), rules), days, rules)
 
 
-def _replace_rows(draft: Draft, rows: DataFrame, days: list[date], rules: Sequence[Rule]) -> None:
+def _replace_rows(
+    draft: Draft, rows: DataFrame, days: Collection[date], rules: Sequence[Rule]
+) -> None:
     rebuilt = F.col("event_type").isin([rule.label for rule in rules])
     kept = draft.read(FRAUD_REPORT, days).where(~rebuilt)
     draft.replace_days(FRAUD_REPORT, rows.drop("rule").unionByName(kept), days)

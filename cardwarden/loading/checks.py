@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import date_array
+from cardwarden.loading.merging import Resent
 from cardwarden.loading.staging import Batch
-from cardwarden.operators.constraints import missing_parents, one_row_per_fault, repeated_keys
+from cardwarden.operators.constraints import (
+    missing_parents,
+    one_row_per_fault,
+    with_orphan_faults,
+    with_repeat_faults,
+)
 from cardwarden.operators.frames import one_row
 from cardwarden.operators.joins import keys_in_use, lookup
 from cardwarden.operators.snapshots import dropped_keys
-from cardwarden.schema import Field, Table, plain_fields
+from cardwarden.schema import BANK_TABLES, Table, plain_fields
+from cardwarden.storage.indexes import UseIndex
 from cardwarden.storage.scratch import materialize
-from cardwarden.storage.warehouse import Version
+from cardwarden.storage.warehouse import Draft, Version
 
-# What the last load was refused for; empty if it went through.
+# What the last load was refused for; empty if it went through. The check 'foreign_key' lists a
+# delivered row under its own table, and a key that stored rows need under the table that lacks it.
 VIOLATIONS = Table(
     "load_violations",
     plain_fields(
@@ -31,7 +39,7 @@ VIOLATIONS = Table(
     ),
 )
 
-BatchCheck = Callable[[Batch, Version], DataFrame]
+BatchCheck = Callable[[Batch, Draft], DataFrame]
 
 
 def violation_counts(version: Version) -> DataFrame:
@@ -49,9 +57,9 @@ def own_violations(batch: Batch) -> Iterator[DataFrame]:
     if batch.malformed:
         yield _violations(one_row_per_fault(batch.rows), table)
     if batch.size > 1:
-        keys = batch.rows.selectExpr("file_date", f"{table.key} AS key_value")
-        repeated = repeated_keys(keys.where("key_value IS NOT NULL"), keys.columns)
-        yield _violations(repeated, table, "unique_key", table.key)
+        within = ["file_date"] if batch.days else []
+        repeats = with_repeat_faults(_without_faults(batch.rows), table.key, within)
+        yield _violations(one_row_per_fault(repeats), table)
     if table.is_dimension and len(batch.days) > 1 and not batch.gap:
         days = F.explode(date_array(batch.days)).alias("file_date")
         expected = one_row(batch.rows.sparkSession).select(days)
@@ -64,40 +72,94 @@ def parent_known(column: str, parents: DataFrame) -> BatchCheck:
 
     ``parents`` has that column, and ``file_date`` too if a parent only counts for its own day.
     """
-
-    def check(batch: Batch, _: Version) -> DataFrame:
-        rows = batch.rows.where(F.isnotnull(column))
-        orphans = lookup(rows, parents.distinct(), parents.columns, "left_anti")
-        return _violations(orphans, batch.table, "foreign_key", column)
-
-    return check
+    return lambda batch, _: _orphans(batch.rows, batch.table, column, parents)
 
 
 def deletes_unused_by(child: Table, column: str) -> BatchCheck:
     """A check that no snapshot of a batch drops a key that the stored ``child`` refers to."""
 
-    def check(batch: Batch, stored: Version) -> DataFrame:
+    def check(batch: Batch, draft: Draft) -> DataFrame:
         key = batch.table.key
-        dropped = materialize(dropped_keys(stored.read(batch.table), batch.rows, key, batch.days))
-        used = keys_in_use(dropped.select(key), stored.read(child), column)
+        dropped = materialize(dropped_keys(draft.read(batch.table), batch.rows, key, batch.days))
+        used = still_used(draft, child, column, dropped.select(key))
         blocked = dropped.join(used, key, "left_semi").withColumnRenamed(key, "key_value")
-        return _violations(blocked, batch.table, "blocked_delete", key)
+        return _violations(blocked, batch.table, "foreign_key", key)
 
     return check
 
 
-def dangling(children: DataFrame, table: Table, field: Field, version: Version) -> DataFrame:
-    """One violation for each key that rows of ``table`` refer to and its parent table lacks."""
-    missing = missing_parents(children, field.name, version.read(field.parent), field.parent.key)
-    return _violations(missing.toDF("key_value"), table, "missing_parent", field.name)
+def still_used(draft: Draft, child: Table, column: str, keys: DataFrame) -> DataFrame:
+    """Those of a few parent ``keys`` that the stored rows of ``child`` hold in ``column``."""
+    if child.partition:
+        index = UseIndex(child, column)
+        index.update(draft)
+        keys = keys_in_use(keys, index.values(draft), column)
+        if index.is_exact(draft):
+            return keys
+    return keys_in_use(keys, draft.read(child), column)
+
+
+def broken_references(
+    version: Version, batches: Sequence[Batch], resent: Mapping[Table, Resent]
+) -> Iterator[DataFrame]:
+    """Every reference that would dangle once the batches are merged, whatever else is wrong.
+
+    A faulty row still counts as a parent. A ``resent`` fact that will be ignored isn't checked.
+    """
+    batch_of = {batch.table: batch for batch in batches}
+    for table in dict.fromkeys([*BANK_TABLES, *batch_of]):
+        batch = batch_of.get(table)
+        for field in table.foreign_keys:
+            parent = field.parent
+            parents = _keys_left(version, parent, batch_of.get(parent)).toDF(field.name)
+            lacking = _needed_but_missing(version, table, batch, parents).toDF("key_value")
+            yield _violations(lacking, parent, "foreign_key", parent.key)
+            if batch and batch.size:
+                rows = batch.rows
+                if not _overwrites(batch):
+                    rows = lookup(rows, resent[table].keys, table.key, "left_anti")
+                yield _orphans(rows, table, field.name, parents)
+
+
+def _keys_left(version: Version, table: Table, batch: Batch | None) -> DataFrame:
+    keys = version.read(table).select(table.key)
+    if batch is None:
+        return keys
+    if batch.live_keys is not None:
+        keys = lookup(keys, batch.live_keys.select(table.key), table.key, "left_semi")
+    return keys.union(batch.rows.select(table.key))
+
+
+def _needed_but_missing(
+    version: Version, table: Table, batch: Batch | None, parents: DataFrame
+) -> DataFrame:
+    """The values that ``parents`` lacks although stored rows that outlast the batch hold them."""
+    [column], staying = parents.columns, version.read(table)
+    if batch and batch.live_keys is not None:
+        staying = lookup(staying, batch.live_keys.select(table.key), table.key, "left_semi")
+    if overwritten := batch and _overwrites(batch):
+        staying = lookup(staying, batch.rows.select(table.key), table.key, "left_anti")
+    if not table.partition:
+        return missing_parents(staying, parents)
+    index = UseIndex(table, column)
+    missing = missing_parents(index.values(version), parents)
+    if index.is_exact(version) and not overwritten:
+        return missing
+    missing = materialize(missing)
+    return missing if missing.isEmpty() else keys_in_use(missing, staying, column)
+
+
+def _overwrites(batch: Batch) -> bool:
+    return batch.table.is_dimension or batch.feed.update_existing
+
+
+def _orphans(rows: DataFrame, table: Table, column: str, parents: DataFrame) -> DataFrame:
+    checked = with_orphan_faults(_without_faults(rows), column, parents)
+    return _violations(one_row_per_fault(checked), table)
 
 
-def deleted_but_used(table: Table, field: Field, before: Version, after: Version) -> DataFrame:
-    """The values of a foreign key that name a parent deleted between two versions."""
-    parent = field.parent
-    deleted = before.read(parent).join(after.read(parent), parent.key, "left_anti")
-    candidates = deleted.selectExpr(f"{parent.key} AS {field.name}")
-    return keys_in_use(candidates, after.read(table), field.name)
+def _without_faults(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("faults", F.lit(""))
 
 
 def _violations(

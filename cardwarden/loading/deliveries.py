@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from cardwarden.loading.feeds import ORIGIN
 from cardwarden.operators.constraints import WELL_FORMED
 from cardwarden.operators.frames import first_per_key
+from cardwarden.operators.joins import lookup, rows_with_keys
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.schema import Table
+from cardwarden.storage.scratch import materialize
 
 
 def earliest_records(records: DataFrame, table: Table) -> DataFrame:
@@ -17,8 +20,13 @@ def earliest_records(records: DataFrame, table: Table) -> DataFrame:
 
 
 def first_deliveries(records: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The earliest well-formed record of each key that isn't ``stored``."""
-    return earliest_records(records, table).join(stored, table.key, "left_anti")
+    """The earliest well-formed record of each key that isn't ``stored``.
+
+    The stored rows are cut down to the delivered keys first, and so stay where they are.
+    """
+    earliest = materialize(earliest_records(records, table))
+    resent = stored_if_large(rows_with_keys(stored.select(table.key), earliest, table.key))
+    return lookup(earliest, resent, table.key, "left_anti")
 
 
 def usable_snapshots(records: DataFrame, table: Table) -> DataFrame:

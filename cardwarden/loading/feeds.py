@@ -6,7 +6,7 @@ A record has the target's columns, its ``faults``, the key as it was delivered
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Protocol
@@ -14,12 +14,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import DAY, change_time, changed_after
+from cardwarden.functions.times import DAY, change_time, changed_after, timestamp
 from cardwarden.operators.constraints import conform
 from cardwarden.operators.frames import distinct_days
 from cardwarden.schema import Table
 from cardwarden.sources.dated_files import FileSeries
 from cardwarden.sources.inbox import Inbox
+from cardwarden.sources.workbooks import records_by_header, records_by_position
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -60,9 +61,16 @@ class SourceFeed:
     def live_keys(self) -> DataFrame:
         return self.rows(F.lit(True)).select(self.target.key)
 
-    def records_after(self, mark: datetime) -> DataFrame:
+    def latest_change(self, mark: datetime) -> datetime | None:
+        """The latest change time that the source has just now, if that is after ``mark``."""
+        latest = self.rows(changed_after(mark)).agg(F.max(change_time()).cast("string")).first()[0]
+        return latest and datetime.fromisoformat(latest)
+
+    def records_after(self, mark: datetime, until: datetime | None = None) -> DataFrame:
         """The rows changed strictly after ``mark``, with their change time as ``update_dt``."""
         changed = self.rows(changed_after(mark)).withColumn("update_dt", change_time())
+        if until:
+            changed = changed.where(F.col("update_dt") <= timestamp(until))
         return _cleaned_and_typed(changed, self)
 
 
@@ -112,6 +120,28 @@ class FileFeed:
 Feed = SourceFeed | FileFeed
 
 
+def workbook_feed(
+    target: Table,
+    inbox: Inbox,
+    name: str,
+    sheet: str,
+    columns: Sequence[str] | Mapping[str, str],
+    clean: Transform | None = None,
+) -> FileFeed:
+    """A feed of the workbooks ``<name>_DDMMYYYY.xlsx``.
+
+    ``columns`` lists the target's columns in the sheet's order, or maps them to their headers.
+    Date cells keep their time of day where the target has a timestamp.
+    """
+    timestamps = [field.name for field in target.fields if field.type == "timestamp_ntz"]
+    bind = records_by_header if isinstance(columns, Mapping) else records_by_position
+
+    def unpack(files: DataFrame) -> DataFrame:
+        return bind(files, sheet, columns, timestamps)
+
+    return FileFeed(target, FileSeries(name, "xlsx"), inbox, unpack, clean)
+
+
 def first_day_after(mark: datetime) -> date:
     """The first file day that a mark leaves to be loaded."""
     return mark.date() + DAY

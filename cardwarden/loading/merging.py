@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.loading.staging import Batch
 from cardwarden.operators.frames import distinct_days
-from cardwarden.operators.joins import lookup, rows_with_keys
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.merge import merge_dimension, with_stored_version
 from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.snapshots import apply_snapshots
 from cardwarden.schema import Table
+from cardwarden.storage.indexes import IdIndex
 from cardwarden.storage.scratch import write_measured
 from cardwarden.storage.warehouse import Draft, Version
 
@@ -33,19 +35,41 @@ class Merge:
     held: int = 0
 
 
-def merge_batch(draft: Draft, batch: Batch, needed_keys: DataFrame | None = None) -> Merge:
+class Resent(NamedTuple):
+    """The ``keys`` of a fact batch that are stored already, as ``IdIndex.find`` gives them."""
+
+    keys: DataFrame
+    count: int
+
+
+def merge_batch(
+    draft: Draft, batch: Batch, needed_keys: DataFrame | None = None, resent: Resent | None = None
+) -> Merge:
     """Merge a batch whose keys are unique within each day, and move its feed's mark.
 
-    A dimension keeps its ``needed_keys`` even if they have left the source.
+    A dimension keeps its ``needed_keys`` even if they have left the source, and stays where it
+    lies if nothing in it changes. A fact batch's ``resent`` keys are looked up unless given.
     """
-    draft.move_mark(batch.table, batch.mark)
-    if not batch.table.is_dimension:
-        return _merge_facts(draft, batch) if batch.size else Merge(_as_inserted(batch.rows))
+    table, before = batch.table, draft.location(batch.table)
+    draft.move_mark(table, batch.mark)
+    if not table.is_dimension:
+        return _merge_facts(draft, batch, resent) if batch.size else Merge(_as_inserted(batch.rows))
     if len(batch.days) > 1:
-        return _merge_snapshots(draft, batch)
-    if batch.size or not leaving_keys(draft, batch).isEmpty():
-        return _merge_changes(draft, batch, needed_keys)
-    return Merge(batch.rows)
+        merge = _merge_snapshots(draft, batch)
+    elif _plainly_changes_nothing(draft, batch):
+        return Merge(batch.rows)
+    else:
+        merge = _merge_changes(draft, batch, needed_keys)
+    if not (merge.inserted or merge.updated or merge.deleted):
+        draft.locations[table.name] = before
+    return merge
+
+
+def resent_keys(version: Version, batch: Batch) -> Resent:
+    """They are few and are stored, so joins with them leave the batch's wide rows unshuffled."""
+    found = IdIndex(batch.table).find(version, batch.rows)
+    keys, seen = write_measured(found, keys=F.count("*"))
+    return Resent(keys, seen["keys"])
 
 
 def leaving_keys(version: Version, batch: Batch) -> DataFrame:
@@ -57,18 +81,18 @@ def leaving_keys(version: Version, batch: Batch) -> DataFrame:
     return stored.join(batch.live_keys, key, "left_anti")
 
 
-def revise(draft: Draft, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
-    """Take the ``outdated`` stored rows out of a table and add ``rows``.
-
-    Of a partitioned table, only the days that hold an outdated row are written again.
-    """
-    days = _days_of(outdated, table)
-    kept = lookup(draft.read(table, days), outdated.select(table.key), table.key, "left_anti")
-    revised = kept.unionByName(rows.select(table.columns))
-    if table.partition:
-        draft.replace_days(table, revised, days)
-    else:
-        draft.replace(table, revised)
+def _plainly_changes_nothing(version: Version, batch: Batch) -> bool:
+    """Whether a batch is an empty delta without deletes, or a snapshot of what is stored."""
+    if not batch.size:
+        return leaving_keys(version, batch).isEmpty()
+    if not batch.days:
+        return False
+    columns = [batch.table.key, *batch.table.attributes]
+    both = version.read(batch.table).select(columns).union(batch.rows.select(columns))
+    # Equal rows cancel out in the checksum, so a changed snapshot is told without a shuffle.
+    if both.agg(F.bit_xor(F.xxhash64(*columns))).first()[0]:
+        return False
+    return both.groupBy(columns).count().where("count <> 2").isEmpty()
 
 
 def _merge_changes(draft: Draft, batch: Batch, needed_keys: DataFrame | None) -> Merge:
@@ -92,18 +116,20 @@ def _merge_snapshots(draft: Draft, batch: Batch) -> Merge:
     return Merge(batch.rows, **counts)
 
 
-def _merge_facts(draft: Draft, batch: Batch) -> Merge:
+def _merge_facts(draft: Draft, batch: Batch, resent: Resent | None) -> Merge:
     table, overwrite = batch.table, batch.feed.update_existing
     rows, size = batch.rows.select(*table.columns, "file_date"), batch.size
     if len(batch.days) > 1:
         rows, superseded = _one_version_per_key(rows, table.key, latest=overwrite)
         size -= superseded
-    known, known_count = _stored_keys(draft, table, rows)
-    if overwrite and known_count:
-        return _overwrite_facts(draft, table, rows, known)
-    unseen = lookup(rows, known.select(table.key), table.key, "left_anti")
+    resent = resent or resent_keys(draft, batch)
+    unseen = lookup(rows, resent.keys.select(table.key), table.key, "left_anti")
+    taken, updated = _as_inserted(unseen), 0
+    if overwrite and resent.count:
+        compared, updated = _correct_facts(draft, table, rows, resent.keys)
+        taken = taken.unionByName(compared)
     draft.append(table, unseen)
-    return Merge(_as_inserted(unseen), inserted=size - known_count)
+    return Merge(taken, inserted=size - resent.count, updated=updated)
 
 
 def _one_version_per_key(rows: DataFrame, key: str, latest: bool) -> tuple[DataFrame, int]:
@@ -115,29 +141,22 @@ def _one_version_per_key(rows: DataFrame, key: str, latest: bool) -> tuple[DataF
     return kept.select(rows.columns), seen["superseded"]
 
 
-def _stored_keys(version: Version, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
-    """The keys of ``rows`` that the table has anywhere in its history, and their number.
-
-    Only the key and the column that locates its day are read. The result is small and is
-    stored, so joins with it know its size and leave the wide rows unshuffled.
-    """
-    history = version.read(table).select(table.key, *filter(None, [table.dated_by]))
-    known, seen = write_measured(rows_with_keys(history, rows, table.key), keys=F.count("*"))
-    return known, seen["keys"]
-
-
-def _overwrite_facts(draft: Draft, table: Table, rows: DataFrame, known: DataFrame) -> Merge:
-    candidates = draft.read(table, _days_of(known, table))
-    stored = stored_if_large(lookup(candidates, known.select(table.key), table.key, "left_semi"))
-    compared = with_stored_version(rows, stored, table)
-    compared, counts = write_measured(compared, **_counting("inserted", "updated"))
-    outdated = compared.where("action = 'updated'").select("stored.*")
-    revise(draft, table, outdated, compared.where("action <> 'unchanged'"))
-    return Merge(compared.drop("stored"), **counts)
+def _correct_facts(
+    draft: Draft, table: Table, rows: DataFrame, resent: DataFrame
+) -> tuple[DataFrame, int]:
+    """Correct the stored rows that differ. Returns all resent rows, and the number that do."""
+    keys = resent.select(table.key)
+    candidates = draft.read(table, _days_of(resent) if table.partition else None)
+    stored = stored_if_large(lookup(candidates, keys, table.key, "left_semi"))
+    compared = with_stored_version(lookup(rows, keys, table.key, "left_semi"), stored, table)
+    compared, seen = write_measured(compared.drop("stored"), **_counting("updated"))
+    if seen["updated"]:
+        draft.correct(table, compared.where("action = 'updated'"))
+    return compared, seen["updated"]
 
 
-def _days_of(rows: DataFrame, table: Table) -> list[date] | None:
-    return distinct_days(rows, table.dated_by) if table.partition else None
+def _days_of(resent: DataFrame) -> list[date]:
+    return distinct_days(resent.selectExpr("explode(days) AS day"), "day")
 
 
 def _as_inserted(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import days_between, midnight, on_days
-from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed
+from cardwarden.loading.checks import still_used
+from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed, SourceFeed
 from cardwarden.loading.merging import Merge, leaving_keys, merge_batch
 from cardwarden.loading.staging import Batch, stage_day
 from cardwarden.operators.constraints import (
@@ -21,10 +23,13 @@ from cardwarden.operators.constraints import (
     with_repeat_faults,
 )
 from cardwarden.operators.frames import union_all
-from cardwarden.operators.joins import keys_in_use, lookup, rows_with_keys
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import stored_if_large
 from cardwarden.schema import BANK_TABLES, Table, plain_fields
-from cardwarden.storage.scratch import materialize, write_measured
-from cardwarden.storage.warehouse import Draft, Version, Warehouse
+from cardwarden.sources.inbox import LandedFiles
+from cardwarden.storage.indexes import IdIndex
+from cardwarden.storage.scratch import materialize, result_only, write_measured
+from cardwarden.storage.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +48,9 @@ QUARANTINE = Table(
     ),
 )
 
+# For each reason to set a fact aside, the column it is about and the keys that column may hold.
+Parents = Mapping[str, tuple[str, DataFrame]]
+
 
 @dataclass(frozen=True)
 class SiftedBatch:
@@ -72,57 +80,61 @@ def load_day_with_quarantine(
     written children first, and a key that a remaining row refers to is held, not deleted.
     """
     draft = warehouse.draft()
-    batches = stage_day(draft, feeds, day)
-    sifted: dict[Table, SiftedBatch] = {}
-    for batch in batches:
-        sifted[batch.table] = _sift(draft, batch, sifted)
-    for batch in reversed(batches):
-        table, part = batch.table, sifted[batch.table]
-        sound = part.rows.where("reason IS NULL")
-        taken = replace(batch, rows=sound, size=part.extracted - part.quarantined)
-        sifted[table] = replace(part, merge=merge_batch(draft, taken, _needed_keys(draft, batch)))
-    bad = [for_quarantine(part.rows, table) for table, part in sifted.items() if part.quarantined]
-    if bad:
-        draft.append(QUARANTINE, union_all(bad))
-    draft.publish()
-    return sifted
+    return _load_sifted(draft, stage_day(draft, feeds, day, keep_text=True))
 
 
-def load_facts_with_quarantine(
-    warehouse: Warehouse, feed: FileFeed, parents: Mapping[str, tuple[str, DataFrame]]
-) -> DataFrame:
-    """Load all waiting files of a fact table, and return every record with its ``outcome``.
+def reload_sources(warehouse: Warehouse, feeds: Sequence[SourceFeed]) -> dict[Table, SiftedBatch]:
+    """Merge whole source tables over their dimensions, with a quarantine, and delete nothing.
 
-    ``parents`` maps a reason to the column it is about and the keys that column may hold.
-    The outcome is the first that applies of 'malformed', those reasons, 'already_stored',
-    'repeated' and 'inserted'. A bad record thus never blocks a later good one with its key.
+    That repairs the drift that incremental loads never see: changes without a new stamp.
     """
-    draft, table, key = warehouse.draft(), feed.target, feed.target.key
-    mark = draft.mark(table)
-    days = feed.days_after(mark)
-    records = feed.records_after(mark).where(on_days("file_date", days))
-    records = with_reason(records, "malformed")
-    for reason, (column, keys) in parents.items():
-        records = with_reason(with_orphan_faults(records, column, keys), reason)
-    records = materialize(records)
+    draft = warehouse.draft()
+    for feed in feeds:
+        draft.reset_mark(feed.target)
+    batches = stage_day(draft, feeds, None)
+    return _load_sifted(draft, [replace(batch, live_keys=None) for batch in batches])
 
-    firsts = records.where(WELL_FORMED).groupBy(key).agg(F.min(F.struct(*ORIGIN)).alias("_first"))
-    unseen = firsts.join(rows_with_keys(draft.read(table), records, key), key, "left_anti")
-    verdict = (
-        F.when(F.isnull("_first"), "already_stored")
-        .when(F.col("_first") == F.struct(*ORIGIN), "inserted")
-        .otherwise("repeated")
-    )
-    judged = lookup(records.drop("raw_text"), unseen, key, "left")
-    judged = materialize(judged.withColumn("outcome", F.coalesce("reason", verdict)).drop("_first"))
+
+def load_facts_with_quarantine(warehouse: Warehouse, feed: FileFeed, parents: Parents) -> DataFrame:
+    """Load all waiting files of a fact table, and return every record with its ``outcome``.
+
+    The outcome is the first that applies of 'malformed', the reasons of ``parents``,
+    'already_stored', 'repeated' and 'inserted'. A bad record thus never blocks a later good
+    one with its key.
+    """
+    draft, table = warehouse.draft(), feed.target
+    days = feed.days_after(draft.mark(table))
+    period = (days[0], days[-1]) if days else (date.max, date.max)
+    records = feed.records(*period).where(on_days("file_date", days))
+    judged = _insert_passing(draft, table, records, parents)
     if days:
-        draft.append(table, judged.where("outcome = 'inserted'"))
-        draft.append(QUARANTINE, for_quarantine(records, table))
+        draft.append(QUARANTINE, for_quarantine(judged, table))
         draft.move_mark(table, midnight(days[-1]))
         draft.publish()
     return judged
 
 
+def reprocess_lines(warehouse: Warehouse, feed: FileFeed, parents: Parents) -> DataFrame:
+    """Pass a fact table's quarantined lines through a feed again, usually one that cleans them.
+
+    Returns them with their new ``outcome``, as ``load_facts_with_quarantine`` would. Only those
+    that are still bad stay in the quarantine, with their original text and their new reason.
+    The feed's own inbox isn't read, and its mark doesn't move.
+    """
+    draft, table = warehouse.draft(), feed.target
+    is_line = F.expr(f"nvl(table_name = '{table.name}' AND row_no > 1, false)")
+    is_line &= feed.series.file_date().isNotNull()
+    set_aside = draft.read(QUARANTINE)
+    lines = set_aside.where(is_line).selectExpr(
+        "file_path", "row_no AS line_no", "raw_text AS line_text"
+    )
+    records = replace(feed, inbox=LandedFiles(lines.distinct())).records()
+    judged = _insert_passing(draft, table, records, parents)
+    draft.replace(QUARANTINE, set_aside.where(~is_line).union(for_quarantine(judged, table)))
+    draft.publish()
+    return judged
+
+
 def read_period(warehouse: Warehouse, feed: FileFeed, first: date, last: date) -> Period:
     """Read a period's files without loading them, and quarantine their malformed records."""
     draft = warehouse.draft()
@@ -165,6 +177,48 @@ def _raw_text(records: DataFrame, table: Table) -> Column:
     return F.coalesce("raw_text", values) if "raw_text" in records.columns else values
 
 
+def _insert_passing(draft: Draft, table: Table, records: DataFrame, parents: Parents) -> DataFrame:
+    """Append the records that are sound and new, and return all with their ``outcome``."""
+    IdIndex(table).update(draft)
+    judged = result_only(draft.spark, partial(_judged, draft, table, records, parents))
+    draft.append(table, judged.where("outcome = 'inserted'"))
+    return judged
+
+
+def _judged(draft: Draft, table: Table, records: DataFrame, parents: Parents) -> DataFrame:
+    key, records = table.key, materialize(with_reason(records, "malformed"))
+    resent = stored_if_large(IdIndex(table).find(draft, records))
+    for reason, (column, keys) in parents.items():
+        records = with_reason(with_orphan_faults(records, column, keys), reason)
+    firsts = records.where(WELL_FORMED).groupBy(key).agg(F.min(F.struct(*ORIGIN)).alias("_first"))
+    verdict = (
+        F.when(F.isnull("_first"), "already_stored")
+        .when(F.col("_first") == F.struct(*ORIGIN), "inserted")
+        .otherwise("repeated")
+    )
+    lean = records.withColumn("raw_text", F.when(F.isnotnull("reason"), _raw_text(records, table)))
+    judged = lookup(lean, lookup(firsts, resent, key, "left_anti"), key, "left")
+    return judged.withColumn("outcome", F.coalesce("reason", verdict)).drop("_first")
+
+
+def _load_sifted(draft: Draft, batches: Sequence[Batch]) -> dict[Table, SiftedBatch]:
+    sifted: dict[Table, SiftedBatch] = {}
+    for batch in batches:
+        sifted[batch.table] = _sift(draft, batch, sifted)
+    for batch in reversed(batches):
+        table, part = batch.table, sifted[batch.table]
+        if table.partition:
+            IdIndex(table).update(draft)
+        sound = part.rows.where("reason IS NULL")
+        taken = replace(batch, rows=sound, size=part.extracted - part.quarantined)
+        sifted[table] = replace(part, merge=merge_batch(draft, taken, _needed_keys(draft, batch)))
+    bad = [for_quarantine(part.rows, table) for table, part in sifted.items() if part.quarantined]
+    if bad:
+        draft.append(QUARANTINE, union_all(bad))
+    draft.publish()
+    return sifted
+
+
 def _sift(draft: Draft, batch: Batch, earlier: Mapping[Table, SiftedBatch]) -> SiftedBatch:
     rows = with_reason(batch.rows, "malformed")
     rows = with_reason(with_repeat_faults(rows, batch.table.key, among=WELL_FORMED), "repeated")
@@ -178,9 +232,11 @@ def _sift(draft: Draft, batch: Batch, earlier: Mapping[Table, SiftedBatch]) -> S
     return SiftedBatch(rows, batch.size, seen["quarantined"])
 
 
-def _needed_keys(version: Version, batch: Batch) -> DataFrame | None:
+def _needed_keys(draft: Draft, batch: Batch) -> DataFrame | None:
+    if batch.live_keys is None:
+        return None
     uses = [
-        keys_in_use(leaving_keys(version, batch), version.read(child), field.name)
+        still_used(draft, child, field.name, leaving_keys(draft, batch))
         for child in BANK_TABLES
         for field in child.foreign_keys
         if field.parent == batch.table

@@ -71,7 +71,9 @@ class Batch:
         return replace(self, rows=rows, size=size, mark=mark, days=days, live_keys=live_keys)
 
 
-def stage_day(draft: Draft, feeds: Sequence[Feed], day: date | None) -> list[Batch]:
+def stage_day(
+    draft: Draft, feeds: Sequence[Feed], day: date | None, keep_text: bool = False
+) -> list[Batch]:
     """Stage the source tables' changes and the files of ``day``, in the order of ``feeds``.
 
     A file feed whose mark has reached the day is skipped unread, and has no batch.
@@ -83,7 +85,7 @@ def stage_day(draft: Draft, feeds: Sequence[Feed], day: date | None) -> list[Bat
         if isinstance(feed, SourceFeed):
             return stage_changes(draft, feed)
         if day >= first_day_after(draft.mark(feed.target)):
-            return stage_files(draft, feed, [day])
+            return stage_files(draft, feed, [day], keep_text)
         draft.clear(staging_table(feed.target))
         return None
 
@@ -93,10 +95,18 @@ def stage_day(draft: Draft, feeds: Sequence[Feed], day: date | None) -> list[Bat
 def stage_changes(draft: Draft, feed: SourceFeed) -> Batch:
     """Stage a source table's rows changed after the mark, and all of its keys.
 
+    A live source is read in parts, and may change between them. Only changes up to the latest
+    that it had beforehand are taken, so the mark never passes one that was missed.
+
     An empty source, or one with a null key, is more likely a broken extract than a wish to
     delete rows, so it gives a gap instead of live keys.
     """
-    batch = _stage(draft, feed, feed.records_after(draft.mark(feed.target)))
+    mark, staging = draft.mark(feed.target), staging_table(feed.target)
+    if bound := feed.latest_change(mark):
+        batch = _stage(draft, feed, feed.records_after(mark, until=bound))
+    else:
+        draft.clear(staging)
+        batch = Batch(feed, draft.read(staging), size=0, malformed=0, mark=mark)
     live_keys, keys = write_measured(
         feed.live_keys(),
         partial(draft.replace, live_keys_table(feed.target)),
@@ -110,11 +120,16 @@ def stage_changes(draft: Draft, feed: SourceFeed) -> Batch:
     return replace(batch, live_keys=live_keys)
 
 
-def stage_files(draft: Draft, feed: FileFeed, days: Sequence[date]) -> Batch:
-    """Stage the records of a feed's files of ``days``, which are given in order."""
+def stage_files(
+    draft: Draft, feed: FileFeed, days: Sequence[date], keep_text: bool = False
+) -> Batch:
+    """Stage the records of a feed's files of ``days``, which are given in order.
+
+    Only malformed records keep their ``raw_text``, unless all are to.
+    """
     first, last = days[0], days[-1]
     records = feed.records(first, last).where(on_days("file_date", days))
-    batch = replace(_stage(draft, feed, records), days=days)
+    batch = replace(_stage(draft, feed, records, keep_text), days=days)
     if batch.size == 0 and not feed.days(first, last):
         return replace(batch, gap="no_file")
     batch = replace(batch, mark=midnight(last))
@@ -125,10 +140,11 @@ def stage_files(draft: Draft, feed: FileFeed, days: Sequence[date]) -> Batch:
     return replace(batch, live_keys=batch.rows)
 
 
-def _stage(draft: Draft, feed: Feed, records: DataFrame) -> Batch:
+def _stage(draft: Draft, feed: Feed, records: DataFrame, keep_text: bool = False) -> Batch:
     table = feed.target
     extras = {f.name: F.lit(None) for f in _RECORD_FIELDS if f.name not in records.columns}
-    extras.setdefault("raw_text", F.expr(f"IF({MALFORMED}, raw_text, NULL)"))
+    if not keep_text:
+        extras.setdefault("raw_text", F.expr(f"IF({MALFORMED}, raw_text, NULL)"))
     rows, seen = write_measured(
         records.withColumns(extras),
         partial(draft.replace, staging_table(table)),

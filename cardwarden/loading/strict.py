@@ -7,7 +7,7 @@ into, and leaves every other table and all marks as they were.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -15,27 +15,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.loading.checks import (
-    VIOLATIONS,
-    BatchCheck,
-    dangling,
-    deleted_but_used,
-    own_violations,
-)
+from cardwarden.loading.checks import VIOLATIONS, BatchCheck, broken_references, own_violations
 from cardwarden.loading.feeds import Feed, FileFeed
-from cardwarden.loading.merging import Merge, merge_batch
+from cardwarden.loading.merging import Merge, Resent, merge_batch, resent_keys
 from cardwarden.loading.staging import Batch, stage_day, stage_files
-from cardwarden.operators.frames import distinct_days, union_all
-from cardwarden.schema import BANK_TABLES, Table
-from cardwarden.session import concurrently
+from cardwarden.operators.frames import distinct_days, empty_frame, union_all
+from cardwarden.schema import BANK_TABLES, Table, plain_fields
+from cardwarden.session import alongside, concurrently
+from cardwarden.storage.indexes import IdIndex, indexes_of
 from cardwarden.storage.scratch import write_measured
 from cardwarden.storage.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The position under this name is the last version in which all foreign keys were seen to hold.
-_FOREIGN_KEYS_CHECKED = "foreign_keys_checked"
-
 
 @dataclass(frozen=True)
 class Load:
@@ -49,6 +41,13 @@ class Load:
     def status(self) -> str:
         return "refused" if self.refused else "loaded"
 
+    def facts_taken(self, table: Table) -> DataFrame:
+        """The rows merged into a fact table, if any, with their ``file_date`` and ``action``."""
+        if table in self.merges:
+            return self.merges[table].rows
+        extras = plain_fields(file_date="date", action="string")
+        return empty_frame(self.version.spark, table.fields + extras)
+
     def publish(self) -> Load:
         self.version.publish()
         return self
@@ -62,17 +61,19 @@ def load_day(warehouse: Warehouse, feeds: Sequence[Feed], day: date) -> Load:
 def prepare_day(draft: Draft, feeds: Sequence[Feed], day: date) -> Load:
     """Do all the work of ``load_day`` short of publishing it.
 
-    Foreign keys are checked on the final state, so a parent may leave together with its children.
+    Foreign keys are checked on the keys that the load would leave, so a parent may go together
+    with its children, and a refused day lists its broken references beside its other faults.
     """
-    batches = stage_day(draft, feeds, day)
-    if _refuse(draft, _batch_violations(draft, batches)):
+    tables = dict.fromkeys([*BANK_TABLES, *(feed.target for feed in feeds)])
+    updates = [partial(index.update, draft) for table in tables for index in indexes_of(table)]
+    batches = alongside(draft.spark, partial(stage_day, draft, feeds, day), updates)
+    facts = [batch for batch in batches if batch.size and not batch.table.is_dimension]
+    found = concurrently(draft.spark, partial(resent_keys, draft), facts)
+    resent = {batch.table: keys for batch, keys in zip(facts, found, strict=True)}
+    references = broken_references(draft, batches, resent)
+    if _refuse(draft, [*_batch_violations(draft, batches), *references]):
         return Load(draft, refused=True)
-    merged = draft.fork()
-    merges = _merge_all(merged, batches)
-    if _refuse(draft, _dangling_keys(draft, merged, merges)):
-        return Load(draft, refused=True)
-    merged.record_position(_FOREIGN_KEYS_CHECKED, merged.number)
-    return Load(merged, merges=merges)
+    return Load(draft, merges=_merge_all(draft, batches, resent))
 
 
 def load_feed(
@@ -83,7 +84,7 @@ def load_feed(
     Other tables may be ahead of it or behind it, so foreign keys are left to ``checks``.
     """
     draft = warehouse.draft()
-    batches = stage_day(draft, [feed], day)
+    batches = _while_indexing(draft, feed, partial(stage_day, draft, [feed], day))
     if _refuse(draft, _batch_violations(draft, batches, checks)):
         return Load(draft, refused=True).publish()
     return Load(draft, merges=_merge_all(draft, batches)).publish()
@@ -101,7 +102,7 @@ def load_waiting_days(
     days = feed.days_after(draft.mark(feed.target))
     if not days:
         return Load(draft)
-    batch = stage_files(draft, feed, days)
+    [batch] = _while_indexing(draft, feed, lambda: [stage_files(draft, feed, days)])
     refused = _refuse(draft, _batch_violations(draft, [batch], checks))
     if refused:
         blamed = draft.read(VIOLATIONS).selectExpr(f"nvl(file_date, DATE '{days[0]}') AS day")
@@ -109,6 +110,11 @@ def load_waiting_days(
     return Load(draft, refused, _merge_all(draft, [batch] if batch else [])).publish()
 
 
+def _while_indexing(draft: Draft, feed: Feed, stage: Callable[[], list[Batch]]) -> list[Batch]:
+    updates = [partial(IdIndex(feed.target).update, draft)] if feed.target.partition else []
+    return alongside(draft.spark, stage, updates)
+
+
 def _batch_violations(
     draft: Draft, batches: Sequence[Batch], checks: Sequence[BatchCheck] = ()
 ) -> list[DataFrame]:
@@ -116,31 +122,13 @@ def _batch_violations(
     return own + [check(batch, draft) for batch in batches if batch.size for check in checks]
 
 
-def _merge_all(draft: Draft, batches: Sequence[Batch]) -> dict[Table, Merge]:
-    merges = concurrently(draft.spark, partial(merge_batch, draft), batches)
-    return {batch.table: merge for batch, merge in zip(batches, merges, strict=True)}
-
+def _merge_all(
+    draft: Draft, batches: Sequence[Batch], resent: Mapping[Table, Resent] | None = None
+) -> dict[Table, Merge]:
+    def merge(batch: Batch) -> tuple[Table, Merge]:
+        return batch.table, merge_batch(draft, batch, resent=(resent or {}).get(batch.table))
 
-def _dangling_keys(before: Draft, after: Draft, merges: dict[Table, Merge]) -> list[DataFrame]:
-    """Check every foreign key of the merged state.
-
-    If all of them held before, only new child rows and deleted parents can break one.
-    """
-    tables = list(dict.fromkeys([*BANK_TABLES, *merges]))
-    held_before = max(map(before.changed_in, tables)) <= before.position(_FOREIGN_KEYS_CHECKED)
-    shrunk = {table for table, merge in merges.items() if merge.deleted}
-    grown = {table for table, merge in merges.items() if merge.inserted or merge.updated}
-    found = []
-    for table in tables:
-        for key in table.foreign_keys:
-            suspects = [] if held_before else [after.read(table)]
-            if held_before and table in grown:
-                suspects.append(merges[table].rows.select(key.name))
-            if held_before and key.parent in shrunk:
-                suspects.append(deleted_but_used(table, key, before, after))
-            if suspects:
-                found.append(dangling(union_all(suspects), table, key, after))
-    return found
+    return dict(concurrently(draft.spark, merge, batches))
 
 
 def _refuse(draft: Draft, found: Sequence[DataFrame]) -> bool:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from cardwarden.functions.parsing import parse_as
 from cardwarden.functions.text import too_long
 from cardwarden.operators.frames import with_computed
-from cardwarden.operators.joins import lookup, with_membership
+from cardwarden.operators.frequent import hot_values
+from cardwarden.operators.joins import lookup, salted_lookup, with_membership
+from cardwarden.operators.sizes import fits_broadcast, stored_if_large
 from cardwarden.schema import Field
+from cardwarden.storage.scratch import materialize
 
 WELL_FORMED = "faults = ''"
 MALFORMED = "faults <> ''"
@@ -56,7 +59,8 @@ def with_repeat_faults(
     Rows are compared ``within`` groups, and only ``among`` those that meet a condition.
     """
     keys = [*within, column]
-    flagged = with_membership(rows, repeated_keys(rows.where(among), keys), keys, "_repeated")
+    repeats = stored_if_large(repeated_keys(rows.where(among), keys))
+    flagged = with_membership(rows, repeats, keys, "_repeated")
     repeated = F.expr(f"_repeated AND {among}")
     return _with_fault(flagged, repeated, "unique_key", column).drop("_repeated")
 
@@ -65,8 +69,24 @@ def with_orphan_faults(rows: DataFrame, column: str, parents: DataFrame) -> Data
     """Add a ``foreign_key`` fault to every row whose non-null ``column`` isn't in ``parents``.
 
     ``parents`` has that column, and any others on which a row must agree with its parent.
+
+    Many parents meet only the rows' distinct values, so the rows are read twice and should be
+    stored. They look up the few missing values, or else are salted by their ``key_value``.
     """
-    flagged = with_membership(rows, parents, parents.columns, "_has_parent")
+    keys = parents.columns
+    if fits_broadcast(parents):
+        flagged = with_membership(rows, parents, keys, "_has_parent")
+    else:
+        missing = materialize(rows.select(keys).distinct().join(parents, keys, "left_anti"))
+        flagged = salted_lookup(
+            rows,
+            missing.withColumn("_has_parent", F.lit(False)),
+            column,
+            hot_keys=lambda: hot_values(rows, [column])[column],
+            salt_by="key_value",
+            how="left",
+            more_keys=[key for key in keys if key != column],
+        )
     orphaned = F.expr(f"{column} IS NOT NULL AND NOT _has_parent")
     return _with_fault(flagged, orphaned, "foreign_key", column).drop("_has_parent")
 
@@ -90,10 +110,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def missing_parents(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of the children's ``column`` that are no parent's ``key``."""
+def missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The children's distinct non-null values of the one column of ``parents`` that it lacks."""
+    [column] = parents.columns
     used = children.select(column).where(F.isnotnull(column)).distinct()
-    return lookup(used, parents.selectExpr(f"{key} AS {column}"), column, "left_anti")
+    return lookup(used, parents, column, "left_anti")
 
 
 def _converted(name: str, from_type: str, to_type: str) -> Column:

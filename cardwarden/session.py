@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,3 +56,10 @@ def concurrently(
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def alongside(
+    spark: SparkSession, action: Callable[[], Result], chores: Iterable[Callable[[], object]]
+) -> Result:
+    """Return the result of ``action``, once some ``chores`` that run beside it are done too."""
+    return concurrently(spark, call, [action, *chores])[0]

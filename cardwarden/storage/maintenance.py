@@ -3,26 +3,44 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
+from cardwarden.operators.frames import distinct_days
+from cardwarden.operators.joins import rows_with_keys
 from cardwarden.schema import Table
 from cardwarden.storage.files import Folder
-from cardwarden.storage.warehouse import Warehouse, folder_day, folder_version
+from cardwarden.storage.indexes import keeping_indexes
+from cardwarden.storage.scratch import releasing_scratch
+from cardwarden.storage.warehouse import (
+    Version,
+    Warehouse,
+    corrections_table,
+    folder_day,
+    folder_version,
+)
 
 
 def compact(warehouse: Warehouse, table: Table) -> int:
     """Bring a table, or each of its days, into one folder. Returns how many were written.
 
     Every append leaves a folder, late rows one in their own day, and adopted files aren't
-    split by day at all. Without adopted files, days that have one folder aren't touched.
+    split by day at all. Waiting corrections are folded in. Without adopted files, days that
+    have one folder and no correction aren't touched.
     """
-    draft = warehouse.draft()
-    before = draft.location(table)
+    draft, corrections = warehouse.draft(), corrections_table(table)
+    before, corrected = draft.location(table), bool(draft.location(corrections).folders)
     if table.partition and not before.adopted:
         folders = Counter(map(folder_day, before.folders))
-        if days := [day for day, count in folders.items() if count > 1]:
-            draft.replace_days(table, draft.read(table, days), days)
-    elif before.adopted or len(before.folders) > 1:
-        draft.replace(table, draft.read(table))
+        days = {day for day, count in folders.items() if count > 1}
+        if days := days | (_corrected_days(draft, table) if corrected else set()):
+            with keeping_indexes(draft, table):
+                rows = draft.read(table, days)
+                if corrected:
+                    draft.clear(corrections)
+                draft.replace_days(table, rows, days)
+    elif before.adopted or len(before.folders) > 1 or corrected:
+        with keeping_indexes(draft, table):
+            draft.replace(table, draft.read(table))
     after = draft.location(table)
     if after != before:
         draft.publish()
@@ -58,3 +76,11 @@ def unused_paths(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
                 parts = entries(write, "*=*") if write in partly_in_use else [write]
                 unused += [f"{warehouse.root}/{part}" for part in parts if part not in in_use]
     return unused
+
+
+def _corrected_days(version: Version, table: Table) -> set[date]:
+    """The days that the waiting corrections take rows out of or put rows into."""
+    corrected = version.read(corrections_table(table))
+    with releasing_scratch(version.spark):
+        outdated = rows_with_keys(version.read_uncorrected(table), corrected, table.key)
+        return set(distinct_days(outdated.unionByName(corrected), table.dated_by))

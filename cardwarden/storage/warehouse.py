@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import day_of, on_days
-from cardwarden.operators.frames import empty_frame, union_all
+from cardwarden.functions.times import day_of, on_days, timestamp
+from cardwarden.operators.frames import distinct_days, empty_frame, one_row, union_all
+from cardwarden.operators.joins import lookup
 from cardwarden.schema import BANK_TABLES, FRAUD_REPORT, Table
 from cardwarden.storage.files import Folder
 
 # The mark of a feed from which nothing has been loaded yet.
 INITIAL_MARK = datetime(1800, 1, 1)
+MARKS_VIEW = "load_marks"
 
 # A day's rows are dealt to this many writers, which adaptive execution merges or splits by size.
 _WRITERS_PER_DAY = 8
@@ -40,12 +42,16 @@ class WarehouseError(RuntimeError):
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table's rows lie: in own folders, and in adopted files but for replaced days."""
+    """Where a table's rows lie: in own folders, and in adopted files but for replaced days.
+
+    Since version ``rewritten_in``, rows have only been appended or corrected.
+    """
 
     changed_in: int = 0
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     replaced_days: list[str] = field(default_factory=list)
+    rewritten_in: int = 0
 
 
 @dataclass
@@ -58,22 +64,59 @@ class Version:
     locations: dict[str, Location] = field(default_factory=dict)
     marks: dict[str, datetime] = field(default_factory=dict)
     positions: dict[str, int] = field(default_factory=dict)
+    # What a job has to remember beside its position, under the same name.
+    notes: dict[str, str] = field(default_factory=dict)
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """A table's rows; of a partitioned table, only those of ``days`` if any are given."""
+        rows, corrections = self.read_uncorrected(table, days), corrections_table(table)
+        if not self.location(corrections).folders:
+            return rows
+        corrected = self.read_uncorrected(corrections)
+        wanted = corrected if days is None else corrected.where(on_days(table.dated_by, days))
+        return lookup(rows, corrected.select(table.key), table.key, "left_anti").unionByName(wanted)
+
+    def read_uncorrected(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """Like ``read``, but without the corrections that are not yet folded in."""
         location = self.location(table)
         folders = location.folders
         if days is not None:
             folders = [folder for folder in folders if folder_day(folder) in days]
-        parts = [self._scan(table, folders, table.ddl).select(table.columns)] if folders else []
+        parts = [self._scan(table, folders)] if folders else []
         if location.adopted and (days is None or days):
             parts.append(self._read_adopted(table, days))
         return union_all(parts) if parts else empty_frame(self.spark, table.fields)
 
+    def written_after(self, table: Table, number: int) -> DataFrame | None:
+        """The rows that were appended or corrected after a version, if there are any."""
+        parts = [
+            self._scan(part, folders)
+            for part in (table, corrections_table(table))
+            if (folders := [f for f in self.location(part).folders if folder_version(f) > number])
+        ]
+        return union_all(parts) if parts else None
+
+    def days(self, table: Table) -> set[date]:
+        """The days that a partitioned table has rows of, or had before their correction."""
+        location, corrections = self.location(table), corrections_table(table)
+        days = set(map(folder_day, location.folders))
+        if location.adopted:
+            days.update(distinct_days(self._read_adopted(table, None), table.dated_by))
+        if self.location(corrections).folders:
+            days.update(distinct_days(self.read(corrections), table.dated_by))
+        return days
+
     def create_views(self, tables: Collection[Table] = (*BANK_TABLES, FRAUD_REPORT)) -> None:
-        """Let the session's SQL read this version's tables under their names."""
+        """Let the session's SQL read this version's tables under their names, and its marks."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
+        self.read_marks().createOrReplaceTempView(MARKS_VIEW)
+
+    def read_marks(self) -> DataFrame:
+        """Each fed table's ``table_name`` and ``mark``."""
+        moments = F.array(*map(timestamp, self.marks.values()))
+        marks = F.explode(F.map_from_arrays(F.lit(list(self.marks)), moments))
+        return one_row(self.spark).select(marks.alias("table_name", "mark"))
 
     def mark(self, table: Table) -> datetime:
         """How far the feed of ``table`` has been loaded."""
@@ -92,16 +135,14 @@ class Version:
 
     def draft(self) -> Draft:
         """Begin the version after this one."""
-        return self._copy(self.number + 1)
-
-    def _copy(self, number: int) -> Draft:
-        contents = dict(self.locations), dict(self.marks), dict(self.positions)
-        return Draft(self.spark, self.root, number, *contents)
+        contents = dict(self.locations), dict(self.marks), dict(self.positions), dict(self.notes)
+        return Draft(self.spark, self.root, self.number + 1, *contents)
 
-    def _scan(self, table: Table, folders: list[str], ddl: str) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         base = f"{self.root}/{table.name}"
         paths = [f"{base}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl).option("basePath", base).parquet(*paths)
+        rows = self.spark.read.schema(table.ddl).option("basePath", base).parquet(*paths)
+        return rows.select(table.columns)
 
     def _read_adopted(self, table: Table, days: Collection[date] | None) -> DataFrame:
         location = self.location(table)
@@ -119,22 +160,45 @@ class Draft(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.locations[table.name] = Location(self.number, self._write(table, rows))
+        folders = self._write(table, rows)
+        self.clear(table)
+        self.locations[table.name] = replace(self.location(table), folders=folders)
         return self.read(table)
 
     def clear(self, table: Table) -> None:
-        self.locations[table.name] = Location(self.number)
+        self.locations[table.name] = Location(self.number, rewritten_in=self.number)
+        if self.location(corrections := corrections_table(table)).folders:
+            self.clear(corrections)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace_days(table, rows, days=())
+        old = self.location(table)
+        folders = old.folders + self._write(table, rows)
+        self.locations[table.name] = replace(old, changed_in=self.number, folders=folders)
+
+    def correct(self, table: Table, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of the stored rows with their keys, which aren't rewritten.
+
+        Corrections wait in a small table that every read applies, until ``compact`` folds them in.
+        """
+        corrections = corrections_table(table)
+        earlier = self.read(corrections).join(rows, table.key, "left_anti")
+        self.replace(corrections, earlier.unionByName(rows.select(table.columns)))
+        self.locations[table.name] = replace(self.location(table), changed_in=self.number)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Drop the table's rows of ``days``, also if no new ones follow, and add ``rows``."""
-        old = self.location(table)
-        kept = [folder for folder in old.folders if not days or folder_day(folder) not in days]
-        replaced = sorted({*old.replaced_days, *map(str, days)}) if old.adopted else []
-        folders = kept + self._write(table, rows)
-        self.locations[table.name] = Location(self.number, folders, old.adopted, replaced)
+        if days:
+            if self.location(corrections_table(table)).folders:
+                raise WarehouseError(f"compact {table.name} before replacing days of it")
+            old = self.location(table)
+            kept = [folder for folder in old.folders if folder_day(folder) not in days]
+            gone = sorted({*old.replaced_days, *map(str, days)}) if old.adopted else []
+            self.locations[table.name] = Location(self.number, kept, old.adopted, gone, self.number)
+        self.append(table, rows)
+
+    def reset_mark(self, table: Table) -> None:
+        """Have the table's feed start over, as if nothing had been loaded from it."""
+        self.marks[table.name] = INITIAL_MARK
 
     def move_mark(self, table: Table, moment: datetime) -> None:
         """Advance a feed's mark. A mark never moves backwards."""
@@ -143,16 +207,13 @@ class Draft(Version):
     def record_position(self, job: str, position: int) -> None:
         self.positions[job] = position
 
-    def fork(self) -> Draft:
-        """A copy to try further writes on. Either of the two may be published, but not both."""
-        return self._copy(self.number)
-
     def publish(self) -> None:
         """Show all writes, marks and positions of this draft to readers at once."""
         manifest = {
             "tables": {name: asdict(location) for name, location in self.locations.items()},
             "marks": {name: moment.isoformat(" ") for name, moment in self.marks.items()},
             "positions": self.positions,
+            "notes": self.notes,
         }
         text = json.dumps(manifest, indent=1, sort_keys=True)
         try:
@@ -228,6 +289,7 @@ class Warehouse:
             locations={table: Location(**at) for table, at in manifest["tables"].items()},
             marks={table: datetime.fromisoformat(at) for table, at in manifest["marks"].items()},
             positions=manifest["positions"],
+            notes=manifest.get("notes", {}),
         )
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
@@ -237,6 +299,11 @@ class Warehouse:
         return self.current().draft()
 
 
+def corrections_table(table: Table) -> Table:
+    """The table in which ``Draft.correct`` keeps the current versions of corrected rows."""
+    return Table(f"{table.name}_corrections", table.fields)
+
+
 def folder_day(folder: str) -> date:
     """The day that a folder of a partitioned table holds."""
     return date.fromisoformat(folder.rpartition("=")[2])

@@ -76,13 +76,13 @@ def raise_document_alerts(warehouse: Warehouse, after: datetime) -> StreamJob:
     """From a stream of raw lines, apply the passport and account rules to each first delivery."""
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        bank = Bank(warehouse.current().read)
+        stored = warehouse.current()
         records = transaction_feed(LandedFiles(lines)).records_after(after)
         sound = materialize(records.where(WELL_FORMED).drop("raw_text", "key_value"))
-        arrivals = admit(draft, JUDGED_TRANSACTIONS, sound, bank.transactions)
-        arrived = bank.replacing({TRANSACTIONS: arrivals.rows})
+        arrivals = admit(draft, JUDGED_TRANSACTIONS, sound, stored)
+        arrived = Bank(stored.read).replacing({TRANSACTIONS: arrivals.rows})
         found = report_rows(arrived, DOCUMENT_RULES, columns=["trans_id"])
-        arrivals.write(draft, DOCUMENT_ALERTS, found)
+        arrivals.store_derived(draft, DOCUMENT_ALERTS, found)
 
     return StreamJob("raise_document_alerts", apply)
 

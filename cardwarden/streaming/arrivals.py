@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cardwarden.loading.deliveries import earliest_records
 from cardwarden.loading.feeds import ORIGIN
-from cardwarden.loading.merging import revise
-from cardwarden.operators.joins import rows_with_keys
+from cardwarden.operators.frames import distinct_days
+from cardwarden.operators.joins import lookup, rows_with_keys
 from cardwarden.operators.merge import packed
 from cardwarden.schema import TRANSACTIONS, Table, plain_fields
+from cardwarden.storage.indexes import IdIndex
 from cardwarden.storage.scratch import write_measured
-from cardwarden.storage.warehouse import Draft
+from cardwarden.storage.warehouse import Draft, Version
 
 
 def ledger_table(name: str) -> Table:
@@ -31,31 +32,40 @@ def ledger_table(name: str) -> Table:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A micro-batch's first deliveries, and the ledger entries that they displace, if any.
+    """A micro-batch's first deliveries, each with the ledger entry that it displaces, if any.
 
     An entry is displaced when a line that was delivered before it turns up after it.
     """
 
-    rows: DataFrame
-    displaced: DataFrame | None
+    firsts: DataFrame
+    displaces: bool
 
-    def write(self, draft: Draft, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to a table keyed by transaction, and take out what was displaced."""
-        if self.displaced is None:
-            draft.append(table, rows)
-        else:
-            outdated = self.displaced.withColumnRenamed("trans_date", table.dated_by)
-            revise(draft, table, outdated, rows)
+    @property
+    def rows(self) -> DataFrame:
+        return self.firsts.select(TRANSACTIONS.columns)
 
+    def store(self, draft: Draft, table: Table) -> None:
+        """Give each delivery its one row in ``table``."""
+        draft.append(table, self.firsts.where("entered IS NULL"))
+        if self.displaces:
+            draft.correct(table, self.firsts.where("entered IS NOT NULL"))
 
-def admit(draft: Draft, ledger: Table, records: DataFrame, stored: DataFrame) -> Arrivals:
-    """Pick the first deliveries among stored ``records``, and enter them in the ``ledger``.
+    def store_derived(self, draft: Draft, table: Table, rows: DataFrame) -> None:
+        """Add any number of ``rows`` per delivery, and take out those of the displaced ones."""
+        outdated = self.firsts.where("entered IS NOT NULL").select("entered.*")
+        days = distinct_days(outdated, "trans_date") if self.displaces else []
+        kept = lookup(draft.read(table, days), outdated.select(table.key), table.key, "left_anti")
+        draft.replace_days(table, kept.unionByName(rows.select(table.columns)), days)
+
+
+def admit(draft: Draft, ledger: Table, records: DataFrame, stored: Version) -> Arrivals:
+    """Pick the first deliveries of ids that aren't ``stored``, and enter them in the ``ledger``.
 
     The two large tables are cut down to the batch's ids first, so a small batch shuffles neither.
     """
     key = TRANSACTIONS.key
     entered = packed(rows_with_keys(draft.read(ledger), records, key), key, "entered")
-    known = rows_with_keys(stored.select(key), records, key).withColumn("known", F.lit(True))
+    known = IdIndex(TRANSACTIONS).find(stored, records).selectExpr(key, "true AS known")
     precedes = F.struct(*ORIGIN) < F.struct(*(f"entered.{name}" for name in ORIGIN))
     firsts = (
         earliest_records(records, TRANSACTIONS)
@@ -64,7 +74,6 @@ def admit(draft: Draft, ledger: Table, records: DataFrame, stored: DataFrame) ->
         .where(F.when(F.isnull("entered"), F.isnull("known")).otherwise(precedes))
     )
     firsts, seen = write_measured(firsts, any=F.count("entered") > 0)
-    displaced = firsts.where("entered IS NOT NULL").select("entered.*")
-    arrivals = Arrivals(firsts.select(TRANSACTIONS.columns), displaced if seen["any"] else None)
-    arrivals.write(draft, ledger, firsts)
+    arrivals = Arrivals(firsts, displaces=seen["any"])
+    arrivals.store(draft, ledger)
     return arrivals

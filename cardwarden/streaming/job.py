@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwarden.storage.warehouse import Draft, Warehouse
+from cardwarden.storage.files import Folder
+from cardwarden.storage.scratch import releasing_scratch
+from cardwarden.storage.warehouse import Draft, Warehouse, WarehouseError
 
 
 @dataclass(frozen=True)
@@ -24,9 +27,15 @@ class StreamJob:
 
     def start(self, source: DataFrame, output: Warehouse, **trigger: object) -> StreamingQuery:
         """Start the stream, or resume it. Without a ``trigger`` it ends when it has caught up."""
+        checkpoint = f"{output.root}/checkpoints/{self.name}"
+
+        def take(rows: DataFrame, number: int) -> None:
+            query_id = json.loads(Folder(output.spark, checkpoint).read("metadata"))["id"]
+            self.take(rows, number, output, query_id)
+
         return (
-            source.writeStream.foreachBatch(lambda rows, number: self.take(rows, number, output))
-            .option("checkpointLocation", f"{output.root}/checkpoints/{self.name}")
+            source.writeStream.foreachBatch(take)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
@@ -35,11 +44,21 @@ class StreamJob:
         """Process everything that has arrived since the last run, and return."""
         self.start(source, output).awaitTermination()
 
-    def take(self, rows: DataFrame, number: int, output: Warehouse) -> None:
-        """Publish a micro-batch together with its number, so that a replay of it is ignored."""
+    def take(self, rows: DataFrame, number: int, output: Warehouse, query_id: str = "") -> None:
+        """Publish a micro-batch together with its number, so that a replay of it is ignored.
+
+        Numbers mean something only within one checkpoint. After its loss they start over, and
+        new rows would pass for replays, so another ``query_id`` than the first is refused.
+        """
         draft, job = output.draft(), f"stream {self.name}"
+        if draft.notes.setdefault(job, query_id) != query_id:
+            raise WarehouseError(
+                f"the checkpoint of {job} isn't the one that wrote to {output.root};"
+                " restore it, or run the stream into a new warehouse"
+            )
         if number < draft.position(job):
             return
-        self.apply(draft, rows)
+        with releasing_scratch(output.spark):
+            self.apply(draft, rows)
         draft.record_position(job, number + 1)
         draft.publish()

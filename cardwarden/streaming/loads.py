@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import micros
 from cardwarden.loading.bank_feeds import client_feed, terminal_sheet_feed, transaction_feed
 from cardwarden.loading.feeds import ORIGIN, first_day_after
-from cardwarden.loading.merging import revise
 from cardwarden.loading.quarantine import without_malformed
 from cardwarden.operators.constraints import WELL_FORMED
 from cardwarden.operators.frames import distinct_days, first_per_key
@@ -24,6 +23,7 @@ from cardwarden.schema import CLIENTS, TERMINALS, TRANSACTIONS, Table, plain_fie
 from cardwarden.sources.dated_files import FileSeries
 from cardwarden.sources.delimited import DATA_LINE
 from cardwarden.sources.inbox import LandedFiles, number_lines
+from cardwarden.storage.indexes import IdIndex
 from cardwarden.storage.scratch import write_measured
 from cardwarden.storage.warehouse import Draft, Version
 from cardwarden.streaming.arrivals import admit, ledger_table
@@ -39,9 +39,9 @@ CONSUMED_FILES = Table(
     "consumed_files", plain_fields(file_path="string", file_date="date", data_lines="bigint")
 )
 INSERTED_TRANSACTIONS = ledger_table("inserted_transactions")
-APPLIED_CLIENT_CHANGES = Table(
-    "applied_client_changes", plain_fields(client_id="string", update_dt="timestamp_ntz")
-)
+# For each client that the stream has seen: the latest change, and the row from before the first.
+LATEST_CLIENT_CHANGES = Table("latest_client_changes", CLIENTS.fields)
+CLIENTS_BEFORE_STREAM = Table("clients_before_stream", CLIENTS.fields)
 LATEST_TERMINALS = Table(
     "latest_terminals",
     TERMINALS.fields[:4]
@@ -86,8 +86,8 @@ def insert_transactions(after: datetime) -> StreamJob:
     def apply(draft: Draft, lines: DataFrame) -> None:
         records = transaction_feed(LandedFiles(lines)).records_after(after)
         sound = without_malformed(draft, records, TRANSACTIONS)
-        arrivals = admit(draft, INSERTED_TRANSACTIONS, sound, draft.read(TRANSACTIONS))
-        arrivals.write(draft, TRANSACTIONS, arrivals.rows)
+        IdIndex(TRANSACTIONS).update(draft)
+        admit(draft, INSERTED_TRANSACTIONS, sound, draft).store(draft, TRANSACTIONS)
 
     return StreamJob("insert_transactions", apply)
 
@@ -102,19 +102,25 @@ def streamed_transactions(version: Version) -> DataFrame:
 def merge_client_changes(after: datetime) -> StreamJob:
     """From a stream of source rows, insert and overwrite clients; nothing is deleted.
 
-    A change that arrives after a newer change of the same client is ignored.
+    Only a client's latest change counts, and it is compared with the client's row from before
+    the stream began. So neither the order of arrival nor the cut into batches matters.
     """
     key = CLIENTS.key
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         sound = without_malformed(draft, client_feed(rows).records_after(after), CLIENTS)
-        latest = first_per_key(sound, [key], [-micros("update_dt"), *CLIENTS.attributes])
-        applied = draft.read(APPLIED_CLIENT_CHANGES).withColumnRenamed("update_dt", "applied")
-        newer = latest.join(applied, key, "left").where("applied IS NULL OR update_dt > applied")
-        newer, seen = write_measured(newer, changes=F.count("*"))
-        if seen["changes"]:
-            draft.replace(CLIENTS, merge_dimension(draft.read(CLIENTS), newer, CLIENTS))
-            revise(draft, APPLIED_CLIENT_CHANGES, newer, newer)
+        earlier, clients = draft.read(LATEST_CLIENT_CHANGES), draft.read(CLIENTS)
+        rivals = sound.select(CLIENTS.columns).union(earlier.join(sound, key, "left_semi"))
+        newest_first = [-micros("update_dt"), *CLIENTS.columns]
+        latest, seen = write_measured(first_per_key(rivals, [key], newest_first), keys=F.count("*"))
+        if not seen["keys"]:
+            return
+        newcomers = latest.join(earlier, key, "left_anti")
+        draft.append(CLIENTS_BEFORE_STREAM, clients.join(newcomers, key, "left_semi"))
+        originals = draft.read(CLIENTS_BEFORE_STREAM).join(latest, key, "left_semi")
+        rewound = clients.join(latest, key, "left_anti").union(originals)
+        draft.replace(CLIENTS, merge_dimension(rewound, latest, CLIENTS))
+        draft.replace(LATEST_CLIENT_CHANGES, earlier.join(latest, key, "left_anti").union(latest))
 
     return StreamJob("merge_client_changes", apply)
 

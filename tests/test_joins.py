@@ -3,12 +3,27 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.analytics.activity import listed_passport_usage
 from cardwarden.bank import Bank
+from cardwarden.fraud.restatement import alerts_changed_by
+from cardwarden.fraud.triage import alerts_before_listing, purchase_points
+from cardwarden.operators.constraints import with_orphan_faults
 from cardwarden.operators.joins import lookup, rows_with_keys, salted_lookup
 from cardwarden.operators.sizes import stored_if_large
-from cardwarden.schema import TERMINALS, TRANSACTIONS
+from cardwarden.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
 from cardwarden.storage.scratch import materialize
-from tests.support import executed_plan, formatted_plan, rows_of
+from tests.support import (
+    account,
+    card,
+    client,
+    executed_plan,
+    formatted_plan,
+    frame,
+    march,
+    rows_of,
+    small_bank,
+    terminal,
+)
 
 ROWS = 60_000
 
@@ -90,3 +105,47 @@ def test_the_bank_spreads_a_hot_terminal_without_adaptive_execution(spark):
     }
     bank = Bank(tables.get)
     assert largest_partition(bank.with_city(bank.transactions)) < 2 * ROWS / 16
+
+
+def unknown_cards(bank):
+    records = bank.transactions.selectExpr("*", "trans_id AS key_value", "'' AS faults")
+    return with_orphan_faults(records, "card_num", bank.read(CARDS).select("card_num"))
+
+
+def alerts_after_expiry(bank):
+    expired = frame(bank.transactions.sparkSession, ACCOUNTS, [account(valid_to=march(1))])
+    return alerts_changed_by(bank, {ACCOUNTS: expired})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        purchase_points,
+        alerts_before_listing,
+        listed_passport_usage,
+        alerts_after_expiry,
+        unknown_cards,
+    ],
+)
+def test_no_join_by_card_puts_a_hot_card_into_one_partition(shuffling_spark, monkeypatch, job):
+    transactions = skewed_rows(shuffling_spark).selectExpr(
+        "string(id) AS trans_id",
+        "TIMESTAMP_NTZ '2021-03-02' + make_dt_interval(0, 0, 0, id) AS trans_date",
+        "key AS card_num",
+        "decimal(1) AS amt",
+        "'SUCCESS' AS oper_result",
+        "string(id % 7) AS terminal",
+    )
+    owner = {CLIENTS: [client()], ACCOUNTS: [account()], CARDS: [card("0"), card("1")]}
+    others = {TERMINALS: [terminal("0")], BLACKLIST: [("P-c1", march(9))]}
+    bank = small_bank(shuffling_spark, owner | others).replacing({TRANSACTIONS: transactions})
+    join, joined = type(transactions).join, []
+
+    def recorded_join(rows, other, on, how=None):
+        if "card_num" in on:
+            joined.append(rows.repartition(16, *([on] if isinstance(on, str) else on)))
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(transactions), "join", recorded_join)
+    job(bank)
+    assert joined and all(largest_partition(rows) < 2 * ROWS / 16 for rows in joined)

@@ -1,10 +1,12 @@
 """Streams reach the same result however rows are cut, ordered, interrupted and replayed."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cardwarden.loading.quarantine import QUARANTINE
 from cardwarden.plans import streams_sql
@@ -121,3 +123,27 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, tmp_path):
     assert rows_of(warehouse.read(CLIENTS)) == [newest]
     set_aside = rows_of(warehouse.read(QUARANTINE), "key_value", "faults")
     assert set_aside == [("c1", "max_length:phone")]
+
+
+@pytest.mark.parametrize("cut", [[[0, 1, 2, 3]], [[0, 3], [1, 2]], [[1, 2], [0, 3]]], ids=str)
+def test_a_change_that_is_undone_leaves_no_trace_however_the_stream_is_cut(spark, tmp_path, cut):
+    changes = [
+        client(phone="+0-changed", updated=at("03-02")),
+        client(updated=at("03-03")),
+        client("new", phone="+0-1", updated=at("03-02")),
+        client("new", phone="+0-2", updated=at("03-02")),
+    ]
+    warehouse = dataset(spark, tmp_path, {CLIENTS: [client()]}).new_warehouse()
+    job = loads.merge_client_changes(SOURCE_MARK)
+    for number, batch in enumerate(cut):
+        job.take(frame(spark, SOURCE_CLIENTS, [changes[n] for n in batch]), number, warehouse)
+    assert rows_of(warehouse.read(CLIENTS)) == [client(), changes[2]]
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path):
+    data = dataset(spark, tmp_path, {SOURCE_CLIENTS: [client(updated=at("03-02"))]})
+    warehouse, job = data.new_warehouse(), loads.merge_client_changes(SOURCE_MARK)
+    job.catch_up(data.stream(SOURCE_CLIENTS), warehouse)
+    shutil.rmtree(Path(warehouse.root.removeprefix("file:")) / "checkpoints")
+    with pytest.raises(StreamingQueryException, match="isn't the one that wrote"):
+        job.catch_up(data.stream(SOURCE_CLIENTS), warehouse)

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from cardwarden.schema import BANK_TABLES, BLACKLIST, CLIENTS, TRANSACTIONS
+from cardwarden.session import concurrently
 from cardwarden.storage.maintenance import compact, unused_paths
-from cardwarden.storage.scratch import materialize
+from cardwarden.storage.scratch import materialize, releasing_scratch, result_only
 from cardwarden.storage.warehouse import INITIAL_MARK, Warehouse, WarehouseError
 from tests.support import at, client, dataset, frame, march, rows_of, transaction, values_of
 
@@ -63,6 +64,8 @@ def test_sql_reads_the_tables_of_one_version(spark, warehouse):
     append(warehouse, transaction("2", "03-02"))
     assert rows_of(session.sql("SELECT trans_id FROM fact_transactions")) == [("1",)]
     assert session.table("rep_fraud").isEmpty()
+    marks = sorted((table.name, INITIAL_MARK) for table in BANK_TABLES)
+    assert rows_of(session.table("load_marks")) == marks
 
 
 def test_readers_follow_the_newest_of_many_versions(warehouse):
@@ -160,3 +163,18 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert values_of(stored, "id") == [0, 1, 2]
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_only_the_intermediate_results_of_a_block_are_released(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    def compute():
+        steps.extend(concurrently(spark, materialize, [earlier, earlier]))
+        return steps[0]
+
+    earlier, steps = materialize(spark.range(3)), []
+    with releasing_scratch(spark):
+        result = result_only(spark, compute)
+        assert values_of(result, "id") == [0, 1, 2] and not any(map(exists, steps))
+    assert exists(earlier) and not exists(result)
