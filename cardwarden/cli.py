@@ -17,7 +17,7 @@ from cardwarden.quality.reconciliation import due_files
 from cardwarden.schema import BLACKLIST, TRANSACTIONS
 from cardwarden.session import build_session
 from cardwarden.sources.database import Database
-from cardwarden.sources.inbox import list_files
+from cardwarden.sources.inbox import Listing
 from cardwarden.storage.maintenance import compact, unused_paths
 from cardwarden.storage.warehouse import Warehouse
 
@@ -50,6 +50,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--user", help=f"its user; the password is read from {PASSWORD_VARIABLE}")
     run.add_argument("--schema", default=DATABASE_SCHEMA, help="the schema of the source tables")
     run.add_argument("--connections", type=int, default=8, help="parallel readers for each table")
+    run.add_argument("--quoted", action="store_true", help="transaction fields may be in quotes")
     run.add_argument("--dates", type=_dates, help="comma-separated YYYYMMDD dates; default today")
     run.add_argument("--run-id", help="a name under which a stopped run can be resumed")
     files = command("files", _files)
@@ -78,7 +79,10 @@ def _run(warehouse: Warehouse, options: Namespace) -> int:
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {name: value for name, value in login.items() if value}
     database = Database(options.jdbc_url, given, options.connections)
-    feeds = live_feeds(warehouse.spark, database, options.inbox, options.schema)
+    spark, inbox = warehouse.spark, options.inbox
+    feeds = live_feeds(
+        spark, database, inbox, options.schema, quoted=options.quoted, listing=Listing(spark, inbox)
+    )
     results = run_days(warehouse, feeds, options.dates or parse_dates(), options.run_id)
     if not results[-1].refused:
         return 0
@@ -91,14 +95,14 @@ def _files(warehouse: Warehouse, options: Namespace) -> int:
     """List the inbox's files as due, stray or skipped; skipped ones can be archived."""
     version = warehouse.current()
     marks = {series: version.mark(table) for table, series in FILES.items()}
-    files = due_files(list_files(warehouse.spark, options.inbox), marks)
+    files = due_files(Listing(warehouse.spark, options.inbox).paths, marks)
     for file in files.orderBy("status", "file_date", "file_path").toLocalIterator():
         print(file.status, file.file_path)
     return 0
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> int:
-    """Merge the small folders that daily appends and late rows leave in the fact tables."""
+    """Merge the fact tables' small folders, and fold in their waiting corrections."""
     for table in (BLACKLIST, TRANSACTIONS):
         print(f"{table.name}: {compact(warehouse, table)} folders written")
     return 0

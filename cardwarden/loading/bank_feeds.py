@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.functions.text import card_key, unified_spelling
-from cardwarden.loading.feeds import ORIGIN, Feed, FileFeed, Source, SourceFeed, Transform
+from cardwarden.functions.text import card_key
+from cardwarden.loading.feeds import (
+    ORIGIN,
+    Feed,
+    FileFeed,
+    Source,
+    SourceFeed,
+    Transform,
+    workbook_feed,
+)
 from cardwarden.schema import (
     ACCOUNTS,
     BLACKLIST,
@@ -23,9 +32,18 @@ from cardwarden.schema import (
 )
 from cardwarden.sources.database import Database, DatabaseTable
 from cardwarden.sources.dated_files import FileSeries
-from cardwarden.sources.delimited import split_lines
-from cardwarden.sources.inbox import Inbox, LandedFiles, TextFolder, WorkbookFolder
-from cardwarden.sources.workbooks import records_by_header, records_by_position
+from cardwarden.sources.delimited import Dialect, split_lines
+from cardwarden.sources.inbox import (
+    Inbox,
+    LandedFiles,
+    Listing,
+    TextFolder,
+    TextRecords,
+    WorkbookFolder,
+)
+
+# The caller's cleaning steps, by the warehouse table whose feed they belong to.
+Cleaning = Mapping[Table, Transform]
 
 # The delivery formats: file names, sheet names, headers, field order and database tables.
 TRANSACTION_FILES = FileSeries("transactions", "txt")
@@ -33,7 +51,8 @@ TERMINAL_FILES = FileSeries("terminals", "xlsx")
 BLACKLIST_FILES = FileSeries("passport_blacklist", "xlsx")
 FILES = {TRANSACTIONS: TRANSACTION_FILES, TERMINALS: TERMINAL_FILES, BLACKLIST: BLACKLIST_FILES}
 SHEETS = {TERMINAL_FILES: "terminals", BLACKLIST_FILES: "blacklist"}
-TRANSACTION_SEPARATOR = ";"
+TRANSACTION_TEXT = Dialect(";")
+QUOTED_TRANSACTION_TEXT = replace(TRANSACTION_TEXT, quoted=True)
 TRANSACTION_FIELDS = (
     "trans_id",
     "trans_date",
@@ -52,40 +71,64 @@ DATABASE_SCHEMA = "info"
 BLACKLIST_SHEET_COLUMNS = {"passport_num": "passport", "entry_dt": "entry_date"}
 
 
-def client_feed(source: Source) -> SourceFeed:
-    return SourceFeed(CLIENTS, source)
+def client_feed(source: Source, clean: Transform | None = None) -> SourceFeed:
+    return SourceFeed(CLIENTS, source, clean=clean)
 
 
-def account_feed(source: Source) -> SourceFeed:
-    return SourceFeed(ACCOUNTS, source, SOURCE_ACCOUNTS.columns)
+def account_feed(source: Source, clean: Transform | None = None) -> SourceFeed:
+    return SourceFeed(ACCOUNTS, source, SOURCE_ACCOUNTS.columns, clean=clean)
 
 
-def card_feed(source: Source) -> SourceFeed:
-    return SourceFeed(CARDS, source, SOURCE_CARDS.columns, align_key=card_key)
+def card_feed(source: Source, clean: Transform | None = None) -> SourceFeed:
+    return SourceFeed(CARDS, source, SOURCE_CARDS.columns, align_key=card_key, clean=clean)
 
 
-def source_feeds(read: Callable[[Table], Source]) -> list[SourceFeed]:
+def source_feeds(
+    read: Callable[[Table], Source], cleaning: Cleaning | None = None
+) -> list[SourceFeed]:
     """The client, account and card feeds, given a way to ``read`` a source table."""
+    steps = cleaning or {}
     return [
-        client_feed(read(SOURCE_CLIENTS)),
-        account_feed(read(SOURCE_ACCOUNTS)),
-        card_feed(read(SOURCE_CARDS)),
+        client_feed(read(SOURCE_CLIENTS), steps.get(CLIENTS)),
+        account_feed(read(SOURCE_ACCOUNTS), steps.get(ACCOUNTS)),
+        card_feed(read(SOURCE_CARDS), steps.get(CARDS)),
     ]
 
 
-def transaction_feed(lines: Inbox, update_existing: bool = False) -> FileFeed:
-    split = partial(split_lines, columns=TRANSACTION_FIELDS, separator=TRANSACTION_SEPARATOR)
-    return FileFeed(TRANSACTIONS, TRANSACTION_FILES, lines, split, _align_cards, update_existing)
+def transaction_feed(
+    lines: Inbox,
+    update_existing: bool = False,
+    clean: Transform | None = None,
+    dialect: Dialect = TRANSACTION_TEXT,
+) -> FileFeed:
+    split = partial(split_lines, columns=TRANSACTION_FIELDS, dialect=dialect)
+    align = partial(_cleaned_with_cards_aligned, clean=clean)
+    return FileFeed(TRANSACTIONS, TRANSACTION_FILES, lines, split, align, update_existing)
+
+
+def transaction_file_feed(
+    files: Inbox, clean: Transform | None = None, dialect: Dialect = QUOTED_TRANSACTION_TEXT
+) -> FileFeed:
+    """The transaction feed over whole files, as is needed where fields may be quoted."""
+    return transaction_feed(TextRecords(files, dialect), clean=clean, dialect=dialect)
+
+
+def transaction_workbook_feed(
+    workbooks: Inbox, name: str, sheet: str, columns: Sequence[str], clean: Transform | None = None
+) -> FileFeed:
+    """Transactions that are delivered as workbooks; see ``workbook_feed``."""
+    align = partial(_cleaned_with_cards_aligned, clean=clean)
+    return workbook_feed(TRANSACTIONS, workbooks, name, sheet, columns, align)
 
 
 def terminal_workbook_feed(workbooks: Inbox, clean: Transform | None = None) -> FileFeed:
-    unpack = partial(records_by_position, sheet=SHEETS[TERMINAL_FILES], columns=TERMINAL_FIELDS)
-    return FileFeed(TERMINALS, TERMINAL_FILES, workbooks, unpack, clean)
+    name, sheet = TERMINAL_FILES.feed, SHEETS[TERMINAL_FILES]
+    return workbook_feed(TERMINALS, workbooks, name, sheet, TERMINAL_FIELDS, clean)
 
 
-def blacklist_workbook_feed(workbooks: Inbox) -> FileFeed:
-    unpack = partial(records_by_header, sheet=SHEETS[BLACKLIST_FILES], headers=BLACKLIST_HEADERS)
-    return FileFeed(BLACKLIST, BLACKLIST_FILES, workbooks, unpack)
+def blacklist_workbook_feed(workbooks: Inbox, clean: Transform | None = None) -> FileFeed:
+    name, sheet = BLACKLIST_FILES.feed, SHEETS[BLACKLIST_FILES]
+    return workbook_feed(BLACKLIST, workbooks, name, sheet, BLACKLIST_HEADERS, clean)
 
 
 def terminal_sheet_feed(sheet_rows: DataFrame, clean: Transform | None = None) -> FileFeed:
@@ -94,35 +137,57 @@ def terminal_sheet_feed(sheet_rows: DataFrame, clean: Transform | None = None) -
     return FileFeed(TERMINALS, TERMINAL_FILES, LandedFiles(sheet_rows), pick, clean)
 
 
-def blacklist_sheet_feed(sheet_rows: DataFrame) -> FileFeed:
+def blacklist_sheet_feed(sheet_rows: DataFrame, clean: Transform | None = None) -> FileFeed:
     """The blacklist feed over a table of already unpacked sheet rows."""
     pick = partial(_pick, columns=BLACKLIST_SHEET_COLUMNS)
-    return FileFeed(BLACKLIST, BLACKLIST_FILES, LandedFiles(sheet_rows), pick)
+    return FileFeed(BLACKLIST, BLACKLIST_FILES, LandedFiles(sheet_rows), pick, clean)
 
 
 def live_feeds(
-    spark: SparkSession, database: Database, inbox: str, schema: str = DATABASE_SCHEMA
+    spark: SparkSession,
+    database: Database,
+    inbox: str,
+    schema: str = DATABASE_SCHEMA,
+    cleaning: Cleaning | None = None,
+    quoted: bool = False,
+    listing: Listing | None = None,
 ) -> list[Feed]:
-    """All six feeds, parents first, from the source database and a folder of delivered files."""
+    """All six feeds, parents first, from the source database and a folder of delivered files.
+
+    With ``quoted``, the fields of transaction files may be in quotes. With a ``listing`` of the
+    inbox, all feeds and dates share it, and don't see files that arrive later.
+    """
 
     def in_database(table: Table) -> DatabaseTable:
         return DatabaseTable(spark, database, f"{schema}.{DATABASE_TABLES[table]}")
 
-    return [
-        *source_feeds(in_database),
-        terminal_workbook_feed(WorkbookFolder(spark, inbox)),
-        blacklist_workbook_feed(WorkbookFolder(spark, inbox)),
-        transaction_feed(TextFolder(spark, inbox)),
-    ]
+    steps, files = cleaning or {}, WorkbookFolder(spark, inbox, listing)
+    *feeds, transactions = raw_file_feeds(in_database, files, files, steps)
+    if not quoted:
+        lines = TextFolder(spark, inbox, listing)
+        transactions = transaction_feed(lines, clean=steps.get(TRANSACTIONS))
+    return [*feeds, transactions]
 
 
-def unify_city_spelling(terminals: DataFrame) -> DataFrame:
-    """A cleaning step: two spellings of one city would look like travel to the fraud rules."""
-    return terminals.withColumn("terminal_city", unified_spelling("terminal_city"))
+def raw_file_feeds(
+    read: Callable[[Table], Source],
+    workbooks: Inbox,
+    texts: Inbox,
+    cleaning: Cleaning | None = None,
+) -> list[Feed]:
+    """All six feeds, parents first, from source tables and the bytes of the delivered files."""
+    steps = cleaning or {}
+    return [
+        *source_feeds(read, steps),
+        terminal_workbook_feed(workbooks, steps.get(TERMINALS)),
+        blacklist_workbook_feed(workbooks, steps.get(BLACKLIST)),
+        transaction_file_feed(texts, steps.get(TRANSACTIONS)),
+    ]
 
 
-def _align_cards(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("card_num", card_key("card_num"))
+def _cleaned_with_cards_aligned(transactions: DataFrame, clean: Transform | None) -> DataFrame:
+    cleaned = transactions.transform(clean) if clean else transactions
+    return cleaned.withColumn("card_num", card_key("card_num"))
 
 
 def _pick(rows: DataFrame, columns: dict[str, str]) -> DataFrame:

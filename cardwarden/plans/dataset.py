@@ -51,6 +51,7 @@ SHEET_ROWS = Table(
     ),
 )
 WORKBOOK_FILES = Table("workbook_files", plain_fields(file_path="string", file_bytes="binary"))
+TEXT_FILES = Table("text_files", WORKBOOK_FILES.fields)
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,13 @@ class Dataset:
         files = [self.terminal_feed(), self.blacklist_feed(), self.transaction_feed()]
         return [*self.source_feeds(), *files]
 
-    def source_feeds(self) -> list[SourceFeed]:
-        return bank_feeds.source_feeds(self.read)
+    def raw_feeds(self, cleaning: bank_feeds.Cleaning | None = None) -> list[Feed]:
+        """All six feeds, with the files that are landed as bytes instead of those unpacked."""
+        workbooks, texts = (LandedFiles(self.read(table)) for table in (WORKBOOK_FILES, TEXT_FILES))
+        return bank_feeds.raw_file_feeds(self.read, workbooks, texts, cleaning)
+
+    def source_feeds(self, cleaning: bank_feeds.Cleaning | None = None) -> list[SourceFeed]:
+        return bank_feeds.source_feeds(self.read, cleaning)
 
     def terminal_feed(self, clean: Transform | None = None) -> FileFeed:
         return bank_feeds.terminal_sheet_feed(self.read(SHEET_ROWS), clean)
@@ -99,9 +105,11 @@ class Dataset:
     def blacklist_feed(self) -> FileFeed:
         return bank_feeds.blacklist_sheet_feed(self.read(SHEET_ROWS))
 
-    def transaction_feed(self, update_existing: bool = False) -> FileFeed:
+    def transaction_feed(
+        self, update_existing: bool = False, clean: Transform | None = None
+    ) -> FileFeed:
         lines = LandedFiles(self.read(TRANSACTION_LINES))
-        return bank_feeds.transaction_feed(lines, update_existing)
+        return bank_feeds.transaction_feed(lines, update_existing, clean)
 
     def waiting_transactions(self) -> DataFrame:
         """The records of the transaction files dated after the mark."""

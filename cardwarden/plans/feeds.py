@@ -17,12 +17,15 @@ from cardwarden.plans.dataset import (
     MARKS,
     SHEET_ROWS,
     SOURCE_MARK,
+    TEXT_FILES,
     TRANSACTION_LINES,
     WORKBOOK_FILES,
     Dataset,
 )
 from cardwarden.quality import reconciliation, screening, validation
 from cardwarden.schema import BANK_TABLES, BLACKLIST, SOURCE_TABLES, TERMINALS, TRANSACTIONS
+from cardwarden.sources.delimited import Dialect
+from cardwarden.sources.inbox import LandedFiles
 from cardwarden.sources.workbooks import read_sheets, sheet_cells
 
 
@@ -38,9 +41,10 @@ def plan_file_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """For each feed, its mark, what waits after it, and where loading all that would move it."""
-    feeds = Dataset(spark, folder).feeds()
-    return union_all(reconciliation.backlog(feed, MARKS[feed.target]) for feed in feeds)
+    """For each feed, its stored mark, what waits after it, and how far that is well-formed."""
+    data = Dataset(spark, folder)
+    stored, feeds = data.new_warehouse().current(), data.feeds()
+    return union_all(reconciliation.backlog(feed, stored.mark(feed.target)) for feed in feeds)
 
 
 def parse_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +59,16 @@ def parse_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_quoted_text_files(
+    spark: SparkSession, folder: str, dialect: Dialect = bank_feeds.QUOTED_TRANSACTION_TEXT
+) -> DataFrame:
+    """The untyped fields of every record of the raw transaction files, and the unreadable files."""
+    files = LandedFiles(Dataset(spark, folder).read(TEXT_FILES))
+    records = bank_feeds.transaction_file_feed(files, dialect=dialect).unpacked()
+    origin = "file_path", "row_no AS record_no", "nvl(defect, 'ok') AS status"
+    return records.selectExpr(*origin, *bank_feeds.TRANSACTION_FIELDS)
+
+
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of each dated workbook's own sheet, and the files that can't be read."""
     files = Dataset(spark, folder).read(WORKBOOK_FILES)

@@ -97,12 +97,14 @@ FROM dated
 
 def _backlog(table: str, rows: str, mark: str, stamp: str, stamped: str | None = None) -> str:
     waiting = f"FROM {rows} WHERE {stamp} > {mark}"
+    bad_day = f"(SELECT CAST(min({stamp}) AS DATE) {waiting} AND NOT well_formed)"
+    loadable = f"{bad_day} IS NULL" + (f" OR {stamp} < {bad_day}" if stamp == "file_date" else "")
     return f"""
 SELECT '{table}' AS table_name, CAST({mark} AS TIMESTAMP) AS mark,
        (SELECT count(*) {waiting}) AS waiting_rows,
        (SELECT count(*) {waiting} AND NOT well_formed) AS malformed_rows,
-       count(DISTINCT CAST({stamp} AS DATE)) AS waiting_days,
-       CAST(coalesce(max({stamp}), {mark}) AS TIMESTAMP) AS next_mark
+       count(DISTINCT CAST({stamp} AS DATE)) AS waiting_days, {bad_day} AS first_malformed_day,
+       CAST(coalesce(max({stamp}) FILTER ({loadable}), {mark}) AS TIMESTAMP) AS next_mark
 FROM {stamped or rows} WHERE {stamp} > {mark}"""
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.bank import Bank
 from cardwarden.fraud import network, probing, report, restatement, travel, triage
 from cardwarden.fraud.rules import ACCOUNT, ALL_RULES, MULTI_CITY, PASSPORT, Rule
 from cardwarden.functions.times import day_of
@@ -15,6 +16,7 @@ from cardwarden.loading.deliveries import first_deliveries
 from cardwarden.operators.constraints import WELL_FORMED
 from cardwarden.plans.dataset import FIRST_WAITING_DAY, SOURCE_MARK, Dataset
 from cardwarden.schema import FRAUD_REPORT, SOURCE_ACCOUNTS, SOURCE_CLIENTS, TRANSACTIONS
+from cardwarden.storage.scratch import result_only
 
 REPORT_DAY = date(2021, 2, 28)
 SWEEP_MINUTES = (5, 15, 30, 60, 120, 240)
@@ -57,17 +59,17 @@ def fraud_report_all_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts per day and rule, with the clients and money involved."""
-    return triage.daily_summary(Dataset(spark, folder).bank())
+    return _condensed(spark, folder, triage.daily_summary)
 
 
 def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's flagged transactions, grouped into one case per episode."""
-    return triage.cases(Dataset(spark, folder).bank())
+    return _condensed(spark, folder, triage.cases)
 
 
 def top_fraud_terminals(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's five terminals with the most flagged transactions."""
-    return triage.top_terminals(Dataset(spark, folder).bank())
+    return _condensed(spark, folder, triage.top_terminals)
 
 
 def premature_blacklist_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +79,7 @@ def premature_blacklist_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     """The terminals that cards used in the week before their first several-cities alert."""
-    return triage.purchase_points(Dataset(spark, folder).bank())
+    return _condensed(spark, folder, triage.purchase_points)
 
 
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,19 +94,19 @@ def trailing_hour_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest transaction in another city behind each two-city case."""
-    return travel.evidence(Dataset(spark, folder).bank())
+    return _condensed(spark, folder, travel.evidence)
 
 
 def multi_city_window_sweep(
     spark: SparkSession, folder: str, minutes: Sequence[int] = SWEEP_MINUTES
 ) -> DataFrame:
     """What the several-cities rule would flag with shorter and longer time limits."""
-    return travel.limit_sweep(Dataset(spark, folder).bank(), minutes)
+    return _condensed(spark, folder, lambda bank: travel.limit_sweep(bank, minutes))
 
 
 def city_hop_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Quick moves between each ordered pair of cities."""
-    return travel.city_hops(Dataset(spark, folder).bank())
+    return _condensed(spark, folder, travel.city_hops)
 
 
 def restate_reports_for_late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +138,8 @@ def blacklist_link_distance(spark: SparkSession, folder: str) -> DataFrame:
 def terminal_risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Suspicion spread from blacklisted clients over clients and the terminals they use."""
     return network.terminal_risk(Dataset(spark, folder).bank())
+
+
+def _condensed(spark: SparkSession, folder: str, view: Callable[[Bank], DataFrame]) -> DataFrame:
+    """A view that is far smaller than the joined history it is made from, which isn't kept."""
+    return result_only(spark, lambda: view(Dataset(spark, folder).bank()))

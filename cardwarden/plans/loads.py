@@ -11,24 +11,19 @@ from cardwarden.functions.measures import volume
 from cardwarden.functions.times import day_of
 from cardwarden.loading import bank_feeds
 from cardwarden.loading.checks import BatchCheck, deletes_unused_by, parent_known
+from cardwarden.loading.cleaning import repair_transaction_lines, unify_city_spelling
 from cardwarden.loading.feeds import Feed, FileFeed
-from cardwarden.loading.quarantine import load_facts_with_quarantine
+from cardwarden.loading.quarantine import Parents, load_facts_with_quarantine, reprocess_lines
 from cardwarden.loading.strict import load_feed, load_waiting_days
-from cardwarden.operators.frames import empty_frame
 from cardwarden.plans.dataset import FIRST_WAITING_DAY, WORKBOOK_FILES, Dataset
-from cardwarden.schema import (
-    SOURCE_ACCOUNTS,
-    SOURCE_CARDS,
-    SOURCE_CLIENTS,
-    TRANSACTIONS,
-    plain_fields,
-)
+from cardwarden.schema import SOURCE_ACCOUNTS, SOURCE_CARDS, SOURCE_CLIENTS, TRANSACTIONS
 from cardwarden.sources.inbox import LandedFiles
 from cardwarden.storage.maintenance import compact
 
 WORKBOOK_DAY = date(2021, 3, 9)
 
 _KEEP_USED_TERMINALS = [deletes_unused_by(TRANSACTIONS, "terminal")]
+_LINE_OUTCOME = ("file_path", "row_no AS line_no", "key_value AS trans_id", "outcome")
 
 
 def load_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +59,7 @@ def load_terminals_with_cleaning(
 ) -> DataFrame:
     """The terminal dimension after one snapshot whose city spellings were unified on the way."""
     data = Dataset(spark, folder)
-    feed = data.terminal_feed(clean=bank_feeds.unify_city_spelling)
+    feed = data.terminal_feed(clean=unify_city_spelling)
     return _after_load(data, feed, day, _KEEP_USED_TERMINALS)
 
 
@@ -107,13 +102,22 @@ def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def load_transactions_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load all waiting transaction files, setting bad lines aside, and tell each line's outcome."""
     data = Dataset(spark, folder)
-    keys = data.transaction_parents()
-    parents = {
-        "unknown_card": ("card_num", keys["card_num"]),
-        "unknown_terminal": ("terminal", keys["terminal"]),
-    }
-    lines = load_facts_with_quarantine(data.new_warehouse(), data.transaction_feed(), parents)
-    return lines.selectExpr("file_path", "row_no AS line_no", "key_value AS trans_id", "outcome")
+    warehouse = data.new_warehouse()
+    lines = load_facts_with_quarantine(warehouse, data.transaction_feed(), _parents(data))
+    return lines.selectExpr(*_LINE_OUTCOME)
+
+
+def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the lines that such a load set aside, load those that now pass, and tell of each."""
+    data = Dataset(spark, folder)
+    warehouse, parents = data.new_warehouse(), _parents(data)
+    load_facts_with_quarantine(warehouse, data.transaction_feed(), parents)
+    repairing = data.transaction_feed(clean=repair_transaction_lines)
+    values = [
+        f"IF(outcome = 'inserted', {name}, NULL) AS {name}"
+        for name in ("trans_date", "amt", "card_num", "terminal")
+    ]
+    return reprocess_lines(warehouse, repairing, parents).selectExpr(*_LINE_OUTCOME, *values)
 
 
 def compact_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +147,12 @@ def _after_waiting_days(
 def _merged_transactions(data: Dataset, update_existing: bool) -> DataFrame:
     checks = [parent_known(column, keys) for column, keys in data.transaction_parents().items()]
     load = load_waiting_days(data.new_warehouse(), data.transaction_feed(update_existing), checks)
-    if TRANSACTIONS in load.merges:
-        return load.merges[TRANSACTIONS].rows
-    extras = plain_fields(file_date="date", action="string")
-    return empty_frame(data.spark, TRANSACTIONS.fields + extras)
+    return load.facts_taken(TRANSACTIONS)
+
+
+def _parents(data: Dataset) -> Parents:
+    keys = data.transaction_parents()
+    return {
+        "unknown_card": ("card_num", keys["card_num"]),
+        "unknown_terminal": ("terminal", keys["terminal"]),
+    }

@@ -128,6 +128,31 @@ FROM judged
 WINDOW in_order AS (PARTITION BY obstacle, key_value ORDER BY file_date, file_path, line_no)
 """
 
+_REPAIRED_LINES = r"""
+SELECT file_path, line_no, if(len(f) = 7 OR len(f) = 8 AND f[8] = '', concat_ws(
+    ';', f[1], regexp_replace(f[2], '^(\d\d)\.(\d\d)\.(\d{4}) (\d\d:\d\d)$', '\3-\2-\1 \4:00'),
+    replace(f[3], ' ', ''), regexp_replace(f[4], '^(\d{4})(\d{4})(\d{4})(\d{4})$', '\1 \2 \3 \4'),
+    f[5], f[6], translate(f[7], 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+), line_text) AS line_text
+FROM (SELECT *, string_split(line_text, ';') AS f FROM main.transaction_lines)
+JOIN first_load USING (file_path, line_no)
+WHERE outcome IN ('malformed', 'unknown_card', 'unknown_terminal')"""
+
+# The same load once more: of the repaired lines, into the ids that the first one left.
+REPROCESS_QUARANTINE = f"""
+WITH first_load AS MATERIALIZED ({LOAD_TRANSACTIONS_WITH_QUARANTINE})
+FROM (
+    WITH transaction_lines AS MATERIALIZED ({_REPAIRED_LINES}),
+    fact_transactions AS (
+        SELECT trans_id FROM main.fact_transactions
+        UNION ALL SELECT trans_id FROM first_load WHERE outcome = 'inserted'
+    )
+    SELECT s.*, trans_date, amt, card_num, terminal FROM ({LOAD_TRANSACTIONS_WITH_QUARANTINE}) s
+    LEFT JOIN (WITH {LINES} FROM lines) l
+      ON outcome = 'inserted' AND (l.file_path, l.line_no) = (s.file_path, s.line_no)
+)
+"""
+
 COMPACT_TRANSACTIONS = f"""
 SELECT CAST(trans_date AS DATE) AS trans_day, {VOLUME} FROM fact_transactions GROUP BY ALL
 """

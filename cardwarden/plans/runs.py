@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from cardwarden.daily import Listener, Milestone, parse_dates, run_days
 from cardwarden.functions.times import days_between, not_changed_after, timestamp
+from cardwarden.loading.bank_feeds import Cleaning
 from cardwarden.loading.checks import violation_counts
-from cardwarden.loading.quarantine import load_day_with_quarantine
+from cardwarden.loading.cleaning import fit_client_details
+from cardwarden.loading.quarantine import load_day_with_quarantine, reload_sources
 from cardwarden.loading.strict import load_day, prepare_day
 from cardwarden.operators.frames import union_all
 from cardwarden.plans.dataset import FIRST_WAITING_DAY, Dataset
+from cardwarden.quality.reconciliation import reload_outcomes
 from cardwarden.schema import (
     BANK_TABLES,
     BLACKLIST,
+    CLIENTS,
     FRAUD_REPORT,
     SOURCE_TABLES,
     TERMINALS,
@@ -42,6 +46,19 @@ def daily_run(
     return warehouse.read(FRAUD_REPORT)
 
 
+def daily_run_from_workbooks(
+    spark: SparkSession,
+    folder: str,
+    dates: str = "20210309,20210310",
+    cleaning: Cleaning | None = None,
+) -> DataFrame:
+    """Like ``daily_run``, but from the bytes of the workbooks and text files, as in production."""
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse()
+    run_days(warehouse, data.raw_feeds(cleaning), parse_dates(dates))
+    return warehouse.read(FRAUD_REPORT)
+
+
 def replay_dates_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
     """Run a later date, an earlier one and the later one again.
 
@@ -109,6 +126,17 @@ def bootstrap_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(outcomes)
 
 
+def repair_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the whole sources, cleaned, over the stored dimensions; tell each row's outcome."""
+    data = Dataset(spark, folder)
+    warehouse, feeds = data.new_warehouse(), data.source_feeds({CLIENTS: fit_client_details})
+    before = warehouse.current()
+    batches = reload_sources(warehouse, feeds)
+    return union_all(
+        reload_outcomes(feed, batches[feed.target].rows, before.read(feed.target)) for feed in feeds
+    )
+
+
 def backfill_days(
     spark: SparkSession, folder: str, first: date = FIRST_WAITING_DAY, last: date = LAST_WAITING_DAY
 ) -> DataFrame:

@@ -229,3 +229,25 @@ SELECT 'src_{source}' AS table_name, key_value, coalesce(outcome, 'not_extracted
 FROM {source} LEFT JOIN sifted_{table} USING (key_value)"""
     for table, source in SOURCE_OF.items()
 )
+
+_CLEANED_CLIENTS = """
+src_clients AS (
+    SELECT * REPLACE (left(last_name, 20) AS last_name, coalesce(patronymic, '') AS patronymic,
+                      left(coalesce(phone, ''), 16) AS phone),
+           coalesce(patronymic IS NULL OR phone IS NULL OR length(last_name) > 20
+                    OR length(phone) > 16, false) AS altered
+    FROM main.src_clients
+)"""
+_RELOAD_STEPS = [_sifted(table, _extracted(table, _INITIAL_MARK), table) for table in SOURCE_OF]
+REPAIR_DIMENSION_DRIFT = f"WITH {','.join([_CLEANED_CLIENTS, SOURCES, *_RELOAD_STEPS])}" + _union(
+    f"""
+SELECT '{table}' AS table_name, key_value,
+       CASE WHEN b.outcome IS NULL THEN 'not_extracted' WHEN b.outcome <> 'loaded' THEN b.outcome
+            WHEN s.{_KEY_OF[table]} IS NULL THEN 'inserted'
+            WHEN {differ(DIMENSIONS[table][1], "b", "s")} THEN 'updated'
+            ELSE 'unchanged' END AS outcome,
+       {"coalesce(b.altered, false)" if source == "clients" else "false"} AS cleaned
+FROM {source} LEFT JOIN sifted_{table} b USING (key_value)
+LEFT JOIN {table} s ON s.{_KEY_OF[table]} = b.{_KEY_OF[table]}"""
+    for table, source in SOURCE_OF.items()
+)

@@ -40,21 +40,39 @@ def due_files(files: DataFrame, marks: Mapping[FileSeries, datetime]) -> DataFra
 
 
 def backlog(feed: Feed, mark: datetime) -> DataFrame:
-    """One row on how far a feed is behind: its waiting rows and days, and the mark they lead to."""
+    """One row on how far a feed is behind: its waiting rows and days, and the first bad day.
+
+    ``next_mark`` is as far as a strict load can move the mark: to the last file day before
+    ``first_malformed_day``, or to a source's latest change unless any of its changes is
+    malformed. A repeated key or a broken reference may still stop the load sooner.
+    """
     records = feed.records_after(mark)
     if isinstance(feed, SourceFeed):
         waiting = records.selectExpr("faults", "update_dt AS stamp")
+        loadable = "first_malformed_day IS NULL"
     else:
         files = feed.inbox.paths(feed.series).where(F.col("file_date") >= first_day_after(mark))
-        stamps = files.selectExpr("CAST(file_date AS TIMESTAMP_NTZ) AS stamp")
-        waiting = records.select("faults").unionByName(stamps, allowMissingColumns=True)
-    return waiting.select(
+        dated = records.select("faults", "file_date").unionByName(files.select("file_date"), True)
+        waiting = dated.selectExpr("faults", "CAST(file_date AS TIMESTAMP_NTZ) AS stamp")
+        loadable = "nvl(date(stamp) < first_malformed_day, true)"
+    days = waiting.groupBy(day_of("stamp").alias("day")).agg(
+        F.count("faults").alias("records"),
+        F.expr(f"count_if({MALFORMED}) AS malformed"),
+        F.max("stamp").alias("stamp"),
+    )
+    totals = days.selectExpr(
+        "nvl(sum(records), 0) AS waiting_rows",
+        "nvl(sum(malformed), 0) AS malformed_rows",
+        "count(*) AS waiting_days",
+        "min(IF(malformed > 0, day, NULL)) AS first_malformed_day",
+        "collect_list(stamp) AS stamps",
+    )
+    reachable = F.expr(f"array_max(filter(stamps, stamp -> {loadable}))")
+    return totals.select(
         F.lit(feed.target.name).alias("table_name"),
         timestamp(mark).alias("mark"),
-        F.count("faults").alias("waiting_rows"),
-        F.expr(f"count_if({MALFORMED}) AS malformed_rows"),
-        F.count_distinct(day_of("stamp")).alias("waiting_days"),
-        F.coalesce(F.max("stamp"), timestamp(mark)).alias("next_mark"),
+        *totals.columns[:-1],
+        F.coalesce(reachable, timestamp(mark)).alias("next_mark"),
     )
 
 
@@ -100,11 +118,32 @@ def unstamped_drift(feed: SourceFeed, stored: DataFrame, mark: datetime) -> Data
     return problems.where("problem = 'missing' OR source_value IS DISTINCT FROM stored_value")
 
 
+def reload_outcomes(feed: SourceFeed, sifted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each source row's ``outcome`` in a reload, and whether it was ``cleaned`` on the way.
+
+    ``sifted`` are the reload's rows, and ``stored`` is the dimension as it was before. The outcome
+    is 'not_extracted', the reason for setting the row aside, or what the merge did with it.
+    """
+    table = feed.target
+    taken = with_stored_version(sifted, stored, table).select(
+        "key_value",
+        F.coalesce("reason", "action").alias("outcome"),
+        F.struct(*table.attributes).alias("taken"),
+    )
+    return lookup(feed.rows(F.lit(True)), taken, "key_value", "left").select(
+        F.lit(table.name).alias("table_name"),
+        "key_value",
+        F.expr("nvl(outcome, 'not_extracted') AS outcome"),
+        (F.isnotnull("taken") & differs(table.attributes, "taken")).alias("cleaned"),
+    )
+
+
 def control_totals(paths: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
     """For each day of transaction files, where its lines go, and how timely the new rows are.
 
     Every data line is exactly one of malformed, new (a first delivery) and resent.
     """
+    records = materialize(records.select(*TRANSACTIONS.columns, *ORIGIN, "faults"))
     files = paths.groupBy("file_date").agg(F.count_distinct("file_path").alias("files"))
     lines = records.groupBy("file_date").agg(
         F.count("*").alias("data_lines"), F.expr(f"count_if({MALFORMED}) AS malformed")

@@ -5,12 +5,18 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import days_between
 from cardwarden.operators.frames import with_computed
 
+# The files of a period up to this long are asked for by name.
+_NAMED_DAYS = 31
+
 
 @dataclass(frozen=True)
 class FileSeries:
@@ -34,12 +40,15 @@ class FileSeries:
 
     def select(self, files: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
         """Keep the rows of this series' files of a period, and add their ``file_date``."""
-        if first == last:
-            # A known name needs no parsing, and its suffix test reaches the Parquet scan.
-            name = self.name(first)
-            named = F.col("file_path").endswith(name) & (_file_name() == name)
-            return files.where(named).withColumn("file_date", F.lit(first))
-        dated = with_computed(files, {"file_date": self.file_date()})
+        path = F.col("file_path")
+        if first <= last and (last - first).days < _NAMED_DAYS:
+            # Known names need no parsing, and their suffix tests reach the Parquet scan.
+            days = {self.name(day): day for day in days_between(first, last)}
+            dates = F.create_map(*(F.lit(value) for pair in days.items() for value in pair))
+            named = files.where(reduce(or_, map(path.endswith, days)) & _file_name().isin(*days))
+            return named.withColumn("file_date", dates[_file_name()])
+        candidates = files.where(path.endswith(f".{self.extension}"))
+        dated = with_computed(candidates, {"file_date": self.file_date()})
         return dated.where(f"file_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 

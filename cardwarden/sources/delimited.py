@@ -1,43 +1,110 @@
-"""Delimited text with one header line and no quoting."""
+"""Delimited text with one header record, with or without quoted fields."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import with_computed
 from cardwarden.operators.sizes import input_bytes, spread_for_decoding
 
 DATA_LINE = "line_no > 1 AND line_text <> ''"
+# A file that can't be read stands in its lines as this one row.
+UNREADABLE_FILE = "line_no = 0 AND line_text IS NULL"
 
 # A smaller input is often a single row group, which one task alone would have to parse.
 _SPLITTABLE_BYTES = 2**25
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
-def split_lines(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
-    """Turn data lines into records whose ``columns`` hold the fields, by position, as text.
+@dataclass(frozen=True)
+class Dialect:
+    """The character between fields, and whether fields may be ``quoted``.
 
-    Nothing is inferred, so ids keep their leading zeros. An empty field is null. A line with
-    too few or too many fields has the defect 'field_count' and no values; its first field is
-    still given as ``key_value``, to help find it.
+    If so, a field that starts with ``"`` is quoted up to the next one that isn't doubled. Inside,
+    ``""`` is one quote, and separators and line breaks are text. What follows the closing quote
+    joins the field. Any other quote, and every backslash, is plain text.
     """
+
+    separator: str
+    quoted: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise ValueError(f"{self.separator!r} can't separate fields")
+
+    def records(self, text: Column) -> Column:
+        """The non-empty records of a text; null if it ends inside quotes."""
+        record = f"(?=[^\\r\\n]){self._field}(?:{self._gap}{self._field})*+"
+        complete = text.rlike(rf"\A(?:[\r\n]++|{record})*+\z")
+        return F.when(complete, F.regexp_extract_all(text, F.lit(record), 0))
+
+    def fields(self, record: Column) -> Column:
+        """The fields of a record, without their quotes."""
+        plain = F.split(record, self._gap, -1)
+        if not self.quoted:
+            return plain
+        ended = F.concat(record, F.lit(self.separator))
+        as_written = F.regexp_extract_all(ended, F.lit(rf"\G({self._field}){self._gap}"), 1)
+        return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(plain)
+
+    @property
+    def _gap(self) -> str:
+        return self.separator if self.separator.isalnum() else f"\\{self.separator}"
+
+    @property
+    def _field(self) -> str:
+        quotes = f'(?:"{_INSIDE_QUOTES}"|(?!"))' if self.quoted else ""
+        return f"{quotes}[^{self._gap}\\r\\n]*+"
+
+
+def file_lines(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Turn each file's ``file_bytes`` into its records, as ``line_no`` (from 1) and ``line_text``.
+
+    A file is UTF-8, perhaps with a byte order mark, and a record ends at LF, CR LF or CR. A
+    file in another encoding, without a record or cut off inside quotes is an ``UNREADABLE_FILE``.
+    """
+    if input_bytes(files) < _SPLITTABLE_BYTES:
+        files = spread_for_decoding(files, "file_path")
+    decoded = F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    texts = with_computed(files, {"_text": F.regexp_replace(decoded, r"\A\uFEFF", "")})
+    records = F.posexplode_outer(dialect.records(F.col("_text"))).alias("line_no", "line_text")
+    lines = texts.select("file_date", "file_path", records)
+    return lines.withColumn("line_no", F.expr("nvl(line_no + 1L, 0)"))
+
+
+def split_lines(lines: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Turn data lines, and unreadable files, into records; see ``with_fields``."""
     if input_bytes(lines) < _SPLITTABLE_BYTES:
         lines = spread_for_decoding(lines, "file_path", "line_no")
-    fields = F.split("line_text", re.escape(separator), -1)
+    records = lines.where(f"{DATA_LINE} OR {UNREADABLE_FILE}").selectExpr(
+        "file_date", "file_path", "line_no AS row_no", "line_text AS raw_text"
+    )
+    return with_fields(records, dialect.fields(F.col("raw_text")), columns)
+
+
+def with_fields(records: DataFrame, fields: Column, columns: Sequence[str]) -> DataFrame:
+    """Let ``columns`` hold an array of ``fields``, by position, as text.
+
+    Nothing is inferred, so ids keep their leading zeros. An empty field is null. A record with
+    too few or too many fields has the ``defect`` 'field_count' and no values; its first field is
+    still given as ``key_value``, to help find it. A null array gives the defect 'unreadable'.
+    """
     complete = f"size(_fields) = {len(columns)}"
-    values = [
-        f"IF({complete} AND _fields[{position}] <> '', _fields[{position}], NULL) AS {name}"
+    defect = f"IF(_fields IS NULL, 'unreadable', IF({complete}, NULL, 'field_count'))"
+    values = {"key_value": "nullif(_fields[0], '')", "defect": defect} | {
+        name: f"IF({complete} AND _fields[{position}] <> '', _fields[{position}], NULL)"
         for position, name in enumerate(columns)
-    ]
-    return with_computed(lines.where(DATA_LINE), {"_fields": fields}).selectExpr(
-        "file_date",
-        "file_path",
-        "line_no AS row_no",
-        "line_text AS raw_text",
-        "nullif(_fields[0], '') AS key_value",
-        f"IF({complete}, NULL, 'field_count') AS defect",
-        *values,
-    )
+    }
+    kept = [name for name in records.columns if name not in values]
+    bound = [f"{value} AS {name}" for name, value in values.items()]
+    return with_computed(records, {"_fields": fields}).selectExpr(*kept, *bound)
+
+
+def _unquoted(field: Column) -> Column:
+    """Drop the opening quote, the closing one, and the first of each pair between them."""
+    pieces = r'(?:\A"|\G(?!\A))([^"]*+)"(?:(")|((?s:.*+)))'
+    return F.when(field.startswith('"'), F.regexp_replace(field, pieces, "$1$2$3")).otherwise(field)

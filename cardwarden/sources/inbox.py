@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cardwarden.operators.joins import lookup
 from cardwarden.sources.dated_files import FileSeries
+from cardwarden.sources.delimited import Dialect, file_lines
 from cardwarden.storage.scratch import materialize
 
 Reader = DataFrameReader | DataStreamReader
@@ -38,49 +41,93 @@ class LandedFiles:
         return series.select(self.contents, first, last)
 
 
+class Listing:
+    """The files that a folder tree had at one moment. Making it opens none of them."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._files = self._reader().format("binaryFile").load(folder)
+
+    @cached_property
+    def paths(self) -> DataFrame:
+        """The ``file_path`` of every file, also of the empty ones, which no scan would show."""
+        paths = [path.replace(":///", ":/", 1) for path in self._files.inputFiles()]
+        return self._spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+
+    @property
+    def empty_files(self) -> DataFrame:
+        return self.paths.join(self._files.select("_metadata.file_path"), "file_path", "left_anti")
+
+    @property
+    def contents(self) -> DataFrame:
+        return self._files.selectExpr("_metadata.file_path", "content AS file_bytes")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """As ``scan_text`` gives them."""
+        return _with_splits(self._reader().text(self._folder))
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.option("recursiveFileLookup", True)
+
+
 @dataclass(frozen=True)
-class WorkbookFolder:
-    """A folder tree whose files are read whole, as ``file_bytes``."""
+class _Folder:
+    """A folder tree that is listed anew for each question, unless it is given a ``listing``."""
 
     spark: SparkSession
     folder: str
+    listing: Listing | None = None
 
     def paths(self, series: FileSeries) -> DataFrame:
-        return series.select(list_files(self.spark, self.folder))
+        return series.select(self._listing().paths)
+
+    def _listing(self) -> Listing:
+        return self.listing or Listing(self.spark, self.folder)
+
+
+class WorkbookFolder(_Folder):
+    """A folder tree whose files, of whatever format, are read whole as ``file_bytes``."""
 
     def read(self, series: FileSeries, first: date, last: date) -> DataFrame:
-        files = _searching(self.spark.read, series).format("binaryFile").load(self.folder)
-        files = files.selectExpr("_metadata.file_path", "content AS file_bytes")
-        return series.select(_of_period(files, series, first, last), first, last)
+        listing = self._listing()
+        empty = listing.empty_files.withColumn("file_bytes", F.lit(b""))
+        files = _of_period(listing.contents, series, first, last).union(empty)
+        return series.select(files, first, last)
+
+
+class TextFolder(_Folder):
+    """A folder tree of UTF-8 text files, read as ``line_no`` (from 1) and ``line_text``.
+
+    A large file is read by many tasks. One of zero bytes counts as unreadable.
+    """
+
+    def read(self, series: FileSeries, first: date, last: date) -> DataFrame:
+        listing = self._listing()
+        empty = listing.empty_files.selectExpr("file_path", "0L", "string(NULL)")
+        lines = number_lines(_of_period(listing.lines, series, first, last))
+        return series.select(lines.union(empty), first, last)
 
 
 @dataclass(frozen=True)
-class TextFolder:
-    """A folder tree of UTF-8 text files, read as ``line_no`` (from 1) and ``line_text``."""
+class TextRecords:
+    """The records of whole ``files``, as lines. With quotes, a record may span several lines."""
 
-    spark: SparkSession
-    folder: str
+    files: Inbox
+    dialect: Dialect
 
     def paths(self, series: FileSeries) -> DataFrame:
-        return series.select(list_files(self.spark, self.folder))
+        return self.files.paths(series)
 
     def read(self, series: FileSeries, first: date, last: date) -> DataFrame:
-        lines = _of_period(scan_text(self.spark.read, self.folder, series), series, first, last)
-        return series.select(number_lines(lines), first, last)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of every non-empty file in a folder tree. No file is opened."""
-    files = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(folder)
-    return files.select("_metadata.file_path")
+        return file_lines(self.files.read(series, first, last), self.dialect)
 
 
 def scan_text(reader: Reader, folder: str, series: FileSeries) -> DataFrame:
     """The lines of a series' files, each with its file and the split that it was read from."""
-    lines = _searching(reader, series).text(folder)
-    return lines.selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
+    # By default a stream ignores a file whose own time is a week behind the newest it has seen.
+    reader.options(recursiveFileLookup=True, pathGlobFilter=series.glob, maxFileAge="36500d")
+    return _with_splits(reader.text(folder))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -98,9 +145,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_path", "_serial + _shift AS line_no", "line_text")
 
 
-def _searching(reader: Reader, series: FileSeries) -> Reader:
-    # By default a stream ignores a file whose own time is a week behind the newest it has seen.
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=series.glob, maxFileAge="36500d")
+def _with_splits(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
 
 
 def _of_period(files: DataFrame, series: FileSeries, first: date, last: date) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,20 @@ from cardwarden.sources import xlsx
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_sheets(files: DataFrame, sheet: Column) -> DataFrame:
+def read_sheets(files: DataFrame, sheet: Column, timed: Collection[int | str] = ()) -> DataFrame:
     """The rows of the named sheet of each file, as arrays of ``cells`` beside the ``headers``.
 
     Row 1 is always given, and other rows unless they are wholly empty. A file that fails
     gives one row, number 0, with the defect 'unreadable' or 'no_sheet', and stops no other.
+    A date cell gives its day, and in the ``timed`` columns (numbers from 1, or headers) its time
+    too, to the nearest millisecond.
+
     Unpacking costs far more than moving the compressed bytes, so files are spread out first.
     """
     wanted = files.select("file_path", "file_date", sheet.alias("sheet"), "file_bytes")
     schema = from_arrow_schema(xlsx.ROW_SCHEMA)
-    return spread_for_decoding(wanted, "file_path").mapInArrow(xlsx.decode_files, schema)
+    decode = partial(xlsx.decode_files, timed=timed)
+    return spread_for_decoding(wanted, "file_path").mapInArrow(decode, schema)
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
@@ -43,21 +48,27 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def records_by_position(files: DataFrame, sheet: str, columns: Sequence[str]) -> DataFrame:
+def records_by_position(
+    files: DataFrame, sheet: str, columns: Sequence[str], timestamps: Collection[str] = ()
+) -> DataFrame:
     """Records whose ``columns`` hold a sheet's first cells, whatever their headers."""
     values = [F.get("cells", position).alias(name) for position, name in enumerate(columns)]
-    return _records(read_sheets(files, F.lit(sheet)), values)
+    timed = [number for number, name in enumerate(columns, start=1) if name in timestamps]
+    return _records(read_sheets(files, F.lit(sheet), timed), values)
 
 
-def records_by_header(files: DataFrame, sheet: str, headers: Mapping[str, str]) -> DataFrame:
+def records_by_header(
+    files: DataFrame, sheet: str, headers: Mapping[str, str], timestamps: Collection[str] = ()
+) -> DataFrame:
     """Records whose columns hold the cells under their ``headers``, in whatever order they come.
 
     A sheet that lacks one of the headers gives one record, with the defect 'no_header'.
     """
     places = {name: F.array_position("headers", text).cast("int") for name, text in headers.items()}
     lacking = F.array_contains(F.array(*places.values()), 0)
+    timed = [text for name, text in headers.items() if name in timestamps]
     rows = (
-        read_sheets(files, F.lit(sheet))
+        read_sheets(files, F.lit(sheet), timed)
         .withColumn("defect", F.coalesce("defect", F.when(lacking, "no_header")))
         .where("defect IS NULL OR row_no <= 1")
     )

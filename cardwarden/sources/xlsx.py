@@ -6,8 +6,8 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
-from datetime import date, timedelta
+from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -24,6 +24,7 @@ ROW_SCHEMA = pa.schema(
     ]
 )
 _ROWS_PER_BATCH = 10_000
+_MILLISECONDS_PER_DAY = 86_400_000
 
 # The built-in number formats that show a date.
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58}
@@ -45,12 +46,17 @@ class _NoSuchSheet(Exception):
     pass
 
 
-def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``file_path, file_date, sheet, file_bytes`` into rows of ``ROW_SCHEMA``."""
+def decode_files(
+    batches: Iterator[pa.RecordBatch], timed: Collection[int | str] = ()
+) -> Iterator[pa.RecordBatch]:
+    """Turn ``file_path, file_date, sheet, file_bytes`` into rows of ``ROW_SCHEMA``.
+
+    Date cells keep their time of day in the ``timed`` columns, given by number (from 1) or header.
+    """
     pending = []
     for batch in batches:
         for file in batch.to_pylist():
-            for row in _file_rows(file.pop("file_bytes"), file.pop("sheet")):
+            for row in _file_rows(file.pop("file_bytes"), file.pop("sheet"), timed):
                 pending.append(file | row)
                 if len(pending) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, ROW_SCHEMA)
@@ -58,10 +64,10 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(pending, ROW_SCHEMA)
 
 
-def _file_rows(content: bytes, sheet: str) -> list[dict]:
+def _file_rows(content: bytes, sheet: str, timed: Collection[int | str]) -> list[dict]:
     """The header row and every non-empty row below it, or else a single row with the defect."""
     try:
-        rows = dict(_Workbook(content).rows(sheet))
+        rows = dict(_Workbook(content).rows(sheet, timed))
     except _NoSuchSheet:
         return [{"defect": "no_sheet", "row_no": 0}]
     except _DAMAGE:
@@ -80,31 +86,36 @@ class _Workbook:
         settings = self._book.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
+    def rows(
+        self, sheet: str, timed: Collection[int | str]
+    ) -> Iterator[tuple[int, list[str | None]]]:
         """Each non-empty row's number and cells; absent and empty cells are ``None``."""
-        number = 0
+        number, timed = 0, set(timed)
         for _, row in ElementTree.iterparse(self._open(self._sheet_target(sheet))):
             if row.tag.rpartition("}")[2] != "row":
                 continue
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             for cell in row.iterfind("{*}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if text := self._cell_text(cell):
+                if text := self._cell_text(cell, column in timed):
                     cells[column] = text
+            if number == 1:
+                timed |= {place for place, header in cells.items() if header in timed}
             if cells:
                 yield number, [cells.get(place + 1) for place in range(max(cells))]
             row.clear()
 
-    def _cell_text(self, cell: ElementTree.Element) -> str | None:
+    def _cell_text(self, cell: ElementTree.Element, with_time: bool) -> str | None:
         kind, value = cell.get("t", "n"), cell.findtext("{*}v")
         if kind == "inlineStr":
             return "".join(map(_text, cell.iterfind("{*}is")))
         if value and kind == "s":
             return self._strings[int(value)]
         if value and kind == "d":
-            return value.partition("T")[0]
+            day, _, time = value.removesuffix("Z").partition("T")
+            return f"{day} {time or '00:00:00'}" if with_time else day
         if value and kind == "n" and int(cell.get("s", 0)) in self._date_styles:
-            return _date_text(float(value), self._from_1904) or value
+            return _date_text(float(value), self._from_1904, with_time) or value
         return value
 
     def _sheet_target(self, name: str) -> str:
@@ -136,15 +147,19 @@ def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints, and with ``_xHHHH_`` escapes undone."""
     pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
     text = "".join(piece.text or "" for piece in pieces)
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
-
-
-def _date_text(serial: float, from_1904: bool) -> str | None:
-    """The day of a serial date. The 1900 system counts a 29 February 1900 that never was."""
-    day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30 if serial >= 60 else 31)
-    if 0 <= serial < (date.max - day_zero).days + 1:
-        return (day_zero + timedelta(days=int(serial))).isoformat()
-    return None
+    return re.sub("_x(00[0-9A-Fa-f]{2}|FFF[EF])_", lambda escape: chr(int(escape[1], 16)), text)
+
+
+def _date_text(serial: float, from_1904: bool, with_time: bool) -> str | None:
+    """A serial date as text. The 1900 system counts a 29 February 1900 that never was."""
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 if serial >= 60 else 31)
+    days_left = (datetime.max - day_zero).days + 1
+    if not 0 <= serial < days_left:
+        return None
+    if not with_time:
+        return (day_zero + timedelta(days=int(serial))).date().isoformat()
+    nearest = min(round(serial * _MILLISECONDS_PER_DAY), days_left * _MILLISECONDS_PER_DAY - 1)
+    return (day_zero + timedelta(milliseconds=nearest)).isoformat(" ")
 
 
 def _date_styles(styles: ElementTree.Element) -> set[int]:

@@ -5,8 +5,10 @@ Every name, passport, phone and card number here is made up for the tests.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,10 +19,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.bank import Bank
-from cardwarden.plans.dataset import SHEET_ROWS, TRANSACTION_LINES, WORKBOOK_FILES, Dataset
+from cardwarden.plans.dataset import (
+    SHEET_ROWS,
+    TEXT_FILES,
+    TRANSACTION_LINES,
+    WORKBOOK_FILES,
+    Dataset,
+)
 from cardwarden.schema import BANK_TABLES, SOURCE_TABLES, Table, plain_fields
 
-ALL_TABLES = (*BANK_TABLES, *SOURCE_TABLES, TRANSACTION_LINES, SHEET_ROWS, WORKBOOK_FILES)
+LANDED_TABLES = (TRANSACTION_LINES, SHEET_ROWS, WORKBOOK_FILES, TEXT_FILES)
+ALL_TABLES = (*BANK_TABLES, *SOURCE_TABLES, *LANDED_TABLES)
 HEADER = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal"
 LONG_AGO = datetime(2020, 1, 1)
 FAR_AHEAD = date(2030, 1, 1)
@@ -167,6 +176,23 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recording_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list has the location of every file scan that its queries planned."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = last_execution()
+    yield scans
+    for number in range(before + 1, last_execution() + 1):
+        plan = store.execution(number).get().physicalPlanDescription()
+        scans += re.findall(r"^Location: (.*)", plan, re.MULTILINE)
+
+
 def formatted_plan(result: DataFrame) -> str:
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(result._jdf.queryExecution(), "formatted")

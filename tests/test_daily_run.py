@@ -10,8 +10,10 @@ from cardwarden.cli import main
 from cardwarden.daily import Milestone, parse_dates, run_days
 from cardwarden.fraud.rules import MULTI_CITY, PASSPORT
 from cardwarden.loading.bank_feeds import DATABASE_TABLES
-from cardwarden.plans.dataset import SHEET_ROWS, TRANSACTION_LINES
+from cardwarden.loading.checks import VIOLATIONS
+from cardwarden.plans.dataset import SHEET_ROWS, TEXT_FILES, TRANSACTION_LINES, WORKBOOK_FILES
 from cardwarden.schema import (
+    BANK_TABLES,
     FRAUD_REPORT,
     SOURCE_ACCOUNTS,
     SOURCE_CARDS,
@@ -137,3 +139,37 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_step(spark, tmp_path, mon
     attempt()
     assert reached == []
     assert state(warehouse) == (["1", "2"], REPORT)
+
+
+def test_a_run_from_raw_files_keeps_a_sound_date_and_lists_the_faults_of_the_next(spark, tmp_path):
+    snapshot = workbook({"terminals": [["id"], *(row[:4] for row in TERMINAL_ROWS)]})
+    listing = workbook({"blacklist": [["date", "passport"], [march(9), "P-c1"]]})
+    quoted = line("1", "03-09 10:00").replace("PAYMENT", '"PAY;\nMENT"')
+    files = {
+        WORKBOOK_FILES: [
+            *((f"terminals_{day}032021.xlsx", snapshot) for day in ("09", "10")),
+            ("passport_blacklist_09032021.xlsx", listing),
+            ("passport_blacklist_10032021.xlsx", listing[:100]),
+        ],
+        TEXT_FILES: [
+            ("transactions_09032021.txt", f"{HEADER}\r\n{quoted}".encode()),
+            ("a/transactions_10032021.txt", f"{HEADER}\n{line('2', '03-10', 'k9')}".encode()),
+            ("b/transactions_10032021.txt", b""),
+        ],
+    }
+    cleaned = set()
+    cleaning = {t: lambda rows, t=t: cleaned.add(t) or rows for t in BANK_TABLES}
+    feeds = dataset(spark, tmp_path / "tables", SOURCES | files).raw_feeds(cleaning)
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        results = run_days(warehouse, feeds, [march(9), march(10)])
+        assert [result.refused for result in results] == [False, True]
+        assert state(warehouse) == (["1"], [(at("03-09 10:00"), PASSPORT.label)])
+
+    assert cleaned == set(BANK_TABLES)
+    assert values_of(warehouse.read(TRANSACTIONS), "oper_type") == ["PAY;\nMENT"]
+    assert rows_of(warehouse.read(VIOLATIONS), "file_path", "check_name") == [
+        ("a/transactions_10032021.txt", "foreign_key"),
+        ("b/transactions_10032021.txt", "unreadable"),
+        ("passport_blacklist_10032021.xlsx", "unreadable"),
+    ]

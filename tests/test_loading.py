@@ -5,17 +5,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.loading.bank_feeds import client_feed
 from cardwarden.loading.checks import VIOLATIONS
+from cardwarden.loading.cleaning import fit_client_details, repair_transaction_lines
 from cardwarden.loading.migration import import_tables
 from cardwarden.loading.quarantine import (
     QUARANTINE,
     load_day_with_quarantine,
     load_facts_with_quarantine,
+    reload_sources,
+    reprocess_lines,
 )
 from cardwarden.loading.staging import staging_table
 from cardwarden.loading.strict import load_day, load_feed, load_waiting_days
 from cardwarden.plans.dataset import FILE_MARK, MARKS, SHEET_ROWS, SOURCE_MARK, TRANSACTION_LINES
-from cardwarden.plans.runs import list_load_violations
+from cardwarden.plans.runs import list_load_violations, repair_dimension_drift
 from cardwarden.quality.validation import audit
 from cardwarden.schema import (
     ACCOUNTS,
@@ -37,6 +41,7 @@ from tests.support import (
     card,
     client,
     dataset,
+    frame,
     line,
     march,
     rows_of,
@@ -72,11 +77,14 @@ FAULTS = {
         SOURCE_CARDS: [card("k1", updated=NOW), card("k1 ", updated=NOW)]
     },
     ("dim_clients", "max_length", "phone"): {SOURCE_CLIENTS: [client(phone="1" * 17, updated=NOW)]},
-    ("dim_accounts", "missing_parent", "client"): {SOURCE_ACCOUNTS: SOUND[ACCOUNTS]},
+    ("dim_clients", "foreign_key", "client_id"): {SOURCE_ACCOUNTS: SOUND[ACCOUNTS]},
     ("fact_passport_blacklist", "no_file", "*"): {SHEET_ROWS: SNAPSHOT},
-    ("fact_transactions", "missing_parent", "terminal"): {
+    ("dim_terminals", "foreign_key", "terminal_id"): {
         SHEET_ROWS: terminal_file(2, terminal("B")) + LISTING
     },
+    ("fact_transactions", "foreign_key", "card_num"): {
+        TRANSACTION_LINES: transaction_file(2, line("new", "03-02", "k2"))
+    },
     ("fact_transactions", "type", "amt"): {
         TRANSACTION_LINES: transaction_file(2, line("new", "03-02", amount="1,005"))
     },
@@ -105,7 +113,7 @@ def test_a_sound_day_moves_tables_and_marks_and_a_second_load_changes_nothing(sp
 
     second = load_day(warehouse, data.feeds(), march(2))
     assert (second.status, contents(warehouse)) == ("loaded", expected)
-    assert {second.version.changed_in(table) for table in BANK_TABLES} == {first.version.number}
+    assert all(second.version.location(t) == first.version.location(t) for t in BANK_TABLES)
     assert warehouse.read(staging_table(TRANSACTIONS)).isEmpty()
 
 
@@ -128,7 +136,28 @@ def test_a_trial_load_counts_the_violations(spark, tmp_path):
     assert rows_of(list_load_violations(spark, data.folder, march(2))) == [
         ("dim_terminals", "no_file", "*", 1),
         ("fact_transactions", "field_count", "*", 2),
-        ("fact_transactions", "unique_key", "trans_id", 1),
+        ("fact_transactions", "unique_key", "trans_id", 2),
+    ]
+
+
+def test_a_refused_day_lists_faults_of_every_kind_with_their_lines(spark, tmp_path):
+    lines = ["1;torn", line("2", "03-02"), line("2", "03-02"), line("3", "03-02", "k2", "B")]
+    lines += [line("4", "03-02", "k9", amount="x"), line("old", "03-02", "ignored")]
+    faulty = {
+        TRANSACTIONS: [transaction("old", "03-01", at_terminal="B")],
+        TRANSACTION_LINES: transaction_file(2, *lines),
+    }
+    data = dataset(spark, tmp_path, SOUND | faulty)
+    violations = load_day(data.new_warehouse(), data.feeds(), march(2)).version.read(VIOLATIONS)
+    assert rows_of(violations, "row_no", "key_value", "check_name", "column_name") == [
+        (None, "B", "foreign_key", "terminal_id"),
+        (2, "1", "field_count", "*"),
+        (3, "2", "unique_key", "trans_id"),
+        (4, "2", "unique_key", "trans_id"),
+        (5, "3", "foreign_key", "card_num"),
+        (5, "3", "foreign_key", "terminal"),
+        (6, "4", "foreign_key", "card_num"),
+        (6, "4", "type", "amt"),
     ]
 
 
@@ -146,10 +175,10 @@ def test_foreign_keys_stay_guarded_after_the_first_full_check(spark, tmp_path):
     warehouse = first.new_warehouse()
     load_day(warehouse, first.feeds(), march(2))
     unknown_card = with_next_day("card", [terminal("A")], line("3", "03-03", "k2"))
-    assert missing_parents(unknown_card) == ["k2"]
+    assert missing_parents(unknown_card) == ["3"]
     assert missing_parents(with_next_day("terminal", [terminal("B")])) == ["A"]
 
-    # A load without checks lets the orphan in, so the next full load looks at all rows again.
+    # A load without checks lets the orphan in, and the next full load finds its card missing.
     load_feed(warehouse, unknown_card.transaction_feed(), march(3))
     assert missing_parents(unknown_card) == ["k2"]
 
@@ -194,10 +223,11 @@ def test_waiting_days_load_up_to_the_first_refused_one(spark, tmp_path):
     for _ in range(2):
         assert load_waiting_days(warehouse, data.transaction_feed()).refused
         assert contents(warehouse)[-1] == (loaded, at("03-05"))
-        assert rows_of(warehouse.read(VIOLATIONS), "key_value", "file_date") == [("3", march(6))]
+        violations = rows_of(warehouse.read(VIOLATIONS), "key_value", "file_date", "file_path")
+        assert violations == [("3", march(6), f"{b}/transactions_06032021.txt") for b in "ab"]
 
 
-def test_a_correction_moves_its_row_and_rewrites_only_the_days_it_leaves(spark, tmp_path):
+def test_a_correction_moves_its_row_and_rewrites_no_day(spark, tmp_path):
     lines = [
         *transaction_file(2, line("moved", "03-02"), line("same", "02-27")),
         *transaction_file(3, line("moved", "03-03"), line("same", "02-27"), line("a", "03-03")),
@@ -215,7 +245,7 @@ def test_a_correction_moves_its_row_and_rewrites_only_the_days_it_leaves(spark,
         transaction("moved", "03-03"),
         transaction("same", "02-27"),
     ]
-    assert warehouse.current().location(TRANSACTIONS).replaced_days == ["2021-03-01", "2021-03-02"]
+    assert warehouse.current().location(TRANSACTIONS).replaced_days == []
 
 
 def test_an_unpartitioned_fact_table_can_be_overwritten_too(spark, tmp_path):
@@ -265,3 +295,78 @@ def test_bad_lines_are_kept_with_their_text_and_a_second_run_adds_nothing(spark,
         assert warehouse.current().mark(TRANSACTIONS) == at("03-03")
         set_aside = rows_of(warehouse.read(QUARANTINE), "reason", "raw_text")
         assert set_aside == [("malformed", "1;torn"), ("unknown_card", unknown)]
+
+
+def test_repaired_lines_leave_the_quarantine_and_the_others_keep_their_text(spark, tmp_path):
+    # This card number is made up for the test.
+    number = "0000 1111 2222 3333"
+    mended = f"1;02.03.2021 10:30;1 000,5;{number.replace(' ', '')};PAYMENT;SUCCESS;a;"
+    unknown = line("2", "03-02", "k9", amount="1 0")
+    lines = [mended, line("1", "03-02", at_terminal="a"), unknown, line("old", "03-02") + ";", "x"]
+    tables = {
+        SOURCE_CARDS: [card("k1"), card(number)],
+        TRANSACTION_LINES: transaction_file(2, *lines) + transaction_file(3),
+    }
+    data = dataset(spark, tmp_path, SOUND | tables)
+    warehouse = data.new_warehouse()
+    repairing = data.transaction_feed(clean=repair_transaction_lines)
+    parents = {column: (column, keys) for column, keys in data.transaction_parents().items()}
+    load_facts_with_quarantine(warehouse, data.transaction_feed(), parents)
+
+    first = ["inserted", "repeated", "card_num", "already_stored", "malformed"]
+    for outcomes in (first, ["card_num", "malformed"]):
+        judged = rows_of(reprocess_lines(warehouse, repairing, parents), "row_no", "outcome")
+        assert [outcome for _, outcome in judged] == outcomes
+        stored = [transaction("1", "03-02 10:30", number, amount="1000.5"), *SOUND[TRANSACTIONS]]
+        assert contents(warehouse)[-1] == (stored, at("03-03"))
+        set_aside = rows_of(warehouse.read(QUARANTINE), "reason", "raw_text")
+        assert set_aside == [("card_num", unknown), ("malformed", "x")]
+
+
+def test_a_reload_repairs_unstamped_changes_and_deletes_nothing(spark, tmp_path):
+    unstamped = client("c4", phone="1" * 17, created=None)
+    drifted = {
+        SOURCE_CLIENTS: [client("c1", phone="+0-new"), client("c3", phone="1" * 17), unstamped],
+        SOURCE_ACCOUNTS: [account("a1", "c1"), account("a2", "c4"), account("a3", "c2")],
+        SOURCE_CARDS: [card("k1", "a3"), card("k1 ", "a3"), card("k2", None)],
+    }
+    data = dataset(spark, tmp_path, SOUND | drifted)
+    assert rows_of(repair_dimension_drift(spark, data.folder).drop("table_name")) == [
+        ("a1", "unchanged", False),
+        ("a2", "orphan", False),
+        ("a3", "inserted", False),
+        ("c1", "updated", False),
+        ("c3", "inserted", True),
+        ("c4", "not_extracted", False),
+        ("k1", "repeated", False),
+        ("k1 ", "repeated", False),
+        ("k2", "malformed", False),
+    ]
+
+    warehouse, feeds = data.new_warehouse(), data.source_feeds({CLIENTS: fit_client_details})
+    for changes in (3, 0):
+        merges = [batch.merge for batch in reload_sources(warehouse, feeds).values()]
+        assert sum(merge.inserted + merge.updated + merge.deleted for merge in merges) == changes
+    assert values_of(warehouse.read(CLIENTS), "phone") == ["+0-c2", "+0-new", "1" * 16]
+    assert rows_of(warehouse.read(CARDS)) == SOUND[CARDS]
+
+
+def test_a_change_during_the_extraction_is_not_lost(spark, tmp_path):
+    early = client("early", phone="+0-1", updated=at("03-02 09:00"))
+    missed = client("missed", phone="+0-2", updated=at("03-02 10:00"))
+    seen = client("seen", phone="+0-3", updated=at("03-02 10:01"))
+
+    class ChangingSource:
+        """Two rows change while it is read, one of them after its part has been fetched."""
+
+        states = [[early], [early, seen]]
+
+        def where(self, condition):
+            state = self.states.pop(0) if self.states else [early, missed, seen]
+            return frame(spark, CLIENTS, state).where(condition)
+
+    warehouse = Warehouse.create(spark, str(tmp_path), marks=MARKS)
+    feed = client_feed(ChangingSource())
+    assert load_feed(warehouse, feed).version.mark(CLIENTS) == at("03-02 09:00")
+    load_feed(warehouse, feed)
+    assert rows_of(warehouse.read(CLIENTS)) == [early, missed, seen]

@@ -1,16 +1,22 @@
 """Reading transaction files from a real folder tree."""
 
+import csv
+import io
 import os
+import random
 from pathlib import Path
 
 import pytest
 
 from cardwarden.loading.bank_feeds import TRANSACTION_FILES, transaction_feed
 from cardwarden.loading.quarantine import QUARANTINE, read_period
+from cardwarden.plans.dataset import TEXT_FILES
+from cardwarden.plans.feeds import read_quoted_text_files
+from cardwarden.sources.delimited import Dialect, file_lines
 from cardwarden.sources.inbox import TextFolder, scan_text
 from cardwarden.storage.warehouse import Warehouse
 from cardwarden.streaming.loads import CONSUMED_FILES, land_lines, landing_totals
-from tests.support import HEADER, at, line, march, rows_of
+from tests.support import HEADER, at, frame, line, march, rows_of, stored_rows, write_tables
 
 
 def deliver(path: Path, *lines: str, line_end: str = "\n") -> None:
@@ -83,3 +89,72 @@ def test_a_stream_lands_each_file_once_across_restarts(spark, tmp_path):
     assert catch_up() == catch_up() == [(march(2), 2, 5, 3)]
     consumed = rows_of(warehouse.read(CONSUMED_FILES), "file_date", "data_lines")
     assert consumed == [(march(2), 1), (march(2), 4), (march(3), 0)]
+
+
+def test_a_file_of_zero_bytes_is_unreadable_rather_than_absent(spark, tmp_path):
+    deliver(tmp_path / "a/transactions_02032021.txt", HEADER, line("1", "03-02"))
+    deliver(tmp_path / "b/transactions_02032021.txt")
+    deliver(tmp_path / "b/transactions_03032021.txt")
+    feed = transaction_feed(TextFolder(spark, str(tmp_path)))
+    assert feed.days() == [march(2), march(3)]
+    found = rows_of(feed.records(march(2), march(2)), "row_no", "faults")
+    assert found == [(0, "unreadable:*"), (2, "")]
+
+
+def records_by_csv(content: bytes, dialect: Dialect) -> list[list[str]] | None:
+    """A file's records as the standard library reads them; ``None`` if it is unreadable."""
+    try:
+        text = io.StringIO(content.decode("utf-8-sig") + "\nend", newline="")
+    except UnicodeDecodeError:
+        return None
+    csv.field_size_limit(2**30)
+    quoting = csv.QUOTE_MINIMAL if dialect.quoted else csv.QUOTE_NONE
+    *records, last = filter(None, csv.reader(text, delimiter=dialect.separator, quoting=quoting))
+    return records if records and last == ["end"] else None
+
+
+@pytest.mark.parametrize("dialect", [Dialect(";", True), Dialect("|", True), Dialect("\t")])
+def test_random_files_are_split_as_the_standard_library_does(spark, dialect):
+    chance = random.Random(3)
+    pieces = [*'""""\r\n\n\\ aя ﻿', dialect.separator, dialect.separator, "\r\n"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(3000)]
+    contents = [*map(str.encode, texts), b"a\n\xff", ('"' + 'x""\n' * 50_000 + '"').encode()]
+    files = frame(spark, TEXT_FILES, [(f"{n:04}", content) for n, content in enumerate(contents)])
+    lines = file_lines(files.selectExpr("*", "NULL AS file_date"), dialect)
+    found = lines.select("file_path", "line_no", dialect.fields(lines.line_text))
+
+    expected = []
+    for number, content in enumerate(contents):
+        records = records_by_csv(content, dialect)
+        numbered = enumerate(records, start=1) if records else [(0, None)]
+        expected += [(f"{number:04}", *record) for record in numbered]
+    assert rows_of(found) == expected
+
+
+def test_each_record_and_unreadable_file_gets_its_status(spark, tmp_path):
+    contents = {
+        "a": '﻿h\r\n\r\n1;"a;b";"say ""hi""";"";;"x\ny"z; 7\rshort'.encode(),
+        "cut": b'h\n"open',
+        "empty": b"",
+        "header": b"h\n",
+    }
+    files = [(f"{name}/transactions_09032021.txt", content) for name, content in contents.items()]
+    folder = write_tables(tmp_path, {TEXT_FILES: [*files, ("stray.txt", b"")]})
+    found = rows_of(read_quoted_text_files(spark, str(folder)))
+    assert [(path.partition("/")[0], *rest) for path, *rest in found] == [
+        ("a", 2, "ok", "1", "a;b", 'say "hi"', None, None, "x\nyz", " 7"),
+        ("a", 3, "field_count", *[None] * 7),
+        ("cut", 0, "unreadable", *[None] * 7),
+        ("empty", 0, "unreadable", *[None] * 7),
+    ]
+
+
+def test_the_sample_files_are_read_as_the_standard_library_does(spark, sample_tables):
+    folder, expected = sample_tables / "sf0.01", []
+    for path, content in stored_rows(folder, TEXT_FILES):
+        if Path(path).name in (TRANSACTION_FILES.name(march(day)) for day in (9, 10)):
+            records = enumerate(records_by_csv(content, Dialect(";", True)) or [], start=1)
+            whole = [(number, own) for number, own in records if number > 1 and len(own) == 7]
+            expected += [(path, number, *(text or None for text in own)) for number, own in whole]
+    found = read_quoted_text_files(spark, str(folder)).where("status = 'ok'").drop("status")
+    assert rows_of(found) == sorted(expected) != []

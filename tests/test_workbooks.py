@@ -10,15 +10,19 @@ import pytest
 
 from cardwarden.loading.bank_feeds import blacklist_workbook_feed, terminal_workbook_feed
 from cardwarden.loading.checks import VIOLATIONS
+from cardwarden.loading.feeds import workbook_feed
 from cardwarden.loading.strict import load_feed, load_waiting_days
 from cardwarden.plans.dataset import WORKBOOK_FILES
 from cardwarden.plans.feeds import read_workbook_cells
 from cardwarden.plans.loads import load_blacklist_workbooks, load_terminal_workbooks
 from cardwarden.schema import BLACKLIST, TERMINALS, TRANSACTIONS
-from cardwarden.sources.inbox import LandedFiles
+from cardwarden.sources.inbox import LandedFiles, WorkbookFolder
+from cardwarden.storage.warehouse import Warehouse
 from tests.support import (
     at,
     dataset,
+    frame,
+    layout,
     march,
     rows_of,
     stored_rows,
@@ -186,4 +190,51 @@ def test_every_fault_of_a_blacklist_delivery_is_listed(spark, tmp_path):
     assert load_feed(warehouse, feed, march(9)).refused
     assert warehouse.read(BLACKLIST).isEmpty()
     checks = values_of(warehouse.read(VIOLATIONS), "check_name")
-    assert checks == ["no_header", "no_sheet", "not_null", "type", "unique_key", "unreadable"]
+    repeats = ["unique_key"] * 2
+    assert checks == ["no_header", "no_sheet", "not_null", "type", *repeats, "unreadable"]
+
+
+def test_a_workbook_of_zero_bytes_refuses_its_day_until_it_is_sent_again(spark, tmp_path):
+    def send(branch: str, content: bytes) -> None:
+        (tmp_path / "inbox" / branch).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / branch / BLACKLIST_FILE).write_bytes(content)
+
+    def listing(passport: str) -> bytes:
+        return workbook({"blacklist": [["passport", "date"], [passport, march(9)]]})
+
+    send("north 1", listing("0001"))
+    send("south", b"")
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    feed = blacklist_workbook_feed(WorkbookFolder(spark, str(tmp_path / "inbox")))
+    assert load_feed(warehouse, feed, march(9)).refused
+    [(check, path)] = rows_of(warehouse.read(VIOLATIONS), "check_name", "file_path")
+    assert check == "unreadable" and path.endswith(f"/south/{BLACKLIST_FILE}")
+
+    send("south", listing("0002"))
+    assert not load_feed(warehouse, feed, march(9)).refused
+    assert values_of(warehouse.read(BLACKLIST), "passport_num") == ["0001", "0002"]
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [["key", "day", "moment"], {"moment": "C", "key": "A", "day": "B"}],
+    ids=["by position", "by header"],
+)
+def test_only_timestamp_columns_keep_a_cells_time_to_the_millisecond(spark, columns):
+    def row(key: int, cell: str) -> str:
+        return f"<row><c><v>{key}</v></c>{cell}{cell}</row>"
+
+    headers = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in "ABC")
+    serials = [44277.0208333333, 44257.5 + 0.1236 / 86_400, 44257.999999999]
+    cells = [f'<c s="1"><v>{serial}</v></c>' for serial in serials]
+    cells.append('<c t="d"><v>2021-03-02T10:20:30.5Z</v></c>')
+    sheet = f"<row>{headers}</row>" + "".join(row(*numbered) for numbered in enumerate(cells))
+    files = frame(spark, WORKBOOK_FILES, [("events_02032021.xlsx", workbook({"log": sheet}))])
+    target = layout(key="string", day="date", moment="timestamp_ntz")
+    records = workbook_feed(target, LandedFiles(files), "events", "log", columns).records()
+    assert rows_of(records, *target.columns, "faults") == [
+        ("0", march(22), at("03-22 00:30"), ""),
+        ("1", march(2), at("03-02 12:00:00.124"), ""),
+        ("2", march(2), at("03-03"), ""),
+        ("3", march(2), at("03-02 10:20:30.5"), ""),
+    ]
