@@ -22,6 +22,13 @@ def salted(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return hashes + numbers.astype(np.uint64) * GOLDEN
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. On hashes, sorting is several times faster than ``np.unique``."""
+    ordered, first = np.sort(values), np.ones(len(values), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

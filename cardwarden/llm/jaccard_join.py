@@ -12,13 +12,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.arrays import offsets_of, owners_of, ranges
+from cardwarden.llm.arrays import distinct, offsets_of, owners_of, ranges
+from cardwarden.llm.link_groups import least_reachable
 from cardwarden.llm.partenum import BAND_COUNT, PartEnum
 from cardwarden.llm.repeats import repeated_hashes
 from cardwarden.llm.set_links import is_similar, spanning_links
 from cardwarden.llm.tasks import MEGABYTE, Columns, annotate, column, releasing_shuffles
 from cardwarden.llm.words import NOT_SPACE, Texts, sequence_hashes
-from cardwarden.operators.graph import connected_components
 from cardwarden.operators.joins import lookup
 from cardwarden.storage.scratch import materialize, result_only
 
@@ -58,11 +58,11 @@ def jaccard_components(
     def join() -> DataFrame:
         rows = materialize(_shingled(docs, shingle_words, "size bigint, digest binary"))
         copies = materialize(_with_representatives(rows))
-        distinct = copies.where("doc_id = representative").select("doc_id", "size", "digest")
+        originals = copies.where("doc_id = representative").select("doc_id", "size", "digest")
         buckets = result_only(
-            spark, lambda: _signature_buckets(docs, distinct, shingle_words, PartEnum(ratio))
+            spark, lambda: _signature_buckets(docs, originals, shingle_words, PartEnum(ratio))
         )
-        candidates = materialize(distinct.join(buckets, "doc_id", "left_semi"))
+        candidates = materialize(originals.join(buckets, "doc_id", "left_semi"))
         sets = materialize(_sets_of(candidates, docs, shingle_words))
         buckets = materialize(_with_crowds_split(buckets, sets, ratio, crowded_bucket))
         return _labelled(rows, copies, spanning_links(buckets, sets, ratio, block_documents))
@@ -98,10 +98,7 @@ def shingle_sets(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
     starts = ranges(words.offsets[:-1], counts)
     shingles = sequence_hashes(words.hashes(), starts, starts + np.repeat(widths, counts))
     for start, end in pairwise(offsets_of(counts).tolist()):
-        ordered = np.sort(shingles[start:end])
-        first = np.ones(end - start, bool)
-        first[1:] = ordered[1:] != ordered[:-1]
-        yield ordered[first]
+        yield distinct(shingles[start:end])
 
 
 def _shingled(docs: DataFrame, shingle_words: int, schema: str) -> DataFrame:
@@ -130,14 +127,14 @@ def _with_representatives(rows: DataFrame) -> DataFrame:
 
 
 def _signature_buckets(
-    docs: DataFrame, distinct: DataFrame, shingle_words: int, scheme: PartEnum
+    docs: DataFrame, originals: DataFrame, shingle_words: int, scheme: PartEnum
 ) -> DataFrame:
     def signatures(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         found = [scheme.signatures(elements) for elements in shingle_sets(texts, shingle_words)]
         return np.concatenate(found), owners_of(offsets_of([len(own) for own in found]))
 
     repeated = repeated_hashes(docs, signatures, _TEXT_PER_SIGNATURE_RANGE)
-    shared = materialize(lookup(repeated, distinct.select("doc_id", "size"), "doc_id"))
+    shared = materialize(lookup(repeated, originals.select("doc_id", "size"), "doc_id"))
     overlaps = F.lit([scheme.overlap(band) for band in range(BAND_COUNT)])
     banded = shared.withColumn("band", F.pmod("hash", F.lit(BAND_COUNT)).cast("int"))
     return _rarest_buckets(banded, F.col("shareable") >= overlaps[F.col("band")])
@@ -191,10 +188,7 @@ def _rarest_buckets(hashes: DataFrame, suffices: Column) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:
-    ends = materialize(links).selectExpr("explode(array(doc_id, other)) AS node", "other AS link")
-    nodes = materialize(connected_components(ends))
-    least = nodes.groupBy("component").agg(F.min("node").alias("least"))
-    groups = lookup(nodes, least, "component").selectExpr("node AS representative", "least")
+    groups = least_reachable(links).withColumnRenamed("doc_id", "representative")
     labels = lookup(copies.select("doc_id", "representative"), groups, "representative", "left")
     return lookup(rows, labels, "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(least, representative, doc_id) AS component_id"

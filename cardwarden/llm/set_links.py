@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.arrays import owners_of, unpack_lists
+from cardwarden.llm.arrays import distinct, owners_of, unpack_lists
+from cardwarden.llm.link_groups import LINKS, as_links, stars
 from cardwarden.llm.tasks import map_batches
 from cardwarden.operators.joins import lookup
 from cardwarden.storage.scratch import materialize
@@ -46,13 +47,13 @@ def spanning_links(
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [
-                _forest(_Block.of(left), _Block.of(right), threshold)
+                stars(_similar_pairs(_Block.of(left), _Block.of(right), threshold))
                 for left, right in zip(batch["members"], batch["other_members"])
             ]
-            yield pa.RecordBatch.from_arrays(list(np.hstack(links)), ["doc_id", "other"])
+            yield as_links(stars(np.hstack(links)))
 
     block_pairs = _block_pairs(placed, sets, block_documents)
-    return to_hubs.union(map_batches(block_pairs, compare, "doc_id bigint, other bigint"))
+    return to_hubs.union(map_batches(block_pairs, compare, LINKS))
 
 
 def _placed(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -129,21 +130,13 @@ class _Block:
         return matrix
 
 
-def _forest(left: _Block, right: _Block, threshold: Fraction) -> np.ndarray:
-    """Two rows of ids: at most one link per document, connecting what the similar pairs connect."""
-    common = np.intersect1d(left.elements, right.elements)
+def _similar_pairs(left: _Block, right: _Block, threshold: Fraction) -> np.ndarray:
+    """Two rows of ids. The sizes of all intersections are one product of incidence matrices."""
+    common = np.intersect1d(distinct(left.elements), distinct(right.elements), assume_unique=True)
     shared = np.zeros((len(left.doc_ids), len(right.doc_ids)), np.int64)
     for start in range(0, len(common), _MATRIX_COLUMNS):
         columns = common[start : start + _MATRIX_COLUMNS]
         shared += (left.incidence(columns) @ right.incidence(columns).T).astype(np.int64)
     similar = is_similar(shared, np.diff(left.offsets)[:, None], np.diff(right.offsets), threshold)
-
-    none = len(left.doc_ids)
-    roots, previous = np.arange(none), None
-    while not np.array_equal(roots, previous):
-        right_roots = np.where(similar, roots[:, None], none).min(axis=0)
-        roots, previous = np.minimum(roots, np.where(similar, right_roots, none).min(axis=1)), roots
-    reached = right_roots < none
-    doc_ids = np.concatenate((left.doc_ids, right.doc_ids[reached]))
-    others = left.doc_ids[np.concatenate((roots, right_roots[reached]))]
-    return np.stack((doc_ids, others))[:, doc_ids != others]
+    rows, columns = similar.nonzero()
+    return np.stack((left.doc_ids[rows], right.doc_ids[columns]))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cardwarden.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from cardwarden.llm.link_groups import LINKS, least_reachable
 from cardwarden.llm.partenum import BAND_COUNT, PartEnum
 from tests.llm.support import ODD_TEXTS, by_id, edited, frame, numbered, prose, words
 
@@ -77,6 +78,15 @@ def test_unrelated_sets_share_no_signature():
     assert len(np.unique(signatures)) == len(signatures)
 
 
+def test_groups_are_whole_when_their_links_are_spread_over_many_stars(spark):
+    chance = random.Random(4)
+    chain, star = chance.sample(range(100), 100), chance.sample(range(100, 200), 100)
+    links = [*zip(chain, chain[1:]), *((doc_id, star[0]) for doc_id in star), (200, 200)]
+    chance.shuffle(links)
+    found = by_id(least_reachable(frame(spark, links, LINKS), links_at_once=16))
+    assert [tuple(row) for row in found] == [(doc_id, doc_id // 100 * 100) for doc_id in range(201)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     text, other = prose(random.Random(1)), prose(random.Random(2))
     rows = [(text, 7, "a"), (text, 3, "b"), (text, 3, "b"), (text, None, "c"), (None, 8, "d")]
