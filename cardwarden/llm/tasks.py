@@ -31,6 +31,7 @@ MEGABYTE = 2**20
 _UNKNOWN_SIZE = 2**62
 # Prose in Parquet is about half its plain size.
 _COMPRESSION = 2
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
@@ -66,8 +67,14 @@ def annotate(
 
 
 def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    supply_package(rows.sparkSession)
+    """``mapInArrow`` for a function that uses this package.
+
+    The JVM and the Python worker each hold several copies of a batch. So a session that hasn't
+    chosen a size for its Arrow batches is given one well below Spark's default.
+    """
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_SIZE, spark.conf.get(_BATCH_SIZE, "8m"))
+    supply_package(spark)
     return rows.mapInArrow(run, schema)
 
 
@@ -83,6 +90,8 @@ def slices(
             end = max(int(fitting), start + 1)
             yield batch[start:end]
             start = end
+        # Arrow would keep what it has freed for itself, where numpy can't use it.
+        pa.default_memory_pool().release_unused()
 
 
 def as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -61,7 +61,9 @@ class Encoder:
         entries, which = self._entries(distinct.dictionary), distinct.indices.to_numpy()
         starts = self._offsets[entries]
         counts = (self._offsets[entries + 1] - starts).take(which)
-        ids = self._ids.take(ranges(starts.take(which), counts))
+        # The places of all ids at once would take many times the memory of the ids.
+        parts = zip(np.array_split(starts.take(which), 16), np.array_split(counts, 16))
+        ids = np.concatenate([self._ids.take(ranges(*part)) for part in parts])
         lengths = sums_within(counts, first_chunks)
         return np.insert(ids, lengths.cumsum(), self._end_id), offsets_of(lengths + 1)
 
@@ -86,18 +88,19 @@ class Encoder:
         return entries
 
     def _remember(self, chunks: pa.Array) -> None:
-        ids, counts = [self._ids], [np.diff(self._offsets)]
+        ids, offsets = [self._ids], [self._offsets]
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
             some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, self.id_type))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
+            counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
+            offsets.append(offsets[-1][-1] + counts.cumsum(dtype=np.int32))
         self._chunks = pa.concat_arrays([self._chunks, chunks])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, self.id_type), np.zeros(1, np.int64)
+        self._ids, self._offsets = np.empty(0, self.id_type), np.zeros(1, np.int32)
 
 
 def _word_ends(texts: Texts) -> np.ndarray:
