@@ -23,7 +23,7 @@ class Bank:
 
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self.read = cache(read)
-        self._hot_keys: dict[str, list[str]] = {}
+        self._hot_keys: dict[str, list[str | None]] = {}
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Bank:
         """The same bank with other rows in some tables."""
@@ -91,7 +91,7 @@ class Bank:
     def join_by(self, key: str, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Look transactions up by 'card_num' or 'terminal', salting the busiest of those."""
 
-        def hot_keys() -> list[str]:
+        def hot_keys() -> list[str | None]:
             if key not in self._hot_keys:
                 keys = {"card_num", "terminal"}.intersection(self.transactions.columns)
                 self._hot_keys = hot_values(self.transactions, sorted(keys))

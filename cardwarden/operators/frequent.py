@@ -36,9 +36,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
-def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str | None]]:
     """Each column's values with a hundredth of the rows or more: 200 at most, from one scan."""
-    found = frequent_values(rows, columns, _HOT_SHARE).collect()
-    return {
-        name: sorted(row.key_value for row in found if row.column_name == name) for name in columns
-    }
+    found = sorted(frequent_values(rows, columns, _HOT_SHARE).collect(), key=str)
+    return {name: [row.key_value for row in found if row.column_name == name] for name in columns}

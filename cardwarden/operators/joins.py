@@ -37,7 +37,7 @@ def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    hot_keys: Callable[[], Sequence[str]],
+    hot_keys: Callable[[], Sequence[str | None]],
     salt_by: str,
     how: str = "inner",
     more_keys: Sequence[str] = (),
@@ -51,7 +51,7 @@ def salted_lookup(
     if not hot:
         return lookup(rows, table, [key, *more_keys], how)
     many = _SALTS_PER_PARTITION * shuffle_partitions(rows)
-    salts = F.when(F.col(key).isin(hot), many).otherwise(1)
+    salts = F.when(F.col(key).isin(hot) | F.isnull(key), many).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [key, *more_keys, "_salt"], how).drop("_salt")

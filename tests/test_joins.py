@@ -91,7 +91,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(shuffling_spark, how):
     rows, values = skewed_rows(shuffling_spark), table(shuffling_spark)
-    salted = salted_lookup(rows, values, "key", lambda: ["0", "950"], "id", how)
+    salted = salted_lookup(rows, values, "key", lambda: ["0", "950", None], "id", how)
     assert rows_of(salted) == rows_of(rows.join(values, "key", how))
 
 
