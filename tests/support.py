@@ -5,7 +5,6 @@ Every name, passport, phone and card number here is made up for the tests.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -177,9 +176,9 @@ def executed_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def recording_scans(spark: SparkSession) -> Iterator[list[str]]:
-    """After the block, the list has the location of every file scan that its queries planned."""
-    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list has the formatted plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def last_execution() -> int:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -187,10 +186,9 @@ def recording_scans(spark: SparkSession) -> Iterator[list[str]]:
         return -1 if executions.isEmpty() else executions.last().executionId()
 
     before = last_execution()
-    yield scans
+    yield plans
     for number in range(before + 1, last_execution() + 1):
-        plan = store.execution(number).get().physicalPlanDescription()
-        scans += re.findall(r"^Location: (.*)", plan, re.MULTILINE)
+        plans.append(store.execution(number).get().physicalPlanDescription())
 
 
 def formatted_plan(result: DataFrame) -> str:

@@ -34,7 +34,7 @@ from tests.support import (
     frame,
     line,
     march,
-    recording_scans,
+    recording_plans,
     rows_of,
     terminal,
     terminal_file,
@@ -67,8 +67,8 @@ def bank(spark, folder, days: dict[int, tuple[str, list[str]]], history=HISTORY)
     return dataset(spark, folder, tables)
 
 
-def of_facts(scans: list[str]) -> list[str]:
-    return [scan for scan in scans if re.search("/fact_transactions[./]", scan)]
+def fact_scans(plans: list[str]) -> list[str]:
+    return re.findall(r"Location: .*/fact_transactions[./].*", "".join(plans))
 
 
 def test_a_later_date_reads_no_more_of_the_facts_than_the_date_before(shuffling_spark, tmp_path):
@@ -81,10 +81,10 @@ def test_a_later_date_reads_no_more_of_the_facts_than_the_date_before(shuffling_
     warehouse = data.new_warehouse()
 
     def scans_of_load(day: int) -> list[str]:
-        with recording_scans(shuffling_spark) as scans:
+        with recording_plans(shuffling_spark) as plans:
             merges = load_day(warehouse, data.feeds(), march(day)).merges
         assert (merges[TRANSACTIONS].inserted, merges[TERMINALS].deleted) == (1, int(day > 2))
-        return of_facts(scans)
+        return fact_scans(plans)
 
     assert scans_of_load(2)
     assert {scan.rpartition("/")[2] for scan in scans_of_load(3)} == {"trans_day=2021-03-02]"}
@@ -158,7 +158,7 @@ def test_rebuilding_all_reports_scans_the_facts_twice_and_keeps_no_copy(shufflin
     draft = bank(shuffling_spark, tmp_path, {}, travelled).new_warehouse().draft()
     scratch = Path(scratch_folder(shuffling_spark, "any").removeprefix("file:")).parent
     before = set(scratch.iterdir())
-    with recording_scans(shuffling_spark) as scans:
+    with recording_plans(shuffling_spark) as plans:
         rebuild_report(draft)
-    assert len(of_facts(scans)) == 2 and set(scratch.iterdir()) == before
+    assert len(fact_scans(plans)) == 2 and set(scratch.iterdir()) == before
     assert draft.read(FRAUD_REPORT).count() == 6

@@ -8,7 +8,7 @@ from cardwarden.fraud.report import report_rows
 from cardwarden.fraud.rules import ACCOUNT
 from cardwarden.plans import analytics, feeds, fraud
 from cardwarden.plans.dataset import Dataset
-from tests.support import formatted_plan, march
+from tests.support import formatted_plan, march, recording_plans
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,7 @@ def test_a_days_file_name_reaches_the_scan_of_landed_lines(data):
 
 def test_a_line_is_split_and_parsed_once_however_it_is_filtered(data):
     plan = formatted_plan(data.waiting_transactions().where("faults = '' AND amt > 0"))
-    assert (plan.count("split(line_text"), plan.count("RLIKE(")) == (1, 2)
+    assert (plan.count("split(raw_text"), plan.count("RLIKE(")) == (1, 2)
     assert "Exchange" not in plan
 
 
@@ -59,7 +59,9 @@ def test_a_line_is_split_and_parsed_once_however_it_is_filtered(data):
     ],
 )
 def test_no_window_gathers_all_of_a_client_or_card(data, job):
-    plan = formatted_plan(job(data.spark, data.folder))
+    with recording_plans(data.spark) as plans:
+        result = job(data.spark, data.folder)
+    plan = "".join(plans) + formatted_plan(result)
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all(re.search(r"\b_(slot|day)#\d+L?,", window) for window in windows)
     assert not re.search(r"hashpartitioning\((client_id|card_num)#\d+, \d+\)", plan)
