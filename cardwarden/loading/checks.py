@@ -105,6 +105,7 @@ def broken_references(
     """Every reference that would dangle once the batches are merged, whatever else is wrong.
 
     A faulty row still counts as a parent. A ``resent`` fact that will be ignored isn't checked.
+    Nor are the stored rows of a dimension whose delivery has a gap, as any of them might leave.
     """
     batch_of = {batch.table: batch for batch in batches}
     for table in dict.fromkeys([*BANK_TABLES, *batch_of]):
@@ -112,8 +113,9 @@ def broken_references(
         for field in table.foreign_keys:
             parent = field.parent
             parents = _keys_left(version, parent, batch_of.get(parent)).toDF(field.name)
-            lacking = _needed_but_missing(version, table, batch, parents).toDF("key_value")
-            yield _violations(lacking, parent, "foreign_key", parent.key)
+            if not (batch and batch.gap and table.is_dimension):
+                lacking = _needed_but_missing(version, table, batch, parents).toDF("key_value")
+                yield _violations(lacking, parent, "foreign_key", parent.key)
             if batch and batch.size:
                 rows = batch.rows
                 if not _overwrites(batch):

@@ -80,7 +80,8 @@ FAULTS = {
     ("dim_clients", "foreign_key", "client_id"): {SOURCE_ACCOUNTS: SOUND[ACCOUNTS]},
     ("fact_passport_blacklist", "no_file", "*"): {SHEET_ROWS: SNAPSHOT},
     ("dim_terminals", "foreign_key", "terminal_id"): {
-        SHEET_ROWS: terminal_file(2, terminal("B")) + LISTING
+        SHEET_ROWS: terminal_file(2, terminal("B")) + LISTING,
+        TRANSACTION_LINES: transaction_file(2, line("new", "03-02", at_terminal="B")),
     },
     ("fact_transactions", "foreign_key", "card_num"): {
         TRANSACTION_LINES: transaction_file(2, line("new", "03-02", "k2"))
@@ -127,7 +128,8 @@ def test_one_fault_refuses_all_six_feeds(spark, tmp_path, violation):
     after = warehouse.current()
     assert all(after.location(table) == before.location(table) for table in BANK_TABLES)
     assert after.marks == before.marks
-    assert rows_of(after.read(VIOLATIONS), "table_name", "check_name", "column_name") == [violation]
+    listed = rows_of(after.read(VIOLATIONS), "table_name", "check_name", "column_name")
+    assert listed == [violation] * (2 if "unique_key" in violation else 1)
 
 
 def test_a_trial_load_counts_the_violations(spark, tmp_path):
