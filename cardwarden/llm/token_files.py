@@ -19,7 +19,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -188,9 +188,9 @@ def _documents(batches: Iterable[pa.RecordBatch], start: int) -> Iterator[pa.Rec
         unfinished, start = ids[offsets[-1] :], start + offsets[-1]
 
 
-def _located(location: str) -> tuple[pa.fs.FileSystem, str]:
+def _located(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a location as Spark would write it."""
     parts = urlsplit(location)
     if parts.scheme in ("", "file"):
-        return pa.fs.LocalFileSystem(), parts.path
-    return pa.fs.FileSystem.from_uri(location)
+        return fs.LocalFileSystem(), parts.path
+    return fs.FileSystem.from_uri(location)
