@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join on word shingles."""
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join on word shingles."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from cardwarden.llm.arrays import distinct, offsets_of, owners_of, ranges
 from cardwarden.llm.link_groups import least_reachable
 from cardwarden.llm.partenum import BAND_COUNT, PartEnum
 from cardwarden.llm.repeats import repeated_hashes
-from cardwarden.llm.set_links import is_similar, spanning_links
+from cardwarden.llm.set_links import all_links, is_similar, spanning_links
 from cardwarden.llm.tasks import MEGABYTE, Columns, annotate, column, releasing_shuffles
 from cardwarden.llm.words import NOT_SPACE, Texts, sequence_hashes
 from cardwarden.operators.joins import lookup
@@ -24,6 +24,7 @@ from cardwarden.storage.scratch import materialize, result_only
 
 # This much text yields about a million signatures.
 _TEXT_PER_SIGNATURE_RANGE = 10 * MEGABYTE
+_SUMMARY = "size bigint, digest binary"
 
 
 def jaccard_components(
@@ -50,27 +51,52 @@ def jaccard_components(
     component; if their texts differ, one of them, always the same, stands for the id. Long
     texts are read whole, other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    spark, ratio = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
+    spark, ratio = docs.sparkSession, _as_ratio(threshold)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
 
     def join() -> DataFrame:
-        rows = materialize(_shingled(docs, shingle_words, "size bigint, digest binary"))
+        rows = materialize(_shingled(docs, shingle_words, _SUMMARY))
         copies = materialize(_with_representatives(rows))
-        originals = copies.where("doc_id = representative").select("doc_id", "size", "digest")
-        buckets = result_only(
-            spark, lambda: _signature_buckets(docs, originals, shingle_words, PartEnum(ratio))
-        )
-        candidates = materialize(originals.join(buckets, "doc_id", "left_semi"))
-        sets = materialize(_sets_of(candidates, docs, shingle_words))
-        buckets = materialize(_with_crowds_split(buckets, sets, ratio, crowded_bucket))
+        buckets, sets = _candidates(docs, copies, shingle_words, ratio, crowded_bucket)
         return _labelled(rows, copies, spanning_links(buckets, sets, ratio, block_documents))
 
     with releasing_shuffles(spark):
         return result_only(spark, join)
 
 
+def jaccard_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    crowded_bucket: int = 64,
+    block_documents: int = 512,
+) -> DataFrame:
+    """The links behind ``jaccard_components``, each from a ``doc_id`` to a lesser ``other``.
+
+    Documents with equal sets are a class, which its least id represents. Each further member
+    links to that id alone, with a ``similarity`` of 1. Between representatives every link is
+    listed, with a lower one. ``n_shared`` counts the shingles that both ends have.
+
+    Many different texts that are all alike have quadratically many links. Where the groups are
+    enough, ``jaccard_components`` doesn't pay for those. Odd rows are treated as they are
+    there: a null id or a text without words has no link, and one text stands for a repeated id.
+    """
+    spark, ratio = docs.sparkSession, _as_ratio(threshold)
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+
+    def join() -> DataFrame:
+        rows = materialize(_shingled(docs, shingle_words, _SUMMARY))
+        copies = materialize(_with_representatives(rows))
+        buckets, sets = _candidates(docs, copies, shingle_words, ratio, crowded_bucket)
+        members = copies.where("doc_id <> representative").selectExpr(
+            "doc_id", "representative AS other", "size AS n_shared", "1D AS similarity"
+        )
+        return members.unionByName(all_links(buckets, sets, ratio, block_documents))
+
+    with releasing_shuffles(spark):
+        return result_only(spark, join)
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that have the least id of their group in ``jaccard_components``.
 
@@ -101,6 +127,12 @@ def shingle_sets(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
         yield distinct(shingles[start:end])
 
 
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _shingled(docs: DataFrame, shingle_words: int, schema: str) -> DataFrame:
     """Each row's ``doc_id`` with the chosen ones of its ``size``, ``digest`` and ``elements``."""
 
@@ -126,6 +158,18 @@ def _with_representatives(rows: DataFrame) -> DataFrame:
     return lookup(ids, ids.groupBy("digest").agg(F.min("doc_id").alias("representative")), "digest")
 
 
+def _candidates(
+    docs: DataFrame, copies: DataFrame, shingle_words: int, ratio: Fraction, crowded_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """Buckets such that any two similar representatives share one, and their members' sets."""
+    originals = copies.where("doc_id = representative").select("doc_id", "size", "digest")
+    spark, scheme = docs.sparkSession, PartEnum(ratio)
+    buckets = result_only(spark, lambda: _signature_buckets(docs, originals, shingle_words, scheme))
+    candidates = materialize(originals.join(buckets, "doc_id", "left_semi"))
+    sets = materialize(_sets_of(candidates, docs, shingle_words))
+    return materialize(_with_crowds_split(buckets, sets, ratio, crowded_bucket)), sets
+
+
 def _signature_buckets(
     docs: DataFrame, originals: DataFrame, shingle_words: int, scheme: PartEnum
 ) -> DataFrame:

@@ -4,7 +4,8 @@ A bucket may hold a third of all documents, so its members are never paired up.
 is compared with one *hub*, the most typical member of its buckets. That sorts the documents
 into *cohorts*: those linked to a hub, and those that tried it in vain. Links inside a linked
 cohort would connect nothing new. Whatever else shares a bucket is compared block by block,
-and only a spanning forest of the links leaves the task.
+and only a spanning forest of the links leaves the task. Where every link is asked for, all
+cohorts are compared in blocks.
 """
 
 from __future__ import annotations
@@ -56,6 +57,26 @@ def spanning_links(
     return to_hubs.union(map_batches(block_pairs, compare, LINKS))
 
 
+def all_links(
+    buckets: DataFrame, sets: DataFrame, threshold: Fraction, block_documents: int
+) -> DataFrame:
+    """Like ``spanning_links``, but every link, once, with ``n_shared`` and ``similarity``.
+
+    A link leads from the greater id to the lesser. Each document lies in one block, and two
+    blocks meet at most once, so a pair isn't repeated however many buckets it shares.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["members"], batch["other_members"]):
+                yield _measured_pairs(_Block.of(left), _Block.of(right), threshold)
+
+    unsettled = F.col("cohort").withField("linked", F.lit(False))
+    placed = materialize(_placed(buckets, sets, threshold).withColumn("cohort", unsettled))
+    schema = f"{LINKS}, n_shared bigint, similarity double"
+    return map_batches(_block_pairs(placed, sets, block_documents), compare, schema)
+
+
 def _placed(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each document that shares a bucket, with its ``size``, ``buckets`` and ``cohort``."""
     leaders = buckets.groupBy("bucket").agg(
@@ -121,6 +142,10 @@ class _Block:
         elements, offsets = unpack_lists(sets)
         return cls(doc_ids.to_numpy(), elements.to_numpy(), offsets)
 
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
     def incidence(self, columns: np.ndarray) -> np.ndarray:
         """A matrix of which set holds which of the sorted elements ``columns``."""
         places = np.minimum(columns.searchsorted(self.elements), len(columns) - 1)
@@ -130,13 +155,36 @@ class _Block:
         return matrix
 
 
-def _similar_pairs(left: _Block, right: _Block, threshold: Fraction) -> np.ndarray:
-    """Two rows of ids. The sizes of all intersections are one product of incidence matrices."""
+def _intersection_sizes(left: _Block, right: _Block) -> np.ndarray:
+    """How much each set of one block shares with each of another: a product of incidences."""
     common = np.intersect1d(distinct(left.elements), distinct(right.elements), assume_unique=True)
     shared = np.zeros((len(left.doc_ids), len(right.doc_ids)), np.int64)
     for start in range(0, len(common), _MATRIX_COLUMNS):
         columns = common[start : start + _MATRIX_COLUMNS]
         shared += (left.incidence(columns) @ right.incidence(columns).T).astype(np.int64)
-    similar = is_similar(shared, np.diff(left.offsets)[:, None], np.diff(right.offsets), threshold)
-    rows, columns = similar.nonzero()
+    return shared
+
+
+def _similar_pairs(left: _Block, right: _Block, threshold: Fraction) -> np.ndarray:
+    """Two rows of ids."""
+    shared = _intersection_sizes(left, right)
+    rows, columns = is_similar(shared, left.sizes[:, None], right.sizes, threshold).nonzero()
     return np.stack((left.doc_ids[rows], right.doc_ids[columns]))
+
+
+def _measured_pairs(left: _Block, right: _Block, threshold: Fraction) -> pa.RecordBatch:
+    shared = _intersection_sizes(left, right)
+    similar = is_similar(shared, left.sizes[:, None], right.sizes, threshold)
+    # A block that meets itself has each pair twice, and each document with itself.
+    if left.doc_ids.min() == right.doc_ids.min():
+        similar &= left.doc_ids[:, None] > right.doc_ids
+    rows, columns = similar.nonzero()
+    ends, n_shared = np.stack((left.doc_ids[rows], right.doc_ids[columns])), shared[rows, columns]
+    return pa.record_batch(
+        {
+            "doc_id": ends.max(axis=0),
+            "other": ends.min(axis=0),
+            "n_shared": n_shared,
+            "similarity": n_shared / (left.sizes[rows] + right.sizes[columns] - n_shared),
+        }
+    )

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cardwarden.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from cardwarden.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from cardwarden.llm.link_groups import LINKS, least_reachable
 from cardwarden.llm.partenum import BAND_COUNT, PartEnum
 from tests.llm.support import ODD_TEXTS, by_id, edited, frame, numbered, prose, words
@@ -27,6 +27,18 @@ def brute_force(texts):
     return [(doc_id, len(own), labels[doc_id]) for doc_id, own in enumerate(sets)]
 
 
+def brute_force_links(texts):
+    representatives, links = {}, []
+    for doc_id, own in enumerate(map(shingles, texts)):
+        if own and (first := representatives.setdefault(frozenset(own), doc_id)) != doc_id:
+            links.append((doc_id, first, len(own), 1.0))
+    for (a, lesser), (b, greater) in combinations(representatives.items(), 2):
+        shared = len(a & b)
+        if 100 * shared >= 80 * (united := len(a) + len(b) - shared):
+            links.append((greater, lesser, shared, shared / united))
+    return sorted(links)
+
+
 def hard_corpus():
     """Clouds around the threshold, a chain, boilerplate, and pairs exactly at the threshold."""
     chance, texts = random.Random(5), [*ODD_TEXTS, *ODD_TEXTS, "A b  C", "a B\nc", "É", "é"]
@@ -56,6 +68,13 @@ def test_components_equal_brute_force(spark, options):
     assert [tuple(row) for row in found] == brute_force(texts)
 
 
+def test_links_equal_brute_force(spark):
+    texts = hard_corpus()
+    rows = [*enumerate(texts), *enumerate(texts[:20]), *((None, text) for text in texts[:20])]
+    found = jaccard_links(frame(spark, rows), crowded_bucket=16, block_documents=8)
+    assert sorted(map(tuple, found.collect())) == brute_force_links(texts)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 @pytest.mark.parametrize("domain", [2**64, 2**58], ids=["uniform", "crowded"])
 def test_sets_at_the_threshold_share_the_promised_signatures(threshold, domain):
@@ -98,5 +117,6 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert jaccard_components(numbered(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [jaccard_components, jaccard_links])
+def test_no_rows_give_no_rows(spark, join):
+    assert join(numbered(spark, [])).collect() == []
