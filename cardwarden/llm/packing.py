@@ -104,7 +104,9 @@ def pack_documents(
 
     pieces = annotate(docs, cut, f"{_PIECE}, ids binary", (), ["text", "doc_id"], 4 * MEGABYTE)
     turn = F.least("length", capacity - F.col("length"))
-    dealt = pieces.repartition(packers or portions(docs, _TEXT_PER_PACKER), "doc_id", "piece")
+    packers = packers or portions(docs, _TEXT_PER_PACKER)
+    # The tokens are hashed too, or all documents without an id would meet in one packer.
+    dealt = pieces.repartition(packers, "doc_id", "piece", "ids")
     fed = dealt.sortWithinPartitions(turn.desc(), F.desc("length"), "doc_id", "start", "ids")
     return map_batches(fed, place, f"{_PIECE}, token_ids binary, sequence_id bigint, offset bigint")
 

@@ -31,6 +31,8 @@ from cardwarden.storage.files import Folder
 
 _MANIFEST = "file string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 _TEXT_PER_SHARD = 256 * MEGABYTE
+# The bounds between shards are sampled, so they hold only this much of a text.
+_BOUND_CHARACTERS = 64
 
 
 def write_token_files(
@@ -48,8 +50,8 @@ def write_token_files(
     under a name of their own and then rename, so a lost or repeated task does no harm.
 
     A null or empty text gives the end id alone, and a long one spans as many sequences as it
-    needs. Null ids come first. Rows with the same id are all written, ordered by their text.
-    Other columns are ignored, and no rows give an empty manifest.
+    needs. Null ids come first. Rows with the same id are all written, ordered by their text, and
+    may fill several shards. Other columns are ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
     if Folder(spark, folder).names("*"):
@@ -69,7 +71,8 @@ def write_token_files(
         busy_cores = min(portions(docs, 2 * MEGABYTE), spark.sparkContext.defaultParallelism)
         shards = max(portions(docs, _TEXT_PER_SHARD), busy_cores)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    dealt = rows.repartitionByRange(shards, "doc_id", F.substring("text", 1, _BOUND_CHARACTERS))
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     # This window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     with releasing_shuffles(spark):
@@ -102,7 +105,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class MappedShard:
-    """Random access to the sequences of a local shard. Their ids are never copied."""
+    """Random access to the sequences of a local shard, which is mapped into memory, not read."""
 
     def __init__(self, path: str | Path) -> None:
         self._batches = list(pa.ipc.open_stream(pa.memory_map(str(path))))
@@ -111,10 +114,15 @@ class MappedShard:
         return (len(self._batches) - 1) * len(self._batches[0]) + len(self._batches[-1])
 
     def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """A sequence's ids, as a view of the file, and its mask."""
+        """A sequence's ids, as a view of the file, and its mask, unpacked to a byte per token."""
+        ids, mask = self.views(number)
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+    def views(self, number: int) -> tuple[pa.Array, pa.BooleanArray]:
+        """A sequence's ids and its mask of a bit per token, both without any copy."""
         batch, row = divmod(range(len(self))[number], len(self._batches[0]))
         ids, mask = (self._batches[batch][name][row] for name in ("input_ids", "attention_mask"))
-        return ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
+        return ids.values, mask.values
 
 
 def _sequence_batches(

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwarden.llm import tokenizing
@@ -105,6 +106,37 @@ def test_token_files_give_back_what_was_written(spark, pair, tmp_path):
         write_token_files(docs, str(tmp_path), pair.encoder)
 
 
+def test_ids_and_masks_are_read_without_a_copy(spark, pair, tmp_path):
+    text = prose(random.Random(11), 40)
+    [entry] = write_token_files(numbered(spark, [text]), str(tmp_path), pair.encoder, 13).collect()
+    allocated = pa.total_allocated_bytes()
+    shard = MappedShard(tmp_path / entry.file)
+    views = [shard.views(number) for number in range(len(shard))]
+    assert pa.total_allocated_bytes() <= allocated
+    assert not any(part.buffers()[1].is_mutable for view in views for part in view)
+    unmasked = [token for ids, mask in views for token in ids.filter(mask).to_pylist()]
+    assert unmasked == pair.expected(text)
+
+
+def without_ids(spark):
+    chance = random.Random(12)
+    return frame(spark, [(None, prose(chance, 2)) for _ in range(600)])
+
+
+def test_documents_without_ids_fill_all_shards(spark, pair, tmp_path):
+    docs = without_ids(spark)
+    manifest = write_token_files(docs, str(tmp_path), pair.encoder, shards=4)
+    assert max(entry.n_documents for entry in manifest.collect()) < 250
+    found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    texts = sorted(row.text for row in docs.collect())
+    assert [ids_of(row) for row in found] == [pair.expected(text) for text in texts]
+
+
+def test_documents_without_ids_reach_all_packers(spark, pair):
+    pieces = pack_documents(without_ids(spark), pair.encoder, packers=4)
+    assert max(count for _, count in pieces.groupBy(F.spark_partition_id()).count().collect()) < 250
+
+
 def test_no_rows_give_no_files_and_no_pieces(spark, pair, tmp_path):
     assert write_token_files(numbered(spark, []), str(tmp_path), pair.encoder).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
