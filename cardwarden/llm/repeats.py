@@ -12,14 +12,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.llm.tasks import map_batches, portions, slices, spread
 from cardwarden.llm.words import Texts
 
 # The distinct hashes of each text, and the numbers of the texts they come from.
 Hasher = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+# Which of some ids belong to documents that are worth hashing.
+Screen = Callable[[np.ndarray], np.ndarray]
 
 _SORTED_AT_ONCE = 2**20
+_SCREEN_BITS_PER_ID, _MOST_SCREEN_BITS = 16, 2**27
 
 
 def repeated_hashes(docs: DataFrame, hasher: Hasher, text_bytes_per_range: int) -> DataFrame:
@@ -29,15 +33,56 @@ def repeated_hashes(docs: DataFrame, hasher: Hasher, text_bytes_per_range: int)
     hash is in a third of all documents: only its first two occurrences in a sorted run go to
     its range. The others are evidently repeats, and are dealt evenly over all ranges.
     """
+    return _exchanged(docs, hasher, text_bytes_per_range, _blocks, _repeats_in)
+
+
+def later_hashes(
+    docs: DataFrame, hasher: Hasher, text_bytes_per_range: int, screen: Screen | None = None
+) -> DataFrame:
+    """Every ``doc_id`` and ``hash`` of which a row with a lesser id has the hash too.
+
+    Tasks are bounded as in ``repeated_hashes``: of a sorted run, only a hash's least id goes to
+    its range. A pair may come more than once if ids repeat. Rows that fail ``screen`` are skipped.
+    """
+    return _exchanged(docs, hasher, text_bytes_per_range, _least_id_blocks, _later_in, screen)
+
+
+def id_screen(ids: DataFrame) -> Screen:
+    """A bitmap of bounded size, which every ``doc_id`` of a table passes, and some others too."""
+    size = min(_SCREEN_BITS_PER_ID * ids.count(), _MOST_SCREEN_BITS) + 1
+    places = ids.select(F.pmod("doc_id", F.lit(size)).alias("place"))
+    cells = places.groupBy(F.expr("place DIV 64").alias("cell"))
+    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")).toArrow()
+    bitmap = np.zeros(size // 64 + 1, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    def passes(doc_ids: np.ndarray) -> np.ndarray:
+        cell, bit = np.divmod(doc_ids % size, 64)
+        return (shared.value[cell] >> bit) & 1 == 1
+
+    return passes
+
+
+def _exchanged(
+    docs: DataFrame,
+    hasher: Hasher,
+    text_bytes_per_range: int,
+    pack: Callable,
+    find: Callable,
+    screen: Screen | None = None,
+) -> DataFrame:
     range_count = portions(docs, text_bytes_per_range)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if screen:
+            batches = (batch.filter(screen(batch["doc_id"].to_numpy())) for batch in batches)
         for hashes, doc_ids in _gathered(batches, hasher):
-            yield _blocks(hashes, doc_ids, range_count)
+            yield pack(hashes, doc_ids, range_count)
 
     named = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     blocks = map_batches(spread(named), send, "hash_range int, unsure binary, evident binary")
-    return blocks.groupBy("hash_range").applyInArrow(_repeats_in, "doc_id bigint, hash bigint")
+    return blocks.groupBy("hash_range").applyInArrow(find, "doc_id bigint, hash bigint")
 
 
 def _gathered(
@@ -60,7 +105,35 @@ def _blocks(hashes: np.ndarray, doc_ids: np.ndarray, range_count: int) -> pa.Rec
     hashes, doc_ids = hashes[order], doc_ids[order]
     later = np.zeros(len(hashes), bool)
     later[2:] = hashes[2:] == hashes[:-2]
-    unsure, evident = np.flatnonzero(~later), np.flatnonzero(later)
+    return _dealt(hashes, doc_ids, np.flatnonzero(~later), np.flatnonzero(later), range_count)
+
+
+def _least_id_blocks(hashes: np.ndarray, doc_ids: np.ndarray, range_count: int) -> pa.RecordBatch:
+    hashes, doc_ids, later = _sorted_with_later(hashes, doc_ids)
+    least = np.flatnonzero(~later)
+    least = least[np.unique(hashes[least], return_index=True)[1]]
+    return _dealt(hashes, doc_ids, least, np.flatnonzero(later), range_count)
+
+
+def _sorted_with_later(
+    hashes: np.ndarray, doc_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and ids in the order of the hashes, and whether a lesser id has the same hash."""
+    order = np.argsort(hashes)
+    hashes, doc_ids = hashes[order], doc_ids[order].view(np.int64)
+    opens = np.ones(len(hashes), bool)
+    opens[1:] = hashes[1:] != hashes[:-1]
+    least = np.minimum.reduceat(doc_ids, np.flatnonzero(opens))
+    return hashes, doc_ids, doc_ids > least[opens.cumsum() - 1]
+
+
+def _dealt(
+    hashes: np.ndarray,
+    doc_ids: np.ndarray,
+    unsure: np.ndarray,
+    evident: np.ndarray,
+    range_count: int,
+) -> pa.RecordBatch:
     homes = ((hashes[unsure] >> 32) * range_count) >> 32
     bounds = np.searchsorted(homes, np.arange(range_count + 1, dtype=np.uint64))
     blocks = [
@@ -81,11 +154,20 @@ def _repeats_in(blocks: pa.Table) -> pa.Table:
     repeated[1:] = ordered[1:] == ordered[:-1]
     repeated[:-1] |= repeated[1:]
     found = order[repeated]
+    return _with_evident(hashes[found], doc_ids[found], blocks)
+
+
+def _later_in(blocks: pa.Table) -> pa.Table:
+    hashes, doc_ids, later = _sorted_with_later(*_unpacked(blocks["unsure"]))
+    return _with_evident(hashes[later], doc_ids[later].view(np.uint64), blocks)
+
+
+def _with_evident(hashes: np.ndarray, doc_ids: np.ndarray, blocks: pa.Table) -> pa.Table:
     evident_hashes, evident_ids = _unpacked(blocks["evident"])
     return pa.table(
         {
-            "doc_id": np.concatenate((doc_ids[found], evident_ids)).view(np.int64),
-            "hash": np.concatenate((hashes[found], evident_hashes)).view(np.int64),
+            "doc_id": np.concatenate((doc_ids, evident_ids)).view(np.int64),
+            "hash": np.concatenate((hashes, evident_hashes)).view(np.int64),
         }
     )
 

@@ -1,4 +1,4 @@
-"""Removing repeated passages: runs of sentences that an earlier place in the corpus has too."""
+"""Removing repeated passages: runs of sentences or words that occurred earlier in the corpus."""
 
 from __future__ import annotations
 
@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import covered, owners_of, runs, salted, sums_within, unpack_lists
-from cardwarden.llm.repeats import repeated_hashes
+from cardwarden.llm.repeats import id_screen, later_hashes, repeated_hashes
 from cardwarden.llm.tasks import MEGABYTE, Columns, annotate, releasing_shuffles
-from cardwarden.llm.words import NOT_SPACE, SPANS, Texts, byte_class, sequence_hashes
+from cardwarden.llm.words import NOT_SPACE, SPANS, Texts, Words, byte_class, sequence_hashes
 from cardwarden.operators.joins import lookup
 from cardwarden.storage.scratch import materialize, result_only
 
 _STOPS = np.frombuffer(byte_class(rb"[.!?]"), bool)
 _CLOSERS = np.frombuffer(byte_class(rb"""["')\]]"""), bool)
-# This much text yields about a million spans.
+# This much text yields about a million spans, and fewer seeds.
 _TEXT_PER_SPAN_RANGE = 48 * MEGABYTE
+# And this much about a million windows, as every word starts one.
+_TEXT_PER_WINDOW_RANGE = 8 * MEGABYTE
 _RESULT = f"text string, n_sentences bigint, n_removed_sentences bigint, removed_spans {SPANS}"
 
 
@@ -31,41 +33,55 @@ class SpanLength:
     """A span has several ``sentences``, but its words decide where those are very short or long.
 
     It takes more sentences until it has ``least_words``, since short ones repeat by chance,
-    and no further sentence once it has ``enough_words``.
+    and no further sentence once it has ``enough_words``. A window is any ``window_words``
+    consecutive words, wherever their sentences start and end.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 30
+    window_words: int = 51
 
 
 def remove_repeated_spans(
     docs: DataFrame, length: SpanLength = SpanLength(), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's ``text`` without the sentences that lie in a span which occurred before.
+    """Each row's ``text`` without the words that lie in a span or window which occurred before.
 
     A sentence ends at a line break, or at a word that ends in ``.``, ``!`` or ``?`` and perhaps
-    a closing quote or bracket. Every sentence starts one span and ends one, so a repeated
-    passage is covered up to both of its ends. Spans are compared by a 64-bit hash of their
-    words, whatever the white space and the case of A to Z. The first occurrence is the one with
-    the least ``doc_id``, and the earliest in that document.
-
-    The result has the columns ``keep``, ``text``, ``n_sentences``, ``n_removed_sentences`` and
-    ``removed_spans``, which replace kept columns of those names. A null text stays null, an
-    empty one empty, and a long one is read whole. Rows with the same id take nothing from each
-    other, and a row with a null id is compared only with itself. No rows give no rows.
+    a closing quote or bracket. Every sentence starts one span and ends one, and every word starts
+    a window. So a repeated passage as long as a window goes from its first word to its last, and
+    a shorter one loses its whole spans. Both are compared by a 64-bit hash of their words,
+    whatever the white space and the case of A to Z. The first occurrence is the one with the
+    least ``doc_id``, and the earliest in that document.
+
+    The result has the columns ``keep``, ``text``, ``n_sentences``, ``n_removed_sentences`` (those
+    of which no word is left) and ``removed_spans``, which replace kept columns of those names.
+    A null text stays null, an empty one empty, and a long one is read whole. Rows with the same
+    id take nothing from each other, and a row with a null id is compared only with itself. No
+    rows give no rows.
     """
     spark, lost = docs.sparkSession, f"lost_{uuid4().hex}"
 
     def distinct_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         spans = _Spans(texts, length)
-        return spans.hashes[spans.first_in_text], spans.rows[spans.first_in_text]
+        return _distinct_in_text(spans.hashes, spans.rows)
+
+    def distinct_seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        windows = _Windows(texts.lowered().words(NOT_SPACE), length.window_words)
+        return _distinct_in_text(*windows.seeds())
+
+    def distinct_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        windows = _Windows(texts.lowered().words(NOT_SPACE), length.window_words)
+        return _distinct_in_text(windows.hashes(), windows.rows)
 
     def find_losses() -> DataFrame:
-        repeats = materialize(repeated_hashes(docs, distinct_spans, _TEXT_PER_SPAN_RANGE))
-        firsts = repeats.groupBy("hash").agg(F.min("doc_id").alias("first_id"))
-        later = lookup(repeats, firsts, "hash").where("doc_id > first_id")
-        return later.groupBy("doc_id").agg(F.collect_set("hash").alias(lost))
+        # Documents that share a window share its seed, so the others needn't send their windows.
+        seeds = repeated_hashes(docs, distinct_seeds, _TEXT_PER_SPAN_RANGE)
+        sharing = id_screen(materialize(seeds.select("doc_id").distinct()))
+        spans = materialize(later_hashes(docs, distinct_spans, _TEXT_PER_SPAN_RANGE))
+        windows = materialize(later_hashes(docs, distinct_windows, _TEXT_PER_WINDOW_RANGE, sharing))
+        return spans.union(windows).groupBy("doc_id").agg(F.collect_set("hash").alias(lost))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         return _Spans(Texts.of(batch["text"]), length).cut(batch[lost], batch["text"].is_valid())
@@ -75,11 +91,52 @@ def remove_repeated_spans(
     return annotate(docs.join(losses, "doc_id", "left"), cut, _RESULT, keep, reads=["text", lost])
 
 
+def _first_in_text(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(hashes), bool)
+    first[np.unique(salted(hashes, rows), return_index=True)[1]] = True
+    return first
+
+
+def _distinct_in_text(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first = _first_in_text(hashes, rows)
+    return hashes[first], rows[first]
+
+
+class _Windows:
+    """Every run of ``width`` words within one text: its first word and the number of the text."""
+
+    def __init__(self, words: Words, width: int) -> None:
+        self.words, self.width = words, width
+        rows = owners_of(words.offsets)
+        self.starts = np.flatnonzero(np.arange(len(words)) + width <= words.offsets[rows + 1])
+        self.rows = rows[self.starts]
+
+    def hashes(self) -> np.ndarray:
+        return sequence_hashes(self.words.hashes(), self.starts, self.starts + self.width)
+
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The least hash of the half-length runs in each window, and the text that it is in.
+
+        Equal windows have equal seeds. So do most neighbours, for which the seed is given once.
+        """
+        half = (self.width + 1) // 2
+        starts = np.arange(len(self.words) - half + 1)
+        least = sequence_hashes(self.words.hashes(), starts, starts + half)
+        compared, choices = 1, self.width - half + 1
+        while compared < choices:
+            step = min(compared, choices - compared)
+            least, compared = np.minimum(least[:-step], least[step:]), compared + step
+        seeds, new = least[self.starts], np.ones(len(self.starts), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (self.rows[1:] != self.rows[:-1])
+        return seeds[new], self.rows[new]
+
+
 class _Spans:
     """The sentences and spans of some texts. Sentences are numbered through all the texts."""
 
     def __init__(self, texts: Texts, length: SpanLength) -> None:
         self.texts, self.words = texts, texts.lowered().words(NOT_SPACE)
+        self.window_words = length.window_words
         words, data = self.words, texts.data
         self.opens_line = np.zeros(len(words) + 1, bool)
         self.opens_line[words.starts.searchsorted(np.flatnonzero(data == ord("\n")))] = True
@@ -94,8 +151,6 @@ class _Spans:
         self.hashes = sequence_hashes(
             words.hashes(), self.first_words[self.starts], self.first_words[self.ends]
         )
-        self.first_in_text = np.zeros(len(self.hashes), bool)
-        self.first_in_text[np.unique(salted(self.hashes, self.rows), return_index=True)[1]] = True
 
     def _shortest_runs(self, length: SpanLength) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and text of the shortest span from, and up to, each sentence border."""
@@ -113,24 +168,33 @@ class _Spans:
         return starts[inside], ends[inside], rows[inside]
 
     def cut(self, lost: pa.Array, present: pa.Array) -> Columns:
-        """Remove the spans that repeat within their text, or whose hash it has ``lost``."""
-        hashes, offsets = unpack_lists(lost)
-        lost_keys = salted(hashes.to_numpy().view(np.uint64), owners_of(offsets))
-        repeated = ~self.first_in_text | np.isin(salted(self.hashes, self.rows), lost_keys)
-        removed = covered(self.starts[repeated], self.ends[repeated], self.offsets[-1])
-        starts, ends = self._byte_ranges(*runs(removed, self.offsets))
+        """Remove the spans and windows that repeat within their text, or that it has ``lost``."""
+        lost_hashes, offsets = unpack_lists(lost)
+        lost_keys = salted(lost_hashes.to_numpy().view(np.uint64), owners_of(offsets))
+
+        def repeated(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            is_lost = pc.is_in(pa.array(salted(hashes, rows)), pa.array(lost_keys))
+            return ~_first_in_text(hashes, rows) | is_lost.to_numpy(zero_copy_only=False)
+
+        words, places, spans = self.words, self.first_words, repeated(self.hashes, self.rows)
+        removed = covered(places[self.starts[spans]], places[self.ends[spans]], len(words))
+        windows = _Windows(words, self.window_words)
+        firsts = windows.starts[repeated(windows.hashes(), windows.rows)]
+        removed |= covered(firsts, firsts + windows.width, len(words))
+        starts, ends = self._byte_ranges(*runs(removed, words.offsets))
         return {
             "text": pc.if_else(present, self.texts.without(starts, ends).strings(), None),
             "n_sentences": np.diff(self.offsets),
-            "n_removed_sentences": sums_within(removed, self.offsets),
+            "n_removed_sentences": sums_within(sums_within(~removed, places) == 0, self.offsets),
             "removed_spans": self.texts.spans(starts, ends),
         }
 
-    def _byte_ranges(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Runs of sentences with the white space on one side, such that a line break stays."""
-        words, rows = self.words, owners_of(self.offsets)[starts]
-        first, following = self.first_words[starts], self.first_words[ends]
-        gap_before = self.opens_line[following] & (starts > self.offsets[rows])
+    def _byte_ranges(
+        self, first: np.ndarray, following: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of words with the white space on one side, such that a line break stays."""
+        words, rows = self.words, self.words.offsets.searchsorted(first, "right") - 1
+        gap_before = self.opens_line[following] & (first > words.offsets[rows])
         next_starts = np.append(words.starts, len(words.raw))[following]
         next_starts = np.minimum(next_starts, self.texts.offsets[rows + 1])
         return (

@@ -1,8 +1,9 @@
 import random
 import re
+from itertools import accumulate, pairwise
 
 from cardwarden.llm.sentence_spans import SpanLength, remove_repeated_spans
-from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose, sentences
+from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose, sentences, words
 
 SHORT = SpanLength(sentences=2, least_words=4, enough_words=6)
 
@@ -33,16 +34,20 @@ def spans(parts, length):
 
 
 def brute_force(texts, length):
-    """The sentences that each text keeps."""
+    """What each text keeps of its sentences."""
     seen, kept = set(), []
     for text in texts:
         parts, removed = split_sentences(text), set()
-        for start, end in spans(parts, length):
-            key = b" ".join(word for part in parts[start:end] for word in part).lower()
+        flat, borders = sum(parts, []), list(accumulate(map(len, parts), initial=0))
+        stretches = {(borders[start], borders[end]) for start, end in spans(parts, length)}
+        stretches |= {(start, start + 51) for start in range(len(flat) - 50)}
+        for start, end in sorted(stretches):
+            key = b" ".join(flat[start:end]).lower()
             if key in seen:
                 removed.update(range(start, end))
             seen.add(key)
-        kept.append([part for place, part in enumerate(parts) if place not in removed])
+        left = ([flat[at] for at in range(*own) if at not in removed] for own in pairwise(borders))
+        kept.append([part for part in left if part])
     return kept
 
 
@@ -65,6 +70,28 @@ def test_removed_sentences_equal_brute_force(spark):
         assert row.text == text
 
 
+def test_every_passage_of_over_fifty_words_goes_wherever_its_sentences_end(spark):
+    chance, texts, expected = random.Random(5), [], []
+    for number, stops in enumerate([(), (25,), (15, 24, 35), (20, 23, 26, 29)] * 12):
+        passage = words(chance, [50, 51, 52, 65, 140][number % 5])
+        passage = [word + "." * (place in stops) for place, word in enumerate(passage)]
+        for copy in range(4):
+            before = [f"b{number}-{copy}-{place}" for place in range(chance.randint(1, 40))]
+            after = [f"a{number}-{copy}", "ends."]
+            texts.append(" ".join(before + passage + after))
+            expected.append(" ".join(before + after) if copy and len(passage) > 50 else texts[-1])
+    rows = list(enumerate(texts, -50))
+    chance.shuffle(rows)
+    assert [row.text for row in by_id(remove_repeated_spans(frame(spark, rows)))] == expected
+
+
+def test_windows_within_one_text_and_under_null_and_repeated_ids(spark):
+    passage = " ".join(words(random.Random(6), 51))
+    rows = [(None, f"a {passage} b {passage}\nc"), *[(1, f"d {passage}")] * 3, (2, f"{passage} é")]
+    found = by_id(remove_repeated_spans(frame(spark, rows)))
+    assert [row.text for row in found] == [f"a {passage} b\nc", *[f"d {passage}"] * 3, "é"]
+
+
 def test_a_cut_keeps_the_line_breaks_around_it(spark):
     texts = [
         "One two. Three four.",
