@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from cardwarden.llm.arrays import mix, owners_of, softmax, sums_within
 from cardwarden.llm.licence_notices import NEAR_MISSES, UNKNOWN
 from cardwarden.llm.optimizer import Adam
 from cardwarden.llm.tasks import Columns, annotate, bounded_sample
-from cardwarden.llm.words import WORD_CHARACTERS, Texts
+from cardwarden.llm.words import WORD_CHARACTERS, Texts, Words
 
 # A family and a text.
 Example = tuple[str, str]
@@ -27,6 +28,8 @@ _VARIANTS_PER_FAMILY = 160
 _HELD_OUT_SHARE = 0.25
 _UPDATES, _RATE, _WEIGHT_DECAY = 120, 0.3, 1e-5
 _SCREEN_BITS = 20
+# When a text is aligned with a template, a matching word pair earns 1 and any other costs this.
+_GAP_COST = 0.25
 _FINDING = "paragraph: int, family: string, probability: double, template: string, coverage: double"
 
 
@@ -45,6 +48,7 @@ class LicenceModel:
         self._screen[self._features >> (64 - _SCREEN_BITS)] = True
         self._weights = np.zeros((len(self._features), len(self.families)))
         self._bias = np.zeros(len(self.families))
+        self.aligner = _Aligner([text for _, text in templates])
 
     def probabilities(self, paragraphs: Texts) -> np.ndarray:
         """For each paragraph, the calibrated chance of each of the ``families``."""
@@ -107,6 +111,65 @@ class _SparseRows:
     offsets: np.ndarray
 
 
+class _Aligner:
+    """Finds the stretches of a text that follow a template, wherever its lines are broken."""
+
+    def __init__(self, templates: Sequence[str]) -> None:
+        words = _texts(templates).lowered().words(WORD_CHARACTERS)
+        hashes, places = _pair_hashes(words)
+        self._pairs, numbers = np.unique(hashes, return_inverse=True)
+        # For each template, the ranks of its distinct pairs in the order of its words.
+        self._ranks = [
+            {pair: rank for rank, pair in enumerate(dict.fromkeys(numbers[start:end].tolist()))}
+            for start, end in pairwise(places.searchsorted(words.offsets))
+        ]
+        self._holds = np.zeros((len(self._pairs), len(templates)), bool)
+        self._holds[numbers, owners_of(words.offsets)[places]] = True
+
+    def excerpts(self, texts: Texts, least_coverage: float) -> Iterator[tuple[int, int]]:
+        """Disjoint byte ranges, each with ``least_coverage`` of a template's pairs in its order."""
+        words = texts.lowered().words(WORD_CHARACTERS)
+        hashes, places = _pair_hashes(words)
+        pairs = pc.index_in(pa.array(hashes), pa.array(self._pairs)).fill_null(-1).to_numpy()
+        pairs, places = pairs[pairs >= 0], places[pairs >= 0]
+        sizes = np.maximum(self._holds.sum(axis=0), 1)
+        for start, end in pairwise(np.unique(places.searchsorted(words.offsets))):
+            own, at, chains = pairs[start:end], places[start:end], []
+            shares = self._holds[np.unique(own)].sum(axis=0) / sizes
+            for template in np.flatnonzero(shares >= least_coverage):
+                held, ranks = self._holds[own, template], self._ranks[template]
+                hits = list(zip(at[held].tolist(), map(ranks.get, own[held].tolist())))
+                chains += _chains(hits, len(ranks), least_coverage)
+            taken: set[int] = set()
+            for _, _, first, last in sorted(chains, reverse=True):
+                if taken.isdisjoint(range(first, last + 2)):
+                    taken.update(range(first, last + 2))
+                    yield words.starts[first], words.ends[last + 1]
+
+
+def _chains(
+    hits: Sequence[tuple[int, int]], size: int, least_coverage: float
+) -> Iterator[tuple[float, float, int, int]]:
+    """Align locally, given the place in the text and the rank in the template of each shared pair.
+
+    Gives the score, coverage, first and last place of the best chain up to each of these hits.
+    """
+    best: list[tuple[float, int, int]] = []
+    for place, rank in hits:
+        chain = (1.0, 1, place)
+        for earlier in reversed(range(len(best))):
+            cost = _GAP_COST * (place - hits[earlier][0] - 1)
+            # No chain earns enough to bridge this gap, or a wider one.
+            if cost >= size:
+                break
+            if hits[earlier][1] < rank:
+                score, count, first = best[earlier]
+                chain = max(chain, (score + 1 - cost, count + 1, first))
+        best.append(chain)
+        if chain[1] / size >= least_coverage:
+            yield chain[0], chain[1] / size, chain[2], place
+
+
 def train_licence_model(
     docs: DataFrame,
     more_templates: Sequence[Example] = (),
@@ -159,13 +222,17 @@ def scan_licences(
     ``license`` and ``probability`` are those of the likeliest, the earliest among equals; if
     there is none, they are ``UNKNOWN`` and null. These replace kept columns of the same names.
 
+    A notice may be wrapped over several lines, or share one with others. So the whole text is also
+    aligned with the templates of all families, and each stretch that follows one is classified by
+    itself. If confirmed, it is a finding of the line where it starts, one for each family.
+
     Nothing is shuffled and rows are handled one by one, so ids may be null or repeat. A null or
     empty text has no findings, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batch: pa.RecordBatch) -> Columns:
-        findings = _findings(shared.value, Texts.of(batch["text"]))
+        findings = _findings(shared.value, Texts.of(batch["text"]), least_coverage)
         confirmed = [[one for one in own if one["coverage"] >= least_coverage] for own in findings]
         best = [max(own, key=lambda one: one["probability"], default={}) for own in confirmed]
         return {
@@ -179,23 +246,46 @@ def scan_licences(
     return annotate(docs, scan, f"{schema}, findings array<struct<{_FINDING}>>", keep)
 
 
-def _findings(model: LicenceModel, texts: Texts) -> list[list[dict]]:
-    paragraphs, offsets = texts.split_before(np.roll(texts.data == ord("\n"), 1))
-    chances, rows = model.probabilities(paragraphs), owners_of(offsets)
+def _findings(model: LicenceModel, texts: Texts, least_coverage: float) -> list[list[dict]]:
+    lines, offsets = texts.split_before(np.roll(texts.data == ord("\n"), 1))
+    of_lines, of_excerpts = dict(_classified(model, lines)), []
+    bounds = sorted(model.aligner.excerpts(texts, least_coverage))
+    excerpts = Texts.of(pa.array([texts.raw[start:end] for start, end in bounds], pa.binary()))
+    for number, found in _classified(model, excerpts):
+        if found["coverage"] >= least_coverage:
+            start, end = bounds[number]
+            first, last = lines.offsets.searchsorted([start, end - 1], "right") - 1
+            of_excerpts.append((first, found))
+            # A line with only a part of a notice may look like another family's.
+            for line in range(first, last + 1) if first < last else ():
+                of_lines.pop(line, None)
+
+    chosen: dict[tuple[int, str], dict] = {}
+    for line, found in [*of_lines.items(), *of_excerpts]:
+        if chosen.setdefault((line, found["family"]), found)["coverage"] < least_coverage:
+            chosen[line, found["family"]] = found
+    rows = owners_of(offsets)
     findings: list[list[dict]] = [[] for _ in range(len(texts))]
+    for (line, _), found in sorted(chosen.items(), key=lambda entry: entry[0][0]):
+        findings[rows[line]].append({"paragraph": line - offsets[rows[line]]} | found)
+    return findings
+
+
+def _classified(model: LicenceModel, passages: Texts) -> Iterator[tuple[int, dict]]:
+    """The number and the finding of each passage whose likeliest family isn't unknown."""
+    chances, strings = model.probabilities(passages), passages.strings()
     for number in np.flatnonzero(chances.argmax(axis=1)):
         family = model.families[chances[number].argmax()]
-        coverage, template = model.closest_template(paragraphs.strings()[number].as_py(), family)
-        findings[rows[number]].append(
-            {
-                "paragraph": number - offsets[rows[number]],
-                "family": family,
-                "probability": chances[number].max(),
-                "template": template,
-                "coverage": coverage,
-            }
-        )
-    return findings
+        coverage, template = model.closest_template(strings[number].as_py(), family)
+        found = {"family": family, "probability": chances[number].max()}
+        yield number, found | {"template": template, "coverage": coverage}
+
+
+def _pair_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all word pairs, and the number of each one's first word."""
+    singles, rows = words.hashes(), owners_of(words.offsets)
+    places = np.flatnonzero(rows[1:] == rows[:-1])
+    return mix(singles[places]) + singles[places + 1], places
 
 
 def _ngrams(paragraphs: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,10 @@
 import random
+import textwrap
+from itertools import permutations
 
 import pytest
 
-from cardwarden.llm.licence_notices import UNKNOWN
+from cardwarden.llm.licence_notices import NOTICES, UNKNOWN
 from cardwarden.llm.licence_scan import scan_licences, train_licence_model
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose
 
@@ -55,6 +57,28 @@ def test_every_notice_of_a_long_text_is_found(spark, model):
     assert [(one.paragraph, one.coverage) for one in row.findings] == [(0, 1.0), (3000, 1.0)]
 
 
+def test_wrapped_notices_get_their_family_and_no_other(spark, model):
+    chance = random.Random(24)
+    notices = {text: family for family, own in NOTICES.items() for text in own} | HELD_OUT
+    cases = [
+        (f"{prose(chance, 2)}\n{margin.join(textwrap.wrap(notice, width))}\n{prose(chance)}", own)
+        for notice, own in notices.items()
+        for width, margin in [(30, "\n"), (72, "\n * "), (80, "\r\n")]
+    ]
+    found = by_id(scan_licences(numbered(spark, [text for text, _ in cases]), model))
+    for (text, family), row in zip(cases, found, strict=True):
+        assert row.licenses == ([] if family == UNKNOWN else [family]), text
+
+
+def test_every_notice_of_one_line_is_found(spark, model):
+    notices = {text: family for text, family in HELD_OUT.items() if family != UNKNOWN}
+    notices |= {NOTICES[family][0]: family for family in ("MIT", "BSD", "GPL", "LGPL")}
+    pairs = list(permutations(notices, 2))
+    found = by_id(scan_licences(numbered(spark, map(" ".join, pairs)), model))
+    for pair, row in zip(pairs, found, strict=True):
+        assert row.licenses == sorted({notices[text] for text in pair}), pair
+
+
 def test_a_finding_that_no_template_confirms_gives_no_licence(spark, model):
     [row] = scan_licences(numbered(spark, ["I like the MIT License a lot."]), model, 1).collect()
     assert [one.family for one in row.findings] == ["MIT"] and row.license == UNKNOWN
