@@ -7,6 +7,7 @@ inserted into a trie, each node is scored once, and a pre-token's count is read
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,7 +27,10 @@ _SPACE_SYMBOL, _FALLBACK_PENALTY = "▁", 10.0
 _RANK_SHIFT = 2.7
 # Log probabilities are multiples of this, so that their sums are exact and ties are real.
 _RESOLUTION = 2.0**-20
-_LONGEST_PRE_TOKEN = 1024
+# A level of the trie costs about as much as a byte of this many pre-tokens taken one by one.
+_FEW_PRE_TOKENS = 32
+# Up to this depth the trie is cheap, however few pre-tokens reach it.
+_CHEAP_DEPTH = 1024
 _RESULT = "n_pre_tokens bigint, n_tokens bigint, best_log_prob double, log_prob double"
 
 
@@ -45,6 +49,7 @@ class UnigramModel:
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         states = {prefix: state for state, prefix in enumerate(ordered)}
         self._edges = np.array([states[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered[1:]])
+        self._prefix_scores = {prefix: self.pieces.get(prefix) for prefix in ordered}
         self._scores = np.array([self.pieces.get(prefix, -np.inf) for prefix in ordered])
 
     @classmethod
@@ -70,13 +75,31 @@ class UnigramModel:
     def forward(self, pre_tokens: Texts) -> np.ndarray:
         """Three rows: each pre-token's number of tokens, best log probability and total one."""
         results = np.zeros((3, len(pre_tokens)))
+        lengths = np.diff(pre_tokens.offsets)
+        alone = lengths > np.sort(lengths)[:-_FEW_PRE_TOKENS].max(initial=_CHEAP_DEPTH)
+        for number in np.flatnonzero(alone):
+            start, end = pre_tokens.offsets[number : number + 2]
+            results[:, number] = self._forward_alone(pre_tokens.raw[start:end])
         nodes, matches = np.zeros((3, 1)), _Matches.none()
-        for parents, last_bytes, ending, terminals in _trie_levels(pre_tokens):
+        for parents, last_bytes, ending, terminals in _trie_levels(pre_tokens, ~alone):
             matches = self._extended(matches.with_starts_at(nodes), parents, last_bytes)
             nodes = matches.node_scores(self._scores, len(parents))
             results[:, ending] = nodes[:, terminals]
         return results
 
+    def _forward_alone(self, pre_token: bytes) -> tuple[int, float, float]:
+        """The same scores by a plain pass, which holds only the places that a piece has reached."""
+        ahead = {0: (0, 0.0, 0.0)}
+        for start in range(len(pre_token)):
+            tokens, best, total = ahead.pop(start)
+            for end in range(start + 1, len(pre_token) + 1):
+                if (prefix := pre_token[start:end]) not in self._prefix_scores:
+                    break
+                if (score := self._prefix_scores[prefix]) is not None:
+                    path = (tokens + 1, best + score, total + score)
+                    ahead[end] = _united(ahead[end], path) if end in ahead else path
+        return ahead[len(pre_token)]
+
     def _extended(self, matches: _Matches, parents: np.ndarray, last_bytes: np.ndarray) -> _Matches:
         """Hand each node's matches down to those children whose byte continues them."""
         children_of = np.bincount(parents, minlength=matches.nodes.max() + 1)
@@ -119,8 +142,11 @@ class _Matches:
         node_best, node_tokens = np.full(node_count, -np.inf), np.full(node_count, np.inf)
         np.maximum.at(node_best, nodes, best)
         np.minimum.at(node_tokens, nodes, np.where(best == node_best[nodes], tokens + 1, np.inf))
-        odds = np.bincount(nodes, np.exp(total - node_best[nodes]), node_count)
-        return np.stack((node_tokens, node_best, node_best + np.log(odds)))
+        # Deep in the trie the total lies so far above the best that their ratio would overflow.
+        greatest = np.full(node_count, -np.inf)
+        np.maximum.at(greatest, nodes, total)
+        odds = np.bincount(nodes, np.exp(total - greatest[nodes]), node_count)
+        return np.stack((node_tokens, node_best, greatest + np.log(odds)))
 
 
 def count_tokens(
@@ -129,7 +155,7 @@ def count_tokens(
     """The columns ``keep``, with the token count and likelihood of each row's whole ``text``.
 
     As in SentencePiece, a text gets a space in front, and a pre-token is a run of spaces with
-    all that follows up to the next space. A longer one than 1,024 bytes is several pre-tokens.
+    all that follows up to the next space, however long that is.
     ``n_tokens`` and ``best_log_prob`` belong to the likeliest segmentation, and among equally
     likely ones to the shortest. ``log_prob`` sums over all segmentations, and ``n_pre_tokens``
     counts pre-tokens. These four replace kept columns of the same names.
@@ -161,21 +187,28 @@ def _pre_tokens(texts: Texts) -> tuple[Texts, np.ndarray]:
     spaced = Texts(data.tobytes(), texts.offsets + filled.searchsorted(texts.offsets))
     cuts = data == ord(" ")
     cuts[1:] &= ~cuts[:-1]
-    bounds = spaced.split_before(cuts)[0].offsets
-    for overlong in np.flatnonzero(np.diff(bounds) > _LONGEST_PRE_TOKEN):
-        cuts[bounds[overlong] : bounds[overlong + 1] : _LONGEST_PRE_TOKEN] = True
     return spaced.split_before(cuts)
 
 
-def _trie_levels(words: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Insert non-empty words into a trie, all at once and one depth after the other.
+def _united(
+    one: tuple[int, float, float], other: tuple[int, float, float]
+) -> tuple[int, float, float]:
+    """The forward scores of a place that two sets of segmentations lead to."""
+    tokens, best, _ = one if (one[1], -one[0]) >= (other[1], -other[0]) else other
+    return tokens, best, max(one[2], other[2]) + math.log1p(math.exp(-abs(one[2] - other[2])))
+
+
+def _trie_levels(
+    words: Texts, chosen: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Insert the chosen non-empty words into a trie, all at once and one depth after the other.
 
     Gives for each depth its nodes' parents, in ascending order, and last bytes, then the words
     that end there and the nodes they end at.
     """
     lengths = np.diff(words.offsets)
-    going, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
-    for depth in range(lengths.max(initial=0)):
+    going, nodes = np.flatnonzero(chosen), np.zeros(chosen.sum(), np.int64)
+    for depth in range(lengths[going].max(initial=0)):
         steps = nodes * 256 + words.data[words.offsets[going] + depth]
         edges, nodes = np.unique(steps, return_inverse=True)
         ended = lengths[going] == depth + 1

@@ -3,11 +3,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from cardwarden.llm.token_counts import UnigramModel, count_tokens
 from cardwarden.llm.tokenizing import tokenizer_file
+from cardwarden.llm.words import Texts
 from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, frame, numbered, prose
 
 
@@ -19,7 +21,6 @@ def model():
 def brute_force(text, pieces):
     """One forward pass for every pre-token, sharing nothing."""
     chunks = re.findall(rb" +[^ ]*", b" " + text.encode()) if text else []
-    chunks = [chunk[at : at + 1024] for chunk in chunks for at in range(0, len(chunk), 1024)]
     totals = np.zeros(3)
     for chunk in chunks:
         best, summed = [(0.0, 0)], [0.0]
@@ -44,6 +45,23 @@ def test_counts_and_likelihoods_equal_brute_force(spark, model):
     assert found[-1].n_tokens == pytest.approx(len(library.encode(texts[-1])), rel=0.1)
 
 
+@pytest.mark.parametrize("variants", [1, 40], ids=["few", "many"])
+def test_long_runs_without_a_space_are_scored_whole(spark, model, variants):
+    runs = ["日本語の文章です。" * 50, "information\nretrieval\t" * 60]
+    texts = [f"{number}{run}" for number in range(variants) for run in runs]
+    found = by_id(count_tokens(numbered(spark, texts).coalesce(1), model))
+    for text, row in zip(texts, found, strict=True):
+        assert row.n_pre_tokens == 1
+        assert list(row[1:]) == pytest.approx(brute_force(text, model.pieces), rel=1e-9)
+
+
+@pytest.mark.parametrize("copies", [1, 40], ids=["few", "many"])
+def test_the_sum_over_very_many_segmentations_stays_finite(copies):
+    small, text = UnigramModel({" ": -1, "a": -1, "aa": -2}), "a" * 3001
+    found = small.forward(Texts.of(pa.array([f" {text}"] * copies)))
+    assert list(found[:, -1]) == pytest.approx(brute_force(text, small.pieces)[1:], rel=1e-9)
+
+
 def test_the_likeliest_segmentation_counts_and_ties_go_to_the_shortest(spark):
     small = UnigramModel({" ": -1, "a": -1, "b": -1, "ab": -2, "ba": -3})
     tie, unlikely, fallback = by_id(count_tokens(numbered(spark, ["ab", "ba", "é"]), small))
