@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.arrays import offsets_of, owners_of, ranges, softmax, sums_within
-from cardwarden.llm.tasks import MEGABYTE, Columns, annotate, releasing_shuffles
+from cardwarden.llm.arrays import offsets_of, owners_of, pack_lists, ranges, sums_within
+from cardwarden.llm.tasks import MEGABYTE, Columns, annotate, column, releasing_shuffles
 from cardwarden.llm.words import Texts, range_hashes
 from cardwarden.operators.joins import lookup
-from cardwarden.storage.scratch import materialize, releasing_scratch, write_measured
+from cardwarden.storage.scratch import materialize, result_only
 
 UNDETERMINED = "und"
 
@@ -29,6 +31,9 @@ UNDETERMINED = "und"
 _WORDS = 0
 # A feature that a language lacks counts as this many times rarer than the rarest one kept.
 _ABSENCE_FACTOR = 10
+_ENTRY = ["lang", "length", "feature", "share"]
+# ``sums`` has a text's gain in each language, and then its number of known words.
+_EVIDENCE = "sums: array<double>, n_words: bigint, has_letter: boolean, deferred: array<string>"
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,13 @@ class _Frequencies:
     # How far a log frequency lies above that of an absent feature.
     gains: np.ndarray
 
+    @classmethod
+    def none(cls) -> _Frequencies:
+        return cls(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.float32))
+
+    def lacks(self, features: np.ndarray) -> np.ndarray:
+        return self.features.searchsorted(features) == self.features.searchsorted(features, "right")
+
     def mean_gains(
         self, features: np.ndarray, owners: np.ndarray, shape: tuple[int, int]
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -55,27 +67,59 @@ class _Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, sorted, and their frequencies in the order they are tried in."""
+    """The learned ``languages``, sorted, and their frequencies in the order they are tried in.
+
+    ``levels`` has the common features. All others, if there are any, are in the table ``rare``.
+    """
 
     languages: list[str]
     levels: dict[int, _Frequencies]
-
-    def predict(self, column: pa.Array) -> Columns:
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(column), "score": np.zeros(len(column))}
-        vocabulary, numbers, offsets = _lower_case_words(column)
-        gains, known = self._word_gains(vocabulary)
-        totals = np.column_stack([sums_within(own[numbers], offsets) for own in gains.T])
-        counts = np.maximum(np.diff(offsets), 1)
-        # Words aren't independent, so their evidence is taken to grow with the root of their count.
-        chances = softmax(totals / np.sqrt(counts)[:, None])
-        scores = chances.max(axis=1) * sums_within(known[numbers], offsets) / counts
-        has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False)
-        best = pa.array(self.languages).take(totals.argmax(axis=1))
-        return {
-            "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
-            "score": pc.if_else(has_letter, scores, 0.0),
+    absent_shares: dict[int, float]
+    rare: DataFrame | None = None
+
+    def with_entries(self, entries: pa.Table) -> LanguageModel:
+        """This model with more rows of ``_ENTRY`` in its ``levels``."""
+        levels, names = {}, pa.array(self.languages, pa.string())
+        for length, old in self.levels.items():
+            new = entries.filter(pc.equal(entries["length"], length)).sort_by("feature")
+            places = old.features.searchsorted(new["feature"].to_numpy())
+            gains = np.log(new["share"].to_numpy() / self.absent_shares[length])
+            levels[length] = _Frequencies(
+                np.insert(old.features, places, new["feature"].to_numpy()),
+                np.insert(old.languages, places, pc.index_in(new["lang"], names).to_numpy()),
+                np.insert(old.gains, places, gains),
+            )
+        return replace(self, levels=levels)
+
+    def evidence(self, texts: pa.Array, defer: bool) -> pa.StructArray:
+        """Each text's ``_EVIDENCE``. With ``defer``, uncommon words are listed, not scored."""
+        vocabulary, numbers, offsets = _lower_case_words(texts)
+        tried = replace(self, levels={_WORDS: self.levels[_WORDS]}) if defer else self
+        gains, known = tried._word_gains(vocabulary)
+        sums = np.column_stack([sums_within(own[numbers], offsets) for own in (*gains.T, known)])
+        deferred = np.flatnonzero(~known[numbers] & defer)
+        words = vocabulary.take(numbers[deferred])
+        parts = {
+            "sums": _row_lists(sums),
+            "n_words": pa.array(np.diff(offsets)),
+            "has_letter": pc.match_substring_regex(texts, r"\pL").fill_null(False),
+            "deferred": pack_lists(words, deferred.searchsorted(offsets)),
         }
+        return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+    def word_sums(self, words: pa.Array) -> pa.Array:
+        """What each word adds to the ``sums`` of a text."""
+        return _row_lists(np.column_stack(self._word_gains(words)))
+
+    def lacking(self, words: pa.Array) -> Columns:
+        """Each ``word`` with the ``length`` and ``feature`` of all that ``levels`` lacks of it."""
+        parts = []
+        for length, frequencies in self.levels.items():
+            features, owners = _features(words, length)
+            lacked = frequencies.lacks(features)
+            parts.append((owners[lacked], np.full(lacked.sum(), length), features[lacked]))
+        owners, lengths, features = map(np.concatenate, zip(*parts))
+        return {"word": words.take(owners), "length": lengths, "feature": features}
 
     def _word_gains(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         gains = np.zeros((len(vocabulary), len(self.languages)), np.float32, order="F")
@@ -93,11 +137,12 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the words and character n-grams of every row's ``text`` by its ``lang``.
 
-    Words are runs of letters, in lower case. A language keeps the features that make up
-    ``least_share`` of its words, or of its n-grams of one length. However large the corpus,
-    that is at most ``1 / least_share`` of each kind. A model of more than ``max_entries`` in
-    all is refused before it is fetched. Rows with a null language or without letters teach
-    nothing; repeated rows count each time.
+    Words are runs of letters, in lower case. Every feature is kept. It is common if it makes up
+    ``least_share`` of some language's words, or of its n-grams of one length. However large the
+    corpus, a language adds at most ``1 / least_share`` of each kind. Only the common features are
+    fetched, and more than ``max_entries`` for them are refused; the rare ones stay in a scratch
+    table. Rows with a null language or without letters teach nothing; repeated rows count each
+    time.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("text", "string(lang) AS lang")
     lengths = [_WORDS, *range(longest_ngram, 0, -1)]
@@ -105,7 +150,7 @@ def learn_languages(
     def count_features(batch: pa.RecordBatch) -> Columns:
         return _feature_counts(batch, lengths)
 
-    with releasing_shuffles(docs.sparkSession), releasing_scratch(docs.sparkSession):
+    def find_shares() -> DataFrame:
         schema = "word string, lang string, count bigint"
         words = annotate(labelled, _word_counts, schema, (), labelled.columns, 8 * MEGABYTE)
         words = words.groupBy("word", "lang").agg(F.sum("count").alias("count"))
@@ -117,11 +162,25 @@ def learn_languages(
         shares = lookup(counts, totals, ["lang", "length"]).selectExpr(
             "lang", "length", "feature", "count / total AS share"
         )
-        kept, seen = write_measured(shares.where(F.col("share") >= least_share), size=F.count("*"))
-        if seen["size"] > max_entries:
-            raise ValueError(f"the model has {seen['size']} entries; raise least_share")
-        entries = kept.toArrow()
-    return _model(entries, lengths, least_share / _ABSENCE_FACTOR)
+        greatest = F.max("share").over(Window.partitionBy("length", "feature"))
+        return shares.withColumn("common", greatest >= least_share)
+
+    with releasing_shuffles(docs.sparkSession):
+        entries = result_only(docs.sparkSession, find_shares)
+    kinds = entries.groupBy("lang", "length", "common")
+    kinds = kinds.agg(F.count("*").alias("size"), F.min("share").alias("rarest")).collect()
+    if (size := sum(kind.size for kind in kinds if kind.common)) > max_entries:
+        raise ValueError(f"the model has {size} entries; raise least_share")
+    rarest = dict.fromkeys(lengths, least_share)
+    for kind in kinds:
+        rarest[kind.length] = min(rarest[kind.length], kind.rarest)
+    model = LanguageModel(
+        sorted({kind.lang for kind in kinds}),
+        dict.fromkeys(lengths, _Frequencies.none()),
+        {length: share / _ABSENCE_FACTOR for length, share in rarest.items()},
+        None if all(kind.common for kind in kinds) else entries.where("NOT common").select(_ENTRY),
+    )
+    return model.with_entries(entries.where("common").select(_ENTRY).toArrow())
 
 
 def identify_languages(
@@ -135,19 +194,76 @@ def identify_languages(
     ``UNDETERMINED`` and 0, as does every text if the model has learned nothing.
 
     Rows are handled one by one, so ids may be null or repeat, and no rows give no rows. The two
-    results replace kept columns of the same names.
+    results replace kept columns of the same names. If the model has rare features, the words that
+    aren't common are scored by a join with those, and the kept columns are shuffled once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batch: pa.RecordBatch) -> Columns:
-        return shared.value.predict(batch["text"])
-
-    return annotate(docs, predict, "lang_pred string, score double", keep, slice_bytes=4 * MEGABYTE)
-
-
-def _lower_case_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    spark, defer = docs.sparkSession, model.rare is not None
+    shared = spark.sparkContext.broadcast(replace(model, rare=None))
+    found, row, more = (f"{name}_{uuid4().hex}" for name in ("found", "row", "more"))
+    kept = [name for name in keep if name.lower() not in ("lang_pred", "score")]
+
+    def weigh(batch: pa.RecordBatch) -> Columns:
+        return {found: shared.value.evidence(batch["text"], defer)}
+
+    rows = annotate(docs, weigh, f"{found} struct<{_EVIDENCE}>", kept, slice_bytes=4 * MEGABYTE)
+    evidence, sums = F.col(found), F.col(found)["sums"]
+    if defer:
+        numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()))
+
+        def deferred_sums() -> DataFrame:
+            uses = numbered.select(row, F.explode(evidence["deferred"]).alias("word"))
+            words = _rare_word_sums(materialize(uses.select("word").distinct()), model.rare, shared)
+            totals = (F.sum(F.col("sums")[place]) for place in range(len(model.languages) + 1))
+            scored = lookup(uses, materialize(words), "word")
+            return scored.groupBy(row).agg(F.array(*totals).alias(more))
+
+        with releasing_shuffles(spark):
+            added = result_only(spark, deferred_sums)
+        rows = numbered.withColumn(found, evidence.dropFields("deferred")).join(added, row, "left")
+        sums = F.coalesce(F.zip_with(sums, more, lambda own, other: own + other), sums)
+    return rows.select(*map(column, kept), *_verdict(model.languages, evidence, sums))
+
+
+def _rare_word_sums(words: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFrame:
+    """Each ``word`` with its ``sums`` under the common and the rare features together."""
+
+    def ask(batch: pa.RecordBatch) -> Columns:
+        return shared.value.lacking(batch["word"])
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        entries = pa.table(batch["entries"].flatten().flatten(), _ENTRY)
+        entries = entries.group_by(_ENTRY, use_threads=False).aggregate([])
+        return {"sums": shared.value.with_entries(entries).word_sums(batch["word"])}
+
+    wanted = annotate(words, ask, "word string, length int, feature bigint", (), ["word"])
+    found = lookup(wanted, rare, ["length", "feature"]).groupBy("word")
+    words = words.join(found.agg(F.collect_list(F.struct(_ENTRY)).alias("entries")), "word", "left")
+    return annotate(words, score, "sums array<double>", ["word"], ["word", "entries"])
+
+
+def _verdict(languages: Sequence[str], evidence: Column, sums: Column) -> tuple[Column, Column]:
+    if not languages:
+        return F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
+    totals, count = F.slice(sums, 1, len(languages)), F.greatest(evidence["n_words"], F.lit(1))
+    top = F.array_max(totals)
+    best = F.get(F.lit(list(languages)), (F.array_position(totals, top) - 1).cast("int"))
+    # Words aren't independent, so their evidence is taken to grow with the root of their count.
+    odds = F.transform(totals, lambda total: F.exp((total - top) / F.sqrt(count)))
+    score = sums[len(languages)] / count / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
+    return (
+        F.when(evidence["has_letter"], best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(evidence["has_letter"], score).otherwise(0.0).alias("score"),
+    )
+
+
+def _row_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pack_lists(matrix.astype(np.float64).ravel(), offsets)
+
+
+def _lower_case_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A vocabulary, each word's place in it, and the offsets of the texts among the words."""
-    texts = Texts.of(column).lowered()
+    texts = Texts.of(strings).lowered()
     words = texts.words(texts.letter_marks())
     vocabulary, numbers = words.vocabulary()
     return pc.utf8_lower(vocabulary), numbers, words.offsets
@@ -196,16 +312,3 @@ def _feature_counts(batch: pa.RecordBatch, lengths: Sequence[int]) -> Columns:
     columns = {name: sums[name].combine_chunks() for name in sums.column_names}
     languages = labels.dictionary.take(columns["label"])
     return columns | {"lang": languages, "count": columns["count_sum"]}
-
-
-def _model(entries: pa.Table, lengths: Sequence[int], absent_share: float) -> LanguageModel:
-    languages = sorted(entries["lang"].unique().to_pylist())
-    levels = {}
-    for length in lengths:
-        level = entries.filter(pc.field("length") == length).sort_by("feature")
-        levels[length] = _Frequencies(
-            level["feature"].to_numpy(),
-            pc.index_in(level["lang"], pa.array(languages, pa.string())).to_numpy(),
-            np.log(level["share"].to_numpy() / absent_share).astype(np.float32),
-        )
-    return LanguageModel(languages, levels)

@@ -1,9 +1,10 @@
 import random
+from dataclasses import replace
 
 import pytest
 
 from cardwarden.llm.language_id import UNDETERMINED, identify_languages, learn_languages
-from tests.llm.support import SYLLABLES, by_id, frame, numbered, prose
+from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, frame, numbered, prose
 
 LABELLED = "text string, lang string"
 
@@ -35,6 +36,23 @@ def test_a_known_word_prevails_over_its_ngrams_and_longer_ngrams_over_shorter(sp
     assert [language for language, _ in found] == ["one", "two", "one", "two", "two"]
 
 
+def test_words_and_ngrams_seen_once_in_a_large_corpus_count(spark):
+    rows = [("xyxy " * 10_000, "one"), ("ababab " * 10_000, "two")] * 60
+    large = learn_languages(frame(spark, [*rows, ("abab", "one"), ("ж", "two")], LABELLED))
+    found = predictions(spark, large, ["abab", "жжж", "ababab", None])
+    assert [language for language, _ in found] == ["one", "two", "two", UNDETERMINED]
+
+
+def test_results_do_not_depend_on_which_features_are_common(spark):
+    chance = random.Random(10)
+    rows = [(prose(chance, 40, language), language) for language in SYLLABLES]
+    split = learn_languages(frame(spark, [*rows, ("th", "south")], LABELLED), least_share=0.01)
+    whole = replace(split.with_entries(split.rare.toArrow()), rare=None)
+    texts = [*ODD_TEXTS, "th", *(prose(chance, 1, own) for own in [*SYLLABLES] * 20)] * 2
+    expected = [(own, pytest.approx(score)) for own, score in predictions(spark, whole, texts)]
+    assert predictions(spark, split, texts) == expected
+
+
 def test_the_whole_text_counts(spark, model):
     chance = random.Random(9)
     text = prose(chance, 3000, "north") + " " + prose(chance, 9000, "south")
