@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import (
     covered,
-    offsets_of,
     owners_of,
     pack_lists,
     ranges,
@@ -23,13 +26,19 @@ from cardwarden.llm.arrays import (
     unpack_lists,
 )
 from cardwarden.llm.fm_index import PADDING, FmIndex
-from cardwarden.llm.tasks import MEGABYTE, Columns, annotate
+from cardwarden.llm.tasks import MEGABYTE, Columns, annotate, supply_package
 from cardwarden.llm.words import SPANS, WORD_CHARACTERS, Texts, Words
 from cardwarden.storage.scratch import materialize
 
 # In a shard's sequence this symbol follows each document, and words are numbered after it.
 _SEPARATOR = 1
 _RESULT = f"text string, n_words bigint, n_hit bigint, items array<string>, removed_spans {SPANS}"
+_BLOCK = (
+    "vocabulary array<string>, numbers array<int>, word_offsets array<bigint>, "
+    "item_ids array<string>, holders array<int>, offsets array<bigint>"
+)
+# A run of ``WORD_CHARACTERS``.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def remove_benchmark_passages(
@@ -47,8 +56,9 @@ def remove_benchmark_passages(
     all of them if it has fewer. Overlapping and adjoining occurrences are removed as one span.
 
     Tasks build an FM-index of each ``shard_bytes`` of whole documents, and search it for every
-    window; nothing is shuffled. The benchmark is broadcast in blocks of ``block_characters``
-    and one item more at most. Each further block takes another pass over the corpus.
+    window; the corpus isn't shuffled. Spark finds the benchmark's distinct windows and deals them
+    evenly into one block for every ``block_characters`` of its text. Tasks read a finished block
+    from the shared folder, through ``pyarrow.fs``. Each block takes one pass over the corpus.
 
     The result has the columns ``keep``, ``text``, ``n_words``, ``n_hit`` (removed words),
     ``items`` (the distinct ``item_id`` values found, sorted as text) and ``removed_spans``;
@@ -60,13 +70,11 @@ def remove_benchmark_passages(
     earlier = f"earlier_{uuid4().hex}"
     found = "struct<hits: array<bigint>, items: array<string>>"
 
-    def searched(rows: DataFrame, block: _Windows, last: bool) -> DataFrame:
-        windows = rows.sparkSession.sparkContext.broadcast(block)
-
+    def searched(rows: DataFrame, block: _Block, last: bool) -> DataFrame:
         def search(shard: pa.RecordBatch) -> Columns:
             texts = Texts.of(shard["text"])
             words = texts.lowered().words(WORD_CHARACTERS)
-            hit, items = _merged(*windows.value.search(words), shard[earlier], words)
+            hit, items = _merged(*block.windows.search(words), shard[earlier], words)
             if last:
                 return _cut(texts, words, hit, shard["text"].is_valid()) | {"items": items}
             return {earlier: _carried(hit, items, words)}
@@ -91,27 +99,11 @@ class _Windows:
 
     vocabulary: pa.Array
     patterns: np.ndarray
-    item_ids: list[str | None]
+    item_ids: list[str]
     holders: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def of(cls, items: Sequence[Row], width: int) -> _Windows:
-        texts = Texts.of(pa.array([item.text for item in items], pa.string()))
-        words = texts.lowered().words(WORD_CHARACTERS)
-        vocabulary, numbers = words.vocabulary()
-        widths = np.minimum(words.counts, width)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        holders = owners_of(offsets_of(counts))
-        places = ranges(words.offsets[:-1] + widths, counts)[:, None] + np.arange(-width, 0)
-        inside = places >= words.offsets[holders, None]
-        windows = np.where(inside, numbers[np.maximum(places, 0)], PADDING)
-        patterns, which = np.unique(windows, axis=0, return_inverse=True)
-        item_ids = [item.item_id for item in items]
-        holders = holders[np.argsort(which)]
-        return cls(vocabulary, patterns, item_ids, holders, offsets_of(np.bincount(which)))
-
-    def search(self, words: Words) -> tuple[np.ndarray, list[set[str | None]]]:
+    def search(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
         """Which words of a shard lie in a window, and the items found in each of its texts."""
         vocabulary, numbers = words.vocabulary()
         index = FmIndex(np.insert(numbers + _SEPARATOR + 1, words.offsets[1:], _SEPARATOR))
@@ -127,8 +119,8 @@ class _Windows:
         starts, widths = positions - rows, (self.patterns != PADDING).sum(axis=1)[found]
         return covered(starts, starts + widths, len(words)), self._items(rows, found, words)
 
-    def _items(self, rows: np.ndarray, found: np.ndarray, words: Words) -> list[set[str | None]]:
-        items: list[set[str | None]] = [set() for _ in words.counts]
+    def _items(self, rows: np.ndarray, found: np.ndarray, words: Words) -> list[set[str]]:
+        items: list[set[str]] = [set() for _ in words.counts]
         order = np.argsort(rows)
         hit_rows, firsts = np.unique(rows[order], return_index=True)
         for row, windows in zip(hit_rows, np.split(found[order], firsts[1:])):
@@ -139,27 +131,69 @@ class _Windows:
         return items
 
 
-def _blocks(benchmark: DataFrame, width: int, block_characters: int) -> Iterator[_Windows]:
-    """The benchmark in at least one block. Only one partition of it is fetched at a time."""
-    items, size = [], 0
-    for item in benchmark.selectExpr("string(item_id) AS item_id", "text").toLocalIterator():
-        if size >= block_characters:
-            yield _Windows.of(items, width)
-            items, size = [], 0
-        if item.text:
-            items.append(item)
-            size += len(item.text)
-    yield _Windows.of(items, width)
+@dataclass(frozen=True)
+class _Block:
+    """The files of a table with one row of ``_BLOCK`` at most, which each task reads once."""
+
+    files: list[str]
+    width: int
+
+    @cached_property
+    def windows(self) -> _Windows:
+        tables = []
+        for system, path in map(FileSystem.from_uri, self.files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                tables.append(file.read(use_threads=False))
+        parts = (part.combine_chunks().flatten() for part in pa.concat_tables(tables).columns)
+        vocabulary, numbers, word_offsets, item_ids, holders, offsets = parts
+        widths = np.diff(word_offsets.to_numpy())
+        patterns = np.full((len(widths), self.width), PADDING, np.int32)
+        patterns[np.arange(self.width) >= self.width - widths[:, None]] = numbers.to_numpy()
+        return _Windows(
+            vocabulary, patterns, item_ids.to_pylist(), holders.to_numpy(), offsets.to_numpy()
+        )
+
+
+def _blocks(benchmark: DataFrame, width: int, block_characters: int) -> Iterator[_Block]:
+    """The benchmark's distinct windows in at least one block."""
+    supply_package(benchmark.sparkSession)
+    count = (benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block_characters + 1
+    windows = _distinct_windows(benchmark, width)
+    windows = materialize(windows.withColumn("block", F.pmod(F.xxhash64("words"), F.lit(count))))
+    for number in range(count):
+        own = windows.where(F.col("block") == number).groupBy("block")
+        yield _Block(materialize(own.applyInArrow(_encoded, _BLOCK)).inputFiles(), width)
+
+
+def _distinct_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The ``words`` of each window, and the ``item_ids`` that have it, nulls aside."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("own"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("own") - width + 1, F.lit(1)))
+    placed = items.where("size(own) > 0").withColumn("start", F.explode(starts))
+    windows = placed.groupBy(F.slice("own", "start", width).alias("words"))
+    return windows.agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
+
+
+def _encoded(windows: pa.Table) -> pa.Table:
+    """Windows as one row of ``_BLOCK``, in which words and ids are replaced by numbers."""
+    parts = []
+    for name in ("words", "item_ids"):
+        values, offsets = unpack_lists(windows[name].combine_chunks())
+        encoded = values.dictionary_encode()
+        parts += [encoded.dictionary, encoded.indices, offsets]
+    names = ["vocabulary", "numbers", "word_offsets", "item_ids", "holders", "offsets"]
+    return pa.table([pack_lists(part, np.array([0, len(part)])) for part in parts], names)
 
 
 def _merged(
-    hit: np.ndarray, items: list[set[str | None]], earlier: pa.StructArray, words: Words
+    hit: np.ndarray, items: list[set[str]], earlier: pa.StructArray, words: Words
 ) -> tuple[np.ndarray, list[list[str]]]:
     """Add to this pass's findings those that were ``_carried`` over from the earlier blocks."""
     earlier_hits, earlier_items = earlier.flatten()
     places, offsets = unpack_lists(earlier_hits)
     hit[places.to_numpy() + words.offsets[owners_of(offsets)]] = True
-    united = [new.union(old) - {None} for new, old in zip(items, earlier_items.to_pylist())]
+    united = [new.union(old) for new, old in zip(items, earlier_items.to_pylist())]
     return hit, [sorted(ids) for ids in united]
 
 

@@ -85,6 +85,23 @@ def test_no_window_reaches_from_one_document_into_the_next(spark):
     assert [row.text for row in found] == ["red green", "blue", "a  sky"]
 
 
+def test_the_benchmark_is_never_fetched_from_the_cluster(spark, monkeypatch):
+    docs, items = numbered(spark, ["a red fox 🙂 b"]), frame(spark, [(1, "Red fox 🙂")], ITEMS)
+
+    def only_numbers(fetch):
+        def guarded(rows, *arguments):
+            assert {kind for _, kind in rows.dtypes} == {"bigint"}
+            return fetch(rows, *arguments)
+
+        return guarded
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(items), name, only_numbers(getattr(type(items), name)))
+        found = remove_benchmark_passages(docs, items, block_characters=5)
+    assert [(row.text, row["items"]) for row in found.collect()] == [("a  b", ["1"])]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(None, "a b", "x"), (1, "a b", None), (1, "a b", None)]
     docs = frame(spark, rows, "doc_id bigint, text string, n_hit string")
