@@ -11,7 +11,8 @@ from cardwarden.bank import Bank
 from cardwarden.functions.measures import summed_volume, total, volume
 from cardwarden.functions.times import DAY, day_of, hour_start
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sizes import stored_if_large
+from cardwarden.operators.merge import differs
+from cardwarden.operators.sizes import spread_by_size, stored_if_large
 from cardwarden.schema import BLACKLIST, TOTAL
 
 
@@ -43,14 +44,28 @@ def turnover(bank: Bank) -> DataFrame:
     """Volume and exact distinct cards by day, city and operation type, with subtotals.
 
     ``level`` counts the columns that a row is grouped by. An unknown terminal has a null city.
+
+    A card's groups are put in order, and at each level it is counted in the first of them only.
+    Distinct cards then add up like any other total, and no task holds a set of them per level.
     """
     levels = ["trans_day", "terminal_city", "oper_type"]
     rows = bank.with_city(bank.transactions, "left").withColumn("trans_day", day_of("trans_date"))
+    by_card = spread_by_size(rows, *levels, "card_num").groupBy(*levels, "card_num").agg(*volume())
+    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("card_num").orderBy(*levels))
+    ordered = spread_by_size(by_card, "card_num").withColumn("_previous", previous)
+
+    def new_cards(depth: int) -> Column:
+        is_first = F.isnull("_previous") | differs(levels[:depth], "_previous")
+        return F.count(F.when(is_first, F.col("card_num"))).alias(f"_cards_{depth}")
+
+    depths = range(len(levels) + 1)
+    groups = ordered.groupBy(levels).agg(*summed_volume(), *map(new_cards, depths))
     level = F.expr(f"int({len(levels)} - bit_count(grouping_id())) AS level")
-    by_card = rows.groupBy(*levels, "card_num").agg(*volume())
-    cards = F.count_distinct("card_num").alias("cards")
-    totals = by_card.rollup(levels).agg(level, *summed_volume(), cards)
-    return totals.select("level", *levels, "transactions", "declined", "approved_amount", "cards")
+    cards = F.array(*(F.sum(f"_cards_{depth}") for depth in depths)).alias("_cards")
+    totals = groups.rollup(levels).agg(level, *summed_volume(), cards)
+    return totals.selectExpr(
+        "level", *levels, "transactions", "declined", "approved_amount", "_cards[level] AS cards"
+    )
 
 
 def city_hours(bank: Bank) -> DataFrame:
