@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,18 @@ from cardwarden.functions.times import date_array
 from cardwarden.loading.merging import Resent
 from cardwarden.loading.staging import Batch
 from cardwarden.operators.constraints import (
-    missing_parents,
     one_row_per_fault,
     with_orphan_faults,
     with_repeat_faults,
 )
-from cardwarden.operators.frames import one_row
-from cardwarden.operators.joins import keys_in_use, lookup
+from cardwarden.operators.frames import one_row, union_all
+from cardwarden.operators.frequent import hot_values
+from cardwarden.operators.joins import keys_in_use, lookup, match_keys, salted_lookup
 from cardwarden.operators.snapshots import dropped_keys
-from cardwarden.schema import BANK_TABLES, Table, plain_fields
+from cardwarden.schema import BANK_TABLES, Field, Table, plain_fields
+from cardwarden.session import concurrently
 from cardwarden.storage.indexes import UseIndex
-from cardwarden.storage.scratch import materialize
+from cardwarden.storage.scratch import materialize, write_measured
 from cardwarden.storage.warehouse import Draft, Version
 
 # What the last load was refused for; empty if it went through. The check 'foreign_key' lists a
@@ -42,6 +44,21 @@ VIOLATIONS = Table(
 BatchCheck = Callable[[Batch, Draft], DataFrame]
 
 
+@dataclass(frozen=True)
+class Unmatched:
+    """The ``values`` of a ``table``'s foreign key ``field`` that a load leaves without a parent.
+
+    ``stored`` and ``delivered`` count those that stored rows and a batch's rows hold, and the
+    columns ``_stored`` and ``_delivered`` mark them. The rows themselves may yet leave as well.
+    """
+
+    table: Table
+    field: Field
+    values: DataFrame
+    stored: int
+    delivered: int
+
+
 def violation_counts(version: Version) -> DataFrame:
     """The last load's number of ``violations`` for each table, check and column."""
     kinds = version.read(VIOLATIONS).groupBy("table_name", "check_name", "column_name")
@@ -99,8 +116,19 @@ def still_used(draft: Draft, child: Table, column: str, keys: DataFrame) -> Data
     return keys_in_use(keys, draft.read(child), column)
 
 
+def unmatched_values(version: Version, batches: Sequence[Batch]) -> list[Unmatched]:
+    """Compare every foreign key with the keys that its parent has once the batches are merged."""
+    batch_of = {batch.table: batch for batch in batches}
+    tables = dict.fromkeys([*BANK_TABLES, *batch_of])
+    links = [(table, field) for table in tables for field in table.foreign_keys]
+    return concurrently(version.spark, lambda link: _unmatched(version, *link, batch_of), links)
+
+
 def broken_references(
-    version: Version, batches: Sequence[Batch], resent: Mapping[Table, Resent]
+    version: Version,
+    batches: Sequence[Batch],
+    resent: Mapping[Table, Resent],
+    unmatched: Sequence[Unmatched],
 ) -> Iterator[DataFrame]:
     """Every reference that would dangle once the batches are merged, whatever else is wrong.
 
@@ -108,47 +136,76 @@ def broken_references(
     Nor are the stored rows of a dimension whose delivery has a gap, as any of them might leave.
     """
     batch_of = {batch.table: batch for batch in batches}
-    for table in dict.fromkeys([*BANK_TABLES, *batch_of]):
+    for found in unmatched:
+        table, column, parent = found.table, found.field.name, found.field.parent
         batch = batch_of.get(table)
-        for field in table.foreign_keys:
-            parent = field.parent
-            parents = _keys_left(version, parent, batch_of.get(parent)).toDF(field.name)
-            if not (batch and batch.gap and table.is_dimension):
-                lacking = _needed_but_missing(version, table, batch, parents).toDF("key_value")
-                yield _violations(lacking, parent, "foreign_key", parent.key)
-            if batch and batch.size:
-                rows = batch.rows
-                if not _overwrites(batch):
-                    rows = lookup(rows, resent[table].keys, table.key, "left_anti")
-                yield _orphans(rows, table, field.name, parents)
-
-
-def _keys_left(version: Version, table: Table, batch: Batch | None) -> DataFrame:
-    keys = version.read(table).select(table.key)
-    if batch is None:
-        return keys
-    if batch.live_keys is not None:
-        keys = lookup(keys, batch.live_keys.select(table.key), table.key, "left_semi")
-    return keys.union(batch.rows.select(table.key))
-
-
-def _needed_but_missing(
-    version: Version, table: Table, batch: Batch | None, parents: DataFrame
+        if found.stored and not (batch and batch.gap and table.is_dimension):
+            missing = found.values.where("_stored").select(column)
+            lacking = _still_needed(version, table, batch, missing).toDF("key_value")
+            yield _violations(lacking, parent, "foreign_key", parent.key)
+        if found.delivered:
+            rows = batch.rows
+            if not _overwrites(batch):
+                rows = lookup(rows, resent[table].keys, table.key, "left_anti")
+            orphans = _holding(rows, found.values.where("_delivered").select(column), "key_value")
+            yield _violations(orphans, table, "foreign_key", column)
+
+
+def _unmatched(
+    version: Version, table: Table, field: Field, batch_of: Mapping[Table, Batch]
+) -> Unmatched:
+    """All lists of keys meet in one aggregate, so each moves once and none through the driver."""
+    column, parent = field.name, field.parent
+    children, parents = batch_of.get(table), batch_of.get(parent)
+    used = UseIndex(table, column).values(version) if table.partition else version.read(table)
+    lists = {"_stored": used.select(column), "_known": version.read(parent).select(parent.key)}
+    if children and children.size:
+        lists["_delivered"] = children.rows.select(column)
+    if parents:
+        lists["_arriving"] = parents.rows.select(parent.key)
+    if parents and parents.live_keys is not None:
+        lists["_live"] = parents.live_keys.select(parent.key)
+
+    bits = {name: 1 << place for place, name in enumerate(lists)}
+    flags = {"_delivered": "false", "_arriving": "false", "_live": "true"}
+    flags |= {name: f"(_lists & {bit}) > 0" for name, bit in bits.items()}
+    keys = (
+        union_all(lists[name].toDF(column).withColumn("_lists", F.lit(bits[name])) for name in bits)
+        .groupBy(column)
+        .agg(F.bit_or("_lists").alias("_lists"))
+        .selectExpr(column, *(f"{flag} AS {name}" for name, flag in flags.items()))
+    )
+    lost = f"{column} IS NOT NULL AND NOT (_arriving OR _known AND _live)"
+    values, counts = write_measured(
+        keys,
+        lambda rows: materialize(rows.where(lost)),
+        stored=F.expr(f"count_if(_stored AND {lost})"),
+        delivered=F.expr(f"count_if(_delivered AND {lost})"),
+    )
+    return Unmatched(table, field, values, **counts)
+
+
+def _still_needed(
+    version: Version, table: Table, batch: Batch | None, values: DataFrame
 ) -> DataFrame:
-    """The values that ``parents`` lacks although stored rows that outlast the batch hold them."""
-    [column], staying = parents.columns, version.read(table)
+    """Those of a foreign key's ``values`` that stored rows which outlast the batch hold."""
+    [column], key = values.columns, table.key
+    overwritten = batch and _overwrites(batch)
+    if table.partition and UseIndex(table, column).is_exact(version) and not overwritten:
+        return values
+    staying = _holding(version.read(table), values, key)
     if batch and batch.live_keys is not None:
-        staying = lookup(staying, batch.live_keys.select(table.key), table.key, "left_semi")
-    if overwritten := batch and _overwrites(batch):
-        staying = lookup(staying, batch.rows.select(table.key), table.key, "left_anti")
-    if not table.partition:
-        return missing_parents(staying, parents)
-    index = UseIndex(table, column)
-    missing = missing_parents(index.values(version), parents)
-    if index.is_exact(version) and not overwritten:
-        return missing
-    missing = materialize(missing)
-    return missing if missing.isEmpty() else keys_in_use(missing, staying, column)
+        staying = match_keys(staying, batch.live_keys.select(key), key, "left_semi")
+    if overwritten:
+        staying = match_keys(staying, batch.rows.select(key), key, "left_anti")
+    return staying.select(column).distinct()
+
+
+def _holding(rows: DataFrame, values: DataFrame, salt_by: str) -> DataFrame:
+    [column] = values.columns
+    return salted_lookup(
+        rows, values, column, lambda: hot_values(rows, [column])[column], salt_by, "left_semi"
+    )
 
 
 def _overwrites(batch: Batch) -> bool:

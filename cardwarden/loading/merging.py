@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.loading.staging import Batch
 from cardwarden.operators.frames import distinct_days
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, match_keys
 from cardwarden.operators.merge import merge_dimension, with_stored_version
 from cardwarden.operators.sizes import stored_if_large
 from cardwarden.operators.snapshots import apply_snapshots
@@ -78,7 +78,7 @@ def leaving_keys(version: Version, batch: Batch) -> DataFrame:
     stored = version.read(batch.table).select(key)
     if batch.live_keys is None:
         return stored.where("false")
-    return stored.join(batch.live_keys, key, "left_anti")
+    return match_keys(stored, batch.live_keys, key, "left_anti")
 
 
 def _plainly_changes_nothing(version: Version, batch: Batch) -> bool:

@@ -15,7 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.loading.checks import VIOLATIONS, BatchCheck, broken_references, own_violations
+from cardwarden.loading.checks import (
+    VIOLATIONS,
+    BatchCheck,
+    broken_references,
+    own_violations,
+    unmatched_values,
+)
 from cardwarden.loading.feeds import Feed, FileFeed
 from cardwarden.loading.merging import Merge, Resent, merge_batch, resent_keys
 from cardwarden.loading.staging import Batch, stage_day, stage_files
@@ -70,7 +76,7 @@ def prepare_day(draft: Draft, feeds: Sequence[Feed], day: date) -> Load:
     facts = [batch for batch in batches if batch.size and not batch.table.is_dimension]
     found = concurrently(draft.spark, partial(resent_keys, draft), facts)
     resent = {batch.table: keys for batch, keys in zip(facts, found, strict=True)}
-    references = broken_references(draft, batches, resent)
+    references = broken_references(draft, batches, resent, unmatched_values(draft, batches))
     if _refuse(draft, [*_batch_violations(draft, batches), *references]):
         return Load(draft, refused=True)
     return Load(draft, merges=_merge_all(draft, batches, resent))

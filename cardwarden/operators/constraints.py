@@ -15,7 +15,7 @@ from cardwarden.functions.parsing import parse_as
 from cardwarden.functions.text import too_long
 from cardwarden.operators.frames import with_computed
 from cardwarden.operators.frequent import hot_values
-from cardwarden.operators.joins import lookup, salted_lookup, with_membership
+from cardwarden.operators.joins import salted_lookup, with_membership
 from cardwarden.operators.sizes import fits_broadcast, stored_if_large
 from cardwarden.schema import Field
 from cardwarden.storage.scratch import materialize
@@ -110,13 +110,6 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """The children's distinct non-null values of the one column of ``parents`` that it lacks."""
-    [column] = parents.columns
-    used = children.select(column).where(F.isnotnull(column)).distinct()
-    return lookup(used, parents, column, "left_anti")
-
-
 def _converted(name: str, from_type: str, to_type: str) -> Column:
     value = F.col(name)
     return parse_as(value, to_type) if from_type == "string" else value.try_cast(to_type)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, match_keys
 from cardwarden.schema import Table
 
 
@@ -82,4 +82,4 @@ def _with_key_flag(
 ) -> DataFrame:
     if keys is None:
         return rows.withColumn(name, F.lit(default))
-    return rows.join(keys.select(key).distinct().withColumn(name, F.lit(True)), key, "left")
+    return match_keys(rows, keys.select(key).distinct().withColumn(name, F.lit(True)), key, "left")

@@ -7,6 +7,7 @@ fact table, so it catches up from the folders written since, whoever wrote them.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.times import day_of
 from cardwarden.operators.frames import empty_frame, union_all
-from cardwarden.operators.joins import lookup, rows_with_keys
+from cardwarden.operators.joins import match_keys, rows_with_keys
 from cardwarden.schema import Table, plain_fields
 from cardwarden.storage.scratch import write_measured
 from cardwarden.storage.warehouse import Draft, Version, corrections_table
 
+# Ids follow time only roughly, so a new batch's lie among those of this many loads before it.
+_RECENT_LOADS = 7
+
 
 @dataclass(frozen=True)
 class Index(ABC):
@@ -69,16 +73,26 @@ class IdIndex(Index):
         return Table(f"{self.facts.name}_ids", self.facts.fields[:1] + plain_fields(day="date"))
 
     def find(self, version: Version, batch: DataFrame) -> DataFrame:
-        """The keys of ``batch`` that are stored, each with the ``days`` its row has had."""
-        key, highest = self.facts.key, version.notes.get(self.table.name)
-        seen = self._seen(version)
-        found = [rows_with_keys(seen, batch, key, highest) if self.is_usable(version) else seen]
+        """The keys of ``batch`` that are stored, each with the ``days`` its row has had.
+
+        The recent loads' ids are matched on their own. Only the batch's few ids that are as low
+        as the older ones are then looked for in the long rest.
+        """
+        key, found = self.facts.key, [empty_frame(version.spark, self.table.fields)]
+        if self.is_usable(version):
+            whole = version.number, version.notes.get(self.table.name)
+            settled, highest = min(self._highest_by_version(version).items(), default=whole)
+            older = version.written_until(self.table, settled)
+            found.append(rows_with_keys(older, batch, key, highest))
+            if (recent := version.written_after(self.table, settled)) is not None:
+                found.append(match_keys(recent, batch.select(key), key, "left_semi"))
         if (unseen := self._unseen(version)) is not None:
             found.append(rows_with_keys(self._entries(unseen), batch, key))
         return union_all(found).groupBy(key).agg(F.collect_set("day").alias("days"))
 
     def _add(self, draft: Draft, rows: DataFrame) -> None:
         key = self.facts.fields[0]
+        earlier = self._highest_by_version(draft) if draft.location(self.table).folders else {}
         so_far = F.lit(draft.notes.get(self.table.name)).cast(key.type)
         _, seen = write_measured(
             self._entries(rows).sortWithinPartitions(key.name),
@@ -87,6 +101,16 @@ class IdIndex(Index):
         )
         if seen["highest"] is not None:
             draft.notes[self.table.name] = seen["highest"]
+            steps = sorted((earlier | {draft.number: seen["highest"]}).items())
+            draft.notes[self._steps_note] = json.dumps(steps[-_RECENT_LOADS - 1 :])
+
+    @property
+    def _steps_note(self) -> str:
+        return f"{self.table.name} by version"
+
+    def _highest_by_version(self, version: Version) -> dict[int, str]:
+        """The highest id that the index had after each of its last few additions."""
+        return dict(json.loads(version.notes.get(self._steps_note, "[]")))
 
     def _entries(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.facts.key, day_of(self.facts.dated_by or "NULL").alias("day"))
@@ -114,7 +138,8 @@ class UseIndex(Index):
 
     def _add(self, draft: Draft, rows: DataFrame) -> None:
         used = rows.select(self.column).distinct()
-        draft.append(self.table, lookup(used, draft.read(self.table), self.column, "left_anti"))
+        known = draft.read(self.table)
+        draft.append(self.table, match_keys(used, known, self.column, "left_anti"))
 
 
 def indexes_of(facts: Table) -> list[Index]:

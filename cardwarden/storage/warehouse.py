@@ -96,6 +96,11 @@ class Version:
         ]
         return union_all(parts) if parts else None
 
+    def written_until(self, table: Table, number: int) -> DataFrame:
+        """The rows that were appended up to a version, as they were before any correction."""
+        folders = [f for f in self.location(table).folders if folder_version(f) <= number]
+        return self._scan(table, folders) if folders else empty_frame(self.spark, table.fields)
+
     def days(self, table: Table) -> set[date]:
         """The days that a partitioned table has rows of, or had before their correction."""
         location, corrections = self.location(table), corrections_table(table)

@@ -20,6 +20,7 @@ from cardwarden.schema import (
     TERMINALS,
     TRANSACTIONS,
 )
+from cardwarden.storage.indexes import IdIndex
 from cardwarden.storage.maintenance import compact
 from cardwarden.storage.scratch import scratch_folder
 from cardwarden.storage.warehouse import WarehouseError, corrections_table
@@ -31,6 +32,7 @@ from tests.support import (
     client,
     dataset,
     executed_plan,
+    formatted_plan,
     frame,
     line,
     march,
@@ -162,3 +164,28 @@ def test_rebuilding_all_reports_scans_the_facts_twice_and_keeps_no_copy(shufflin
         rebuild_report(draft)
     assert len(fact_scans(plans)) == 2 and set(scratch.iterdir()) == before
     assert draft.read(FRAUD_REPORT).count() == 6
+
+
+def test_a_sound_load_broadcasts_no_whole_list_of_keys(spark, tmp_path):
+    data = bank(spark, tmp_path, {day: ("AB", [line(day, f"03-0{day}")]) for day in (2, 3)})
+    warehouse = data.new_warehouse()
+    with recording_plans(spark) as plans:
+        assert not any(load_day(warehouse, data.feeds(), march(day)).refused for day in (2, 3))
+    comparing = [plan for plan in plans if re.search(r"Location: .*(_keys|_in_use)/", plan)]
+    assert comparing and not any("BroadcastExchange" in plan for plan in comparing)
+
+
+def test_a_recent_high_id_doesnt_send_new_ids_to_the_whole_history(shuffling_spark, tmp_path):
+    data = bank(shuffling_spark, tmp_path, {2: ("A", [line("9", "03-02")]), 3: ("A", [])})
+    warehouse, index = data.new_warehouse(), IdIndex(TRANSACTIONS)
+    for day in (2, 3):
+        load_feed(warehouse, data.transaction_feed(), march(day))
+    sent = [transaction(key, "03-04") for key in ("1-20-0", "4", "5", "9")]
+    batch, version = frame(shuffling_spark, TRANSACTIONS, sent), warehouse.current()
+    found = index.find(version, batch)
+    assert values_of(found, "trans_id") == ["1-20-0", "9"]
+    searched_up_to = re.findall(r"LessThanOrEqual\(trans_id,(.*?)\)", formatted_plan(found))
+    assert set(searched_up_to) == {"1-20-0"}
+
+    version.notes = {index.table.name: "9"}
+    assert values_of(index.find(version, batch), "trans_id") == ["1-20-0", "9"]
