@@ -11,11 +11,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import date_array
 from cardwarden.loading.merging import Resent
 from cardwarden.loading.staging import Batch
-from cardwarden.operators.constraints import (
-    one_row_per_fault,
-    with_orphan_faults,
-    with_repeat_faults,
-)
+from cardwarden.operators.constraints import one_row_per_fault, repeated_keys, with_orphan_faults
 from cardwarden.operators.frames import one_row, union_all
 from cardwarden.operators.frequent import hot_values
 from cardwarden.operators.joins import keys_in_use, lookup, match_keys, salted_lookup
@@ -50,6 +46,7 @@ class Unmatched:
 
     ``stored`` and ``delivered`` count those that stored rows and a batch's rows hold, and the
     columns ``_stored`` and ``_delivered`` mark them. The rows themselves may yet leave as well.
+    ``parents_leaving`` counts the parent's stored keys, used or not, that its source has dropped.
     """
 
     table: Table
@@ -57,6 +54,7 @@ class Unmatched:
     values: DataFrame
     stored: int
     delivered: int
+    parents_leaving: int
 
 
 def violation_counts(version: Version) -> DataFrame:
@@ -74,9 +72,11 @@ def own_violations(batch: Batch) -> Iterator[DataFrame]:
     if batch.malformed:
         yield _violations(one_row_per_fault(batch.rows), table)
     if batch.size > 1:
-        within = ["file_date"] if batch.days else []
-        repeats = with_repeat_faults(_without_faults(batch.rows), table.key, within)
-        yield _violations(one_row_per_fault(repeats), table)
+        keys = ["file_date", table.key] if batch.days else [table.key]
+        repeated, seen = write_measured(repeated_keys(batch.rows, keys), keys=F.count("*"))
+        if seen["keys"]:
+            repeats = lookup(batch.rows, repeated, keys, "left_semi")
+            yield _violations(repeats, table, "unique_key", table.key)
     if table.is_dimension and len(batch.days) > 1 and not batch.gap:
         days = F.explode(date_array(batch.days)).alias("file_date")
         expected = one_row(batch.rows.sparkSession).select(days)
@@ -181,6 +181,7 @@ def _unmatched(
         lambda rows: materialize(rows.where(lost)),
         stored=F.expr(f"count_if(_stored AND {lost})"),
         delivered=F.expr(f"count_if(_delivered AND {lost})"),
+        parents_leaving=F.expr(f"count_if(_known AND ({column} IS NULL OR NOT _live))"),
     )
     return Unmatched(table, field, values, **counts)
 

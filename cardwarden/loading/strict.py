@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,12 +74,13 @@ def prepare_day(draft: Draft, feeds: Sequence[Feed], day: date) -> Load:
     tables = dict.fromkeys([*BANK_TABLES, *(feed.target for feed in feeds)])
     updates = [partial(index.update, draft) for table in tables for index in indexes_of(table)]
     batches = alongside(draft.spark, partial(stage_day, draft, feeds, day), updates)
-    facts = [batch for batch in batches if batch.size and not batch.table.is_dimension]
-    found = concurrently(draft.spark, partial(resent_keys, draft), facts)
-    resent = {batch.table: keys for batch, keys in zip(facts, found, strict=True)}
-    references = broken_references(draft, batches, resent, unmatched_values(draft, batches))
-    if _refuse(draft, [*_batch_violations(draft, batches), *references]):
+    searches = _resent_facts, unmatched_values, _batch_violations
+    resent, unmatched, own = concurrently(draft.spark, lambda run: run(draft, batches), searches)
+    if _refuse(draft, [*own, *broken_references(draft, batches, resent, unmatched)]):
         return Load(draft, refused=True)
+    # A dimension that is known to lose no key needn't meet its live keys again.
+    whole = {found.field.parent for found in unmatched if not found.parents_leaving}
+    batches = [replace(b, live_keys=None) if b.table in whole else b for b in batches]
     return Load(draft, merges=_merge_all(draft, batches, resent))
 
 
@@ -121,10 +123,16 @@ def _while_indexing(draft: Draft, feed: Feed, stage: Callable[[], list[Batch]])
     return alongside(draft.spark, stage, updates)
 
 
+def _resent_facts(draft: Draft, batches: Sequence[Batch]) -> dict[Table, Resent]:
+    facts = [batch for batch in batches if batch.size and not batch.table.is_dimension]
+    found = concurrently(draft.spark, partial(resent_keys, draft), facts)
+    return {batch.table: keys for batch, keys in zip(facts, found, strict=True)}
+
+
 def _batch_violations(
     draft: Draft, batches: Sequence[Batch], checks: Sequence[BatchCheck] = ()
 ) -> list[DataFrame]:
-    own = [found for batch in batches for found in own_violations(batch)]
+    own = list(chain(*concurrently(draft.spark, lambda b: list(own_violations(b)), batches)))
     return own + [check(batch, draft) for batch in batches if batch.size for check in checks]
 
 

@@ -189,3 +189,15 @@ def test_a_recent_high_id_doesnt_send_new_ids_to_the_whole_history(shuffling_spa
 
     version.notes = {index.table.name: "9"}
     assert values_of(index.find(version, batch), "trans_id") == ["1-20-0", "9"]
+
+
+def test_a_quiet_date_reads_live_keys_once_and_seeks_no_faulty_rows(shuffling_spark, tmp_path):
+    days = {2: ("AB", []), 3: ("AB", [line("2", "03-03"), line("3", "03-03")])}
+    data = bank(shuffling_spark, tmp_path, days)
+    warehouse = data.new_warehouse()
+    load_day(warehouse, data.feeds(), march(2))
+    with recording_plans(shuffling_spark) as plans:
+        assert load_day(warehouse, data.feeds(), march(3)).merges[TRANSACTIONS].inserted == 2
+    for table in (CLIENTS, ACCOUNTS, CARDS):
+        assert sum(bool(re.search(f"Location: .*stg_{table.name}_keys/", p)) for p in plans) == 1
+    assert not any("load_violations" in plan for plan in plans)
