@@ -66,7 +66,10 @@ class Index(ABC):
 
 @dataclass(frozen=True)
 class IdIndex(Index):
-    """Each stored id with its ``day``, sorted within every file, and a note of the highest."""
+    """Each stored id with its ``day``, sorted within every file, and a note of the highest.
+
+    Building it passes over the whole history, which also tells the warehouse what days that has.
+    """
 
     @property
     def table(self) -> Table:
@@ -98,7 +101,10 @@ class IdIndex(Index):
             self._entries(rows).sortWithinPartitions(key.name),
             partial(draft.append, self.table),
             highest=F.greatest(F.max(key.name), so_far).cast("string"),
+            days=F.collect_set("day").cast("array<string>"),
         )
+        if not self.is_usable(draft):
+            draft.record_days(self.facts, seen["days"])
         if seen["highest"] is not None:
             draft.notes[self.table.name] = seen["highest"]
             steps = sorted((earlier | {draft.number: seen["highest"]}).items())

@@ -1,11 +1,12 @@
 """What a load reads and writes follows its own rows, not the history."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from cardwarden.fraud.report import rebuild_report
+from cardwarden.fraud.report import rebuild_report, write_report
 from cardwarden.loading.deliveries import first_deliveries
 from cardwarden.loading.strict import load_day, load_feed
 from cardwarden.plans.dataset import SHEET_ROWS, TRANSACTION_LINES
@@ -73,6 +74,10 @@ def fact_scans(plans: list[str]) -> list[str]:
     return re.findall(r"Location: .*/fact_transactions[./].*", "".join(plans))
 
 
+def adopted_scans(plans: list[str]) -> list[str]:
+    return [scan for scan in fact_scans(plans) if "/fact_transactions.parquet" in scan]
+
+
 def test_a_later_date_reads_no_more_of_the_facts_than_the_date_before(shuffling_spark, tmp_path):
     days = {
         2: ("ABC", [line("2", "03-02")]),
@@ -201,3 +206,32 @@ def test_a_quiet_date_reads_live_keys_once_and_seeks_no_faulty_rows(shuffling_sp
     for table in (CLIENTS, ACCOUNTS, CARDS):
         assert sum(bool(re.search(f"Location: .*stg_{table.name}_keys/", p)) for p in plans) == 1
     assert not any("load_violations" in plan for plan in plans)
+
+
+def test_a_report_skips_adopted_files_that_lack_its_days(shuffling_spark, tmp_path):
+    lines = [line("2", "03-02 23:40"), line("3", "03-03 00:10", at_terminal="B")]
+    data = bank(shuffling_spark, tmp_path, {3: ("AB", lines)})
+    warehouse = data.new_warehouse()
+    load_feed(warehouse, data.transaction_feed(), march(3))
+    draft = warehouse.draft()
+    with recording_plans(shuffling_spark) as plans:
+        write_report(draft, march(3))
+    assert values_of(draft.read(FRAUD_REPORT), "event_dt") == [at("03-03 00:10")]
+    assert fact_scans(plans) and not adopted_scans(plans)
+
+
+@pytest.mark.parametrize("odd", [True, False], ids=["odd history", "empty history"])
+def test_knowing_the_adopted_days_hides_no_row(spark, tmp_path, odd):
+    twice, ahead = transaction("1", "02-20"), transaction(None, "12-31 23:59:59.999999")
+    history = [twice, twice, ahead, ("undated", None, *twice[2:])] if odd else []
+    late, new = transaction("2", "02-20 12:00"), transaction("3", "03-03")
+    days = {2: ("A", [line("2", "02-20 12:00")]), 3: ("A", [line("3", "03-03")])}
+    data = bank(spark, tmp_path, days, history)
+    warehouse = data.new_warehouse()
+    for day in days:
+        load_feed(warehouse, data.transaction_feed(), march(day))
+    stored = [*history, late, new]
+    assert Counter(rows_of(warehouse.read(TRANSACTIONS))) == Counter(stored)
+    for day in (at(text).date() for text in ("02-20", "02-21", "03-03", "12-31")):
+        expected = [row for row in stored if row[1] and row[1].date() == day]
+        assert Counter(rows_of(warehouse.read(TRANSACTIONS, [day]))) == Counter(expected)
