@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwarden.daily import Listener, Milestone, parse_dates, run_days
@@ -35,6 +35,8 @@ from cardwarden.storage.warehouse import INITIAL_MARK, Version, Warehouse
 FAULTY_DAY = date(2021, 3, 6)
 LAST_WAITING_DAY = date(2021, 3, 8)
 
+_COUNTED_FACTS = {"transactions": TRANSACTIONS, "listed_passports": BLACKLIST}
+
 
 def daily_run(
     spark: SparkSession, folder: str, dates: str | None = "20210302,20210303"
@@ -140,16 +142,24 @@ def repair_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_days(
     spark: SparkSession, folder: str, first: date = FIRST_WAITING_DAY, last: date = LAST_WAITING_DAY
 ) -> DataFrame:
-    """Catch up day by day until one is refused, and tell each date's status and table sizes."""
+    """Catch up day by day until one is refused, and tell each date's status and table sizes.
+
+    These loads only append to the fact tables, so their sizes are running totals of new rows.
+    """
     data, days = Dataset(spark, folder), days_between(first, last)
-    summaries = []
+    summaries, previous = [], None
     for result in run_days(data.new_warehouse(), data.feeds(), days):
         statuses = {result.day: "refused" if result.refused else "loaded"}
         if result.refused:
             statuses |= {day: "not_run" for day in days if day > result.day}
         reported = [] if result.refused else [result.day]
-        summaries.append(_day_summaries(result.version, statuses, reported))
-    return union_all(summaries)
+        summaries.append(_day_summaries(result.version, previous, statuses, reported))
+        previous = result.version
+    so_far = Window.orderBy("version")
+    totals = {name: F.sum(name).over(so_far) for name in _COUNTED_FACTS}
+    dates = F.explode("statuses").alias("run_date", "status")
+    sizes = union_all(summaries).withColumns(totals)
+    return sizes.select(dates, *totals, "terminals", "report_rows")
 
 
 def resume_after_stop(
@@ -200,16 +210,23 @@ def _mark(version: Version, table: Table) -> Column:
 
 
 def _day_summaries(
-    version: Version, statuses: Mapping[date, str], reported: Sequence[date]
+    version: Version,
+    previous: Version | None,
+    statuses: Mapping[date, str],
+    reported: Sequence[date],
 ) -> DataFrame:
-    """One row for each of the dates that left the warehouse in this version."""
+    """One row of sizes for the dates that left the warehouse in this version.
+
+    Of the facts, it counts only those that the ``previous`` version didn't have.
+    """
     counted = {
-        "transactions": version.read(TRANSACTIONS),
-        "listed_passports": version.read(BLACKLIST),
-        "terminals": version.read(TERMINALS),
-        "report_rows": version.read(FRAUD_REPORT, reported),
+        name: version.written_after(table, previous.number) if previous else version.read(table)
+        for name, table in _COUNTED_FACTS.items()
     }
-    rows = union_all(table.select(F.lit(name).alias("kind")) for name, table in counted.items())
+    counted["terminals"] = version.read(TERMINALS)
+    counted["report_rows"] = version.read(FRAUD_REPORT, reported)
+    present = {name: table for name, table in counted.items() if table is not None}
+    rows = union_all(table.select(F.lit(name).alias("kind")) for name, table in present.items())
     sizes = rows.selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in counted))
     dates = F.create_map(*(F.lit(value) for pair in statuses.items() for value in pair))
-    return sizes.select(F.explode(dates).alias("run_date", "status"), *counted)
+    return sizes.withColumns({"version": F.lit(version.number), "statuses": dates})

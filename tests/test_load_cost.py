@@ -10,6 +10,7 @@ from cardwarden.fraud.report import rebuild_report, write_report
 from cardwarden.loading.deliveries import first_deliveries
 from cardwarden.loading.strict import load_day, load_feed
 from cardwarden.plans.dataset import SHEET_ROWS, TRANSACTION_LINES
+from cardwarden.plans.runs import backfill_days
 from cardwarden.schema import (
     ACCOUNTS,
     CARDS,
@@ -235,3 +236,24 @@ def test_knowing_the_adopted_days_hides_no_row(spark, tmp_path, odd):
     for day in (at(text).date() for text in ("02-20", "02-21", "03-03", "12-31")):
         expected = [row for row in stored if row[1] and row[1].date() == day]
         assert Counter(rows_of(warehouse.read(TRANSACTIONS, [day]))) == Counter(expected)
+
+
+def test_a_backfill_counts_the_history_once_with_its_odd_rows(spark, tmp_path):
+    history = [*HISTORY[:2], HISTORY[0], (None, None, *HISTORY[0][2:])]
+    days = {
+        2: ("AB", [line("2", "03-02"), line("1-20-0", "03-02")]),
+        3: ("A", [line("3", "03-03"), line("late", "02-20"), line("2", "03-03")]),
+    }
+    data = bank(spark, tmp_path, days, history)
+    summary = backfill_days(spark, data.folder, march(2), march(5))
+    assert len(adopted_scans([formatted_plan(summary)])) == 1
+    assert rows_of(summary) == [
+        (march(2), "loaded", 5, 1, 2, 0),
+        (march(3), "loaded", 7, 1, 1, 0),
+        (march(4), "refused", 7, 1, 1, 0),
+        (march(5), "not_run", 7, 1, 1, 0),
+    ]
+    assert rows_of(backfill_days(spark, data.folder, march(4), march(5))) == [
+        (march(4), "refused", 4, 0, 3, 0),
+        (march(5), "not_run", 4, 0, 3, 0),
+    ]
