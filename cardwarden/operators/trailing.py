trailing_hour_activity: use one plain window for quiet clients

Symptom: The query wrote 872 MB of shuffle for 0.06 GB of input.
Evidence: On the large input, 612 MB of it came from grouping, doubling and joining back every transaction, steps that only clients with over 60 transactions in an hour need.
Fix: All other clients get a sliding window by client and day, which holds at most 1,500 rows. Busy clients keep the minute slots and the join back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1843 -> 999 s, shuffle 8.35 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.90 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 386 -> 537 MB; at 6 GB of input CPU 7499 -> 3845 s, shuffle 55.92 -> 21.47 GB, spill 2.77 -> 0.00 GB, read 11.17 -> 11.76 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 2108 -> 1381 s, shuffle 12.28 -> 7.20 GB, spill 0.00 -> 0.06 GB, read 1.78 -> 2.01 GB, longest task 18 -> 31 s, peak JVM execution memory of a task 621 -> 923 MB.

@@ -1,16 +1,17 @@
-"""Describing the recent past of every event, without a frame that slides over events.
+"""Describing the recent past of every event, without a frame that slides over many events.
 
-Spark evaluates a sliding frame anew for each row, which is quadratic for a busy entity. Here
-a frame is put together from three running totals within one time slot:
+Most entities have few events in any hour, so a plain sliding window over each of their days
+describes them with one shuffle.
+
+Spark evaluates a sliding frame anew for each row, which is quadratic for a dense entity: one
+that ever has more events in an hour than that has minutes. Its frames are put together from
+three running totals within time slots of at most a minute:
 
     |  slot one span back  |      whole slots between      |   the event's own slot   |
               [---- echo --|----------- between -----------|---- own ----]
          time - span                                                    time
 
 Echoes are copies of the events moved forward by one span, into the slot that needs them.
-
-Most entities have few events in any hour. Their slots are that wide, which leaves nothing in
-between. An entity that ever has more events in an hour than it has minutes gets narrow slots.
 """
 
 from __future__ import annotations
@@ -33,40 +34,68 @@ def trailing_summary(
     """Describe, for every event, its entity's events from ``span`` earlier up to its own time.
 
     Both ends are inclusive. Returns the event's id and entity, the number of ``events``, the
-    ``first_id`` by time and id, and the sorted distinct non-null ``labels``.
+    ``first_id`` by time and id, and the sorted distinct non-null ``labels``. Events without an
+    entity or a time are left out.
     """
-    entity = timeline.entity
-    wide, narrow = (Slots.dividing(timeline, unit, span) for unit in (HOUR, MINUTE))
-    rows = wide.assign(stored_if_large(events))
+    entity, hours = timeline.entity, Slots.dividing(timeline, HOUR)
+    known = F.isnotnull(entity) & F.isnotnull(timeline.time)
+    rows = hours.assign(stored_if_large(events).where(known))
     rows = rows.withColumnsRenamed({timeline.event_id: "_id", label: "_label"})
     busy_slots = rows.groupBy(entity, "_slot").count().where(f"count > {HOUR // MINUTE}")
     dense = stored_if_large(busy_slots.selectExpr(entity, "true AS _dense").distinct())
+    rows = lookup(rows, dense, entity, "left")
+    described = (
+        _describe_sparse(rows.where("_dense IS NULL"), hours, span),
+        _describe_dense(rows.where("_dense"), Slots.dividing(timeline, MINUTE, span), span),
+    )
+    columns = F.col("_id").alias(timeline.event_id), entity, "events", "first_id", "labels"
+    return union_all(part.select(*columns) for part in described)
+
+
+def _describe_sparse(rows: DataFrame, slots: Slots, span: timedelta) -> DataFrame:
+    """Add each event's frame, by sliding over its entity's day and the ``span`` before that."""
+    frame = slots.per_day().orderBy("_at").rangeBetween(-in_micros(span), 0)
+    # As with a dense entity's stand-ins, a null id yields to any id of the same moment and label.
+    alike = slots.per_day().orderBy("_at", "_label").rangeBetween(0, 0)
+    summary = {
+        "events": F.count("*").over(frame),
+        "first_id": F.min(F.struct("_at", "_least_id")).over(frame)["_least_id"],
+        "labels": F.sort_array(F.collect_set("_label").over(frame)),
+    }
+    return (
+        slots.into_days(rows, before=span)
+        .withColumn("_least_id", F.min("_id").over(alike))
+        .withColumns(summary)
+        # The slot is cheaper to work out again than to carry through the shuffle.
+        .withColumn("_slot", F.expr(f"_at DIV {slots.width}"))
+        .where(slots.in_own_day())
+    )
+
 
+def _describe_dense(rows: DataFrame, slots: Slots, span: timedelta) -> DataFrame:
+    """Add each event's frame, without gathering more than a slot's distinct moments in a task."""
+    entity = slots.timeline.entity
+    rows = stored_if_large(rows.select(entity, "_at", "_id", "_label"))
     # Simultaneous events have the same frame, so one row for each label stands for all of them.
-    moment = [entity, "_at", "_alike"]
     stand_ins = rows.groupBy(entity, "_at", "_label").agg(
         F.min("_id").alias("_id"), F.count("*").alias("_events")
     )
-    frames = _frames(lookup(stand_ins, dense, entity, "left"), wide, narrow, span)
-    described = rows.withColumn("_alike", F.struct("_label")).join(frames, moment)
-    event_id = F.col("_id").alias(timeline.event_id)
-    return described.select(event_id, entity, "events", "first_id", "labels")
+    # Both sides grow with the events, so neither is to be broadcast.
+    frames = _frames(stand_ins, slots, span).hint("merge")
+    return rows.withColumn("_alike", F.struct("_label")).join(frames, [entity, "_at", "_alike"])
 
 
-def _frames(rows: DataFrame, wide: Slots, narrow: Slots, span: timedelta) -> DataFrame:
+def _frames(rows: DataFrame, slots: Slots, span: timedelta) -> DataFrame:
     """The frame of each row, where a row stands for a number of ``_events``."""
-    entity, in_slot = wide.timeline.entity, wide.per_slot()
-    slot = F.expr(f"_at DIV IF(_dense, {narrow.width}, {wide.width})")
+    entity, in_slot = slots.timeline.entity, slots.per_slot()
+    slot = F.expr(f"_at DIV {slots.width}")
     own = rows.selectExpr("* EXCEPT (_id)", "struct(_at, _id) AS _first")
     own_and_echoes = (
         own.withColumn("_role", F.expr("explode(array('own', 'echo'))"))
         .withColumn("_at", F.expr(f"_at + IF(_role = 'echo', {in_micros(span)}, 0)"))
         .withColumn("_slot", slot)
     )
-    between = union_all(
-        _whole_slots_before(own.where(kind).withColumn("_slot", slot), slots, span)
-        for kind, slots in (("_dense", narrow), ("_dense IS NULL", wide))
-    )
+    between = _whole_slots_before(own.withColumn("_slot", slot), slots, span)
 
     def running(counted: str, order: Column) -> Column:
         window = in_slot.orderBy(order)

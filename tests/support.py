@@ -175,6 +175,20 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the shuffles of a result's plan write, after running it."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
     """After the block, the list has the formatted plan of every query that ran in it."""

@@ -10,7 +10,7 @@ from cardwarden.functions.times import DAY, HOUR, MINUTE, in_micros
 from cardwarden.operators.proximity import nearest_elsewhere, with_limit_met
 from cardwarden.operators.timeline import Timeline, events_near, with_episode, with_predecessors
 from cardwarden.operators.trailing import trailing_summary
-from tests.support import at, frame, layout, rows_of, values_of
+from tests.support import assert_same_rows, at, frame, layout, rows_of, shuffled_rows, values_of
 
 Event = namedtuple("Event", "id who time place")
 EVENTS = layout(id="string", who="string", time="timestamp_ntz", place="string")
@@ -101,6 +101,38 @@ def test_trailing_frames(spark, events, span):
     assert rows_of(found) == sorted(map(expected, events))
 
 
+def test_trailing_frames_shuffle_the_events_of_quiet_entities_once(spark):
+    noon = at("03-01 12:00")
+    quiet = [Event(f"{who}{n}", who, noon + n * MINUTE, "A") for who in "xyz" for n in range(50)]
+    found = trailing_summary(frame(spark, EVENTS, quiet), TIMELINE, "place", HOUR)
+    assert len(quiet) <= shuffled_rows(found) < 1.5 * len(quiet)
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_trailing_frames_of_odd_events_are_alike_for_quiet_and_dense_entities(request, session):
+    late, midnight = at("03-01 23:00"), at("03-02")
+    # Each event's id, time and place, and then its frame's size, first id and places.
+    odd = [
+        (None, late, "A", 2, "b", ["A"]),
+        ("b", late, "A", 2, "b", ["A"]),
+        ("c", midnight, None, 5, "b", ["A", "B"]),
+        ("c", midnight, None, 5, "b", ["A", "B"]),
+        (None, midnight, "B", 5, "b", ["A", "B"]),
+        ("b", midnight + TICK, "", 4, None, ["", "B"]),
+        ("d", at("03-05"), None, 1, "d", []),
+    ]
+    events, expected = [Event("nobody's", None, late, "A")], []
+    for who, burst in (("quiet", 60), ("dense", 61)):
+        own = odd + [("e", at("03-09"), "A", burst, "e", ["A"])] * burst
+        events += [Event(key, who, time, place) for key, time, place, *_ in own]
+        events.append(Event("undated", who, None, "A"))
+        expected += [(key, who, *summary) for key, _, _, *summary in own]
+
+    rows = frame(request.getfixturevalue(session), EVENTS, events)
+    assert_same_rows(rows_of(trailing_summary(rows, TIMELINE, "place", HOUR)), expected)
+    assert rows_of(trailing_summary(rows.where("false"), TIMELINE, "place", HOUR)) == []
+
+
 def test_events_near_anchors_include_all_within_reach_and_few_beyond(spark, events):
     anchors, reach = events[::40], 20 * MINUTE
 
