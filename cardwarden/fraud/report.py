@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.bank import Bank
 from cardwarden.fraud.rules import ALL_RULES, Rule, alerts, look_back
-from cardwarden.functions.times import days_in_reach
+from cardwarden.functions.times import DAY, days_in_reach, midnight, within
 from cardwarden.operators.joins import lookup
+from cardwarden.operators.sizes import fits_broadcast, stored_if_large
 from cardwarden.schema import FRAUD_REPORT, TRANSACTIONS
 from cardwarden.storage.scratch import releasing_scratch
 from cardwarden.storage.warehouse import Draft
@@ -43,9 +44,8 @@ def write_report(draft: Draft, day: date, rules: Sequence[Rule] = ALL_RULES) ->
 
     Only the transactions of the day, and of the days that a rule looks back into, are read.
     """
-    days = days_in_reach([day], before=look_back(rules), after=timedelta(0))
-    bank = Bank(draft.read).replacing({TRANSACTIONS: draft.read(TRANSACTIONS, days)})
     with releasing_scratch(draft.spark):
+        bank = _bank_of_day(draft, day, look_back(rules))
         _replace_rows(draft, report_rows(bank, rules, day), [day], rules)
 
 
@@ -57,6 +57,20 @@ def rebuild_report(draft: Draft, rules: Sequence[Rule] = ALL_RULES) -> None:
         _replace_rows(draft, report_rows(Bank(draft.read), rules), days, rules)
 
 
+def _bank_of_day(draft: Draft, day: date, before: timedelta) -> Bank:
+    """The bank with the transactions of ``day`` and of the time shortly ``before`` it.
+
+    A join to large dimensions reads them twice, as it first looks for hot keys. In adopted files
+    each read is a search of the whole history, so what the first one finds is stored.
+    """
+    days = days_in_reach([day], before, after=timedelta(0))
+    bank, rows = Bank(draft.read), draft.read(TRANSACTIONS, days)
+    if draft.location(TRANSACTIONS).needs_adopted(days) and not fits_broadcast(bank.card_owners()):
+        considered = within("trans_date", midnight(day) - before, midnight(day) + DAY)
+        rows = stored_if_large(rows.where(considered))
+    return bank.replacing({TRANSACTIONS: rows})
+
+
 def _replace_rows(
     draft: Draft, rows: DataFrame, days: Collection[date], rules: Sequence[Rule]
 ) -> None:

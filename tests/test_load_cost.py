@@ -257,3 +257,23 @@ def test_a_backfill_counts_the_history_once_with_its_odd_rows(spark, tmp_path):
         (march(4), "refused", 4, 0, 3, 0),
         (march(5), "not_run", 4, 0, 3, 0),
     ]
+
+
+@pytest.mark.parametrize(("day", "alerts"), [(1, 3), (9, 0)], ids=["odd rows", "no rows"])
+def test_a_report_searches_adopted_files_once(shuffling_spark, tmp_path, day, alerts):
+    twice = transaction("2", "03-01 00:00", at_terminal="B")
+    history = [
+        *HISTORY,
+        transaction("1", "02-28 23:00"),
+        twice,
+        twice,
+        transaction(None, "03-01 00:00", at_terminal="B"),
+        transaction("no card", "03-01 00:00", on_card=None),
+        transaction("no terminal", "03-01 00:00", at_terminal=None),
+        ("undated", None, *twice[2:]),
+    ]
+    draft = bank(shuffling_spark, tmp_path, {}, history).new_warehouse().draft()
+    with recording_plans(shuffling_spark) as plans:
+        write_report(draft, march(day))
+    assert values_of(draft.read(FRAUD_REPORT), "event_dt") == [at("03-01")] * alerts
+    assert len(adopted_scans(plans)) == 1
