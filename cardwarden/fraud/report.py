@@ -65,7 +65,7 @@ def _bank_of_day(draft: Draft, day: date, before: timedelta) -> Bank:
     """
     days = days_in_reach([day], before, after=timedelta(0))
     bank, rows = Bank(draft.read), draft.read(TRANSACTIONS, days)
-    if draft.location(TRANSACTIONS).needs_adopted(days) and not fits_broadcast(bank.card_owners()):
+    if draft.needs_adopted(TRANSACTIONS, days) and not fits_broadcast(bank.card_owners()):
         considered = within("trans_date", midnight(day) - before, midnight(day) + DAY)
         rows = stored_if_large(rows.where(considered))
     return bank.replacing({TRANSACTIONS: rows})
